@@ -90,7 +90,8 @@ def _choose_sites(
     held = [batch for batch in batches if batch.num_rows]
     if not held:
         return
-    y, x, uncovered, worth = (np.array(column) for column in pa.Table.from_batches(held).columns)
+    blocks = pa.Table.from_batches(held)
+    y, x, uncovered, worth = (column.to_numpy().copy() for column in blocks.columns)
     sites = np.flatnonzero(worth)
     site_y, site_x, worth = y[sites], x[sites], worth[sites]
     covered = 0
