@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_M = 6_371_000.0
 BLOCKS_PER_DEGREE = 1000
 AXES = ("x", "y", "z")
+FIX = ("time", "drone_latitude", "drone_longitude")
 
 
 def has_position() -> Column:
@@ -17,7 +18,7 @@ def has_position() -> Column:
 
 def fix() -> Column:
     """When and where the message was sent, as a struct that sorts by time."""
-    return F.struct("time", "drone_latitude", "drone_longitude")
+    return F.struct(*FIX)
 
 
 def distance_m(start: Column, end: Column) -> Column:

@@ -17,6 +17,8 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": UNPARSED,
+    # Size alone makes no JSON invalid, but by default the parser stops at a thousand digits.
+    **dict.fromkeys(("maxNumLen", "maxStringLen", "maxNestingDepth"), str(2**31 - 1)),
 }
 # Possessive, and content with a missing end quote, so any text is matched in linear time.
 _STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
@@ -34,6 +36,11 @@ def opens_object(text: Column) -> Column:
     return text.isNotNull() & text.rlike(r"\A[ \t\r\n]*+\{")
 
 
+def may_have_field(text: Column, name: str) -> Column:
+    """False only if the text can't hold a field of this name, which escapes could spell too."""
+    return text.contains(f'"{name}"') | text.contains("\\u")
+
+
 def read_numbers(text: Column) -> Column:
     """The nine fields as doubles. `UNPARSED` is set on bad syntax and on any mistyped value."""
     return F.from_json(text, f"{MESSAGE}, {UNPARSED} STRING", _STRICT)

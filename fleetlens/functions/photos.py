@@ -40,6 +40,11 @@ def size_bytes(content: str) -> Column:
     return F.octet_length(content).cast("bigint")
 
 
+def size_and_md5(content: str) -> list[Column]:
+    """The `size_bytes` and `md5` by which reports describe a binary column."""
+    return [size_bytes(content).alias("size_bytes"), F.md5(content).alias("md5")]
+
+
 def content_id(content: Column | str) -> Column:
     """A digest that stands in for the bytes in comparisons, so that they need no shuffle.
 

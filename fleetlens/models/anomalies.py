@@ -10,9 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.geo import has_position
+from fleetlens.operators.flights import flight_profiles
 from fleetlens.operators.sequences import rank_descending
-from fleetlens.operators.tracks import flight_readings, leg_m
 from fleetlens.sources.scratch import materialize
 
 # The distance between a normal distribution's quartiles, in standard deviations.
@@ -47,32 +46,23 @@ ASPECTS = tuple(dict.fromkeys(feature.aspect for feature in FEATURES))
 
 def flight_features(messages: DataFrame) -> DataFrame:
     """Per flight, the `FEATURES`, in metres, seconds and percent (drain per minute)."""
-    time = F.col("time")
-    pause, drop = time - F.col("previous.time"), F.col("previous.battery") - F.col("battery")
-    leg, leg_seconds = F.col("leg"), time - F.col("previous_fix.time")
-    return (
-        flight_readings(messages)
-        .withColumn("leg", leg_m())
-        .groupBy("drone_id", "start_time")
-        .agg(
-            F.max(time).alias("end_time"),
-            F.count("*").alias("readings"),
-            (F.sum(leg) / F.sum(F.when(leg.isNotNull(), leg_seconds))).alias("mean_speed"),
-            F.max(leg / leg_seconds).alias("top_speed"),
-            (F.count_if(~has_position()) / F.count("*")).alias("no_fix_share"),
-            (F.sum(drop) * 60 / F.sum(pause)).alias("mean_drain"),
-            F.max(drop).alias("largest_drop"),
-            F.greatest(-F.min(drop), F.lit(0.0)).alias("largest_rise"),
-            F.avg(pause).alias("mean_interval"),
-            F.max(pause).alias("longest_pause"),
-            (F.max(time) - F.min(time)).alias("duration"),
-        )
-    )
+    duration = F.col("end_time") - F.col("start_time")
+    derived = {
+        "mean_speed": F.try_divide("distance_m", F.col("last_fix.time") - F.col("first_fix.time")),
+        "no_fix_share": F.col("unplaced") / F.col("readings"),
+        "mean_drain": F.try_divide((F.col("start_battery") - F.col("end_battery")) * 60, duration),
+        "largest_rise": F.greatest("largest_rise", F.lit(0.0)),
+        "mean_interval": F.try_divide(duration, F.col("readings") - 1),
+        "duration": duration,
+    }
+    names = [feature.name for feature in FEATURES]
+    flights = flight_profiles(messages).withColumns(derived)
+    return flights.select("drone_id", "start_time", "end_time", "readings", *names)
 
 
 def learn_norms(flights: DataFrame) -> dict[str, tuple[float, float]]:
     """The usual value and the spread of each feature."""
-    quartiles = [F.percentile_approx(_compressed(feature), [0.25, 0.5, 0.75]) for feature in FEATURES]
+    quartiles = [F.percentile_approx(_compressed(item), [0.25, 0.5, 0.75]) for item in FEATURES]
     norms = {}
     for feature, found in zip(FEATURES, flights.agg(*quartiles).first()):
         low, median, high = found or (0.0, 0.0, 0.0)
@@ -92,7 +82,7 @@ def score_flights(flights: DataFrame, norms: dict[str, tuple[float, float]]) ->
 
     names = [feature.name for feature in FEATURES]
     aspect_scores = [
-        length([feature.name for feature in FEATURES if feature.aspect == aspect]).alias(f"{aspect}_score")
+        length([item.name for item in FEATURES if item.aspect == aspect]).alias(f"{aspect}_score")
         for aspect in ASPECTS
     ]
     reasons = [F.struct(F.col(name).alias("size"), F.lit(name).alias("name")) for name in names]
@@ -108,8 +98,7 @@ def flight_anomaly_scores(messages: DataFrame) -> DataFrame:
     """Every flight with its scores and its `rank` for inspection, the most unusual first."""
     flights = materialize(flight_features(messages))
     scored = materialize(score_flights(flights, learn_norms(flights)))
-    ranked = rank_descending(scored, "score", "rank", spread_by="start_time")
-    return ranked.select(*scored.columns, "rank")
+    return rank_descending(scored, "score", "rank", spread_by="start_time")
 
 
 def _compressed(feature: Feature) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions import messages as rules
 from fleetlens.models import DEFAULT_SPLIT
 from fleetlens.operators.sequences import before
-from fleetlens.operators.tracks import readings
+from fleetlens.operators.tracks import readings, with_next
 
 HORIZON = 600
 BATTERY_KNOTS = (10, 15, 20, 25, 30, 40, 100)
@@ -21,29 +21,13 @@ SCORE_STEPS = 100_000
 
 
 def label_examples(messages: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """The readings of flying drones, with whether the drone `fails` within `horizon` seconds.
-
-    With slots of that length, a reading need only know the last failure in its own slot and the
-    first in the next.
-    """
-    time = F.col("time")
+    """The readings of flying drones, with whether the drone `fails` within `horizon` seconds."""
     rows = readings(messages, "msg_offset", "battery", "temperature")
-    rows = rows.withColumn("slot", F.floor(time / horizon))
-    failures = (
-        rows.where(rules.is_failure())
-        .withColumn("ahead", F.explode(F.lit([0, 1])))
-        .groupBy("drone_id", (F.col("slot") - F.col("ahead")).alias("slot"))
-        .agg(
-            F.max(F.when(F.col("ahead") == 0, time)).alias("last_here"),
-            F.min(F.when(F.col("ahead") == 1, time)).alias("first_ahead"),
-        )
-    )
-    fails = (F.col("last_here") > time) | (F.col("first_ahead") - time <= horizon)
     return (
-        rows.where((F.col("battery") > 0) & (F.col("battery") <= 100))
-        .join(failures, ["drone_id", "slot"], "left")
-        .withColumn("fails", fails.eqNullSafe(True))
-        .drop("slot", "last_here", "first_ahead")
+        with_next(rows, horizon, matching=rules.is_failure())
+        .where((F.col("battery") > 0) & (F.col("battery") <= 100))
+        .withColumn("fails", F.isnotnull("next"))
+        .drop("next")
     )
 
 

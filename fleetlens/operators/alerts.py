@@ -16,26 +16,29 @@ SENDER = "alerts@example.com"
 RECIPIENT = "dispatch@example.com"
 
 
-def alert_records(decoded: DataFrame, codes: Sequence[float] = ALERT_CODES) -> DataFrame:
-    """One keyless topic record per alert, re-encoded so that it holds only the known fields."""
-    return decoded.where(is_alert(codes)).select("msg_offset", message_json().alias("payload"))
+def route_records(records: DataFrame, codes: Sequence[float] = ALERT_CODES) -> DataFrame:
+    """Each record's `route` and, for an alert, a new `payload` that holds only the known fields."""
+    payload = F.when(is_alert(codes), message_json())
+    decoded = decode_messages(records)
+    return decoded.select("msg_offset", route(codes).alias("route"), payload.alias("payload"))
 
 
-def notifications(records: DataFrame, sender: str = SENDER, recipient: str = RECIPIENT) -> DataFrame:
+def notifications(
+    records: DataFrame, sender: str = SENDER, recipient: str = RECIPIENT
+) -> DataFrame:
     """Address one mail per record, with the payload as its `body`, whatever that holds."""
     envelope = {"sender": F.lit(sender), "recipient": F.lit(recipient), "subject": F.lit(SUBJECT)}
     return records.withColumns(envelope).withColumnRenamed("payload", "body")
 
 
 def route_counts(places: dict[str, DataFrame], codes: Sequence[float] = ALERT_CODES) -> DataFrame:
-    """One row per route, zeros included, and per named place a count of its records' payloads."""
+    """One row per route, zeros included, and per named place a count of its decoded records."""
     spark = next(iter(places.values())).sparkSession
     routed = spark.range(0, 1, numPartitions=1).select(
         F.explode(F.lit(list(ROUTES))).alias("route"), F.lit(None).alias("place")
     )
     for place, records in places.items():
-        decoded = decode_messages(records.select("payload"))
-        routed = routed.union(decoded.select(route(codes), F.lit(place)))
+        routed = routed.union(records.select(route(codes), F.lit(place)))
     counts = [F.count_if(F.col("place") == place).alias(place) for place in places]
     return routed.groupBy("route").agg(*counts)
 

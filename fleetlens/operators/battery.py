@@ -4,14 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.messages import has_temperature, is_failure, temperature_band
-from fleetlens.operators.sequences import (
-    Ordering,
-    accumulate,
-    magnitude_slice,
-    number_runs,
-    with_previous,
-)
-from fleetlens.operators.tracks import in_time_order, readings
+from fleetlens.operators.sequences import Ordering, accumulate, magnitude_slice, runs
+from fleetlens.operators.tracks import in_time_order, readings, with_next
 from fleetlens.sources.scratch import materialize
 
 # Two readings this many seconds apart are taken to span uninterrupted flight.
@@ -22,35 +16,28 @@ LONGEST_STEP = 120
 def failure_episodes(messages: DataFrame) -> DataFrame:
     """One row per outage, a run of empty-battery readings, with what came before and after."""
     states = readings(messages, "battery", "temperature").withColumn("failed", is_failure())
-    return (
-        number_runs(states, in_time_order(), "failed")
-        .where("failed")
-        .groupBy("drone_id", "run")
-        .agg(
-            F.min("time").alias("start_time"),
-            F.max("time").alias("end_time"),
-            F.count("*").alias("readings"),
-            F.min_by(temperature_band(), "time").alias("band"),
-            F.min_by("previous.battery", "time").alias("battery_before"),
-            F.max_by("following.time", "time").alias("recovered_time"),
-        )
-        .drop("run")
+    outages = runs(states, in_time_order(), "failed").where("failed")
+    return outages.select(
+        "drone_id",
+        F.col("time").alias("start_time"),
+        F.col("last.time").alias("end_time"),
+        F.col("length").alias("readings"),
+        temperature_band().alias("band"),
+        F.col("before.battery").alias("battery_before"),
+        F.col("after.time").alias("recovered_time"),
     )
 
 
 def drain_steps(messages: DataFrame) -> DataFrame:
-    """The `drain` in percent per minute between successive readings, and the `temperature` before."""
-    battery, earlier_battery = F.col("battery"), F.col("previous.battery")
-    seconds = F.col("time") - F.col("previous.time")
-    discharging = (battery > 0) & (battery <= earlier_battery) & (earlier_battery <= 100)
+    """The `drain`, in percent per minute, from a reading to the next, and its `temperature`."""
+    battery, later_battery = F.col("battery"), F.col("next.battery")
+    seconds = F.col("next.time") - F.col("time")
+    discharging = (later_battery > 0) & (later_battery <= battery) & (battery <= 100)
     return (
-        with_previous(readings(messages, "battery", "temperature"), in_time_order())
-        .where(seconds.between(SHORTEST_STEP, LONGEST_STEP) & discharging)
-        .select(
-            "drone_id",
-            F.col("previous.temperature").alias("temperature"),
-            ((earlier_battery - battery) * 60 / seconds).alias("drain"),
-        )
+        with_next(readings(messages, "battery", "temperature"), LONGEST_STEP, "battery")
+        .where((seconds >= SHORTEST_STEP) & discharging)
+        .withColumn("drain", (battery - later_battery) * 60 / seconds)
+        .select("drone_id", "temperature", "drain")
     )
 
 

@@ -59,6 +59,12 @@ def valid_messages(records: DataFrame) -> DataFrame:
     return decode_messages(records).where(is_valid()).drop("reject_reason")
 
 
+def messages_with(records: DataFrame, option: str) -> DataFrame:
+    """The valid messages that have an optional field. Most others are not even parsed."""
+    candidates = records.where(json_text.may_have_field(F.col("payload"), option))
+    return valid_messages(candidates).where(F.isnotnull(option))
+
+
 def rejected_records(records: DataFrame) -> DataFrame:
     """The records whose `payload` is not a message, with the `reject_reason`."""
     return decode_messages(records).where(~is_valid()).drop(*MESSAGE_FIELDS)

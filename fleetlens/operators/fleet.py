@@ -229,5 +229,4 @@ def drone_scorecard(messages: DataFrame) -> DataFrame:
         commonest(F.col("violation_code"), F.col("messages")).alias("top_code"),
     )
     cards = materialize(cards.withColumn("failure_pct", percent("failures", "messages")))
-    ranked = rank_descending(cards, "failure_pct", "failure_rank", spread_by="drone_id")
-    return ranked.select(*cards.columns, "failure_rank")
+    return rank_descending(cards, "failure_pct", "failure_rank", spread_by="drone_id")

@@ -1,12 +1,15 @@
 """Upkeep of the lake and of the tables that are derived from it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import has_clock, message_day
 from fleetlens.functions.messages import message_counts
 from fleetlens.schemas import MESSAGE_FIELDS
 
+# Eight bytes each.
+MAX_BROADCAST_HASHES = 2_000_000
+
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """Each message once, with the smallest `msg_offset` and the number of its `copies`."""
@@ -15,23 +18,40 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return counted.select("msg_offset", *MESSAGE_FIELDS, "copies")
 
 
-def unseen_messages(messages: DataFrame, stored: DataFrame) -> DataFrame:
+def unseen_messages(
+    messages: DataFrame, stored: DataFrame, max_broadcast: int = MAX_BROADCAST_HASHES
+) -> DataFrame:
     """Each distinct message that has no equal in `stored`, with its smallest `msg_offset`.
 
-    Of `stored`, only the span of time that `messages` cover is read.
+    Of `stored`, only the span of time that `messages` cover is read. If those are few enough for
+    their hashes to be broadcast, only the stored rows with such a hash are shuffled.
     """
-    time = F.col("time")
+    time, fingerprint = F.col("time"), F.xxhash64(*MESSAGE_FIELDS)
     dated_time = F.when(has_clock(), time)
-    first, last, undated = messages.agg(
-        F.min(dated_time), F.max(dated_time), F.count_if(~has_clock())
+    count, dated, first, last = messages.agg(
+        F.count("*"), F.count(dated_time), F.min(dated_time), F.max(dated_time)
     ).first()
     in_span = time.between(F.lit(first), F.lit(last))
-    known = stored.where(in_span | ~has_clock() if undated else in_span)
-    # Copies are merged before the shuffle, on both sides, as one message may have very many.
-    fresh = distinct_messages(messages).drop("copies").alias("fresh")
-    known = known.select(*MESSAGE_FIELDS).distinct().alias("known")
-    equal = [F.col(f"fresh.{name}").eqNullSafe(F.col(f"known.{name}")) for name in MESSAGE_FIELDS]
-    return fresh.join(known, equal, "left_anti")
+    known = stored.where(in_span if dated == count else in_span | ~has_clock())
+    if count <= max_broadcast:
+        wanted = F.broadcast(messages.select(fingerprint.alias("wanted")))
+        known = known.join(wanted, fingerprint == F.col("wanted"), "left_semi")
+
+    # Unlike a join, this merges the copies of a message, however many, before the shuffle.
+    return (
+        messages.select(*MESSAGE_FIELDS, "msg_offset", F.lit(False).alias("is_stored"))
+        .union(known.select(*MESSAGE_FIELDS, F.lit(None), F.lit(True)))
+        .groupBy(*MESSAGE_FIELDS)
+        .agg(F.min("msg_offset").alias("msg_offset"), F.bool_or("is_stored").alias("is_stored"))
+        .where("NOT is_stored")
+        .select("msg_offset", *MESSAGE_FIELDS)
+    )
+
+
+def spare_offset(stored: DataFrame) -> Column:
+    """Distinct offsets for messages that were never in a topic: below zero and all in `stored`."""
+    spent = stored.where("msg_offset < 0").agg(F.zeroifnull(F.min("msg_offset"))).first()[0]
+    return spent - 1 - F.monotonically_increasing_id()
 
 
 def latest_per_drone(messages: DataFrame) -> DataFrame:

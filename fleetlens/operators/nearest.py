@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import has_clock
-from fleetlens.functions.geo import AXES, cartesian, distance_m, fix, has_position
+from fleetlens.functions.geo import AXES, FIX, cartesian, distance_m, fix, has_position
 from fleetlens.functions.messages import is_alert
-from fleetlens.operators.sequences import with_following
-from fleetlens.operators.tracks import in_time_order, readings
+from fleetlens.operators.tracks import readings, with_next
 from fleetlens.sources.scratch import materialize
 
 CROWD = 256
@@ -34,12 +33,8 @@ def nearest_drone_to_alert(
     and `radius_m` metres away, and came with some battery left. The smallest id wins a tie.
     """
     used = messages.where(has_clock() & has_position())
-    alerts = (
-        used.where(is_alert())
-        .select("msg_offset", "drone_id", "time", "drone_latitude", "drone_longitude")
-        .distinct()
-    )
-    positions = _standing_positions(used)
+    alerts = used.where(is_alert()).select("msg_offset", "drone_id", *FIX).distinct()
+    positions = _standing_positions(used, max_age)
     *narrow_radii, _ = _search_radii(used, radius_m, max_age, crowd)
     if narrow_radii:
         positions = materialize(_thin_coincident(positions))
@@ -55,19 +50,17 @@ def nearest_drone_to_alert(
     )
 
 
-def _standing_positions(used: DataFrame) -> DataFrame:
+def _standing_positions(used: DataFrame, max_age: int) -> DataFrame:
     """The positions of working drones, each with the time at which the next one replaces it."""
     rows = readings(used, "msg_offset", "battery", "drone_latitude", "drone_longitude")
     return (
-        with_following(rows, in_time_order())
+        with_next(rows, max_age)
         .where(F.col("battery") > 0)
         .select(
             F.col("drone_id").alias("helper_id"),
             F.col("msg_offset").alias("helper_offset"),
-            "time",
-            "drone_latitude",
-            "drone_longitude",
-            F.coalesce("following.time", F.lit(float("inf"))).alias("replaced_at"),
+            *FIX,
+            F.coalesce("next.time", F.lit(float("inf"))).alias("replaced_at"),
         )
     )
 

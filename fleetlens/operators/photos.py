@@ -35,6 +35,13 @@ def attach_photos(
     return joined.drop("file_name")
 
 
+def latest_photos(records: DataFrame, suffix: str) -> DataFrame:
+    """Per key of an image topic, its `object_name` and the `payload` at its last `msg_offset`."""
+    return records.groupBy(F.concat("msg_key", F.lit(suffix)).alias("object_name")).agg(
+        F.max("msg_offset").alias("msg_offset"), F.max_by("payload", "msg_offset").alias("payload")
+    )
+
+
 def missing_photos(messages: DataFrame, files: DataFrame) -> DataFrame:
     """The images that messages name but `files` lack, and how many messages each concerns."""
     named = (

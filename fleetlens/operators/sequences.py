@@ -5,7 +5,6 @@ Here each sequence is cut into slices that are worked on in parallel. Only a row
 meet in one place, to carry values over the cuts, so the results equal those of a plain window.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -40,12 +39,17 @@ class Ordering:
         return Window.partitionBy(*self.keys).orderBy(SLICE)
 
     def cut(self, rows: DataFrame) -> DataFrame:
+        """Add each row's slice."""
         return rows.withColumn(SLICE, self.slice)
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Shuffle and sort for `within_slice` now, before working columns make the rows wider."""
+        gathered = self.cut(rows).repartition(*self.slice_key)
+        return gathered.sortWithinPartitions(*self.slice_key, *self.order)
+
     def pack(self, rows: DataFrame) -> Column:
-        """All columns but the keys, as a struct that sorts in sequence order."""
-        rest = [name for name in rows.columns if name not in self.keys + self.order]
-        return F.struct(*self.order, *rest)
+        """All columns but the keys, as a struct."""
+        return F.struct(*(name for name in rows.columns if name not in self.keys))
 
 
 def before(window: WindowSpec) -> WindowSpec:
@@ -63,35 +67,57 @@ def magnitude_slice(value: str) -> Column:
     return F.floor(F.log2(F.greatest(F.col(value), F.lit(1e-300))) * 512)
 
 
-def with_previous(rows: DataFrame, ordering: Ordering) -> DataFrame:
-    """Add `previous`, the row before as a struct, null for the first of a sequence."""
-    return _with_neighbour(rows, ordering, "previous", F.lag, F.lead)
-
+def steps_where(rows: DataFrame, ordering: Ordering, wanted: Column) -> DataFrame:
+    """The rows that are `wanted`, a condition on them and on `previous`, the row before."""
+    row, window = ordering.pack(rows), ordering.within_slice
+    at_cut = F.isnull("previous") | F.col("_is_last")
+    neighbours = {
+        "previous": F.lag(row).over(window),
+        "_is_last": F.lead(ordering.order[0]).over(window).isNull(),
+    }
+    candidates = ordering.arrange(rows).withColumns(neighbours).where(at_cut | wanted)
+    return (
+        _pool(candidates, at_cut)
+        .withColumn("previous", F.coalesce("previous", F.lag(row).over(window)))
+        .where(wanted)
+        .select(*rows.columns, "previous")
+    )
 
-def with_following(rows: DataFrame, ordering: Ordering) -> DataFrame:
-    """Add `following`, the row after as a struct, null for the last of a sequence."""
-    return _with_neighbour(rows, ordering, "following", F.lead, F.lag)
 
+def runs(rows: DataFrame, ordering: Ordering, state: str) -> DataFrame:
+    """The first row of each run of equal `state`.
 
-def _with_neighbour(
-    rows: DataFrame, ordering: Ordering, name: str, toward: Callable, away: Callable
-) -> DataFrame:
-    row = ordering.pack(rows)
-    sliced = ordering.cut(rows).withColumns(
-        {
-            name: toward(row).over(ordering.within_slice),
-            "_far_end": away(ordering.order[0]).over(ordering.within_slice).isNull(),
+    It gets the run's `length`, its `last` row, and the rows just `before` and `after` the run.
+    """
+    row, window = ordering.pack(rows), ordering.within_slice
+    opens, closes = (~F.col(side)[state].eqNullSafe(F.col(state)) for side in ("before", "after"))
+
+    def unite(pieces: DataFrame) -> DataFrame:
+        neighbours = {
+            "before": F.coalesce("before", F.lag("last").over(window)),
+            "after": F.coalesce("after", F.lead(row).over(window)),
+            "_through": F.sum("length").over(so_far(window)),
         }
-    )
-    at_cut = F.col(name).isNull()
-    over_cuts = Window.partitionBy(*ordering.keys).orderBy(*ordering.order)
-    ends = (
-        sliced.where(at_cut | F.col("_far_end"))
-        .withColumn("_over_cut", toward(row).over(over_cuts))
-        .where(at_cut)
-        .select(*rows.columns, F.col("_over_cut").alias(name))
-    )
-    return sliced.where(~at_cut).select(*rows.columns, name).unionByName(ends)
+        end = F.struct("last", "after", "_through")
+        length = F.col("length") + F.col("_end._through") - F.col("_through")
+        return (
+            pieces.withColumns(neighbours)
+            .where(opens | closes)
+            .withColumn("_end", F.when(closes, end).otherwise(F.lead(end).over(window)))
+            .where(opens)
+            .withColumn("length", length)
+            .select(*rows.columns, SLICE, "length", "_end.last", "before", "_end.after")
+        )
+
+    unknown = F.when(F.lit(False), row)
+    alone = {"length": F.lit(1), "last": row, "before": unknown, "after": unknown}
+    pieces = unite(ordering.arrange(rows).withColumns(alone))
+    return unite(_pool(pieces, F.isnull("before") | F.isnull("after"))).drop(SLICE)
+
+
+def _pool(sliced: DataFrame, at_cut: Column) -> DataFrame:
+    """Move the rows at a cut to one extra slice of their sequence, where they become neighbours."""
+    return sliced.withColumn(SLICE, F.when(~at_cut, F.col(SLICE)))
 
 
 def accumulate(
@@ -100,7 +126,10 @@ def accumulate(
     sums: dict[str, Column] | None = None,
     maxima: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """Add sums (0 at first) and maxima (null at first) over each row's strictly earlier rows."""
+    """Add sums (0 at first) and maxima (null at first) over each row's strictly earlier rows.
+
+    `rows` are read twice, so they should be stored, cached, or fresh from a shuffle.
+    """
     folds = {name: (F.sum, value, _add) for name, value in (sums or {}).items()}
     folds |= {name: (F.max, value, F.greatest) for name, value in (maxima or {}).items()}
     per_slice, carried_in, results = [], [], []
@@ -120,38 +149,10 @@ def _add(left: Column, right: Column) -> Column:
     return F.zeroifnull(left) + F.zeroifnull(right)
 
 
-def number_runs(rows: DataFrame, ordering: Ordering, state: str) -> DataFrame:
-    """Add `previous`, `following` and `run`, which counts the runs of equal `state` from 1."""
-    row = ordering.pack(rows)
-    within, across = ordering.within_slice, ordering.across_slices
-    changed = F.col("previous")[state] != F.col(state)
-    sliced = (
-        ordering.cut(rows)
-        .withColumns({"previous": F.lag(row).over(within), "following": F.lead(row).over(within)})
-        .withColumn("_changes", F.count(F.when(changed, 1)).over(so_far(within)))
-    )
-
-    opens_run = (~F.col("_before")[state].eqNullSafe(F.col("_first")[state])).cast("int")
-    runs_to_slice_end = F.sum(opens_run + F.col("_changes")).over(so_far(across))
-    carried = (
-        sliced.where(F.col("previous").isNull() | F.col("following").isNull())
-        .groupBy(*ordering.slice_key)
-        .agg(F.min(row).alias("_first"), F.max(row).alias("_last"), F.max("_changes").alias("_changes"))
-        .withColumns({"_before": F.lag("_last").over(across), "_after": F.lead("_first").over(across)})
-        .withColumn("_first_run", runs_to_slice_end - F.col("_changes"))
-        .select(*ordering.slice_key, "_before", "_after", "_first_run")
-    )
-    return sliced.join(carried, ordering.slice_key, "left").select(
-        *rows.columns,
-        F.coalesce("previous", "_before").alias("previous"),
-        F.coalesce("following", "_after").alias("following"),
-        (F.col("_first_run") + F.col("_changes")).alias("run"),
-    )
-
-
 def rank_descending(rows: DataFrame, value: str, name: str, spread_by: str) -> DataFrame:
     """Add `name`: 1 plus the number of rows with a strictly greater non-negative `value`."""
     ties = rows.groupBy(value).count().withColumn("_negated", -F.col(value))
     falling = Ordering([], ["_negated"], -magnitude_slice(value))
     ranks = accumulate(ties, falling, sums={"_greater": F.col("count")})
-    return join_skewed(rows, ranks.select(value, (F.col("_greater") + 1).alias(name)), value, spread_by)
+    ranks = ranks.select(value, (F.col("_greater") + 1).alias(name))
+    return join_skewed(rows, ranks, value, spread_by).select(*rows.columns, name)

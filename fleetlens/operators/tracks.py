@@ -1,23 +1,14 @@
-"""Each drone's messages in time order: moves, flights and periods of equal status."""
+"""Each drone's messages in time order: its readings, moves and periods of equal status."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.clock import DAY, HOUR, has_clock
+from fleetlens.functions.clock import HOUR, has_clock
 from fleetlens.functions.geo import distance_m, fix, has_position
-from fleetlens.functions.messages import is_failure
-from fleetlens.functions.numbers import sums
-from fleetlens.operators.sequences import (
-    Ordering,
-    accumulate,
-    before,
-    number_runs,
-    so_far,
-    with_previous,
-)
+from fleetlens.operators.sequences import SLICE, Ordering, accumulate, before, runs, steps_where
+from fleetlens.sources.scratch import materialize
 
-# A longer pause between two readings, in seconds, ends a flight.
-FLIGHT_GAP = 900
+# Metres per second that no drone can fly.
 MAX_SPEED = 50.0
 
 
@@ -27,148 +18,62 @@ def in_time_order(slice_seconds: int = HOUR) -> Ordering:
 
 
 def readings(messages: DataFrame, *columns: str) -> DataFrame:
-    """`columns` of the first stored message for each `drone_id` and believable `time`."""
+    """`columns` of the first stored message for each `drone_id` and believable `time`.
+
+    This is an aggregate of its own, not part of the windows that follow it, so that any number of
+    copies of a message are merged before they are shuffled.
+    """
     firsts = [F.min_by(name, "msg_offset").alias(name) for name in columns]
     return messages.where(has_clock()).groupBy("drone_id", "time").agg(*firsts)
 
 
-def position_jumps(messages: DataFrame, max_speed: float = MAX_SPEED) -> DataFrame:
-    """The moves between successive positions of a drone that exceed `max_speed`, in m/s."""
-    placed = readings(messages, "msg_offset", "drone_latitude", "drone_longitude").where(has_position())
-    moves = with_previous(placed, in_time_order())
-    return (
-        moves.withColumn("distance_m", distance_m(F.col("previous"), fix()))
-        .select(
-            "msg_offset",
-            F.col("previous.msg_offset").alias("previous_offset"),
-            "drone_id",
-            "distance_m",
-            (F.col("distance_m") / (F.col("time") - F.col("previous.time"))).alias("speed"),
-        )
-        .where(F.col("speed") > max_speed)
-    )
-
-
-def flight_readings(messages: DataFrame, gap: int = FLIGHT_GAP) -> DataFrame:
-    """Readings with their flight's `start_time`, and its `previous` reading and `previous_fix`.
+def with_next(
+    rows: DataFrame, reach: int, *columns: str, matching: Column | None = None
+) -> DataFrame:
+    """Add `next`: the `time` and `columns` of the drone's first later, `matching` reading.
 
-    Slices are one `gap` long, so a flight can begin only where a slice does.
+    It is null unless that comes within `reach` seconds. So each hour is complete in itself once it
+    has borrowed the first readings of the next.
     """
-    ordering = in_time_order(gap)
-    within, across = ordering.within_slice, ordering.across_slices
-    rows = readings(messages, "battery", "violation_code", "drone_latitude", "drone_longitude")
-    row, usable_fix = ordering.pack(rows), F.when(has_position(), fix())
-    sliced = ordering.cut(rows).withColumns(
-        {
-            "first_time": F.first("time").over(so_far(within)),
-            "previous": F.lag(row).over(within),
-            "previous_fix": F.last(usable_fix, ignorenulls=True).over(before(within)),
-            "closes_slice": F.lead("time").over(within).isNull(),
-        }
-    )
-
-    last_fix = F.coalesce(usable_fix, "previous_fix")
-    carried = (
-        sliced.where("closes_slice")
-        .withColumn("carried", F.lag(row).over(across))
-        .select(
-            *ordering.slice_key,
-            "carried",
-            F.last(last_fix, ignorenulls=True).over(before(across)).alias("carried_fix"),
-            _flight_start(F.col("carried.time"), gap, across).alias("start_time"),
-        )
-    )
-
-    def in_flight(*choices: str) -> Column:
-        nearest = F.coalesce(*choices)
-        return F.when(nearest["time"] >= F.col("start_time"), nearest)
-
-    return sliced.join(carried, ordering.slice_key, "left").select(
-        *rows.columns,
-        "start_time",
-        in_flight("previous", "carried").alias("previous"),
-        in_flight("previous_fix", "carried_fix").alias("previous_fix"),
-    )
-
-
-def _flight_start(previous_time: Column, gap: int, slices: WindowSpec) -> Column:
-    first_time = F.col("first_time")
-    takes_off = previous_time.isNull() | (first_time - previous_time > gap)
-    return F.max(F.when(takes_off, first_time)).over(so_far(slices))
-
-
-def leg_m() -> Column:
-    """Of a row of `flight_readings`, the metres from the flight's previous usable position."""
-    return F.when(has_position(), distance_m(F.col("previous_fix"), fix()))
-
-
-def flight_sessions(messages: DataFrame, gap: int = FLIGHT_GAP) -> DataFrame:
-    """One row per flight, with its battery use, violations, failures and distance."""
-    return (
-        flight_readings(messages, gap)
-        .groupBy("drone_id", "start_time")
-        .agg(
-            F.max("time").alias("end_time"),
-            F.min_by("battery", "time").alias("start_battery"),
-            F.max_by("battery", "time").alias("end_battery"),
-            F.count("*").alias("readings"),
-            F.count("violation_code").alias("violations"),
-            F.count_if(is_failure()).alias("failures"),
-            F.zeroifnull(F.sum(leg_m())).alias("distance_m"),
-        )
-    )
-
-
-def flight_times(messages: DataFrame, gap: int = FLIGHT_GAP) -> DataFrame:
-    """Just the `start_time` and `end_time` of each flight, which takes no sort of the messages."""
-    slices = Window.partitionBy("drone_id").orderBy("first_time")
+    time = F.col("time")
+    reading = F.struct(time, *columns)
+    candidate = reading if matching is None else F.when(matching, reading)
+    own_hour = F.floor(time / HOUR)
+    backwards = Window.partitionBy("drone_id", SLICE).orderBy(time.desc())
     return (
-        messages.where(has_clock())
-        .groupBy("drone_id", F.floor(F.col("time") / gap))
-        .agg(F.min("time").alias("first_time"), F.max("time").alias("last_time"))
-        .withColumn("previous_time", F.lag("last_time").over(slices))
-        .withColumn("start_time", _flight_start(F.col("previous_time"), gap, slices))
-        .groupBy("drone_id", "start_time")
-        .agg(F.max("last_time").alias("end_time"))
+        rows.withColumn(SLICE, F.explode(F.sequence(F.floor((time - reach) / HOUR), own_hour)))
+        .repartition("drone_id", SLICE)
+        .withColumn("next", F.last(candidate, ignorenulls=True).over(before(backwards)))
+        .where(F.col(SLICE) == own_hour)
+        .withColumn("next", F.when(F.col("next.time") - time <= reach, F.col("next")))
+        .drop(SLICE)
     )
 
 
-def peak_airborne(messages: DataFrame, gap: int = FLIGHT_GAP) -> DataFrame:
-    """Per day, the most flights under way at once, by a sweep over take-offs and landings."""
-    start, end, day = F.col("start_time"), F.col("end_time"), F.col("day")
-
-    def event(instant: Column, up: int, down: int) -> Column:
-        return F.struct(instant.alias("instant"), F.lit(up).alias("up"), F.lit(down).alias("down"))
-
-    up, down = event(F.greatest(start, day * DAY), 1, 0), event(F.least(end, (day + 1) * DAY), 0, 1)
-    instants = (
-        flight_times(messages, gap)
-        .withColumn("day", F.explode(F.sequence(F.floor(start / DAY), F.floor(end / DAY))))
-        .select(day, F.inline(F.array(up, down)))
-        .groupBy(day, "instant")
-        .agg(*sums("up", "down"))
-    )
-    by_minute = Ordering(["day"], ["instant"], F.floor(F.col("instant") / 60))
-    airborne = F.col("already_up") + F.col("up")
-    return (
-        accumulate(instants, by_minute, sums={"already_up": F.col("up") - F.col("down")})
-        .groupBy(F.date_from_unix_date(day.cast("int")).alias("day"))
-        .agg(
-            F.sum("up").alias("flights"),
-            F.max(airborne).alias("peak"),
-            F.max_by("instant", F.struct(airborne, -F.col("instant"))).alias("peak_time"),
-        )
+def position_jumps(messages: DataFrame, max_speed: float = MAX_SPEED) -> DataFrame:
+    """The moves between successive positions of a drone that exceed `max_speed`, in m/s."""
+    rows = readings(messages, "msg_offset", "drone_latitude", "drone_longitude")
+    metres = distance_m(F.col("previous"), fix())
+    speed = metres / (F.col("time") - F.col("previous.time"))
+    return steps_where(rows.where(has_position()), in_time_order(), speed > max_speed).select(
+        "msg_offset",
+        F.col("previous.msg_offset").alias("previous_offset"),
+        "drone_id",
+        metres.alias("distance_m"),
+        speed.alias("speed"),
     )
 
 
 def status_history(messages: DataFrame) -> DataFrame:
     """Each drone's periods of equal `stat_message`, numbered by `version`, without gaps."""
-    return (
-        number_runs(readings(messages, "stat_message"), in_time_order(), "stat_message")
-        .groupBy("drone_id", F.col("run").alias("version"), "stat_message")
-        .agg(
-            F.min("time").alias("valid_from"),
-            F.max_by("following.time", "time").alias("valid_to"),
-            F.count("*").alias("readings"),
-        )
+    periods = runs(readings(messages, "stat_message"), in_time_order(), "stat_message").select(
+        "drone_id", "stat_message", "time", F.col("after.time").alias("valid_to"), "length"
+    )
+    return accumulate(materialize(periods), in_time_order(), sums={"earlier": F.lit(1)}).select(
+        "drone_id",
+        (F.col("earlier") + 1).alias("version"),
+        "stat_message",
+        F.col("time").alias("valid_from"),
+        "valid_to",
+        F.col("length").alias("readings"),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens import batch
-from fleetlens.operators import battery, nearest, tracks
+from fleetlens.operators import battery, flights, nearest, tracks
 from fleetlens.plans import sql_parts as sql
 from fleetlens.sources.dataset import read_table, table_path
 from fleetlens.sources.scratch import new_run_folder
@@ -51,7 +51,7 @@ POSITION_JUMPS_SQL = f"""
 
 def flight_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each drone's messages into flights, with distance, battery use and violations."""
-    return tracks.flight_sessions(read_table(spark, data_dir, "telemetry_lake"))
+    return flights.flight_sessions(read_table(spark, data_dir, "telemetry_lake"))
 
 
 FLIGHT_SESSIONS_SQL = f"""
@@ -70,7 +70,7 @@ FLIGHT_SESSIONS_SQL = f"""
 
 def peak_airborne_drones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the most drones in the air at once on each day, for sizing docks and ingest."""
-    return tracks.peak_airborne(read_table(spark, data_dir, "telemetry_lake"))
+    return flights.peak_airborne(read_table(spark, data_dir, "telemetry_lake"))
 
 
 PEAK_AIRBORNE_DRONES_SQL = f"""

@@ -1,11 +1,10 @@
 """Photos: the store, the match with their messages, and audits."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fleetlens.functions.photos import size_bytes
+from fleetlens.functions.photos import size_and_md5
 from fleetlens.operators import photos
-from fleetlens.operators.decoding import valid_messages
+from fleetlens.operators.decoding import messages_with
 from fleetlens.plans import sql_parts as sql
 from fleetlens.sources.dataset import read_table, table_path
 from fleetlens.sources.scratch import new_run_folder
@@ -17,9 +16,7 @@ def image_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the image topic into a new store, and describe the objects found there."""
     topic, root = table_path(data_dir, "image_topic"), new_run_folder(spark, "image_store")
     objects = ImageStore(spark, topic=topic, root=root).catch_up()
-    return objects.select(
-        "object_name", size_bytes("content").alias("size_bytes"), F.md5("content").alias("md5")
-    )
+    return objects.select("object_name", *size_and_md5("content"))
 
 
 IMAGE_STORE_SQL = f"""
@@ -60,7 +57,7 @@ MISSING_PHOTOS_SQL = f"""
 def orphan_photos(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the photo files that no stored or incoming message names. Nothing is deleted."""
     stored = read_table(spark, data_dir, "telemetry_lake").select("image")
-    incoming = valid_messages(read_table(spark, data_dir, "iot_topic")).select("image")
+    incoming = messages_with(read_table(spark, data_dir, "iot_topic"), "image").select("image")
     return photos.orphan_photos(read_table(spark, data_dir, "photo_files"), stored.union(incoming))
 
 

@@ -17,6 +17,7 @@ FLAT_FIELDS = tuple(name for name in MESSAGE_FIELDS if name != "stat_message")
 
 MESSAGE = ", ".join(f"{name} DOUBLE" for name in MESSAGE_FIELDS)
 LAKE = f"msg_offset BIGINT, {MESSAGE}"
+LAKE_BY_DAY = f"{LAKE}, day DATE"
 LAKE_WITH_TEXT = f"msg_offset BIGINT, msg_key STRING, payload STRING, {MESSAGE}"
 RAW_LAKE = "_1 STRING, _2 STRING"
 QUARANTINE = "msg_offset BIGINT, msg_key STRING, payload STRING, reject_reason STRING"

@@ -12,9 +12,17 @@ DEFAULTS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
     conf = SparkConf().setAppName("fleetlens").setAll(list((DEFAULTS | (settings or {})).items()))
     if master:
         conf.setMaster(master)
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy, even if few of its executors have started yet."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens import schemas
+from fleetlens.sources.files import PARQUET, TEXT, read_files
 from fleetlens.sources.locations import Location
 
 
@@ -15,11 +16,10 @@ def lake_files(spark: SparkSession, path: str) -> Location:
 
 def read_lake(spark: SparkSession, path: str) -> DataFrame:
     """The `msg_offset` and nine fields of every message in a lake, whichever job wrote it."""
-    reader = spark.read.schema(schemas.LAKE).option("recursiveFileLookup", True)
-    return reader.parquet(lake_files(spark, path).path)
+    return read_files(lake_files(spark, path), schemas.LAKE)
 
 
 def read_flat_store(spark: SparkSession, path: str) -> DataFrame:
-    """The `line` of every flat record: from a table if `path` ends in `.parquet`, else from text."""
-    file_format = "parquet" if path.rstrip("/").endswith(".parquet") else "text"
-    return spark.read.schema("line STRING").format(file_format).load(path)
+    """The `line` of every flat record: from a table if `path` ends in `.parquet`, else as text."""
+    store = Location(spark, path)
+    return read_files(store, "line STRING", PARQUET if store.is_parquet else TEXT)

@@ -24,6 +24,11 @@ class Location:
         """The absolute address, with its scheme, as any machine of the cluster would need it."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
+    @property
+    def is_parquet(self) -> bool:
+        """Whether the name says that this is a Parquet file or table."""
+        return self.path.endswith(".parquet")
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

@@ -1,24 +1,27 @@
 """One file or object per row, written and fetched by the executors.
 
 Spark has no sink of this kind, and its binary source lists the whole folder first and then skips
-empty files. Here each task opens just the objects that its rows name, several at a time.
+empty files. Here each task opens just the objects that its rows name.
 """
 
 import errno
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from fleetlens import schemas
+from fleetlens.sources.files import source_file_name
 from fleetlens.sources.locations import Location
 
-PARALLEL_REQUESTS = 8
+PARALLEL_REQUESTS = 16
 OBJECTS_IN_MEMORY = 256
 UPLOADS = "_uploads"
 
@@ -32,18 +35,29 @@ def write_objects(rows: DataFrame, root: str, name: str, content: str) -> DataFr
     Names must be distinct and free of folders. An object is replaced whole, so a task that is
     run twice does no harm.
     """
-    write = partial(_write_batches, _store_uri(rows, root), name, content)
+    write = partial(_write_batches, _store_uri(rows.sparkSession, root), name, content)
     return rows.mapInArrow(write, rows.drop(content).schema)
 
 
 def fetch_objects(rows: DataFrame, root: str, name: str, content: str) -> DataFrame:
     """`rows` with the bytes of `<root>/<name>` as `content`, null if there is no such object."""
-    fetch = partial(_fetch_batches, _store_uri(rows, root), name, content)
+    fetch = partial(_fetch_batches, _store_uri(rows.sparkSession, root), name, content)
     return rows.mapInArrow(fetch, StructType([*rows.schema, StructField(content, BinaryType())]))
 
 
-def _store_uri(rows: DataFrame, root: str) -> str:
-    return re.sub(r"\As3[an]:", "s3:", Location(rows.sparkSession, root).uri)
+def scan_objects(spark: SparkSession, root: str) -> DataFrame:
+    """The `file_name` and `content` of each file in a flat folder, empty ones included.
+
+    As everywhere in Spark, files whose names start with a dot or an underscore are hidden.
+    """
+    filled = spark.read.format("binaryFile").load(root)
+    list_empty = partial(_empty_objects, _store_uri(spark, root))
+    empty = spark.range(0, 1, numPartitions=1).mapInArrow(list_empty, schemas.BINARY_FILES)
+    return empty.union(filled.select(source_file_name(), "content"))
+
+
+def _store_uri(spark: SparkSession, root: str) -> str:
+    return re.sub(r"\As3[an]:", "s3:", Location(spark, root).uri)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,6 +72,16 @@ def _object_path(root: str, name: str) -> str:
     return f"{root}/{name}"
 
 
+@contextmanager
+def _request_map(store: fs.FileSystem) -> Iterator[Callable]:
+    """A `map` that overlaps the waits for a remote store. Threads would only slow a disk down."""
+    if store.type_name == "local":
+        yield map
+    else:
+        with ThreadPoolExecutor(PARALLEL_REQUESTS) as pool:
+            yield pool.map
+
+
 def _write_batches(
     uri: str, name: str, content: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -74,9 +98,9 @@ def _write_batches(
         if not in_place:
             store.move(upload, target)
 
-    with ThreadPoolExecutor(PARALLEL_REQUESTS) as pool:
+    with _request_map(store) as request:
         for chunk in _chunks(batches):
-            list(pool.map(put, chunk.column(name).to_pylist(), chunk.column(content).to_pylist()))
+            list(request(put, chunk.column(name).to_pylist(), chunk.column(content).to_pylist()))
             yield chunk.drop_columns(content)
 
 
@@ -94,8 +118,16 @@ def _fetch_batches(
                 return None
             raise
 
-    with ThreadPoolExecutor(PARALLEL_REQUESTS) as pool:
+    with _request_map(store) as request:
         for chunk in _chunks(batches):
             names = chunk.column(name).dictionary_encode()
-            found = pa.array(pool.map(get, names.dictionary.to_pylist()), pa.binary())
+            found = pa.array(request(get, names.dictionary.to_pylist()), pa.binary())
             yield chunk.append_column(content, found.take(names.indices))
+
+
+def _empty_objects(uri: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, root = fs.FileSystem.from_uri(uri)
+    listing = store.get_file_info(fs.FileSelector(root))
+    names = [item.base_name for item in listing if item.size == 0 and item.base_name[0] not in "._"]
+    contents = pa.repeat(pa.scalar(b""), len(names))
+    yield pa.record_batch({"file_name": pa.array(names, pa.string()), "content": contents})

@@ -4,11 +4,11 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetlens import schemas
 from fleetlens.functions.photos import photo_file_name, photo_key
 from fleetlens.operators.photos import attach_photos
+from fleetlens.sources.files import read_files
 from fleetlens.sources.locations import Location
 from fleetlens.sources.objects import fetch_objects
 
@@ -20,10 +20,11 @@ class PhotoSource(Protocol):
 
 def open_photos(spark: SparkSession, path: str) -> PhotoSource:
     """The photos at `path`: a table if it ends in `.parquet`, else a folder of files."""
-    if not Location(spark, path).exists():
+    location = Location(spark, path)
+    if not location.exists():
         raise FileNotFoundError(f"there are no photos at {path}")
-    if path.rstrip("/").endswith(".parquet"):
-        return PhotoTable(spark.read.schema(schemas.BINARY_FILES).parquet(path))
+    if location.is_parquet:
+        return PhotoTable(read_files(location, schemas.BINARY_FILES))
     return PhotoFolder(path)
 
 
@@ -46,9 +47,3 @@ class PhotoTable:
 
     def attach(self, messages: DataFrame) -> DataFrame:
         return attach_photos(messages, self.files)
-
-
-def scan_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_name` and `content` of every file in `folder` that is neither empty nor hidden."""
-    files = spark.read.format("binaryFile").load(folder)
-    return files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")

@@ -6,13 +6,14 @@ loads it has. This needs a file system with atomic renames, as streaming checkpo
 
 import json
 import uuid
-from collections.abc import Callable, Collection
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetlens.sources.files import PARQUET, FileFormat, file_reader
 from fleetlens.sources.locations import Location
 from fleetlens.sources.scratch import cached
 
@@ -20,7 +21,7 @@ from fleetlens.sources.scratch import cached
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, order=True)
 class Load:
     """Identifies one delivery of rows. A writer numbers its loads in rising order."""
 
@@ -30,58 +31,34 @@ class Load:
     def __str__(self) -> str:
         return f"{self.writer}-{self.number:09d}"
 
+    @classmethod
+    def parse(cls, name: str) -> "Load":
+        writer, _, number = name.rpartition("-")
+        return cls(writer, int(number))
 
-@dataclass(frozen=True)
-class FileFormat:
-    """A Spark file format with the options under which it is both written and read."""
 
-    name: str
-    options: dict[str, str] = field(default_factory=dict)
-
-
-PARQUET = FileFormat("parquet")
-
-# Spark's CSV defaults trim spaces, escape with backslashes and end a record at any line break.
-VERBATIM_CSV = FileFormat(
-    "csv",
-    {
-        "escape": '"',
-        "charToEscapeQuoteEscaping": '"',
-        "quoteAll": "true",
-        "multiLine": "true",
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    },
-)
-
-
-def stream_files(
-    location: Location, schema: str, file_format: FileFormat = PARQUET, limit: int | None = None
-) -> DataFrame:
-    """A file, or all present and future files under a folder, at most `limit` per batch."""
-    reader = location.spark.readStream.format(file_format.name).schema(schema)
-    reader = reader.options(recursiveFileLookup=True, **file_format.options)
-    # By default Spark ignores a new file that is dated a week before the newest it has seen.
-    reader = reader.option("maxFileAge", "36500d")
-    if limit:
-        reader = reader.option("maxFilesPerTrigger", limit)
-    return reader.load(location.stream_path())
+def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
 
 
 class _Table:
+    """Files of one schema under one folder, perhaps split by a column and sorted by others."""
+
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: str | StructType,
         partition_by: str | None = None,
+        sort_by: Sequence[str] = (),
         file_format: FileFormat = PARQUET,
     ):
         self.spark = spark
         self.root = Location(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by
+        self.sort_by = sort_by
         self.file_format = file_format
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
@@ -91,13 +68,14 @@ class _Table:
 
     def _write_draft(self, rows: DataFrame) -> Location:
         draft = self.root / f"_drafts/{uuid.uuid4().hex}"
-        rows = rows.select(*self.schema.names)
+        rows, layout = rows.select(*self.schema.names), []
         if self.partition_by:
             # Gathers each partition into few files, and splits one that is too large for a task.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        else:
-            writer = rows.write
-        writer.format(self.file_format.name).options(**self.file_format.options).save(draft.path)
+            rows, layout = rows.hint("rebalance", self.partition_by), [self.partition_by]
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*layout, *self.sort_by)
+        writer = rows.write.format(self.file_format.name).options(**self.file_format.options)
+        writer.partitionBy(*layout).save(draft.path)
         return draft
 
     def _folder(self, value: str) -> str:
@@ -105,11 +83,9 @@ class _Table:
 
     def _scan(self, base: Location, folders: list[str]) -> DataFrame:
         if not folders:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-            return self.spark.range(1).select(nulls).limit(0)
-        reader = self.spark.read.format(self.file_format.name).schema(self.schema)
+            return no_rows(self.spark, self.schema)
         layout = {"basePath": base.path} if self.partition_by else {"recursiveFileLookup": True}
-        reader = reader.options(**layout, **self.file_format.options)
+        reader = file_reader(self.spark, self.schema, self.file_format).options(**layout)
         return reader.load([f"{base.path}/{name}" for name in folders]).select(*self.schema.names)
 
 
@@ -118,23 +94,34 @@ class AppendTable(_Table):
 
     def append(self, rows: DataFrame, load: Load) -> None:
         """Add `rows`, unless this load has been added before."""
-        sealed = self.root / (f"_loads/{load}" if self.partition_by else f"load={load}")
+        sealed = self._register / f"load={load}"
         if not sealed.exists():
             self._write_draft(rows).move_to(sealed)
         if self.partition_by:
-            for value in sealed.values_of(self.partition_by):
-                folder = self._folder(value)
+            for folder in map(self._folder, sealed.values_of(self.partition_by)):
                 (sealed / folder).move_to(self.root / f"{folder}/load={load}")
 
+    def loads(self) -> list[Load]:
+        """The loads that have been added, by writer and number."""
+        return sorted(map(Load.parse, self._register.values_of("load")))
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions; other partitions are not even listed."""
-        folders = [""] if partitions is None else map(self._folder, partitions)
-        return self._scan(self.root, [name for name in folders if (self.root / name).exists()])
+        return self._scan_existing([""] if partitions is None else map(self._folder, partitions))
+
+    def read_loads(self, loads: Collection[Load]) -> DataFrame:
+        """The rows that came with some loads."""
+        values = self.root.values_of(self.partition_by) if self.partition_by else [""]
+        folders = (f"{self._folder(value)}/load={load}" for value in values for load in loads)
+        return self._scan_existing(folders)
+
+    @property
+    def _register(self) -> Location:
+        """Where a load's folder appears once it is complete, before any split into partitions."""
+        return self.root / "_loads" if self.partition_by else self.root
 
-    def read_written_by(self, writer: str) -> DataFrame:
-        """The rows that one writer added to an unpartitioned table."""
-        loads = [name for name in self.root.values_of("load") if name.startswith(f"{writer}-")]
-        return self._scan(self.root, [f"load={name}" for name in loads])
+    def _scan_existing(self, folders: Iterable[str]) -> DataFrame:
+        return self._scan(self.root, [name for name in folders if (self.root / name).exists()])
 
 
 class SnapshotTable(_Table):
@@ -157,6 +144,7 @@ class SnapshotTable(_Table):
         return max(map(int, self.root.values_of("snapshot")), default=0)
 
     def partitions(self) -> list[str]:
+        """The partitions that hold rows now."""
         return sorted(self._index()["partitions"])
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -204,12 +192,17 @@ class SnapshotTable(_Table):
     def merge(
         self, changes: DataFrame, load: Load, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Rewrite the partitions that `changes` touch as `combine(their rows and the changes)`."""
+        """Rewrite the partitions that `changes` touch as `combine(their rows and the changes)`.
+
+        `changes` must be a valid content of the table by themselves.
+        """
+        if not self.latest_snapshot():
+            self.publish(changes, load)
+            return
         with cached(changes):
-            touched = self.partitions_of(changes)
-            if touched:
-                stored = self.read(touched).select(*changes.columns)
-                self.publish(combine(stored.unionByName(changes)), load, replacing=touched)
+            if touched := self.partitions_of(changes):
+                merged = combine(self.read(touched).unionByName(changes))
+                self.publish(merged, load, replacing=touched)
 
     def _index(self) -> dict:
         if snapshot := self.latest_snapshot():

@@ -7,8 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.session import parallelism
+from fleetlens.sources.files import TEXT, source_file_name, stream_files
 from fleetlens.sources.locations import Location
-from fleetlens.sources.tables import FileFormat, stream_files
 
 LINES = "file_name STRING, payload STRING"
 
@@ -19,19 +20,19 @@ def stream_lines(
     """The `file_name` and `payload` of each line of the present and future files in `folder`.
 
     A line ends at LF, CRLF or a lone CR. Blank lines are kept, which rules out the CSV reader.
+    Small files share tasks, so that they don't turn into as many small files downstream.
     """
-    lines = stream_files(Location(spark, folder), "payload STRING", FileFormat("text"), limit)
-    # Spark reports the name as in a URI, where a plus sign stands for itself.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    if not skip_header:
-        return lines.select(name.alias("file_name"), "payload")
-    opening = F.when(F.col("_metadata.file_block_start") == 0, F.col("_metadata.file_path"))
-    tagged = lines.select(name.alias("file_name"), "payload", opening.alias("opening"))
-    return tagged.mapInArrow(_without_headers, LINES)
+    opening = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path"))
+    lines = (
+        stream_files(Location(spark, folder), "payload STRING", TEXT, limit)
+        .select(source_file_name().alias("file_name"), "payload", opening.alias("opening"))
+        .coalesce(parallelism(spark))
+    )
+    return lines.mapInArrow(_without_headers, LINES) if skip_header else lines.drop("opening")
 
 
 def _without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop the first line of each split that opens a file.
+    """Drop the first line of each split that opens a file; `opening` tells those splits apart.
 
     A task reads its splits one after another and in order, so this takes no shuffle.
     """

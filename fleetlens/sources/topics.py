@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from fleetlens import schemas
 from fleetlens.functions.clock import utc_wall_clock
+from fleetlens.sources.files import read_files, stream_files
 from fleetlens.sources.locations import Location
-from fleetlens.sources.tables import AppendTable, Load, stream_files
+from fleetlens.sources.tables import AppendTable, Load
 
 KAFKA_SCHEME = "kafka://"
 
@@ -43,7 +44,7 @@ def create_topic(spark: SparkSession, address: str, binary: bool = False) -> Top
 
 
 class FolderTopic:
-    """A topic kept as Parquet files. Publishing the same load twice adds it once."""
+    """A topic kept as Parquet files, for one publisher at a time. A load is added only once."""
 
     def __init__(self, spark: SparkSession, path: str, binary: bool = False):
         self.schema = schemas.BINARY_TOPIC if binary else schemas.TEXT_TOPIC
@@ -53,23 +54,31 @@ class FolderTopic:
         return stream_files(self.table.root, self.schema, limit=limit)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return read_files(self.table.root, self.schema)
 
     def publish(self, records: DataFrame, load: Load) -> None:
         """Records that bring a `msg_offset` keep it, which ties them to their source."""
         if "msg_offset" not in records.columns:
-            last = self.table.read().agg(F.max("msg_offset")).first()[0]
-            first = 0 if last is None else last + 1
-            records = records.withColumn("msg_offset", F.monotonically_increasing_id() + first)
+            offset = F.monotonically_increasing_id() + self._next_offset()
+            records = records.withColumn("msg_offset", offset)
         stamped = _keyed(records).withColumn("arrived_at", utc_wall_clock(F.current_timestamp()))
         self.table.append(stamped, load)
 
+    def _next_offset(self) -> int:
+        """Offsets rise from load to load, so each publisher's last one is all that is read."""
+        last_loads = {load.writer: load for load in self.table.loads()}
+        last = _last_offset(self.table.read_loads(last_loads.values())) if last_loads else None
+        if last is None:
+            last = _last_offset(self.table.read())
+        return 0 if last is None else last + 1
+
 
 class KafkaTopic:
     """A Kafka topic, through Spark's connector. A batch that is run again is sent again."""
 
     # Kafka numbers each partition by itself, so the partition goes into the offset's last digits.
     MAX_PARTITIONS = 100_000
+    RECORDS_PER_BATCH = 100_000_000
 
     def __init__(self, spark: SparkSession, address: str, binary: bool = False):
         parts = urlsplit(address)
@@ -82,8 +91,7 @@ class KafkaTopic:
 
     def subscribe(self, limit: int | None = None) -> DataFrame:
         reader = self.spark.readStream.format("kafka").option("startingOffsets", "earliest")
-        if limit:
-            reader = reader.option("maxOffsetsPerTrigger", limit)
+        reader = reader.option("maxOffsetsPerTrigger", limit or self.RECORDS_PER_BATCH)
         return self.from_connector(reader.options(subscribe=self.name, **self.options).load())
 
     def read(self) -> DataFrame:
@@ -105,7 +113,11 @@ class KafkaTopic:
 
     def to_connector(self, records: DataFrame) -> DataFrame:
         """Topic records as the connector's columns."""
-        return _keyed(records).select(F.col("msg_key").alias("key"), F.col("payload").alias("value"))
+        return _keyed(records).select("msg_key", "payload").toDF("key", "value")
+
+
+def _last_offset(records: DataFrame) -> int | None:
+    return records.agg(F.max("msg_offset")).first()[0]
 
 
 def _keyed(records: DataFrame) -> DataFrame:

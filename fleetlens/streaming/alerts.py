@@ -9,15 +9,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.messages import ALERT_CODES, ROUTES, names_photo, route
-from fleetlens.operators.alerts import RECIPIENT, SENDER, alert_records, notifications
+from fleetlens.functions.messages import ALERT, ALERT_CODES, ROUTES, names_photo
+from fleetlens.operators.alerts import RECIPIENT, SENDER, notifications, route_records
 from fleetlens.operators.decoding import decode_messages
 from fleetlens.sources.photos import open_photos
 from fleetlens.sources.tables import AppendTable, Load
 from fleetlens.sources.topics import create_topic
 from fleetlens.streaming.job import StreamJob
 
+BATCH_COUNTS = "batch BIGINT, alert BIGINT, non_alert BIGINT, corrupt BIGINT"
 OUTBOX = "msg_offset BIGINT, sender STRING, recipient STRING, subject STRING, body STRING"
+ATTACHMENT = "drone_id DOUBLE, time DOUBLE, image DOUBLE, photo_status STRING, photo BINARY"
 
 log = logging.getLogger(__name__)
 
@@ -37,23 +39,22 @@ class AlertRouting(StreamJob):
 
     def __post_init__(self):
         self.output = create_topic(self.spark, self.alert_topic)
-        schema = ", ".join(f"{name} BIGINT" for name in ("batch", *ROUTES))
-        self.batch_counts = AppendTable(self.spark, self.counts, schema) if self.counts else None
 
     @property
     def home(self) -> str:
         return self.alert_topic
 
     def source(self) -> DataFrame:
-        records = self.subscribe(self.topic).select("msg_offset", "payload")
-        return decode_messages(records).drop("payload").withColumn("route", route(self.codes))
+        return route_records(self.subscribe(self.topic), self.codes)
 
     def process(self, rows: DataFrame, load: Load) -> None:
-        self.output.publish(alert_records(rows, self.codes), load)
-        counts = rows.agg(*(F.count_if(F.col("route") == name).alias(name) for name in ROUTES))
+        route = F.col("route")
+        self.output.publish(rows.where(route == ALERT), load)
+        counts = rows.agg(*(F.count_if(route == name).alias(name) for name in ROUTES))
         log.info("batch %d routed: %s", load.number, counts.first().asDict())
-        if self.batch_counts:
-            self.batch_counts.append(counts.withColumn("batch", F.lit(load.number).cast("bigint")), load)
+        if self.counts:
+            numbered = counts.withColumn("batch", F.lit(load.number).cast("bigint"))
+            AppendTable(self.spark, self.counts, BATCH_COUNTS).append(numbered, load)
 
     def result(self) -> DataFrame:
         return self.output.read()
@@ -96,13 +97,14 @@ class PhotoOutbox(AlertOutbox):
     rereads_batch = True
 
     def __post_init__(self):
-        details = "drone_id DOUBLE, time DOUBLE, image DOUBLE, photo_status STRING, photo BINARY"
-        self.mails = AppendTable(self.spark, self.outbox, f"{OUTBOX}, {details}")
+        self.mails = AppendTable(self.spark, self.outbox, f"{OUTBOX}, {ATTACHMENT}")
 
     def source(self) -> DataFrame:
         return decode_messages(super().source())
 
     def process(self, rows: DataFrame, load: Load) -> None:
-        status = F.when(~names_photo(), "none").when(F.isnull("photo"), "missing").otherwise("attached")
+        status = (
+            F.when(~names_photo(), "none").when(F.isnull("photo"), "missing").otherwise("attached")
+        )
         illustrated = open_photos(self.spark, self.photos).attach(rows)
         super().process(illustrated.withColumn("photo_status", status), load)

@@ -9,38 +9,53 @@ from fleetlens.functions.clock import arrival_lag, arrival_micros, utc_day
 from fleetlens.functions.json_text import message_json
 from fleetlens.functions.messages import ALERT_CODES, is_alert
 from fleetlens.operators import watching
-from fleetlens.operators.decoding import valid_messages
+from fleetlens.operators.decoding import messages_with, valid_messages
 from fleetlens.sources.scratch import cached
 from fleetlens.sources.tables import NULL_PARTITION, AppendTable, Load, SnapshotTable
-from fleetlens.streaming.job import StreamJob
+from fleetlens.streaming.job import ALL_THAT_WAITS, StreamJob
 
 
 @dataclass(kw_only=True)
-class AlertThrottle(StreamJob):
-    """Send at most one alert per drone in `wait` seconds of arrival, counting those held back."""
+class DroneWatch(StreamJob):
+    """A job that goes through each drone's records in offset order and fills an `outbox`.
+
+    Files need not be in offset order, so by default a backlog is not split into batches. The
+    state is published last, so a batch that is run again starts from the same one.
+    """
 
     topic: str
     outbox: str
+    batch_limit: int | None = ALL_THAT_WAITS
+
+    @property
+    def home(self) -> str:
+        return self.outbox
+
+    def state_table(self, schema: str) -> SnapshotTable:
+        """The table that carries each drone's state from one batch to the next."""
+        return SnapshotTable(self.spark, f"{self.outbox}/_state/{type(self).__name__}", schema)
+
+
+@dataclass(kw_only=True)
+class AlertThrottle(DroneWatch):
+    """Send at most one alert per drone in `wait` seconds of arrival, counting those held back."""
+
     codes: tuple[float, ...] = ALERT_CODES
     wait: int = 600
 
     def __post_init__(self):
         schema = "msg_offset BIGINT, drone_id DOUBLE, time DOUBLE, held_back BIGINT, body STRING"
         self.sent = AppendTable(self.spark, self.outbox, schema)
-        self.waits = SnapshotTable(self.spark, f"{self.outbox}/_state/waits", watching.WAITS)
-
-    @property
-    def home(self) -> str:
-        return self.outbox
+        self.waits = self.state_table(watching.WAITS)
 
     def source(self) -> DataFrame:
-        alerts = valid_messages(self.subscribe(self.topic)).where(is_alert(self.codes))
+        violations = messages_with(self.subscribe(self.topic), "violation_code")
+        alerts = violations.where(is_alert(self.codes))
         arrival, body = arrival_micros().alias("arrived_us"), message_json().alias("body")
         return alerts.select("msg_offset", "drone_id", "time", arrival, body)
 
     def process(self, rows: DataFrame, load: Load) -> None:
         waits = self.waits.read()
-        # The state goes last, so a batch that is run again starts from the same one.
         with cached(watching.throttle_alerts(rows, waits, self.wait)) as sent:
             self.sent.append(sent, load)
             self.waits.publish(watching.waits_after(rows, waits, sent), load)
@@ -50,22 +65,14 @@ class AlertThrottle(StreamJob):
 
 
 @dataclass(kw_only=True)
-class BatteryAlerts(StreamJob):
+class BatteryAlerts(DroneWatch):
     """Notify once when a drone's battery runs empty and once when it recovers."""
 
-    topic: str
-    outbox: str
-
     def __post_init__(self):
-        schema = "msg_offset BIGINT, drone_id DOUBLE, time DOUBLE, battery DOUBLE, temperature DOUBLE"
-        self.events = AppendTable(self.spark, self.outbox, f"{schema}, event STRING")
-        self.states = SnapshotTable(
-            self.spark, f"{self.outbox}/_state/batteries", watching.BATTERY_STATES
-        )
-
-    @property
-    def home(self) -> str:
-        return self.outbox
+        reading = "drone_id DOUBLE, time DOUBLE, battery DOUBLE, temperature DOUBLE"
+        schema = f"msg_offset BIGINT, {reading}, event STRING"
+        self.events = AppendTable(self.spark, self.outbox, schema)
+        self.states = self.state_table(watching.BATTERY_STATES)
 
     def source(self) -> DataFrame:
         messages = valid_messages(self.subscribe(self.topic))
@@ -73,7 +80,6 @@ class BatteryAlerts(StreamJob):
 
     def process(self, rows: DataFrame, load: Load) -> None:
         states = self.states.read()
-        # The state goes last, so a batch that is run again starts from the same one.
         self.events.append(watching.battery_events(rows, states), load)
         self.states.publish(watching.battery_states_after(rows, states), load)
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.functions.messages import ALERT_CODES
-from fleetlens.functions.photos import OBJECT_SUFFIX, size_bytes
+from fleetlens.functions.photos import OBJECT_SUFFIX, size_and_md5
 from fleetlens.operators.alerts import RECIPIENT, SENDER, route_counts
+from fleetlens.operators.decoding import decode_messages
 from fleetlens.operators.fleet import fleet_report
 from fleetlens.sources.topics import open_topic
 from fleetlens.streaming.alerts import AlertRouting, PhotoOutbox
@@ -54,9 +55,11 @@ class Flow(ABC):
         return self.result()
 
     def path(self, name: str) -> str:
+        """Where the flow keeps the output of this name."""
         return f"{self.output}/{name}"
 
     def add_stage(self, job: type[Job], **settings) -> Job:
+        """Set up a job as the next stage, with its checkpoint inside the flow's folder."""
         checkpoint = self.path(f"checkpoints/{job.__name__}")
         stage = job(self.spark, checkpoint=checkpoint, batch_limit=self.batch_limit, **settings)
         self.stages.append(stage)
@@ -74,8 +77,9 @@ class Fanout(Flow):
     chained = False
 
     def __post_init__(self):
+        lake, quarantine = self.path("lake"), self.path("quarantine")
         self.ingest = self.add_stage(
-            TelemetryIngest, topic=self.topic, lake=self.path("lake"), quarantine=self.path("quarantine")
+            TelemetryIngest, topic=self.topic, lake=lake, quarantine=quarantine
         )
         alert_topic = self.alert_topic or self.path("alert_topic")
         self.routing = self.add_stage(
@@ -84,11 +88,12 @@ class Fanout(Flow):
 
     def result(self) -> DataFrame:
         """Per route, the topic's records and how many of them each output holds."""
+        absent = F.lit(None)
         places = {
-            "records": open_topic(self.spark, self.topic).read(),
-            "in_lake": self.ingest.messages.read(),
-            "in_quarantine": self.ingest.rejects.read(),
-            "in_alert_topic": self.routing.result(),
+            "records": decode_messages(open_topic(self.spark, self.topic).read()),
+            "in_lake": self.ingest.messages.read().withColumn("reject_reason", absent),
+            "in_quarantine": self.ingest.rejects.read().withColumn("violation_code", absent),
+            "in_alert_topic": decode_messages(self.routing.result()),
         }
         return route_counts(places, self.codes)
 
@@ -103,9 +108,8 @@ class LogsToReport(Flow):
     def __post_init__(self):
         topic = self.topic or self.path("topic")
         self.replay = self.add_stage(LogReplay, folder=self.folder, topic=topic)
-        self.ingest = self.add_stage(
-            TelemetryIngest, topic=topic, lake=self.path("lake"), quarantine=self.path("quarantine")
-        )
+        lake, quarantine = self.path("lake"), self.path("quarantine")
+        self.ingest = self.add_stage(TelemetryIngest, topic=topic, lake=lake, quarantine=quarantine)
 
     def result(self) -> DataFrame:
         return fleet_report(self.ingest.result())
@@ -164,9 +168,7 @@ class PhotosToStore(Flow):
 
     def result(self) -> DataFrame:
         """Each stored object's size and digest, and how often it was `sent`."""
-        objects = self.store.result().select(
-            "object_name", size_bytes("content").alias("size_bytes"), F.md5("content").alias("md5")
-        )
+        objects = self.store.result().select("object_name", *size_and_md5("content"))
         name = F.concat("msg_key", F.lit(self.suffix)).alias("object_name")
         sendings = self.publishing.result().groupBy(name).agg(F.count("*").alias("sent"))
         return objects.join(sendings, "object_name")
@@ -183,8 +185,9 @@ class HistoryFilesToTable(Flow):
         topic, archive = self.topic or self.path("topic"), self.path("archive")
         self.publishing = self.add_stage(HistoryPublish, folder=self.folder, topic=topic)
         self.archiving = self.add_stage(HistoryArchive, topic=topic, archive=archive)
+        table, quarantine = self.path("table"), self.path("quarantine")
         self.loading = self.add_stage(
-            HistoryLoad, archive=archive, table=self.path("table"), quarantine=self.path("quarantine")
+            HistoryLoad, archive=archive, table=table, quarantine=quarantine
         )
 
     def result(self) -> DataFrame:

@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from fleetlens.operators.decoding import decode_history
+from fleetlens.sources.files import VERBATIM_CSV, stream_files
 from fleetlens.sources.locations import Location
-from fleetlens.sources.tables import VERBATIM_CSV, AppendTable, Load, stream_files
+from fleetlens.sources.tables import AppendTable, Load
 from fleetlens.streaming.job import StreamJob
 from fleetlens.streaming.telemetry import LogReplay
 

@@ -17,6 +17,7 @@ from fleetlens.sources.tables import Load
 from fleetlens.sources.topics import KAFKA_SCHEME, open_topic
 
 PREVIEW_RECORDS = 10
+ALL_THAT_WAITS = 2**31 - 1
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +31,7 @@ class StreamJob(ABC):
 
     Settings of every job:
         interval: seconds between batches.
-        batch_limit: most files, or Kafka records, in one batch; by default all that are waiting.
+        batch_limit: most files, or Kafka records, in one batch; the default is generous.
         checkpoint: where the position is kept; by default inside the job's main output.
     """
 
@@ -62,24 +63,13 @@ class StreamJob(ABC):
 
     def start(self, until_caught_up: bool = False) -> StreamingQuery:
         """Start or resume the job: for good, or only for the records that are waiting."""
-        name, writer = type(self).__name__, self.writer
-        stream = self.source().writeStream.queryName(writer).outputMode(self.output_mode)
+        stream = self.source().writeStream.queryName(self.writer).outputMode(self.output_mode)
         stream = stream.option("checkpointLocation", self._checkpoint.path)
         if until_caught_up:
             stream = stream.trigger(availableNow=True)
         else:
             stream = stream.trigger(processingTime=f"{round(self.interval * 1000)} milliseconds")
-
-        def handle(rows: DataFrame, number: int) -> None:
-            with cached(rows) if self.rereads_batch else nullcontext():
-                readable = [column for column, kind in rows.dtypes if kind != "binary"]
-                preview = rows.select(*readable).head(PREVIEW_RECORDS)
-                for record in preview:
-                    log.info("%s batch %d: %.500s", name, number, record.asDict())
-                if preview:
-                    self.process(rows, Load(writer, number))
-
-        return stream.foreachBatch(handle).start()
+        return stream.foreachBatch(self._handle).start()
 
     def catch_up(self) -> DataFrame:
         """Process all that is waiting, stop, and return the `result`."""
@@ -87,6 +77,7 @@ class StreamJob(ABC):
         return self.result()
 
     def subscribe(self, address: str, binary: bool = False) -> DataFrame:
+        """A topic as a stream, in batches of the job's size."""
         return open_topic(self.spark, address, binary).subscribe(self.batch_limit)
 
     @cached_property
@@ -100,6 +91,24 @@ class StreamJob(ABC):
             draft.move_to(record)
         return record.read_text()
 
+    def _handle(self, rows: DataFrame, number: int) -> None:
+        # A running aggregate is news even when it is empty, and has to be read to its end.
+        if self.output_mode == "append" and not self._preview(rows, number):
+            return
+        with cached(rows) if self.rereads_batch else nullcontext():
+            self.process(rows, Load(self.writer, number))
+
+    def _preview(self, rows: DataFrame, number: int) -> bool:
+        """Log the first records of a batch, and say whether it has any.
+
+        This comes before caching, which would make it wait for a whole partition.
+        """
+        readable = [column for column, kind in rows.dtypes if kind != "binary"]
+        records = rows.select(*readable).head(PREVIEW_RECORDS)
+        for record in records:
+            log.info("%s batch %d: %.500s", type(self).__name__, number, record.asDict())
+        return bool(records)
+
     @cached_property
     def _checkpoint(self) -> Location:
         if not self.checkpoint and self.home.startswith(KAFKA_SCHEME):

@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from fleetlens import schemas
 from fleetlens.functions.clock import HOUR, arrival_lag, utc_day
-from fleetlens.functions.messages import is_violation
 from fleetlens.functions.numbers import percent, sums
 from fleetlens.operators import fleet, sketches, windows
-from fleetlens.operators.decoding import valid_messages
-from fleetlens.sources.tables import AppendTable, Load, SnapshotTable
+from fleetlens.operators.decoding import messages_with, valid_messages
+from fleetlens.sources.tables import AppendTable, Load, SnapshotTable, no_rows
 from fleetlens.streaming.job import PREVIEW_RECORDS, StreamJob
 
 
@@ -50,6 +49,12 @@ class LiveFleetReport(Monitor):
     def process(self, rows: DataFrame, load: Load) -> None:
         self.output.publish(fleet.report_from_tallies(rows), load)
 
+    def result(self) -> DataFrame:
+        """The stored report or, before the first batch, that of no messages."""
+        if self.output.latest_snapshot():
+            return self.output.read()
+        return fleet.fleet_report(no_rows(self.spark, schemas.MESSAGE))
+
 
 @dataclass(kw_only=True)
 class HeavyAddresses(Monitor):
@@ -116,7 +121,7 @@ class ViolationWindows(Monitor):
         self.untimely = AppendTable(self.spark, self.late, schemas.UNTIMELY)
 
     def source(self) -> DataFrame:
-        violations = valid_messages(self.subscribe(self.topic)).where(is_violation())
+        violations = messages_with(self.subscribe(self.topic), "violation_code")
         return violations.withColumn("lag", arrival_lag()).select(*self.untimely.schema.names)
 
     def process(self, rows: DataFrame, load: Load) -> None:
@@ -142,9 +147,12 @@ class FailureRate(Monitor):
     min_lag: float = -60
     max_lag: float = 600
 
+    rereads_batch = False
+
     def __post_init__(self):
-        schema = "window_start BIGINT, band STRING, messages BIGINT, failures BIGINT, failure_pct DOUBLE"
-        self.output = SnapshotTable(self.spark, self.table, f"{schema}, day DATE", "day")
+        rates = "messages BIGINT, failures BIGINT, failure_pct DOUBLE"
+        schema = f"window_start BIGINT, band STRING, {rates}, day DATE"
+        self.output = SnapshotTable(self.spark, self.table, schema, "day")
 
     def source(self) -> DataFrame:
         messages = valid_messages(self.subscribe(self.topic))
@@ -152,9 +160,14 @@ class FailureRate(Monitor):
         return timely.select("time", "temperature", "battery")
 
     def process(self, rows: DataFrame, load: Load) -> None:
+        derived = {
+            "failure_pct": percent("failures", "messages"),
+            "day": utc_day(F.col("window_start")),
+        }
+
         def combine(parts: DataFrame) -> DataFrame:
-            counts = parts.groupBy("day", "window_start", "band").agg(*sums("messages", "failures"))
-            return counts.withColumn("failure_pct", percent("failures", "messages"))
+            counts = parts.groupBy("window_start", "band").agg(*sums("messages", "failures"))
+            return counts.withColumns(derived)
 
         counts = windows.failure_windows(rows, self.window, self.slide)
-        self.output.merge(counts.withColumn("day", utc_day(F.col("window_start"))), load, combine)
+        self.output.merge(counts.withColumns(derived), load, combine)

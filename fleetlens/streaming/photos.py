@@ -1,9 +1,10 @@
 """Jobs that publish photos, store them as objects, and pair them with their messages."""
 
+import math
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens import schemas
@@ -11,13 +12,15 @@ from fleetlens.functions.clock import MICROS, arrival_day, arrival_micros, utc_d
 from fleetlens.functions.json_text import message_json
 from fleetlens.functions.messages import is_valid, names_photo
 from fleetlens.functions.photos import OBJECT_SUFFIX, image_reject_reason, photo_key, size_bytes
-from fleetlens.operators.decoding import valid_messages
-from fleetlens.operators.photos import first_photo_within
+from fleetlens.operators.decoding import messages_with
+from fleetlens.operators.photos import first_photo_within, latest_photos
+from fleetlens.session import parallelism
+from fleetlens.sources.files import stream_files
 from fleetlens.sources.lake import lake_files
 from fleetlens.sources.objects import fetch_objects, write_objects
 from fleetlens.sources.photos import open_photos
 from fleetlens.sources.scratch import cached
-from fleetlens.sources.tables import AppendTable, Load, stream_files
+from fleetlens.sources.tables import AppendTable, Load
 from fleetlens.sources.topics import create_topic
 from fleetlens.streaming.job import StreamJob
 
@@ -40,7 +43,7 @@ class PhotoPublish(StreamJob):
         return self.image_topic
 
     def source(self) -> DataFrame:
-        messages = valid_messages(self.subscribe(self.topic)).where(names_photo())
+        messages = messages_with(self.subscribe(self.topic), "image")
         return messages.select("msg_offset", *schemas.MESSAGE_FIELDS)
 
     def process(self, rows: DataFrame, load: Load) -> None:
@@ -93,6 +96,10 @@ class ImageStore(StreamJob):
         reject = f"{schemas.BINARY_TOPIC}, reject_reason STRING"
         self.manifest = AppendTable(self.spark, f"{self.root}/_store/manifest", entry)
         self.rejects = AppendTable(self.spark, f"{self.root}/_store/quarantine", reject)
+        self._highest_offset = -math.inf
+        if self.manifest.loads():
+            highest = F.zeroifnull(F.max("msg_offset"))
+            self._highest_offset = self.manifest.read().agg(highest).first()[0]
 
     @property
     def home(self) -> str:
@@ -103,22 +110,22 @@ class ImageStore(StreamJob):
         return records.withColumn("reject_reason", image_reject_reason())
 
     def process(self, rows: DataFrame, load: Load) -> None:
-        latest = (
-            rows.where(is_valid())
-            .groupBy(F.concat("msg_key", F.lit(self.suffix)).alias("object_name"))
-            .agg(F.max("msg_offset").alias("msg_offset"), F.max_by("payload", "msg_offset").alias("payload"))
-        )
-        # Unless the batch comes out of order, Parquet statistics skip the whole manifest.
-        first_offset = rows.agg(F.min("msg_offset")).first()[0]
-        stored = self.manifest.read().where(F.col("msg_offset") > first_offset)
-        superseded = F.expr("object_name = stored_name AND msg_offset < stored_offset")
-        fresh = latest.join(stored.toDF("stored_name", "stored_offset"), superseded, "left_anti")
-        self.manifest.append(write_objects(fresh, self.root, "object_name", "payload"), load)
+        photos = latest_photos(rows.where(is_valid()), self.suffix)
+        first, last = rows.agg(F.min("msg_offset"), F.max("msg_offset")).first()
+        if first < self._highest_offset:
+            # Only a batch that comes out of order can hold photos that are replaced already.
+            stored = self.manifest.read().where(F.col("msg_offset") > first)
+            replaced = F.expr("object_name = stored_name AND msg_offset < stored_offset")
+            photos = photos.join(stored.toDF("stored_name", "stored_offset"), replaced, "left_anti")
+        self._highest_offset = max(self._highest_offset, last)
+        self.manifest.append(write_objects(photos, self.root, "object_name", "payload"), load)
         self.rejects.append(rows.where(~is_valid()), load)
 
     def result(self) -> DataFrame:
         """The `object_name` of each object, and its `content` as read from the store."""
-        names = self.manifest.read().select("object_name").distinct()
+        # Spark would size the tasks by the names, which say nothing of the bytes behind them.
+        names = self.manifest.read().repartition(parallelism(self.spark), "object_name")
+        names = names.select("object_name").distinct()
         return fetch_objects(names, self.root, "object_name", "content")
 
 
@@ -138,11 +145,13 @@ class PhotoMatch(StreamJob):
 
     def __post_init__(self):
         arrival = "msg_offset BIGINT, msg_key STRING, arrived_us BIGINT"
-        match = "drone_id DOUBLE, image DOUBLE, photo_offset BIGINT, size_bytes BIGINT, delay_us BIGINT"
-        self.matches = AppendTable(self.spark, self.table, f"{arrival}, {match}, day DATE", "day")
-        self.photos = AppendTable(
-            self.spark, f"{self.table}/_state/photos", f"{arrival}, size_bytes BIGINT, day DATE", "day"
+        photo = f"{arrival}, size_bytes BIGINT, day DATE"
+        match = (
+            f"{arrival}, drone_id DOUBLE, image DOUBLE,"
+            " photo_offset BIGINT, size_bytes BIGINT, delay_us BIGINT, day DATE"
         )
+        self.matches = AppendTable(self.spark, self.table, match, "day")
+        self.photos = AppendTable(self.spark, f"{self.table}/_state/photos", photo, "day")
 
     @property
     def home(self) -> str:
@@ -150,40 +159,46 @@ class PhotoMatch(StreamJob):
 
     def source(self) -> DataFrame:
         arrival = ["msg_offset", arrival_micros().alias("arrived_us"), arrival_day().alias("day")]
-        messages = valid_messages(self.subscribe(self.topic)).where(names_photo())
-        photos = self.subscribe(self.image_topic, binary=True).dropna(subset=["msg_key", "payload"])
-        return messages.select(*arrival, photo_key().alias("msg_key"), "drone_id", "image").unionByName(
-            photos.select(*arrival, "msg_key", size_bytes("payload").alias("size_bytes")),
-            allowMissingColumns=True,
+        messages = messages_with(self.subscribe(self.topic), "image").select(
+            *arrival, photo_key().alias("msg_key"), "drone_id", "image"
+        )
+        photos = (
+            self.subscribe(self.image_topic, binary=True)
+            .dropna(subset=["msg_key", "payload"])
+            .select(*arrival, "msg_key", size_bytes("payload").alias("size_bytes"))
         )
+        return messages.unionByName(photos, allowMissingColumns=True)
 
     def process(self, rows: DataFrame, load: Load) -> None:
-        arrival, reach = F.col("arrived_us"), self.patience * MICROS
-        first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-        near = arrival.between(first - reach, last + reach)
-        days_in_reach = F.sequence(*(utc_day((arrival + step) / MICROS) for step in (-reach, reach)))
-        days = self.matches.partitions_of(rows.select(F.explode(days_in_reach).alias("day")))
-
+        days, in_reach = self._reach(rows)
         new_photos = rows.where(~names_photo()).select(*self.photos.schema.names)
+        photos = self.photos.read(days).where(in_reach).unionByName(new_photos)
         new_messages = rows.where(names_photo()).withColumn("is_new", F.lit(True))
-        photos = self.photos.read(days).where(near).unionByName(new_photos)
-        waiting = _best_matches(self.matches.read(days).where(near))
+        waiting = _best_matches(self.matches.read(days).where(in_reach))
         messages = waiting.unionByName(new_messages, allowMissingColumns=True)
 
-        photo = F.col("photo")
-        improves = photo.isNotNull() & (F.isnull("photo_offset") | (photo["msg_offset"] < F.col("photo_offset")))
+        photo, held = F.col("photo"), F.col("photo_offset")
+        improves = photo.isNotNull() & (held.isNull() | (photo["msg_offset"] < held))
         found = {
             "photo_offset": photo["msg_offset"],
             "size_bytes": photo["size_bytes"],
-            "delay_us": photo["arrived_us"] - arrival,
+            "delay_us": photo["arrived_us"] - F.col("arrived_us"),
         }
-        matched = first_photo_within(messages, photos, self.patience).where(F.col("is_new") | improves)
-        self.matches.append(matched.withColumns(found), load)
+        news = first_photo_within(messages, photos, self.patience).where(F.col("is_new") | improves)
+        self.matches.append(news.withColumns(found), load)
         self.photos.append(new_photos, load)
 
     def result(self) -> DataFrame:
         return _best_matches(self.matches.read()).drop("msg_key", "arrived_us", "day")
 
+    def _reach(self, rows: DataFrame) -> tuple[list[str], Column]:
+        """The days, and the test on arrival, for the records that could pair with `rows`."""
+        arrival, reach = F.col("arrived_us"), self.patience * MICROS
+        first_day, last_day = (utc_day((arrival + step) / MICROS) for step in (-reach, reach))
+        days = F.flatten(F.collect_set(F.sequence(first_day, last_day))).cast("array<string>")
+        days, first, last = rows.agg(F.array_distinct(days), F.min(arrival), F.max(arrival)).first()
+        return days, arrival.between(first - reach, last + reach)
+
 
 def _best_matches(matches: DataFrame) -> DataFrame:
     standing = F.struct(F.isnull("photo_offset"), "photo_offset")

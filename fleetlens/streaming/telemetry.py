@@ -10,9 +10,10 @@ from fleetlens import schemas
 from fleetlens.functions.clock import DAY, arrival_lag, message_day, utc_day
 from fleetlens.functions.messages import is_valid
 from fleetlens.operators.decoding import decode_messages
-from fleetlens.operators.lake import unseen_messages
+from fleetlens.operators.lake import spare_offset, unseen_messages
+from fleetlens.sources.files import stream_files
 from fleetlens.sources.locations import Location
-from fleetlens.sources.tables import AppendTable, Load, stream_files
+from fleetlens.sources.tables import AppendTable, Load
 from fleetlens.sources.text_files import LINES, stream_lines
 from fleetlens.sources.topics import create_topic
 from fleetlens.streaming.job import StreamJob
@@ -36,7 +37,8 @@ class LogReplay(StreamJob):
         return self.topic
 
     def source(self) -> DataFrame:
-        return stream_lines(self.spark, self.folder, self.has_header, self.batch_limit).select("payload")
+        lines = stream_lines(self.spark, self.folder, self.has_header, self.batch_limit)
+        return lines.select("payload")
 
     def process(self, rows: DataFrame, load: Load) -> None:
         self.output.publish(rows, load)
@@ -91,7 +93,7 @@ class DedupIngest(StreamJob):
     interval: float = 60
 
     def __post_init__(self):
-        self.messages = AppendTable(self.spark, self.lake, f"{schemas.LAKE}, day DATE", "day")
+        self.messages = AppendTable(self.spark, self.lake, schemas.LAKE_BY_DAY, "day")
         self.rejects = AppendTable(self.spark, self.quarantine, schemas.QUARANTINE)
         self.untimely = AppendTable(self.spark, self.late, schemas.UNTIMELY)
 
@@ -100,7 +102,7 @@ class DedupIngest(StreamJob):
         return self.lake
 
     def source(self) -> DataFrame:
-        return decode_messages(self.subscribe(self.topic)).withColumn("lag", arrival_lag())
+        return _typed_or_raw(self.subscribe(self.topic)).withColumn("lag", arrival_lag())
 
     def process(self, rows: DataFrame, load: Load) -> None:
         in_time, day = F.col("lag").between(self.min_lag, self.max_lag), utc_day(F.col("time"))
@@ -118,7 +120,8 @@ class DedupIngest(StreamJob):
 class RawLakeUpgrade(StreamJob):
     """Convert a lake of raw key and JSON pairs into a typed lake split by day.
 
-    The raw lake is only read. A later run converts just the files that it has gained.
+    The raw lake is only read. A later run converts just the files that it has gained. Raw rows
+    have no offsets, so the messages get negative ones.
     """
 
     raw_lake: str
@@ -126,7 +129,7 @@ class RawLakeUpgrade(StreamJob):
     quarantine: str
 
     def __post_init__(self):
-        self.messages = AppendTable(self.spark, self.lake, f"{schemas.MESSAGE}, day DATE", "day")
+        self.messages = AppendTable(self.spark, self.lake, schemas.LAKE_BY_DAY, "day")
         self.rejects = AppendTable(
             self.spark, self.quarantine, "msg_key STRING, payload STRING, reject_reason STRING"
         )
@@ -138,10 +141,11 @@ class RawLakeUpgrade(StreamJob):
     def source(self) -> DataFrame:
         raw = Location(self.spark, self.raw_lake)
         pairs = stream_files(raw, schemas.RAW_LAKE, limit=self.batch_limit)
-        return decode_messages(pairs.toDF("msg_key", "payload"))
+        return _typed_or_raw(pairs.toDF("msg_key", "payload"))
 
     def process(self, rows: DataFrame, load: Load) -> None:
-        self.messages.append(rows.where(is_valid()).withColumn("day", message_day()), load)
+        added = {"msg_offset": spare_offset(self.messages.read()), "day": message_day()}
+        self.messages.append(rows.where(is_valid()).withColumns(added), load)
         self.rejects.append(rows.where(~is_valid()), load)
 
     def result(self) -> DataFrame:
@@ -161,26 +165,35 @@ class LogBackfill(StreamJob):
     interval: float = 600
 
     def __post_init__(self):
-        self.messages = AppendTable(self.spark, self.lake, schemas.LAKE)
-        self.rejects = AppendTable(self.spark, self.quarantine, f"{LINES}, reject_reason STRING")
-        if self.messages.root.values_of("snapshot"):
+        root = Location(self.spark, self.lake)
+        if root.values_of("snapshot"):
             raise ValueError(f"{self.lake} is a compacted copy; backfill the lake it was made from")
+        layout = (schemas.LAKE_BY_DAY, "day") if root.values_of("day") else (schemas.LAKE,)
+        self.messages = AppendTable(self.spark, self.lake, *layout)
+        self.rejects = AppendTable(self.spark, self.quarantine, f"{LINES}, reject_reason STRING")
 
     @property
     def home(self) -> str:
         return self.lake
 
     def source(self) -> DataFrame:
-        return decode_messages(stream_lines(self.spark, self.folder, limit=self.batch_limit))
+        return _typed_or_raw(stream_lines(self.spark, self.folder, limit=self.batch_limit))
 
     def process(self, rows: DataFrame, load: Load) -> None:
         stored = self.messages.read()
-        lowest = min(stored.agg(F.min("msg_offset")).first()[0] or 0, 0)
         logged = rows.where(is_valid()).withColumn("msg_offset", F.lit(None).cast("bigint"))
-        offset = lowest - 1 - F.monotonically_increasing_id()
-        self.messages.append(unseen_messages(logged, stored).withColumn("msg_offset", offset), load)
+        # Sorted, so that a task that is run again gives each message the same offset.
+        unseen = unseen_messages(logged, stored).sortWithinPartitions(*schemas.MESSAGE_FIELDS)
+        added = {"msg_offset": spare_offset(stored), "day": message_day()}
+        self.messages.append(unseen.withColumns(added), load)
         self.rejects.append(rows.where(~is_valid()), load)
 
     def result(self) -> DataFrame:
         """The rows that this job has inserted."""
-        return self.messages.read_written_by(self.writer)
+        own_loads = [load for load in self.messages.loads() if load.writer == self.writer]
+        return self.messages.read_loads(own_loads)
+
+
+def _typed_or_raw(records: DataFrame) -> DataFrame:
+    """Decode, and keep the text only for the quarantine, which makes a batch small to cache."""
+    return decode_messages(records).withColumn("payload", F.when(~is_valid(), F.col("payload")))

@@ -26,6 +26,8 @@ class SeededJob(StreamJob):
     table: str
     interval: float = 60
 
+    rereads_batch = False
+
     @abstractmethod
     def summarise(self, messages: DataFrame, streamed: bool) -> DataFrame:
         """The table's rows for these messages alone."""
@@ -64,7 +66,7 @@ class StatusUpsert(SeededJob):
 
     def summarise(self, messages: DataFrame, streamed: bool) -> DataFrame:
         sourced = messages.withColumn("source", F.lit("stream" if streamed else "lake"))
-        bucket = F.pmod(F.hash("drone_id"), F.lit(self.BUCKETS))
+        bucket = F.pmod(F.xxhash64("drone_id"), F.lit(self.BUCKETS)).cast("int")
         return latest_per_drone(sourced).withColumns({"failed": is_failure(), "bucket": bucket})
 
     def combine(self, parts: DataFrame) -> DataFrame:
@@ -82,7 +84,8 @@ class DailyTotals(SeededJob):
 
     def __post_init__(self):
         counts = ", ".join(f"{name} BIGINT" for name in self.COUNTS)
-        self.output = SnapshotTable(self.spark, self.table, f"day DATE, drone_id DOUBLE, {counts}", "day")
+        schema = f"day DATE, drone_id DOUBLE, {counts}"
+        self.output = SnapshotTable(self.spark, self.table, schema, "day")
 
     def summarise(self, messages: DataFrame, streamed: bool) -> DataFrame:
         from_loads = F.col("messages") if streamed else F.lit(0).cast("bigint")
