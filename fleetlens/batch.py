@@ -6,10 +6,12 @@ it in place. Exports and models go to a new folder; no job overwrites or deletes
 
 import json
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens import schemas
 from fleetlens.functions.clock import message_day
 from fleetlens.functions.delimited import flat_line
 from fleetlens.functions.json_text import message_json
@@ -20,8 +22,10 @@ from fleetlens.operators import fleet, sketches
 from fleetlens.operators.decoding import decode_flat, rejected_records
 from fleetlens.operators.lake import distinct_messages
 from fleetlens.operators.tracks import status_history
+from fleetlens.session import parallelism
 from fleetlens.sources.lake import read_flat_store, read_lake
 from fleetlens.sources.locations import Location
+from fleetlens.sources.objects import scan_objects
 from fleetlens.sources.photos import open_photos
 from fleetlens.sources.scratch import materialize
 from fleetlens.sources.tables import SnapshotTable
@@ -67,7 +71,7 @@ def export_flat(spark: SparkSession, *, lake: str, folder: str) -> DataFrame:
 
 
 def compact_lake(spark: SparkSession, *, lake: str, compacted: str) -> DataFrame:
-    """Rewrite the lake by day, in few files, with each message once."""
+    """Rewrite the lake by day, in few files sorted by drone and time, with each message once."""
     messages = read_lake(spark, lake)
     rows = distinct_messages(messages).withColumn("day", message_day())
 
@@ -76,11 +80,17 @@ def compact_lake(spark: SparkSession, *, lake: str, compacted: str) -> DataFrame
         if copies != expected:
             raise RuntimeError(f"the compacted lake stands for {copies} of {expected} rows")
 
-    table = SnapshotTable(spark, compacted, rows.schema, "day")
+    table = SnapshotTable(spark, compacted, rows.schema, "day", sort_by=("drone_id", "time"))
     table.publish(rows, check=accounts_for_every_row)
     return table.read()
 
 
+def pack_files(spark: SparkSession, *, folder: str, table: str) -> DataFrame:
+    """Pack a folder of small files into a Parquet table, which is far cheaper to scan and audit."""
+    scan_objects(spark, folder).coalesce(parallelism(spark)).write.parquet(table)
+    return spark.read.schema(schemas.BINARY_FILES).parquet(table)
+
+
 def build_tickets(spark: SparkSession, *, lake: str, photos: str, table: str) -> DataFrame:
     """Make one ticket per distinct violation, with its `photo` or the reason it has none."""
     violations = materialize(distinct_messages(read_lake(spark, lake).where(is_violation())))
@@ -115,6 +125,14 @@ def summarise_activity(spark: SparkSession, *, lake: str, table: str) -> DataFra
     return sketches.active_fleet(_publish(sketches.daily_activity(read_lake(spark, lake)), table))
 
 
+def estimate_activity(spark: SparkSession, *, table: str, first: str, last: str) -> DataFrame:
+    """Estimate the drones and blocks of any range of days from the stored sketches alone."""
+    activity = SnapshotTable(spark, table, sketches.ACTIVITY)
+    if not activity.latest_snapshot():
+        raise FileNotFoundError(f"there are no daily sketches at {table}")
+    return sketches.active_between(activity.read(), *map(date.fromisoformat, (first, last)))
+
+
 def model_failure_risk(
     spark: SparkSession, *, lake: str, folder: str, split: float = DEFAULT_SPLIT
 ) -> DataFrame:

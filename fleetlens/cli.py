@@ -53,9 +53,11 @@ BATCH_JOBS = {
     "export-json": batch.export_json,
     "export-flat": batch.export_flat,
     "compact": batch.compact_lake,
+    "pack": batch.pack_files,
     "tickets": batch.build_tickets,
     "status-history": batch.build_status_history,
     "activity": batch.summarise_activity,
+    "activity-between": batch.estimate_activity,
     "failure-risk": batch.model_failure_risk,
     "usual-codes": batch.model_usual_codes,
     "forecast": batch.forecast_violations,
@@ -68,6 +70,7 @@ def run_query(spark: SparkSession, *, name: str, data: str) -> DataFrame:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A command for each job, with an option for each of its keyword arguments."""
     parser = argparse.ArgumentParser(prog="fleetlens", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -103,6 +106,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. A stream job goes on until it is stopped, unless `--once` is given."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("fleetlens").setLevel(logging.INFO)
@@ -111,8 +115,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     settings = {setting.name: getattr(options, setting.name) for setting in _settings(options.job)}
     outcome = options.job(spark, **settings)
     if not options.once:
-        outcome.start()
-        spark.streams.awaitAnyTermination()
+        outcome.follow()
         return
     result = outcome if isinstance(outcome, DataFrame) else outcome.catch_up()
     if options.save:

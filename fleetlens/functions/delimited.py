@@ -19,6 +19,13 @@ _NUMBER_OR_ABSENT = rf" *+(?:{_NUMBER}|{FLAT_ABSENT}) *+"
 _NUMBER_OR_EMPTY = rf" *+(?:{_NUMBER})? *+"
 
 
+def text_lines(content: Column) -> Column:
+    """The lines of a file. They end at LF, CRLF or a lone CR; a last line end starts no other."""
+    lines = F.split(content, r"\r\n?|\n")
+    is_closed = (content == "") | content.endswith("\n") | content.endswith("\r")
+    return F.when(is_closed, F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
+
+
 def text_at(fields: Column, position: int) -> Column:
     """The unpadded field at `position` of a split line; null if it is empty or missing."""
     return F.nullif(F.trim(F.get(fields, position)), F.lit(""))

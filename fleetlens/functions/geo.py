@@ -1,5 +1,7 @@
 """Positions, distances and grids on a spherical Earth."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,16 @@ def fix() -> Column:
     return F.struct(*FIX)
 
 
+def pick_fix(pick: Callable[[Column, Column], Column], fixes: Column) -> Column:
+    """Aggregate: the first fix by `min_by` or the last by `max_by`; null if all are null.
+
+    It goes field by field, since a whole struct would turn the hash aggregate into a sort.
+    """
+    time = fixes["time"]
+    fields = [pick(fixes[name], time).alias(name) for name in FIX]
+    return F.when(F.count(time) > 0, F.struct(*fields))
+
+
 def distance_m(start: Column, end: Column) -> Column:
     """Great-circle metres between two fixes, by the haversine formula; null if either is."""
     from_latitude, to_latitude = start["drone_latitude"], end["drone_latitude"]

@@ -22,6 +22,14 @@ COLD, HOT, MILD = "Cold", "Hot", "Mild"
 ALERT, NON_ALERT, CORRUPT = ROUTES = ("alert", "non_alert", "corrupt")
 
 
+def drone_key() -> Column:
+    """`drone_id` as a BIGINT; the hash is one-to-one on numbers.
+
+    Windows and aggregates can share one shuffle on it. On a double, Spark shuffles anew for each.
+    """
+    return F.xxhash64("drone_id")
+
+
 def is_violation() -> Column:
     """Any code is a violation, be it zero, negative or fractional."""
     return F.col("violation_code").isNotNull()

@@ -1,4 +1,4 @@
 """Models that are fitted to the lake. The heavy part of each is a Spark aggregate."""
 
-# By default, models learn from what happened before 2025-04-14 (UTC) and are judged on the rest.
+# By default, models learn from what happened before 2025-04-14 (UTC) and are tested on the rest.
 DEFAULT_SPLIT = 1_744_588_800

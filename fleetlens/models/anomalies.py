@@ -71,7 +71,7 @@ def learn_norms(flights: DataFrame) -> dict[str, tuple[float, float]]:
 
 
 def score_flights(flights: DataFrame, norms: dict[str, tuple[float, float]]) -> DataFrame:
-    """Each flight's score per aspect, overall `score`, and the feature that is the `main_reason`."""
+    """Each flight's score per aspect, its overall `score`, and the feature most to blame."""
 
     def deviation(feature: Feature) -> Column:
         usual, spread = norms[feature.name]

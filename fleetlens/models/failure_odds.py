@@ -9,7 +9,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.messages import degrees_of_cold, degrees_of_heat, has_temperature, is_failure
+from fleetlens.functions import messages as rules
 from fleetlens.functions.numbers import sums
 from fleetlens.sources.scratch import materialize
 
@@ -23,9 +23,9 @@ def failure_odds(messages: DataFrame) -> DataFrame:
     are counted first, so the fit iterates over temperatures, not messages.
     """
     counts = materialize(
-        messages.where(has_temperature())
-        .groupBy(degrees_of_cold().alias("cold"), degrees_of_heat().alias("heat"))
-        .agg(F.count("*").alias("messages"), F.count_if(is_failure()).alias("failures"))
+        messages.where(rules.has_temperature())
+        .groupBy(rules.degrees_of_cold().alias("cold"), rules.degrees_of_heat().alias("heat"))
+        .agg(F.count("*").alias("messages"), F.count_if(rules.is_failure()).alias("failures"))
     )
     point, failures = F.struct("cold", "heat"), F.col("failures")
     outcomes = {"failed": failures > 0, "survived": failures < F.col("messages")}
@@ -49,7 +49,8 @@ def failure_odds(messages: DataFrame) -> DataFrame:
         F.lit(sum(band[name] for band in bands)).cast("bigint").alias(name)
         for name in ("messages", "failures")
     ]
-    return messages.sparkSession.range(0, 1, numPartitions=1).select(F.inline(F.array(*rows)), *totals)
+    one_row = messages.sparkSession.range(0, 1, numPartitions=1)
+    return one_row.select(F.inline(F.array(*rows)), *totals)
 
 
 def has_best_fit(failed: list[tuple[float, float]], survived: list[tuple[float, float]]) -> bool:
@@ -75,6 +76,8 @@ def _fit(counts: DataFrame) -> list[float]:
         (F.col("failures") / F.col("messages")).alias("label"),
         "messages",
     )
-    learner = GeneralizedLinearRegression(family="binomial", weightCol="messages", tol=1e-9, maxIter=100)
+    learner = GeneralizedLinearRegression(
+        family="binomial", weightCol="messages", tol=1e-9, maxIter=100
+    )
     model = learner.fit(examples)
     return [model.intercept, *model.coefficients.toArray().tolist()]

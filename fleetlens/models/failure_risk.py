@@ -13,6 +13,7 @@ from fleetlens.functions import messages as rules
 from fleetlens.models import DEFAULT_SPLIT
 from fleetlens.operators.sequences import before
 from fleetlens.operators.tracks import readings, with_next
+from fleetlens.sources.scratch import materialize
 
 HORIZON = 600
 BATTERY_KNOTS = (10, 15, 20, 25, 30, 40, 100)
@@ -41,12 +42,16 @@ def train(examples: DataFrame, path: str) -> None:
 
     Examples are counted per whole percent and degree first, which bounds what the fit iterates on.
     """
-    bins = examples.groupBy(F.round("battery").alias("battery"), F.round(_degrees()).alias("temperature"))
-    counts = bins.agg(F.avg(F.col("fails").cast("double")).alias("label"), F.count("*").alias("weight"))
+    bins = F.round("battery").alias("battery"), F.round(_degrees()).alias("temperature")
+    counts = examples.groupBy(*bins).agg(
+        F.avg(F.col("fails").cast("double")).alias("label"), F.count("*").alias("weight")
+    )
     # One undecided example keeps the fit finite when an outcome was never seen.
     prior = examples.sparkSession.range(0, 1, numPartitions=1).selectExpr("1D", "15D", "0.5D", "1L")
-    binned = counts.union(prior).withColumn("features", _features())
-    learner = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=1e-4, tol=1e-3)
+    binned = materialize(counts.union(prior).withColumn("features", _features()))
+    learner = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", regParam=1e-4, tol=1e-3
+    )
     learner.fit(binned).save(path)
 
 

@@ -15,14 +15,17 @@ from fleetlens.sources.scratch import materialize
 HALF_LIFE_WEEKS = 8
 
 
-def forecast_violations(messages: DataFrame, split: float = DEFAULT_SPLIT, days: int = 14) -> DataFrame:
+def forecast_violations(
+    messages: DataFrame, split: float = DEFAULT_SPLIT, days: int = 14
+) -> DataFrame:
     """Per code seen before the day of `split`, and each of `days` from it on, the `forecast`.
 
     Beside it are the `actual` count and, as a `baseline`, that of the last such weekday before.
     """
     first_day = int(split // DAY)
     ahead, violations = F.col("ahead"), F.col("violations")
-    counts = materialize(daily_violations(messages).withColumn("ahead", F.unix_date("day") - first_day))
+    counts = daily_violations(messages).withColumn("ahead", F.unix_date("day") - first_day)
+    counts = materialize(counts)
 
     week = F.floor(ahead / 7)
     weighted = F.when(ahead < 0, violations * F.pow(2.0, week / HALF_LIFE_WEEKS))

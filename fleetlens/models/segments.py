@@ -23,16 +23,15 @@ _SCALED = tuple(f"scaled_{name}" for name in FEATURES)
 
 def drone_segments(messages: DataFrame, segments: int = 4, min_messages: int = 20) -> DataFrame:
     """Each drone's features and `segment`, numbered from 1 by smallest member."""
-    band = temperature_band()
-    conditions = (is_failure(), is_violation(), band == COLD, band == HOT)
-    shares = [(F.count_if(holds) / F.count("*")).alias(name) for name, holds in zip(FEATURES, conditions)]
-    drones = messages.groupBy("drone_id").agg(F.count("*").alias("messages"), *shares)
-    drones = materialize(drones.where(F.col("messages") >= min_messages).drop("messages"))
-
+    drones = materialize(_drone_features(messages, min_messages))
     spreads = [F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in FEATURES]
     fleet_size, *spreads = drones.agg(F.count("*"), *spreads).first()
-    scaled = [F.col(name) / spread if spread else F.lit(0.0) for name, spread in zip(FEATURES, spreads)]
-    points = drones.withColumns(dict(zip(_SCALED, scaled)))
+    points = drones.withColumns(
+        {
+            scaled: F.col(name) / spread if spread else F.lit(0.0)
+            for scaled, name, spread in zip(_SCALED, FEATURES, spreads)
+        }
+    )
 
     centres = np.array(points.select(*_SCALED).distinct().head(segments + 1))
     if len(centres) == 0:
@@ -41,11 +40,19 @@ def drone_segments(messages: DataFrame, segments: int = 4, min_messages: int = 2
         centres = _settle(points, _best_cut(points, fleet_size, segments))
 
     grouped = points.withColumn("group", _nearest(centres)["group"])
-    in_order = sorted(grouped.groupBy("group").agg(F.min("drone_id")).collect(), key=lambda row: row[1])
-    segment = F.array_position(F.lit([row.group for row in in_order]), F.col("group"))
+    first_member = dict(grouped.groupBy("group").agg(F.min("drone_id")).collect())
+    segment = F.array_position(F.lit(sorted(first_member, key=first_member.get)), F.col("group"))
     return grouped.select(*drones.columns, segment.cast("int").alias("segment"))
 
 
+def _drone_features(messages: DataFrame, min_messages: int) -> DataFrame:
+    band, total = temperature_band(), F.count("*")
+    conditions = (is_failure(), is_violation(), band == COLD, band == HOT)
+    shares = [(F.count_if(holds) / total).alias(name) for name, holds in zip(FEATURES, conditions)]
+    drones = messages.groupBy("drone_id").agg(total.alias("messages"), *shares)
+    return drones.where(F.col("messages") >= min_messages).drop("messages")
+
+
 def _nearest(centres: np.ndarray) -> Column:
     """The squared `distance` to the nearest centre and that centre's `group`."""
 
@@ -59,7 +66,8 @@ def _nearest(centres: np.ndarray) -> Column:
 
 def _best_cut(points: DataFrame, fleet_size: int, parts: int) -> np.ndarray:
     """The means of the cheapest cut into equal `parts` by one rising feature, larger ones first."""
-    by_feature = points.select("drone_id", *_SCALED, F.posexplode(F.array(*FEATURES)).alias("feature", "value"))
+    each_feature = F.posexplode(F.array(*FEATURES)).alias("feature", "value")
+    by_feature = points.select("drone_id", *_SCALED, each_feature)
     ranged = by_feature.repartitionByRange("feature", "value", "drone_id")
     ranged = materialize(ranged.withColumn("range", F.spark_partition_id()))
     rising = Ordering(["feature"], ["value", "drone_id"], F.col("range"))

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.clock import arrival_day, arrival_lag, has_clock
 from fleetlens.functions.json_text import message_json
 from fleetlens.functions.messages import ALERT_CODES, ROUTES, is_alert, route
+from fleetlens.functions.numbers import percent
 from fleetlens.operators.decoding import decode_messages, valid_messages
 from fleetlens.schemas import MESSAGE_FIELDS
 
@@ -63,3 +65,23 @@ def reconcile_alerts(messages: DataFrame, alert_topic: DataFrame) -> DataFrame:
         )
         .withColumn("status", status)
     )
+
+
+def alert_timeliness(alert_topic: DataFrame, target: float = 60) -> DataFrame:
+    """Per arrival day, the alerts that were published within `target` seconds of the sighting.
+
+    Alerts from a clock that is not believable, or that runs ahead, are `untimed`.
+    """
+    delay = F.when(has_clock() & (arrival_lag() >= 0), arrival_lag())
+    return (
+        valid_messages(alert_topic)
+        .select(arrival_day().alias("day"), delay.alias("delay"))
+        .groupBy("day")
+        .agg(
+            F.count("*").alias("alerts"),
+            F.count_if(F.isnull("delay")).alias("untimed"),
+            F.count_if(F.col("delay") <= target).alias("on_time"),
+            F.max("delay").alias("longest_delay"),
+        )
+        .withColumn("on_time_pct", percent("on_time", F.col("alerts") - F.col("untimed")))
+    )

@@ -63,6 +63,7 @@ def drain_by_temperature(messages: DataFrame) -> DataFrame:
     rising = Ordering(["band"], ["drain"], magnitude_slice("drain"))
     ranked = accumulate(tallies.where(drain.isNotNull()), rising, sums={"below": count})
     in_the_middle = (steps / 2).between(F.col("below"), F.col("below") + count)
+    # There are three bands at most, which bounds the broadcast.
     return (
         ranked.join(F.broadcast(bands), "band")
         .where(in_the_middle)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import has_clock
-from fleetlens.functions.geo import AXES, cartesian, distance_m, fix, has_position
+from fleetlens.functions.geo import AXES, FIX, cartesian, distance_m, fix, has_position, pick_fix
 from fleetlens.functions.messages import is_violation
 from fleetlens.operators.components import with_component
 from fleetlens.operators.joins import join_skewed
@@ -25,7 +25,8 @@ from fleetlens.sources.scratch import materialize
 
 WITNESSES = 32
 SPLITS_PER_AXIS = 4
-CUBES_PER_TILE = 8
+# Boxes meet in tiles that are this many linking distances wide.
+TILE_WIDTH = 8
 
 # A box this small holds one position, and distances are not trusted beyond it.
 PRECISION_M = 1e-7
@@ -39,14 +40,21 @@ class Linkage:
     seconds: float = 1800
     witnesses: int = WITNESSES
 
+    @property
+    def edge(self) -> float:
+        """The width of an unsplit box, whose diagonal is just under the linking distance."""
+        return self.metres / math.sqrt(3) * 0.9999
+
     def box(self, depth: int) -> Column:
-        """A sighting's box. At depth 0 its diagonal is just under the linking distance."""
-        edge = self.metres / math.sqrt(3) * 0.9999
-        cube = [F.floor(F.col(axis) / edge * SPLITS_PER_AXIS**depth).alias(axis) for axis in AXES]
+        """A sighting's box after `depth` splits."""
+        parts = SPLITS_PER_AXIS**depth
+        cube = [F.floor(F.col(axis) / self.edge * parts).alias(axis) for axis in AXES]
         slot = F.floor(F.col("time") / self.seconds)
-        return F.struct(F.col("violation_code").alias("code"), slot.alias("slot"), *cube)
+        # The hash is one-to-one. With a double in it, Spark would shuffle on the key at each use.
+        return F.struct(F.xxhash64("violation_code").alias("code"), slot.alias("slot"), *cube)
 
     def links(self, one: Column, other: Column) -> Column:
+        """Whether two fixes are near enough in time and place."""
         in_time = F.abs(one["time"] - other["time"]) <= self.seconds
         return in_time & (distance_m(one, other) <= self.metres)
 
@@ -55,7 +63,7 @@ def violation_cases(messages: DataFrame, linkage: Linkage = Linkage()) -> DataFr
     """Each sighting with its case's smallest offset, size and number of drones."""
     sightings = materialize(
         messages.where(is_violation() & has_clock() & has_position())
-        .select("msg_offset", "drone_id", "violation_code", "time", "drone_latitude", "drone_longitude")
+        .select("msg_offset", "drone_id", "violation_code", *FIX)
         .distinct()
         .withColumns(cartesian())
         .withColumn("box", linkage.box(0))
@@ -86,14 +94,14 @@ def _describe_boxes(sightings: DataFrame, linkage: Linkage) -> DataFrame:
     extents = sightings.groupBy("box").agg(
         F.count("*").alias("size"),
         F.min("msg_offset").alias("first_offset"),
-        F.max(fix()).alias("latest"),
+        pick_fix(F.max_by, fix()).alias("latest"),
         F.struct(*(F.min(name).alias(name) for name in (*AXES, "time"))).alias("low"),
         F.struct(*(F.max(name).alias(name) for name in (*AXES, "time"))).alias("high"),
     )
     # On a single position, whatever links to any sighting links to the first or the last.
     width = F.greatest(*(F.col("high")[axis] - F.col("low")[axis] for axis in AXES))
-    all_listed = F.col("size") <= linkage.witnesses
-    witnesses = F.when(all_listed, F.col("earliest")).otherwise(F.array_append("earliest", F.col("latest")))
+    all_listed, listed = F.col("size") <= linkage.witnesses, F.col("earliest")
+    witnesses = F.when(all_listed, listed).otherwise(F.array_append(listed, F.col("latest")))
     return extents.join(earliest, "box").select(
         "box",
         "first_offset",
@@ -106,7 +114,7 @@ def _describe_boxes(sightings: DataFrame, linkage: Linkage) -> DataFrame:
 
 def _box_links(sightings: DataFrame, boxes: DataFrame, linkage: Linkage) -> DataFrame:
     """The edges (`a`, `b`) between boxes, known by first offset, that hold a linked pair."""
-    pairs = _judge(_neighbours(boxes), linkage)
+    pairs = _compare(_neighbours(boxes, linkage), linkage)
     links, depth = [], 0
     while True:
         linked = pairs.where("linked").select("a", "b")
@@ -117,33 +125,39 @@ def _box_links(sightings: DataFrame, boxes: DataFrame, linkage: Linkage) -> Data
         depth += 1
         sightings = _split_boxes(sightings, unsettled, linkage.box(depth))
         parts = _describe_boxes(sightings, linkage)
-        pairs = _judge(_pairs_of_parts(unsettled, parts), linkage)
+        pairs = _compare(_pairs_of_parts(unsettled, parts), linkage)
+
+
+def _neighbours(boxes: DataFrame, linkage: Linkage) -> DataFrame:
+    """Each pair of boxes that could hold a link, once, with the earlier as `one`."""
+    reach = linkage.metres + PRECISION_M
 
+    def tile(metres: Column) -> Column:
+        return F.floor(metres / (TILE_WIDTH * linkage.metres))
 
-def _neighbours(boxes: DataFrame) -> DataFrame:
-    """Each pair of boxes at most two cubes and one slot apart, once, the earlier as `one`."""
-    box = F.col("box")
-    probes = boxes.select(F.struct("*").alias("one"), box, box["code"].alias("code"))
-    probes = probes.withColumn("slot", F.explode(F.array(box["slot"], box["slot"] + 1)))
+    # A box is filed under its lowest corner, which is at most one edge below its sightings.
+    low, high, slot = F.col("low"), F.col("high"), F.col("box.slot")
+    tiles = [tile(low[axis]).alias(axis) for axis in AXES]
+    filed = boxes.select(F.struct("*").alias("other"), "box.code", slot, *tiles)
+    probes = boxes.select(F.struct("*").alias("one"), "box.code", slot, low, high)
+    probes = probes.withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1)))
     for axis in AXES:
-        lowest, highest = (F.floor((box[axis] + step) / CUBES_PER_TILE) for step in (-2, 2))
-        probes = probes.withColumn(axis, F.explode(F.sequence(lowest, highest)))
-    tile = [F.floor(box[axis] / CUBES_PER_TILE).alias(axis) for axis in AXES]
-    tiled = boxes.select(F.struct("*").alias("other"), "box.code", "box.slot", *tile)
+        in_reach = F.sequence(tile(low[axis] - reach - linkage.edge), tile(high[axis] + reach))
+        probes = probes.withColumn(axis, F.explode(in_reach))
     return (
-        probes.drop("box")
-        .join(tiled, ["code", "slot", *AXES])
+        probes.join(filed, ["code", "slot", *AXES])
         .where(F.col("one.box") < F.col("other.box"))
-        .select(F.col("one.first_offset").alias("a"), F.col("other.first_offset").alias("b"), "one", "other")
+        .selectExpr("one.first_offset AS a", "other.first_offset AS b", "one", "other")
     )
 
 
-def _judge(pairs: DataFrame, linkage: Linkage) -> DataFrame:
+def _compare(pairs: DataFrame, linkage: Linkage) -> DataFrame:
     """Keep the pairs that are `linked` by their witnesses, and those that still might be."""
     one, other = F.col("one"), F.col("other")
 
     def gap(name: str) -> Column:
-        below, above = one["low"][name] - other["high"][name], other["low"][name] - one["high"][name]
+        below = one["low"][name] - other["high"][name]
+        above = other["low"][name] - one["high"][name]
         return F.greatest(below, above, F.lit(0.0))
 
     apart = F.sqrt(sum(gap(axis) * gap(axis) for axis in AXES))
@@ -160,12 +174,14 @@ def _judge(pairs: DataFrame, linkage: Linkage) -> DataFrame:
 
 
 def _split_boxes(sightings: DataFrame, unsettled: DataFrame, smaller_box: Column) -> DataFrame:
+    """The sightings in the boxes of `unsettled` pairs, each moved to its smaller box."""
     wanted = unsettled.select(F.explode(F.array("one_box", "other_box")).alias("box")).distinct()
     inside = join_skewed(sightings, wanted, "box", spread_by="msg_offset")
     return materialize(inside.withColumn("box", smaller_box))
 
 
 def _pairs_of_parts(unsettled: DataFrame, parts: DataFrame) -> DataFrame:
+    """Each unsettled pair of boxes as the pairs of their parts, of which a box has 64 at most."""
     cube = [F.floor(F.col("box")[axis] / SPLITS_PER_AXIS).alias(axis) for axis in AXES]
     parent = F.struct("box.code", "box.slot", *cube)
     for side in ("one", "other"):

@@ -43,7 +43,7 @@ def _label(edges: DataFrame, edges_per_task: int, seed: int) -> DataFrame:
     chosen = materialize(stars.groupBy("node").agg(F.min_by("label", "lot").alias("chosen")))
 
     # What one task found connected may have been given different labels by way of other tasks.
-    links = stars.join(chosen, "node").select(F.col("label").alias("node"), F.col("chosen").alias("a"))
+    links = stars.join(chosen, "node").selectExpr("label AS node", "chosen AS a")
     links = join_skewed(links.distinct(), chosen.toDF("node", "b"), "node", spread_by="a")
     smaller = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 

@@ -111,7 +111,8 @@ def failures_per_drone(messages: DataFrame) -> DataFrame:
 
 def leader(counts: DataFrame, label: str, count: str) -> DataFrame:
     """The label with the highest count, the smallest on a tie; no row if all counts are zero."""
-    return counts.where(F.col(count) > 0).select(label, count).orderBy(F.desc(count), label).limit(1)
+    contenders = counts.where(F.col(count) > 0).select(label, count)
+    return contenders.orderBy(F.desc(count), label).limit(1)
 
 
 def fleet_report(messages: DataFrame, **weather_limits: float) -> DataFrame:
@@ -139,12 +140,13 @@ def report_from_tallies(tallies: DataFrame) -> DataFrame:
     """The report for the output of `tally`."""
     question, n = F.col("question"), F.col("n")
     counts = _report_counts(tallies)
-    standing = F.struct(-n, "tie_break", "label")
-    winners = [F.min(F.when((question == asked) & (n > 0), standing))["label"] for asked in (1, 2, 3)]
+    standing = F.when(n > 0, F.struct(-n, "tie_break", "label"))
+    winners = [F.min(F.when(question == asked, standing))["label"] for asked in (1, 2, 3)]
     overall = F.struct(
         F.sum(F.when(question == 1, n)).alias("violations"), F.array(*winners).alias("winners")
     )
-    whole = F.when(question <= 2, F.col("overall.violations")).when(question == 4, F.col("messages"))
+    violations, messages = F.col("overall.violations"), F.col("messages")
+    whole = F.when(question <= 2, violations).when(question == 4, messages)
     return counts.withColumn("overall", counts.select(overall).scalar()).select(
         question,
         "label",

@@ -4,14 +4,12 @@ Time is cut into slices as long as that pause, so a flight can begin only with t
 of a slice. Slices are summed up in parallel, and only their summaries are put in order per drone.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import DAY, has_clock
-from fleetlens.functions.geo import FIX, distance_m, fix, has_position
-from fleetlens.functions.messages import is_failure, is_violation
+from fleetlens.functions.geo import distance_m, fix, has_position, pick_fix
+from fleetlens.functions.messages import drone_key, is_failure, is_violation
 from fleetlens.functions.numbers import sums
 from fleetlens.operators.sequences import SLICE, Ordering, accumulate, before, so_far
 from fleetlens.operators.tracks import in_time_order, readings
@@ -40,12 +38,12 @@ def flight_profiles(messages: DataFrame, gap: int = FLIGHT_GAP) -> DataFrame:
         **dict.fromkeys(("distance_m", *_EXTREMES), F.lit(None).cast("double")),
     }
     slices = _unite(in_time_order(gap).arrange(rows).withColumns(as_stretch), SLICE)
-    return _unite(_number_flights(slices, gap), "flight")
+    return _unite(_number_flights(slices, gap), "flight").drop("drone_key")
 
 
 def _unite(stretches: DataFrame, group: str) -> DataFrame:
     """One stretch for each drone and `group` of them, with the steps from each to the next."""
-    in_order = Window.partitionBy("drone_id", group).orderBy("start_time")
+    in_order = Window.partitionBy("drone_key", group).orderBy("start_time")
     earlier_fix, drop = F.col("earlier_fix"), F.col("drop")
     leg = distance_m(earlier_fix, F.col("first_fix"))
     speed = leg / (F.col("first_fix.time") - earlier_fix["time"])
@@ -57,7 +55,7 @@ def _unite(stretches: DataFrame, group: str) -> DataFrame:
     extremes = zip(_EXTREMES, (speed, drop, -drop, F.col("pause")))
     return (
         stretches.withColumns(steps)
-        .groupBy("drone_id", group)
+        .groupBy("drone_key", group, "drone_id")
         .agg(
             F.min("start_time").alias("start_time"),
             F.max("end_time").alias("end_time"),
@@ -65,23 +63,16 @@ def _unite(stretches: DataFrame, group: str) -> DataFrame:
             F.max_by("end_battery", "start_time").alias("end_battery"),
             *sums(*_COUNTS),
             F.sum(F.zeroifnull("distance_m") + F.zeroifnull(leg)).alias("distance_m"),
-            _pick_fix(F.min_by, "first_fix"),
-            _pick_fix(F.max_by, "last_fix"),
+            pick_fix(F.min_by, F.col("first_fix")).alias("first_fix"),
+            pick_fix(F.max_by, F.col("last_fix")).alias("last_fix"),
             *(F.max(F.greatest(name, step)).alias(name) for name, step in extremes),
         )
         .drop(group)
     )
 
 
-def _pick_fix(pick: Callable[[Column, Column], Column], name: str) -> Column:
-    """Field by field, since a whole struct would turn the hash aggregate into a sort."""
-    time = F.col(name)["time"]
-    fields = [pick(F.col(name)[field], time).alias(field) for field in FIX]
-    return F.when(F.count(time) > 0, F.struct(*fields)).alias(name)
-
-
 def _number_flights(slices: DataFrame, gap: int) -> DataFrame:
-    in_order = Window.partitionBy("drone_id").orderBy("start_time")
+    in_order = Window.partitionBy("drone_key").orderBy("start_time")
     pause = F.col("start_time") - F.lag("end_time").over(in_order)
     takeoffs = F.count_if(F.col("pause") > gap).over(so_far(in_order))
     return slices.withColumn("pause", pause).withColumn("flight", takeoffs).drop("pause")
@@ -91,14 +82,14 @@ def flight_times(messages: DataFrame, gap: int = FLIGHT_GAP) -> DataFrame:
     """Just the `start_time` and `end_time` of each flight, for which no message is shuffled."""
     slices = (
         messages.where(has_clock())
-        .groupBy("drone_id", F.floor(F.col("time") / gap))
+        .groupBy(drone_key().alias("drone_key"), F.floor(F.col("time") / gap))
         .agg(F.min("time").alias("start_time"), F.max("time").alias("end_time"))
     )
     return (
         _number_flights(slices, gap)
-        .groupBy("drone_id", "flight")
+        .groupBy("drone_key", "flight")
         .agg(F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"))
-        .drop("flight")
+        .select("start_time", "end_time")
     )
 
 

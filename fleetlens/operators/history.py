@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.delimited import clean_address, is_history_record
+from fleetlens.functions.delimited import clean_address, is_history_record, text_lines
 from fleetlens.functions.numbers import commonest
 from fleetlens.functions.photos import content_id
 from fleetlens.operators.components import with_component
@@ -77,7 +77,8 @@ def one_edit_links(addresses: DataFrame, segment_length: int = SEGMENT_LENGTH) -
         high, low = F.xxhash64("around", remainder), F.xxhash64(remainder, "around_again")
         return rows.select("node", hole, high.alias("high"), low.alias("low"))
 
-    places = F.posexplode(F.array_repeat(F.lit(0), F.least(F.length(segment), F.lit(segment_length))))
+    own_characters = F.least(F.length(segment), F.lit(segment_length))
+    places = F.posexplode(F.array_repeat(F.lit(0), own_characters))
     deletions = (
         segments(segment_length + 1)
         .select("*", places.alias("hole", "_filler"))
@@ -88,17 +89,15 @@ def one_edit_links(addresses: DataFrame, segment_length: int = SEGMENT_LENGTH) -
 
     equal = F.max(F.when(hole < 0, F.col("node"))).over(Window.partitionBy("high", "low"))
     first_alike = F.min("node").over(Window.partitionBy("high", "low", hole))
-    target = F.coalesce(equal, first_alike)
-    return shortened.union(whole).select(F.col("node").alias("a"), target.alias("b")).where("a != b")
+    ends = F.col("node").alias("a"), F.coalesce(equal, first_alike).alias("b")
+    return shortened.union(whole).select(*ends).where("a != b")
 
 
 def audit_history_files(files: DataFrame) -> DataFrame:
     """Per file, the state of the lines under its header, and the first file with the same lines."""
-    text = F.regexp_replace("content", r"(?:\r\n|\r|\n)\z", "")
     lines = F.col("lines")
-    counts = files.select(
-        "file_name", F.filter(F.split(text, r"\r\n|\r|\n"), lambda _, place: place > 0).alias("lines")
-    ).select(
+    under_header = F.filter(text_lines(F.col("content")), lambda _, place: place > 0)
+    counts = files.withColumn("lines", under_header).select(
         "file_name",
         F.size(lines).cast("bigint").alias("data_lines"),
         F.size(F.filter(lines, is_history_record)).cast("bigint").alias("well_formed"),

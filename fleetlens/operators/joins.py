@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 # Bounds the broadcast. A key that misses this list has under 0.01% of the rows.
 MAX_HOT_KEYS = 10_000
+# Rows without a key match nothing, so they can be spread at no cost.
 NULL_KEY_SHARDS = 1_000_000
 
 
@@ -32,9 +33,8 @@ def join_skewed(
         .limit(MAX_HOT_KEYS)
     )
     shards = F.coalesce("_shards", F.lit(1))
-    own_shards = F.when(F.col(on).isNull(), NULL_KEY_SHARDS).otherwise(shards)
-    dealt = rows.join(hot, on, "left").withColumn("_shard", F.pmod(F.xxhash64(spread_by), own_shards))
-    copied = lookup.join(hot, on, "left").withColumn(
-        "_shard", F.explode(F.sequence(F.lit(0), shards - 1))
-    )
+    shard = F.pmod(F.xxhash64(spread_by), F.when(F.isnull(on), NULL_KEY_SHARDS).otherwise(shards))
+    every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
+    dealt = rows.join(hot, on, "left").withColumn("_shard", shard)
+    copied = lookup.join(hot, on, "left").withColumn("_shard", every_shard)
     return dealt.drop("_shards").join(copied.drop("_shards"), [on, "_shard"], how).drop("_shard")

@@ -33,7 +33,7 @@ def nearest_drone_to_alert(
     and `radius_m` metres away, and came with some battery left. The smallest id wins a tie.
     """
     used = messages.where(has_clock() & has_position())
-    alerts = used.where(is_alert()).select("msg_offset", "drone_id", *FIX).distinct()
+    alerts = materialize(used.where(is_alert()).select("msg_offset", "drone_id", *FIX).distinct())
     positions = _standing_positions(used, max_age)
     *narrow_radii, _ = _search_radii(used, radius_m, max_age, crowd)
     if narrow_radii:
@@ -92,6 +92,7 @@ def _cell(radius: float, max_age: int, metres: float = 0, seconds: float = 0) ->
 def _nearest_within(
     alerts: DataFrame, positions: DataFrame, radius: float, max_age: int
 ) -> DataFrame:
+    """Add to each alert the nearest `helper` up to `radius` metres away, or null."""
     reach = radius + 1e-6
     lowest, highest = _cell(radius, max_age, -reach, -max_age), _cell(radius, max_age, reach)
     probes = alerts.withColumns(cartesian())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import MICROS
-from fleetlens.functions.messages import is_alert, names_photo
+from fleetlens.functions.messages import is_alert, is_violation, names_photo
 from fleetlens.functions.numbers import sums
 from fleetlens.functions.photos import (
     content_id,
@@ -15,6 +15,7 @@ from fleetlens.functions.photos import (
     size_bytes,
 )
 from fleetlens.operators.joins import join_skewed
+from fleetlens.operators.lake import distinct_messages
 from fleetlens.sources.scratch import materialize
 
 MAX_BROADCAST_NAMES = 500_000
@@ -86,6 +87,21 @@ def duplicate_photos(files: DataFrame) -> DataFrame:
     return join_skewed(digests, groups, "content_id", spread_by="file_name").drop("content_id")
 
 
+def reused_evidence(messages: DataFrame) -> DataFrame:
+    """The images that several distinct violations cite. Resends of one violation are no reuse."""
+    return (
+        distinct_messages(messages.where(is_violation() & names_photo()))
+        .groupBy("image")
+        .agg(
+            F.count("*").alias("tickets"),
+            F.count_distinct("drone_id").alias("drones"),
+            (F.min("violation_code") < F.max("violation_code")).alias("mixed_codes"),
+            F.min("msg_offset").alias("first_ticket"),
+        )
+        .where(F.col("tickets") > 1)
+    )
+
+
 def audit_image_topic(image_topic: DataFrame, files: DataFrame) -> DataFrame:
     """Per storable key, whether its last payload, or else any earlier one, is the drone's file."""
     sent = image_topic.where(image_reject_reason().isNull()).select(
@@ -125,28 +141,40 @@ def audit_image_topic(image_topic: DataFrame, files: DataFrame) -> DataFrame:
 def first_photo_within(messages: DataFrame, photos: DataFrame, patience: int) -> DataFrame:
     """Add `photo`: of those with the message's key that arrived near it, the first by offset.
 
-    Both inputs have `msg_key` and `arrived_us`, and near means within `patience` seconds.
+    Both inputs have `msg_offset`, `msg_key` and `arrived_us`; near is within `patience` seconds.
 
     No pairs are formed, since a placeholder id is on very many records of both kinds. Time is
     cut into spans exactly as long as the stretch that a photo serves, so each photo serves the
     end of one span and the start of the next. A running minimum from either side finds the first.
+    It runs over instants rather than records, of which a bulk load has any number at once.
     """
     reach = patience * MICROS
-    arrival, instant = F.col("arrived_us"), F.col("instant")
-    photo = F.struct("msg_offset", "size_bytes", "arrived_us")
+    arrival, instant, photo = F.col("arrived_us"), F.col("instant"), F.col("photo")
     limits = photos.select(
         "msg_key",
-        photo.alias("photo"),
+        F.struct("msg_offset", "size_bytes", "arrived_us").alias("photo"),
         F.posexplode(F.array(arrival - reach, arrival + reach)).alias("is_end", "instant"),
     )
-    span = Window.partitionBy("msg_key", "span")
-    begun = F.min(F.when(F.col("is_end") == 0, F.col("photo"))).over(span.orderBy(instant))
-    unended = F.min(F.when(F.col("is_end") == 1, F.col("photo"))).over(span.orderBy(instant.desc()))
-    return (
-        messages.withColumn("instant", arrival)
+    asked = messages.withColumn("instant", arrival)
+    instants = (
+        asked.select("msg_key", instant)
+        .dropna()
         .unionByName(limits, allowMissingColumns=True)
+        .groupBy("msg_key", instant)
+        .agg(
+            F.min(F.when(F.col("is_end") == 0, photo)).alias("beginning"),
+            F.min(F.when(F.col("is_end") == 1, photo)).alias("ending"),
+            F.bool_or(F.isnull("is_end")).alias("is_asked"),
+        )
         .withColumn("span", instant - F.pmod(instant, F.lit(2 * reach)))
-        .withColumn("photo", F.when(F.isnotnull("msg_key"), F.least(begun, unended)))
-        .where(F.isnull("is_end"))
-        .select(*messages.columns, "photo")
     )
+
+    span = Window.partitionBy("msg_key", "span")
+    begun = F.min("beginning").over(span.orderBy(instant))
+    unended = F.min("ending").over(span.orderBy(instant.desc()))
+    moment = F.struct("msg_key", instant).alias("moment")
+    answers = instants.select(moment, F.least(begun, unended).alias("photo"), "is_asked")
+    matched = join_skewed(
+        asked.select("*", moment), answers.where("is_asked"), "moment", "msg_offset", "left"
+    )
+    return matched.select(*messages.columns, "photo")

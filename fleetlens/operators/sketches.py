@@ -80,7 +80,9 @@ def sensor_quantiles(
     )
 
 
-def arrival_lag_quantiles(topic: DataFrame, percents: Sequence[int] = (50, 90, 95, 99)) -> DataFrame:
+def arrival_lag_quantiles(
+    topic: DataFrame, percents: Sequence[int] = (50, 90, 95, 99)
+) -> DataFrame:
     """Per arrival day, estimated percentiles of how many seconds late the messages came."""
     return (
         valid_messages(topic)

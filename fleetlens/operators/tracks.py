@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import HOUR, has_clock
 from fleetlens.functions.geo import distance_m, fix, has_position
+from fleetlens.functions.messages import drone_key
 from fleetlens.operators.sequences import SLICE, Ordering, accumulate, before, runs, steps_where
 from fleetlens.sources.scratch import materialize
 
@@ -14,7 +15,7 @@ MAX_SPEED = 50.0
 
 def in_time_order(slice_seconds: int = HOUR) -> Ordering:
     """Each drone's readings by time. The calendar, not the traffic, bounds a drone's slices."""
-    return Ordering(["drone_id"], ["time"], F.floor(F.col("time") / slice_seconds))
+    return Ordering(["drone_key"], ["time"], F.floor(F.col("time") / slice_seconds))
 
 
 def readings(messages: DataFrame, *columns: str) -> DataFrame:
@@ -24,7 +25,8 @@ def readings(messages: DataFrame, *columns: str) -> DataFrame:
     copies of a message are merged before they are shuffled.
     """
     firsts = [F.min_by(name, "msg_offset").alias(name) for name in columns]
-    return messages.where(has_clock()).groupBy("drone_id", "time").agg(*firsts)
+    rows = messages.where(has_clock()).groupBy("drone_id", "time").agg(*firsts)
+    return rows.withColumn("drone_key", drone_key())
 
 
 def with_next(
@@ -39,14 +41,14 @@ def with_next(
     reading = F.struct(time, *columns)
     candidate = reading if matching is None else F.when(matching, reading)
     own_hour = F.floor(time / HOUR)
-    backwards = Window.partitionBy("drone_id", SLICE).orderBy(time.desc())
+    backwards = Window.partitionBy("drone_key", SLICE).orderBy(time.desc())
     return (
         rows.withColumn(SLICE, F.explode(F.sequence(F.floor((time - reach) / HOUR), own_hour)))
-        .repartition("drone_id", SLICE)
+        .repartition("drone_key", SLICE)
         .withColumn("next", F.last(candidate, ignorenulls=True).over(before(backwards)))
         .where(F.col(SLICE) == own_hour)
         .withColumn("next", F.when(F.col("next.time") - time <= reach, F.col("next")))
-        .drop(SLICE)
+        .drop("drone_key", SLICE)
     )
 
 
@@ -66,9 +68,8 @@ def position_jumps(messages: DataFrame, max_speed: float = MAX_SPEED) -> DataFra
 
 def status_history(messages: DataFrame) -> DataFrame:
     """Each drone's periods of equal `stat_message`, numbered by `version`, without gaps."""
-    periods = runs(readings(messages, "stat_message"), in_time_order(), "stat_message").select(
-        "drone_id", "stat_message", "time", F.col("after.time").alias("valid_to"), "length"
-    )
+    periods = runs(readings(messages, "stat_message"), in_time_order(), "stat_message")
+    periods = periods.withColumn("valid_to", F.col("after.time")).drop("last", "before", "after")
     return accumulate(materialize(periods), in_time_order(), sums={"earlier": F.lit(1)}).select(
         "drone_id",
         (F.col("earlier") + 1).alias("version"),

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.clock import has_clock, message_day
+from fleetlens.functions.clock import DAY, HOUR, has_clock, message_day, utc_day
 from fleetlens.functions.geo import block, has_position
-from fleetlens.functions.messages import is_violation
+from fleetlens.functions.messages import is_violation, message_counts
 from fleetlens.functions.numbers import commonest, percent
 from fleetlens.operators.decoding import decode_flat, decode_history
 
@@ -34,6 +34,21 @@ def violation_trend(messages: DataFrame) -> DataFrame:
     return trend.withColumn("change_pct", percent(change, "previous_7"))
 
 
+def patrol_yield(messages: DataFrame) -> DataFrame:
+    """What patrols find in each `hour` of each `weekday` (Monday is 0), by local time.
+
+    Messages name no time zone, so local time is that of the sun at the drone's longitude.
+    """
+    local = F.col("time") + F.col("drone_longitude") * (DAY / 360)
+    hour = F.pmod(F.floor(local / HOUR), F.lit(24)).cast("int")
+    return (
+        messages.where(has_clock() & has_position())
+        .groupBy(F.weekday(utc_day(local)).alias("weekday"), hour.alias("hour"))
+        .agg(*message_counts())
+        .withColumn("violation_pct", percent("violations", "messages"))
+    )
+
+
 def violations_per_block(messages: DataFrame) -> DataFrame:
     """The number of `violations` in each street block that has any."""
     placed = messages.where(is_violation() & has_position()).withColumns(block())
@@ -98,9 +113,9 @@ def review_sample(messages: DataFrame, per_code: int = 50, draw: int = 1) -> Dat
     columns = ("msg_offset", "violation_code", "drone_id", "time", "image")
     violations = messages.where(is_violation()).select(*columns).distinct()
     lot = F.md5(F.concat(F.lit(f"{draw}:"), F.col("msg_offset").cast("string")))
-    by_lot = Window.partitionBy("violation_code").orderBy(lot, "msg_offset")
+    turn = F.row_number().over(Window.partitionBy("violation_code").orderBy(lot, "msg_offset"))
     # Spark applies a limit on a row number inside each task, before the shuffle.
-    drawn = violations.withColumn("turn", F.row_number().over(by_lot)).where(F.col("turn") <= per_code)
+    drawn = violations.withColumn("turn", turn).where(F.col("turn") <= per_code)
     populations = violations.groupBy("violation_code").agg(F.count("*").alias("population"))
-    weight = F.col("population") / F.least("population", F.lit(per_code))
-    return drawn.join(populations, "violation_code").select(*columns, "population", weight.alias("weight"))
+    weight = (F.col("population") / F.least("population", F.lit(per_code))).alias("weight")
+    return drawn.join(populations, "violation_code").select(*columns, "population", weight)

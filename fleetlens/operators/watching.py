@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import MICROS, has_clock
-from fleetlens.functions.messages import is_failure
+from fleetlens.functions.messages import drone_key, is_failure
+from fleetlens.functions.numbers import sums
 from fleetlens.operators.sequences import Ordering, accumulate, before
 from fleetlens.operators.spacing import keep_spaced
 
@@ -45,8 +46,11 @@ def throttle_alerts(alerts: DataFrame, waits: DataFrame, wait: int) -> DataFrame
     )
     # An alert that arrived no later than one before it in the stream can't be due.
     rising = queue.where(F.isnull("latest_us") | (F.col("arrived_us") > F.col("latest_us")))
-    sent = keep_spaced(rising.select(*alerts.columns, "position"), "drone_id", "arrived_us", wait * MICROS)
-    previous = F.lag("position", default=-1).over(Window.partitionBy("drone_id").orderBy("position"))
+    candidates = rising.select(*alerts.columns, "position")
+    sent = keep_spaced(candidates, "drone_id", "arrived_us", wait * MICROS)
+    # By now a drone has one row per `wait` at most, so a plain window will do.
+    in_order = Window.partitionBy("drone_id").orderBy("position")
+    previous = F.lag("position", default=-1).over(in_order)
     return (
         sent.withColumn("held_back", F.col("position") - previous - 1)
         .where(F.col("msg_offset") != _STATE_OFFSET)
@@ -59,7 +63,7 @@ def waits_after(alerts: DataFrame, waits: DataFrame, sent: DataFrame) -> DataFra
     arrived = alerts.select("drone_id", F.lit(None), F.lit(1))
     accounted = sent.select("drone_id", "arrived_us", -1 - F.col("held_back"))
     balance = waits.union(arrived).union(accounted).groupBy("drone_id")
-    return balance.agg(F.max("arrived_us").alias("arrived_us"), F.sum("held_back").alias("held_back"))
+    return balance.agg(F.max("arrived_us").alias("arrived_us"), *sums("held_back"))
 
 
 def _freshness() -> Column:
@@ -99,21 +103,20 @@ def contacts_after(messages: DataFrame, contacts: DataFrame, patience: int) -> D
         last = F.max_by(F.struct(*details), F.struct("last_time", F.bitwise_not("last_offset")))
         return (
             rows.withColumn("group", group)
-            .groupBy("drone_id", "group")
+            .groupBy("drone_key", "group", "drone_id")
             .agg(F.min("first_time").alias("first_time"), last.alias("last"))
-            .select("drone_id", "first_time", "last.*")
+            .select("drone_key", "drone_id", "first_time", "last.*")
         )
 
     time, first_time = F.col("time"), F.col("first_time")
-    instants = messages.withColumns(
-        {"first_time": time, "last_time": time, "last_offset": F.col("msg_offset")}
-    )
+    as_contact = {"first_time": time, "last_time": time, "last_offset": F.col("msg_offset")}
+    instants = messages.withColumns({"drone_key": drone_key(), **as_contact})
     # This leaves one row per drone and `patience`, however busy the drone is.
     pieces = unite(instants, F.floor(time / patience))
+    known = contacts.withColumn("drone_key", drone_key()).select(*pieces.columns)
 
-    in_order = Window.partitionBy("drone_id").orderBy(first_time)
-    pauses = pieces.unionByName(contacts.select(*pieces.columns)).withColumn(
-        "pause", first_time - F.max("last_time").over(before(in_order))
-    )
-    united = unite(pauses, F.count(F.when(F.col("pause") > patience, 1)).over(in_order))
-    return united.withColumn("resumed_time", F.lead(first_time).over(in_order))
+    in_order = Window.partitionBy("drone_key").orderBy(first_time)
+    pause = first_time - F.max("last_time").over(before(in_order))
+    breaks = F.count_if(F.col("pause") > patience).over(in_order)
+    united = unite(pieces.union(known).withColumn("pause", pause), breaks)
+    return united.withColumn("resumed_time", F.lead(first_time).over(in_order)).drop("drone_key")

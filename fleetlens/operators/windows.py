@@ -26,8 +26,8 @@ def failure_windows(messages: DataFrame, length: int, slide: int) -> DataFrame:
     step = F.col("step")
     starts = F.explode(F.sequence(step - length + slide, step, F.lit(slide)))
     return (
-        messages.withColumns({"step": period_start(F.col("time"), slide), "band": temperature_band()})
-        .groupBy(step, "band")
+        messages.withColumn("step", period_start(F.col("time"), slide))
+        .groupBy(step, temperature_band().alias("band"))
         .agg(F.count("*").alias("messages"), F.count_if(is_failure()).alias("failures"))
         .withColumn("window_start", starts)
         .groupBy("window_start", "band")

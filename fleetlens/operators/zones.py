@@ -76,7 +76,7 @@ def _site_worth(blocks: DataFrame, reach: int) -> DataFrame:
     return (
         blocks.withColumn("north", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
         .groupBy((F.col("cell_y") + F.col("north")).alias("cell_y"), "cell_x")
-        .agg(F.sum("violations").alias("in_column"), F.bool_or(F.col("north") == 0).alias("is_site"))
+        .agg(F.sum("violations").alias("in_column"), F.expr("bool_or(north = 0) AS is_site"))
         .withColumn("worth", F.sum("in_column").over(along_row))
         .where("is_site")
         .select(*CELL, "worth")
@@ -92,25 +92,25 @@ def _choose_sites(
         return
     blocks = pa.Table.from_batches(held)
     y, x, uncovered, worth = (column.to_numpy().copy() for column in blocks.columns)
-    sites = np.flatnonzero(worth)
-    site_y, site_x, worth = y[sites], x[sites], worth[sites]
-    covered = 0
-    for dock in range(1, docks + 1):
+    all_blocks, sites = np.arange(len(worth)), np.flatnonzero(worth)
+
+    def near(block: int, others: np.ndarray) -> np.ndarray:
+        return others[(abs(y[others] - y[block]) <= reach) & (abs(x[others] - x[block]) <= reach)]
+
+    chosen, gains = [], []
+    while len(chosen) < docks and worth.any():
         best = worth.argmax()
-        gained = int(worth[best])
-        if gained == 0:
-            return
-        covered += gained
-        for block in np.flatnonzero((abs(y - site_y[best]) <= reach) & (abs(x - site_x[best]) <= reach)):
-            sharing = (abs(site_y - y[block]) <= reach) & (abs(site_x - x[block]) <= reach)
-            worth[sharing] -= uncovered[block]
+        chosen.append(best)
+        gains.append(worth[best])
+        for block in near(best, all_blocks):
+            worth[near(block, sites)] -= uncovered[block]
             uncovered[block] = 0
-        yield pa.record_batch(
-            {
-                "dock": pa.array([dock], pa.int32()),
-                "cell_y": [site_y[best]],
-                "cell_x": [site_x[best]],
-                "gained": [gained],
-                "covered": [covered],
-            }
-        )
+    yield pa.record_batch(
+        {
+            "dock": np.arange(1, len(chosen) + 1, dtype=np.int32),
+            "cell_y": y[chosen],
+            "cell_x": x[chosen],
+            "gained": np.array(gains),
+            "covered": np.cumsum(gains),
+        }
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators.alerts import reconcile_alerts
+from fleetlens.operators import alerts
 from fleetlens.operators.decoding import decode_messages
 from fleetlens.plans import sql_parts as sql
 from fleetlens.sources.dataset import read_table, table_path
@@ -63,7 +63,7 @@ ILLUSTRATED_ALERTS_SQL = f"""
 def alert_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the lake's alerts with the alert topic, to find lost and repeated notifications."""
     lake = read_table(spark, data_dir, "telemetry_lake")
-    return reconcile_alerts(lake, read_table(spark, data_dir, "alert_topic"))
+    return alerts.reconcile_alerts(lake, read_table(spark, data_dir, "alert_topic"))
 
 
 ALERT_RECONCILIATION_SQL = f"""
@@ -79,6 +79,23 @@ ALERT_RECONCILIATION_SQL = f"""
 """
 
 
+def alert_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give per day the share of alerts that were published within a minute of the sighting."""
+    return alerts.alert_timeliness(read_table(spark, data_dir, "alert_topic"))
+
+
+ALERT_TIMELINESS_SQL = f"""
+    SELECT arrived_at::DATE AS day, count(*) AS alerts, count(*) - count(delay) AS untimed,
+        count(*) FILTER (delay <= 60) AS on_time, max(delay) AS longest_delay,
+        100e0 * on_time / nullif(count(delay), 0) AS on_time_pct
+    FROM (
+        SELECT *, CASE WHEN {sql.DATED} AND {sql.LAG} >= 0 THEN {sql.LAG} END AS delay
+        FROM {sql.valid("alert_topic")}
+    )
+    GROUP BY day
+"""
+
+
 def stream_alert_throttle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send at most one alert per drone in ten minutes, and count those held back."""
     topic, outbox = table_path(data_dir, "iot_topic"), new_run_folder(spark, "alert_throttle")
@@ -97,7 +114,8 @@ STREAM_ALERT_THROTTLE_SQL = f"""
         GROUP BY ALL
     ), sent(drone_id, turn, held_back) AS (
         SELECT drone_id, turn, 0::BIGINT FROM alerts WHERE turn = 1
-        UNION ALL SELECT drone_id, due, due - turn - 1 FROM sent JOIN next_due USING (drone_id, turn)
+        UNION ALL
+        SELECT drone_id, due, due - turn - 1 FROM sent JOIN next_due USING (drone_id, turn)
     )
     SELECT msg_offset, drone_id, time, held_back FROM sent JOIN alerts USING (drone_id, turn)
 """

@@ -149,7 +149,8 @@ def drone_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 DRONE_SCORECARD_SQL = f"""
     WITH cards AS (
         SELECT drone_id, count(*) AS messages, count(violation_code) AS violations,
-            count(*) FILTER (violation_code = 4) AS alerts, count(*) FILTER (battery = 0) AS failures,
+            count(*) FILTER (violation_code = 4) AS alerts,
+            count(*) FILTER (battery = 0) AS failures,
             count(DISTINCT image) AS photos, count(DISTINCT {sql.DAY}) AS active_days
         FROM telemetry_lake GROUP BY drone_id
     ), tops AS (

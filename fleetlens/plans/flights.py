@@ -1,9 +1,9 @@
-"""Each drone over time: moves, flights, statuses, batteries and neighbours."""
+"""Each drone over time: moves, flights, statuses, batteries, radio and neighbours."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens import batch
-from fleetlens.operators import battery, flights, nearest, tracks
+from fleetlens.operators import battery, flights, nearest, radio, tracks
 from fleetlens.plans import sql_parts as sql
 from fleetlens.sources.dataset import read_table, table_path
 from fleetlens.sources.scratch import new_run_folder
@@ -111,7 +111,8 @@ def failure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FAILURE_EPISODES_SQL = f"""
     SELECT drone_id, min(time) AS start_time, max(time) AS end_time, count(*) AS readings,
-        first({sql.BAND} ORDER BY time) AS band, first(last_battery ORDER BY time) AS battery_before,
+        first({sql.BAND} ORDER BY time) AS band,
+        first(last_battery ORDER BY time) AS battery_before,
         last(next_time ORDER BY time) AS recovered_time
     FROM {_in_runs("battery = 0")} WHERE battery = 0 GROUP BY drone_id, run
 """
@@ -145,6 +146,37 @@ BATTERY_DRAIN_MODEL_SQL = f"""
 """
 
 
+def radio_loss_by_drone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the share of each drone's logged messages that never came in, to find bad radios."""
+    logs = read_table(spark, data_dir, "drone_logs")
+    return radio.radio_loss(logs, read_table(spark, data_dir, "telemetry_lake"))
+
+
+RADIO_LOSS_BY_DRONE_SQL = f"""
+    WITH sent AS MATERIALIZED (
+        SELECT DISTINCT {sql.FIELDS} FROM {sql.valid(sql.lines("drone_logs"))}
+    ), missed AS (SELECT * FROM sent EXCEPT SELECT {sql.FIELDS} FROM telemetry_lake)
+    SELECT drone_id, logged, coalesce(n, 0) AS lost, 100e0 * lost / logged AS lost_pct
+    FROM (SELECT drone_id, count(*) AS logged FROM sent GROUP BY drone_id)
+    LEFT JOIN (SELECT drone_id, count(*) AS n FROM missed GROUP BY drone_id) USING (drone_id)
+"""
+
+
+def radio_dead_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the districts where drones lose contact in mid-flight, for placing relays."""
+    return radio.dead_zones(read_table(spark, data_dir, "telemetry_lake"))
+
+
+RADIO_DEAD_ZONES_SQL = f"""
+    SELECT floor(drone_latitude * 100)::BIGINT AS cell_y,
+        floor(drone_longitude * 100)::BIGINT AS cell_x, count(*) AS steps,
+        count(*) FILTER (pause > 150) AS dropouts, max(pause) AS longest_pause,
+        100e0 * dropouts / steps AS dropout_pct
+    FROM (SELECT *, lead(time) OVER track - time AS pause FROM {sql.READINGS} {_TRACK})
+    WHERE pause <= 900 AND {sql.PLACED} GROUP BY cell_y, cell_x HAVING dropouts > 0
+"""
+
+
 def nearest_drone_to_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each alert, find the closest other working drone that could have confirmed it."""
     return nearest.nearest_drone_to_alert(read_table(spark, data_dir, "telemetry_lake"))

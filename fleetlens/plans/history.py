@@ -39,7 +39,8 @@ def history_top_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HISTORY_TOP_ADDRESSES_SQL = f"""
     SELECT violation_code, address,
-        row_number() OVER (PARTITION BY violation_code ORDER BY count(*) DESC, address)::INT AS place,
+        row_number() OVER (PARTITION BY violation_code ORDER BY count(*) DESC, address)::INT
+            AS place,
         count(*) AS violations, count(DISTINCT drone_id) AS drones
     FROM {sql.ADDRESSED} WHERE violation_code IS NOT NULL
     GROUP BY violation_code, address QUALIFY place <= 10

@@ -6,7 +6,12 @@ from fleetlens.plans import sql_parts as sql
 from fleetlens.sources.dataset import table_path
 from fleetlens.sources.scratch import new_run_folder
 from fleetlens.streaming.drones import SilentDrones
-from fleetlens.streaming.monitors import BatchMonitor, FailureRate, LiveFleetReport, ViolationWindows
+from fleetlens.streaming.monitors import (
+    BatchMonitor,
+    FailureRate,
+    LiveFleetReport,
+    ViolationWindows,
+)
 
 _TIMELY = f"(SELECT * FROM {sql.STREAMED} WHERE {sql.LAG} BETWEEN -60 AND 600)"
 

@@ -20,7 +20,8 @@ def image_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 IMAGE_STORE_SQL = f"""
-    SELECT msg_key || '.png' AS object_name, octet_length(payload) AS size_bytes, md5(payload) AS md5
+    SELECT msg_key || '.png' AS object_name, octet_length(payload) AS size_bytes,
+        md5(payload) AS md5
     FROM image_topic WHERE {sql.STORABLE}
     QUALIFY msg_offset = max(msg_offset) OVER (PARTITION BY msg_key)
 """
@@ -84,6 +85,19 @@ DUPLICATE_PHOTOS_SQL = """
 """
 
 
+def reused_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the photos that are cited for several tickets, which would not stand an appeal."""
+    return photos.reused_evidence(read_table(spark, data_dir, "telemetry_lake"))
+
+
+REUSED_EVIDENCE_SQL = f"""
+    SELECT image, count(*) AS tickets, count(DISTINCT drone_id) AS drones,
+        count(DISTINCT violation_code) > 1 AS mixed_codes, min(ticket_id) AS first_ticket
+    FROM (SELECT min(msg_offset) AS ticket_id, {sql.FIELDS} FROM telemetry_lake GROUP BY ALL)
+    WHERE violation_code IS NOT NULL AND image IS NOT NULL GROUP BY image HAVING tickets > 1
+"""
+
+
 def image_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the photo that the store would hold for each key against the drone's own file."""
     topic = read_table(spark, data_dir, "image_topic")

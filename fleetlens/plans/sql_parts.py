@@ -8,7 +8,8 @@ PLACED = """(abs(drone_latitude) <= 90 AND abs(drone_longitude) <= 180
     AND NOT (drone_latitude = 0 AND drone_longitude = 0))"""
 DAY = f"CASE WHEN {DATED} THEN DATE '1970-01-01' + floor(time / 86400)::INT END"
 LAG = "(epoch_us(arrived_at) / 1e6 - time)"
-CELL = "floor(drone_latitude * 1000)::BIGINT AS cell_y, floor(drone_longitude * 1000)::BIGINT AS cell_x"
+CELL = """floor(drone_latitude * 1000)::BIGINT AS cell_y,
+    floor(drone_longitude * 1000)::BIGINT AS cell_x"""
 BAND = "CASE WHEN temperature < 10 THEN 'Cold' WHEN temperature > 20 THEN 'Hot' ELSE 'Mild' END"
 HEMISPHERE = """CASE WHEN drone_latitude > 0 THEN 'Hemisphere_nord'
     WHEN drone_latitude < 0 THEN 'Hemisphere_sud' ELSE 'Equator' END"""
@@ -132,8 +133,9 @@ ADDRESSED = f"""(
 
 def fixed_point(number: str, decimals: int = 6) -> str:
     """A double as text, rounded from its shortest decimal form with halves away from zero."""
-    return f"""(CASE WHEN signbit({number}) THEN '-' ELSE '' END || CASE WHEN isinf({number})
-        THEN 'Infinity' ELSE TRY_CAST(abs({number})::VARCHAR AS DECIMAL(38, {decimals}))::VARCHAR END)"""
+    return f"""(CASE WHEN signbit({number}) THEN '-' ELSE '' END
+        || CASE WHEN isinf({number}) THEN 'Infinity'
+            ELSE TRY_CAST(abs({number})::VARCHAR AS DECIMAL(38, {decimals}))::VARCHAR END)"""
 
 
 def report(messages: str) -> str:
@@ -157,7 +159,8 @@ def report(messages: str) -> str:
             100e0 * n / nullif(CASE WHEN question <= 2 THEN (SELECT count(*) FROM v)
                 WHEN question = 4 THEN (SELECT count(*) FROM m) END, 0) AS pct,
             question <= 3 AND n > 0
-                AND row_number() OVER (PARTITION BY question ORDER BY n DESC, code, label) = 1 AS winner
+                AND row_number() OVER (PARTITION BY question ORDER BY n DESC, code, label) = 1
+                AS winner
         FROM counts
     """
 

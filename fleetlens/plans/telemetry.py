@@ -27,7 +27,8 @@ TELEMETRY_DECODE_SQL = f"""
         CASE WHEN violation_code = 4 THEN 'alert' ELSE 'non_alert' END AS route
     FROM records WHERE reject_reason IS NULL
     UNION ALL BY NAME
-    SELECT msg_offset, reject_reason, 'corrupt' AS route FROM records WHERE reject_reason IS NOT NULL
+    SELECT msg_offset, reject_reason, 'corrupt' AS route
+    FROM records WHERE reject_reason IS NOT NULL
 """
 
 
@@ -44,7 +45,7 @@ TELEMETRY_INGEST_SQL = f"SELECT msg_offset, msg_key, payload, {sql.FIELDS} FROM
 
 def telemetry_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the invalid telemetry records, each with its reason."""
-    topic, quarantine = table_path(data_dir, "iot_topic"), new_run_folder(spark, "telemetry_rejects")
+    topic, quarantine = table_path(data_dir, "iot_topic"), new_run_folder(spark, "quarantine")
     rejects = batch.quarantine_rejects(spark, topic=topic, quarantine=quarantine)
     return rejects.select("msg_offset", "payload", "reject_reason")
 
@@ -178,7 +179,8 @@ INGEST_QUALITY_DAILY_SQL = f"""
         count(*) FILTER (reject_reason = 'wrong_type') AS wrong_type,
         count(*) FILTER (reject_reason = 'missing_field') AS missing_field,
         100e0 * count(reject_reason) / count(*) AS reject_pct,
-        count(*) FILTER (ok AND turn > 1) AS resent, count(*) FILTER (ok AND {sql.LAG} > 600) AS late
+        count(*) FILTER (ok AND turn > 1) AS resent,
+        count(*) FILTER (ok AND {sql.LAG} > 600) AS late
     FROM (
         SELECT *, reject_reason IS NULL AS ok,
             row_number() OVER (PARTITION BY reject_reason, {sql.FIELDS} ORDER BY msg_offset) AS turn

@@ -34,6 +34,24 @@ VIOLATION_TREND_SQL = f"""
 """
 
 
+def patrol_yield_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show in which local hours of the week patrols find the most, for planning shifts."""
+    return violations.patrol_yield(read_table(spark, data_dir, "telemetry_lake"))
+
+
+PATROL_YIELD_BY_HOUR_SQL = f"""
+    SELECT (isodow(sun_time) - 1)::INT AS weekday, hour(sun_time)::INT AS hour,
+        count(*) AS messages, count(violation_code) AS violations,
+        count(*) FILTER (violation_code = 4) AS alerts, count(*) FILTER (battery = 0) AS failures,
+        100e0 * violations / messages AS violation_pct
+    FROM (
+        SELECT *, make_timestamp(floor(time + drone_longitude * 240)::BIGINT * 1000000) AS sun_time
+        FROM telemetry_lake WHERE {sql.DATED} AND {sql.PLACED}
+    )
+    GROUP BY 1, 2
+"""
+
+
 def violation_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the hundred street blocks with the most violations."""
     return violations.violation_hotspots(read_table(spark, data_dir, "telemetry_lake"))

@@ -1,6 +1,7 @@
 """A dataset: one folder that holds the fleet's data as `<table>.parquet`, files or folders."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fleetlens import schemas
 
@@ -18,9 +19,12 @@ TABLES = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where the dataset keeps one of its tables."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the dataset, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    table = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    # A folder that a job wrote is split by columns that aren't part of the table.
+    return table.select(*StructType.fromDDL(TABLES[name]).names)

@@ -119,8 +119,10 @@ class SilentDrones(StreamJob):
 
     def process(self, rows: DataFrame, load: Load) -> None:
         first_day = rows.agg(utc_day(F.min("time")).cast("string")).first()[0]
-        live = [day for day in self.contacts.partitions() if day == NULL_PARTITION or day >= first_day]
-        with cached(watching.contacts_after(rows, self.contacts.read(live), self.patience)) as contacts:
+        days = self.contacts.partitions()
+        live = [day for day in days if day == NULL_PARTITION or day >= first_day]
+        earlier = self.contacts.read(live)
+        with cached(watching.contacts_after(rows, earlier, self.patience)) as contacts:
             now = contacts.agg(F.max("last_time")).first()[0]
             resumed = F.col("resumed_time")
             silent = resumed.isNotNull() | (now - F.col("last_time") > self.patience)

@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass, field
 from typing import ClassVar, TypeVar
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -39,19 +40,21 @@ class Flow(ABC):
     def result(self) -> DataFrame:
         """The flow's outcome, from what its stages have written so far."""
 
-    def start(self) -> list[StreamingQuery]:
-        """Start or resume all stages, for good."""
-        return [stage.start() for stage in self.stages]
+    def start(self, until_caught_up: bool = False) -> list[StreamingQuery]:
+        """Start or resume all stages side by side."""
+        return [stage.start(until_caught_up) for stage in self.stages]
+
+    def follow(self) -> None:
+        """Run until every stage has been stopped or has failed."""
+        _await_all(self.start())
 
     def catch_up(self) -> DataFrame:
         """Take all that is waiting through every stage, stop, and return the `result`."""
-        queries = []
-        for stage in self.stages:
-            queries.append(stage.start(until_caught_up=True))
-            if self.chained:
-                queries[-1].awaitTermination()
-        for query in queries:
-            query.awaitTermination()
+        if self.chained:
+            for stage in self.stages:
+                stage.start(until_caught_up=True).awaitTermination()
+        else:
+            _await_all(self.start(until_caught_up=True))
         return self.result()
 
     def path(self, name: str) -> str:
@@ -192,3 +195,15 @@ class HistoryFilesToTable(Flow):
 
     def result(self) -> DataFrame:
         return self.loading.result()
+
+
+def _await_all(queries: list[StreamingQuery]) -> None:
+    """Spark logs a stage's failure at once. It is raised only when the others have ended too."""
+    failures = []
+    for query in queries:
+        try:
+            query.awaitTermination()
+        except StreamingQueryException as failure:
+            failures.append(failure)
+    if failures:
+        raise failures[0]

@@ -71,6 +71,10 @@ class StreamJob(ABC):
             stream = stream.trigger(processingTime=f"{round(self.interval * 1000)} milliseconds")
         return stream.foreachBatch(self._handle).start()
 
+    def follow(self) -> None:
+        """Run until the job is stopped or fails."""
+        self.start().awaitTermination()
+
     def catch_up(self) -> DataFrame:
         """Process all that is waiting, stop, and return the `result`."""
         self.start(until_caught_up=True).awaitTermination()

@@ -1,6 +1,9 @@
 """Jobs that keep reports and windowed counts current.
 
-The windowed ones add each batch's counts to the days of a table that it touches. They hold no
+The reports are running aggregates in Spark's state store. They replace their table for every
+batch, even one that is run again, because only reading a batch makes Spark store its state.
+
+The windowed jobs add each batch's counts to the days of a table that it touches. They hold no
 other state, and need no watermark: a record counts whenever it is delivered, and windows that
 are still open are in the table too.
 """
@@ -47,7 +50,7 @@ class LiveFleetReport(Monitor):
         return fleet.tally(valid_messages(self.subscribe(self.topic)))
 
     def process(self, rows: DataFrame, load: Load) -> None:
-        self.output.publish(fleet.report_from_tallies(rows), load)
+        self.output.publish(fleet.report_from_tallies(rows))
 
     def result(self) -> DataFrame:
         """The stored report or, before the first batch, that of no messages."""
@@ -63,6 +66,7 @@ class HeavyAddresses(Monitor):
     min_share: float = 0.0045
 
     output_mode = "complete"
+    rereads_batch = False
 
     def __post_init__(self):
         self.output = SnapshotTable(self.spark, self.table, sketches.HEAVY_ADDRESSES)
@@ -71,7 +75,7 @@ class HeavyAddresses(Monitor):
         return sketches.address_summary(self.subscribe(self.topic), self.min_share)
 
     def process(self, rows: DataFrame, load: Load) -> None:
-        self.output.publish(sketches.heavy_addresses(rows, self.min_share), load)
+        self.output.publish(sketches.heavy_addresses(rows, self.min_share))
 
 
 @dataclass(kw_only=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens import schemas
-from fleetlens.functions.messages import is_failure
+from fleetlens.functions.messages import drone_key, is_failure
 from fleetlens.functions.numbers import sums
 from fleetlens.operators.decoding import valid_messages
 from fleetlens.operators.lake import daily_totals, latest_per_drone
@@ -66,7 +66,7 @@ class StatusUpsert(SeededJob):
 
     def summarise(self, messages: DataFrame, streamed: bool) -> DataFrame:
         sourced = messages.withColumn("source", F.lit("stream" if streamed else "lake"))
-        bucket = F.pmod(F.xxhash64("drone_id"), F.lit(self.BUCKETS)).cast("int")
+        bucket = F.pmod(drone_key(), F.lit(self.BUCKETS)).cast("int")
         return latest_per_drone(sourced).withColumns({"failed": is_failure(), "bucket": bucket})
 
     def combine(self, parts: DataFrame) -> DataFrame:

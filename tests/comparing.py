@@ -31,10 +31,17 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def run_sql(statement: str, data_dir: str | Path) -> list[tuple]:
+    """The rows that a statement gives on the dataset."""
+    with connect(data_dir) as database:
+        return database.sql(statement).fetchall()
+
+
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
     """The same rows in any order. Doubles may differ by rounding."""
-    actual = sorted(map(tuple, actual.collect() if isinstance(actual, DataFrame) else actual), key=_order)
-    expected = sorted(map(tuple, expected), key=_order)
+    if isinstance(actual, DataFrame):
+        actual = actual.collect()
+    actual, expected = (sorted(map(tuple, rows), key=_order) for rows in (actual, expected))
     for mine, theirs in zip(actual, expected):
         assert len(mine) == len(theirs) and all(map(_same, mine, theirs)), f"{mine} is not {theirs}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"

@@ -8,13 +8,18 @@ import pytest
 from pyspark.sql import SparkSession
 
 from fleetlens.session import build_session
+from fleetlens.sources.dataset import TABLES
+from tests.building import add_part
+from tests.odd_data import odd_tables
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     """A local session. Its time zone is far from UTC, to show that no result depends on it."""
     settings = {
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "3g",
+        # The queries are too short for the optimizing compiler to pay.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.ui.showConsoleProgress": "false",
@@ -29,3 +34,27 @@ def spark() -> Iterator[SparkSession]:
 def sample_data() -> str:
     """A dataset of a few dozen drones over ten weeks."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory) -> str:
+    """A small dataset of odd rows."""
+    return _dataset(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    """A dataset whose tables have no rows."""
+    return _dataset(tmp_path_factory.mktemp("empty"), dict.fromkeys(TABLES, []))
+
+
+@pytest.fixture(params=["sample_data", "odd_data"])
+def any_data(request) -> str:
+    """Each of the datasets that have rows."""
+    return request.getfixturevalue(request.param)
+
+
+def _dataset(folder: Path, tables: dict[str, list[tuple]]) -> str:
+    for name, rows in tables.items():
+        add_part(folder / f"{name}.parquet", TABLES[name], rows)
+    return str(folder)

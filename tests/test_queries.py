@@ -1,13 +1,92 @@
-"""Every named query gives the same rows as the SQL statement that stands beside it."""
+"""Every named query gives the rows of the SQL that stands beside it, however it is fed."""
+
+import inspect
 
 import pytest
 
+from fleetlens.plans import alerts, telemetry
 from fleetlens.plans.catalog import QUERIES, sql_of
+from fleetlens.sources.dataset import TABLES
+from tests.building import add_part
 from tests.comparing import assert_matches_sql
+from tests.odd_data import odd_tables
+from tests.stopping import despite_stops
+
+# Queries with a column of JSON text, which SQL can't spell: that column, and the SQL of the rest.
+PARTLY_STATED = {
+    "alert_routing": ("payload", alerts.ROUTED_ALERTS_SQL),
+    "alerts_to_outbox_with_photo": ("body", alerts.ILLUSTRATED_ALERTS_SQL),
+    "telemetry_json_export": ("line", telemetry.EXPORTED_MESSAGES_SQL),
+}
+STATED = [name for name in QUERIES if sql_of(name) or name in PARTLY_STATED]
+
+STREAMS_IN_OFFSET_ORDER = ["stream_alert_throttle", "stream_battery_alerts"]
+STREAMS = [
+    *STREAMS_IN_OFFSET_ORDER,
+    "telemetry_ingest",
+    "stream_dedup_ingest",
+    "stream_fanout",
+    "drone_status_upsert",
+    "daily_totals_refresh",
+    "alert_routing",
+    "alert_outbox",
+    "alerts_to_outbox_with_photo",
+    "history_archive",
+    "image_store",
+    "photos_to_store",
+    "stream_photo_match",
+    "stream_fleet_report",
+    "stream_batch_monitor",
+    "stream_violation_windows",
+    "stream_failure_rate",
+    "stream_silent_drones",
+]
+
+
+def assert_as_stated(name, result, data_dir):
+    free_column, statement = PARTLY_STATED.get(name, ("", sql_of(name)))
+    assert_matches_sql(result.drop(free_column), statement, data_dir)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_sample_data(spark, sample_data, name):
+    assert_as_stated(name, QUERIES[name](spark, sample_data), sample_data)
+
+
+@pytest.mark.parametrize("name", [name for name in STATED if name not in STREAMS])
+def test_odd_data(spark, odd_data, name):
+    result = QUERIES[name](spark, odd_data)
+    assert_as_stated(name, result, odd_data)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_data(spark, empty_data, name):
+    result = QUERIES[name](spark, empty_data)
+    if name in STATED:
+        assert_as_stated(name, result, empty_data)
+    else:
+        assert result.count() == (3 if name == "failure_odds_by_temperature" else 0)
+
 
-STATED_IN_SQL = [name for name in QUERIES if sql_of(name)]
+@pytest.mark.parametrize("name", STREAMS)
+def test_batches_and_stops_change_no_row(spark, tmp_path, monkeypatch, name):
+    """The odd topics come in three parts; most jobs must even take those in the wrong order."""
+    query, data = QUERIES[name], tmp_path / "data"
+    monkeypatch.setattr(inspect.getmodule(query), "new_run_folder", lambda *_: f"{tmp_path}/run")
+    tables = odd_tables()
+    topics = {table: tables.pop(table) for table in TABLES if table.endswith("_topic")}
+    for table, rows in tables.items():
+        add_part(data / f"{table}.parquet", TABLES[table], rows)
 
+    def deliver(part: int) -> None:
+        for topic, rows in topics.items():
+            in_order = rows[len(rows) * part // 3 : len(rows) * (part + 1) // 3]
+            chosen = in_order if name in STREAMS_IN_OFFSET_ORDER else rows[part::3]
+            add_part(data / f"{topic}.parquet", TABLES[topic], chosen)
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_matches_its_sql(spark, sample_data, name):
-    assert_matches_sql(QUERIES[name](spark, sample_data), sql_of(name), sample_data)
+    deliver(0)
+    query(spark, str(data))
+    deliver(1)
+    despite_stops(lambda: query(spark, str(data)))
+    deliver(2)
+    assert_as_stated(name, query(spark, str(data)), data)
