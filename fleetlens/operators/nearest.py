@@ -1,11 +1,12 @@
 """For each alert, the nearest other drone that was working at the time.
 
-Alerts meet positions on a grid of space and time. Where the grid is crowded, comparing an alert
-with everything in range would be quadratic, so the search starts on a grid that is fine enough
-not to be, and widens only for the alerts that have found nobody yet. Whoever is nearest within a
-small radius is nearest of all, so the result is exact.
+Alerts meet positions on a grid of space and time. In a crowded cell, comparing an alert with
+everything in range would be quadratic. So the crowds are searched apart: first on a grid that is
+fine enough to part them, then on wider ones only for the alerts that have found nobody yet.
+Whoever is nearest within a small radius is nearest of all, so the result is exact.
 """
 
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,14 +15,72 @@ from pyspark.sql import functions as F
 from fleetlens.functions.clock import has_clock
 from fleetlens.functions.geo import AXES, FIX, cartesian, distance_m, fix, has_position
 from fleetlens.functions.messages import is_alert
+from fleetlens.operators.joins import join_skewed
 from fleetlens.operators.tracks import readings, with_next
 from fleetlens.sources.scratch import materialize
 
 CROWD = 256
 ZOOM = 8
 SMALLEST_RADIUS_M = 0.05
+# Eight bytes each.
+MAX_BROADCAST_CELLS = 2_000_000
 
-_GRID = [*(f"grid_{axis}" for axis in AXES), "grid_time"]
+# All that a search depends on. The copies of an alert make one call for help.
+_CALL = ["drone_id", *FIX]
+
+
+@dataclass(frozen=True)
+class _Grid:
+    """Cells in which to find the positions up to `radius` metres away and `max_age` seconds old.
+
+    A cell is known by a hash. Two cells that share one only make a few more pairs to check.
+    """
+
+    radius: float
+    max_age: int
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Add each row's own `cell`."""
+        cell = F.xxhash64(*self._indexes().values())
+        return rows.withColumns(cartesian()).withColumn("cell", cell).drop(*AXES)
+
+    def probe(self, calls: DataFrame) -> DataFrame:
+        """Each call once for every `cell` in its reach."""
+        reach = self.radius + 1e-6
+        lowest, highest = self._indexes(-reach, -self.max_age), self._indexes(reach)
+        probes = calls.withColumns(cartesian())
+        for name in lowest:
+            probes = probes.withColumn(name, F.explode(F.sequence(lowest[name], highest[name])))
+        return probes.select(*_CALL, F.xxhash64(*lowest).alias("cell"))
+
+    def crowds(self, rows: DataFrame, crowd: int) -> DataFrame:
+        """The cells with more than about `crowd` readings. No result depends on the estimate."""
+        size = F.approx_count_distinct(F.xxhash64("drone_id", "time"), rsd=0.2).alias("size")
+        return self.place(rows).groupBy("cell").agg(size).where(F.col("size") > crowd)
+
+    def nearest(self, calls: DataFrame, positions: DataFrame) -> DataFrame:
+        """The calls that have a `helper` in reach, with the nearest one."""
+        seen, time = F.col("seen"), F.col("time")
+        standing = (time - seen["time"]).between(0, self.max_age) & (time < seen["replaced_at"])
+        helper = F.struct(
+            distance_m(fix(), seen).alias("distance_m"),
+            seen["drone_id"].alias("helper_id"),
+            seen["msg_offset"].alias("helper_offset"),
+        )
+        position = F.struct(*_CALL, "msg_offset", "replaced_at").alias("seen")
+        return _best_helpers(
+            self.probe(calls)
+            .join(self.place(positions).select("cell", position), "cell")
+            .where(standing & (seen["drone_id"] != F.col("drone_id")))
+            .withColumn("helper", helper)
+            .where(F.col("helper.distance_m") <= self.radius)
+        )
+
+    def _indexes(self, metres: float = 0, seconds: float = 0) -> dict[str, Column]:
+        """The cell of a row that is moved by `metres` along every axis and by `seconds`."""
+        edge = 2 * self.radius
+        cube = {f"cell_{axis}": F.floor((F.col(axis) + metres) / edge) for axis in AXES}
+        return cube | {"cell_time": F.floor((F.col("time") + seconds) / self.max_age)}
 
 
 def nearest_drone_to_alert(
@@ -32,86 +91,61 @@ def nearest_drone_to_alert(
     A drone can help if its latest position at the alert's time is at most `max_age` seconds old
     and `radius_m` metres away, and came with some battery left. The smallest id wins a tie.
     """
-    used = messages.where(has_clock() & has_position())
-    alerts = materialize(used.where(is_alert()).select("msg_offset", "drone_id", *FIX).distinct())
-    positions = _standing_positions(used, max_age)
-    *narrow_radii, _ = _search_radii(used, radius_m, max_age, crowd)
-    if narrow_radii:
-        positions = materialize(_thin_coincident(positions))
-
-    answers = []
-    for radius in narrow_radii:
-        attempt = materialize(_nearest_within(alerts, positions, radius, max_age))
-        answers.append(attempt.where(F.isnotnull("helper")))
-        alerts = attempt.where(F.isnull("helper")).drop("helper")
-    answers.append(_nearest_within(alerts, positions, radius_m, max_age))
-    return reduce(DataFrame.unionByName, answers).select(
-        "msg_offset", "drone_id", "helper.helper_id", "helper.helper_offset", "helper.distance_m"
+    used, grid = messages.where(has_clock() & has_position()), _Grid(radius_m, max_age)
+    alerts = materialize(used.where(is_alert()).select("msg_offset", *_CALL).distinct())
+    calls, positions = alerts.select(*_CALL).distinct(), _standing_positions(used, max_age)
+
+    crowds = materialize(grid.crowds(used, crowd))
+    if crowded_cells := crowds.count():
+        crowds = F.broadcast(crowds) if crowded_cells <= MAX_BROADCAST_CELLS else crowds
+        positions = materialize(grid.place(positions).join(crowds, "cell", "left"))
+        near_crowds = grid.probe(calls).join(crowds, "cell", "left_semi").drop("cell").distinct()
+        in_crowds = _search_crowds(near_crowds, positions.where("size IS NOT NULL"), grid, crowd)
+        elsewhere = grid.nearest(calls, positions.where("size IS NULL"))
+        helpers = _best_helpers(in_crowds.union(elsewhere))
+    else:
+        helpers = grid.nearest(calls, positions)
+
+    call = F.struct(*_CALL).alias("call")
+    asked, answers = alerts.select("msg_offset", call), helpers.select(call, "helper")
+    return join_skewed(asked, answers, "call", spread_by="msg_offset", how="left").select(
+        "msg_offset",
+        "call.drone_id",
+        "helper.helper_id",
+        "helper.helper_offset",
+        "helper.distance_m",
     )
 
 
 def _standing_positions(used: DataFrame, max_age: int) -> DataFrame:
     """The positions of working drones, each with the time at which the next one replaces it."""
     rows = readings(used, "msg_offset", "battery", "drone_latitude", "drone_longitude")
-    return (
-        with_next(rows, max_age)
-        .where(F.col("battery") > 0)
-        .select(
-            F.col("drone_id").alias("helper_id"),
-            F.col("msg_offset").alias("helper_offset"),
-            *FIX,
-            F.coalesce("next.time", F.lit(float("inf"))).alias("replaced_at"),
-        )
-    )
+    replaced_at = F.coalesce("next.time", F.lit(float("inf"))).alias("replaced_at")
+    return with_next(rows, max_age).where("battery > 0").select(*_CALL, "msg_offset", replaced_at)
 
 
-def _thin_coincident(positions: DataFrame) -> DataFrame:
-    """No grid parts drones on one spot, but just two can win: the first may be the alert's own."""
-    alike = Window.partitionBy("drone_latitude", "drone_longitude", "time", "replaced_at")
-    turn = F.row_number().over(alike.orderBy("helper_id"))
-    return positions.withColumn("turn", turn).where(F.col("turn") <= 2).drop("turn")
-
-
-def _search_radii(used: DataFrame, radius_m: float, max_age: int, crowd: int) -> list[float]:
-    """Rising radii up to `radius_m`, from the widest whose cells hold at most `crowd` rows."""
-    radii = [radius_m]
-    while radii[0] / ZOOM >= SMALLEST_RADIUS_M:
-        cells = used.withColumns(cartesian()).groupBy(*_cell(radii[0], max_age)).count()
-        if cells.where(F.col("count") > crowd).isEmpty():
+def _search_crowds(calls: DataFrame, positions: DataFrame, widest: _Grid, crowd: int) -> DataFrame:
+    """The same as `widest.nearest`, by a search that widens."""
+    positions = materialize(_thin_coincident(positions))
+    grids = [replace(widest, radius=widest.radius / ZOOM)]
+    while grids[0].radius / ZOOM >= SMALLEST_RADIUS_M:
+        if grids[0].crowds(positions, crowd).isEmpty():
             break
-        radii.insert(0, radii[0] / ZOOM)
-    return radii
+        grids.insert(0, replace(widest, radius=grids[0].radius / ZOOM))
 
+    answers = []
+    for grid in grids:
+        attempt = materialize(calls.join(grid.nearest(calls, positions), _CALL, "left"))
+        answers.append(attempt.where(F.isnotnull("helper")))
+        calls = attempt.where(F.isnull("helper")).drop("helper")
+    return reduce(DataFrame.union, answers, widest.nearest(calls, positions))
 
-def _cell(radius: float, max_age: int, metres: float = 0, seconds: float = 0) -> list[Column]:
-    """The grid cell of a row that is moved by `metres` along every axis and by `seconds`."""
-    cube = [F.floor((F.col(axis) + metres) / (2 * radius)) for axis in AXES]
-    return [*cube, F.floor((F.col("time") + seconds) / max_age)]
 
+def _thin_coincident(positions: DataFrame) -> DataFrame:
+    """No grid parts drones on one spot, but just two can win: the first may be the alert's own."""
+    turn = F.row_number().over(Window.partitionBy(*FIX, "replaced_at").orderBy("drone_id"))
+    return positions.withColumn("turn", turn).where(F.col("turn") <= 2).drop("turn")
 
-def _nearest_within(
-    alerts: DataFrame, positions: DataFrame, radius: float, max_age: int
-) -> DataFrame:
-    """Add to each alert the nearest `helper` up to `radius` metres away, or null."""
-    reach = radius + 1e-6
-    lowest, highest = _cell(radius, max_age, -reach, -max_age), _cell(radius, max_age, reach)
-    probes = alerts.withColumns(cartesian())
-    for name, low, high in zip(_GRID, lowest, highest):
-        probes = probes.withColumn(name, F.explode(F.sequence(low, high)))
-    gridded = (
-        positions.withColumns(cartesian())
-        .withColumns(dict(zip(_GRID, _cell(radius, max_age))))
-        .select(*_GRID, "helper_id", "helper_offset", "replaced_at", fix().alias("seen"))
-    )
 
-    time = F.col("time")
-    standing = (time - F.col("seen.time")).between(0, max_age) & (time < F.col("replaced_at"))
-    nearest = (
-        probes.join(gridded, _GRID)
-        .where(standing & (F.col("helper_id") != F.col("drone_id")))
-        .withColumn("distance_m", distance_m(fix(), F.col("seen")))
-        .where(F.col("distance_m") <= radius)
-        .groupBy("msg_offset")
-        .agg(F.min(F.struct("distance_m", "helper_id", "helper_offset")).alias("helper"))
-    )
-    return alerts.join(nearest, "msg_offset", "left")
+def _best_helpers(candidates: DataFrame) -> DataFrame:
+    return candidates.groupBy(*_CALL).agg(F.min("helper").alias("helper"))

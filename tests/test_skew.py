@@ -115,6 +115,7 @@ def test_the_nearest_drone_in_and_around_a_crowd(spark, tmp_path):
             fields = {"battery": rng.choice((0, 50, 50)), "violation_code": rng.choice((4, None))}
             north, east = (rng.uniform(-spread, spread) for _ in range(2))
             messages.append(at(north, east, drone_id=drone, time=time, **fields))
+    messages += rng.choices(messages, k=40)
     found = nearest.nearest_drone_to_alert(lake(spark, messages), crowd=8)
     assert_matches_sql(found, NEAREST_DRONE_TO_ALERT_SQL, lake_dataset(tmp_path, messages))
 
