@@ -22,7 +22,6 @@ from fleetlens.operators import fleet, sketches
 from fleetlens.operators.decoding import decode_flat, rejected_records
 from fleetlens.operators.lake import distinct_messages
 from fleetlens.operators.tracks import status_history
-from fleetlens.session import parallelism
 from fleetlens.sources.lake import read_flat_store, read_lake
 from fleetlens.sources.locations import Location
 from fleetlens.sources.objects import scan_objects
@@ -87,7 +86,7 @@ def compact_lake(spark: SparkSession, *, lake: str, compacted: str) -> DataFrame
 
 def pack_files(spark: SparkSession, *, folder: str, table: str) -> DataFrame:
     """Pack a folder of small files into a Parquet table, which is far cheaper to scan and audit."""
-    scan_objects(spark, folder).coalesce(parallelism(spark)).write.parquet(table)
+    scan_objects(spark, folder).hint("rebalance").write.parquet(table)
     return spark.read.schema(schemas.BINARY_FILES).parquet(table)
 
 

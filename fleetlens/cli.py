@@ -63,6 +63,49 @@ BATCH_JOBS = {
     "forecast": batch.forecast_violations,
 }
 
+# What the jobs' settings mean. A name means the same in every job that has it.
+SETTINGS = {
+    "topic": "topic: a folder, or kafka://host:port/name",
+    "alert_topic": "topic of alerts",
+    "image_topic": "topic of photos",
+    "lake": "Parquet lake of messages",
+    "raw_lake": "Parquet lake of raw key and JSON pairs",
+    "compacted": "where the compacted lake is kept",
+    "store": "flat records: a folder of text, or a .parquet table",
+    "photos": "photos: a folder of <image>.jpg, or a .parquet table",
+    "folder": "folder of the files that the job reads, or new folder for those it writes",
+    "output": "folder for everything that the flow writes",
+    "table": "where the job's table is kept",
+    "archive": "CSV archive of history lines",
+    "outbox": "table of notifications",
+    "quarantine": "table of invalid records",
+    "late": "table of messages outside the lag limits",
+    "missing": "table of messages whose photo is missing",
+    "counts": "table of each batch's counts",
+    "root": "folder or bucket of the stored photos",
+    "suffix": "ending of the stored photos' names",
+    "checkpoint": "where the position is kept, if not inside the main output",
+    "interval": "seconds between batches",
+    "batch_limit": "most files, or Kafka records, in one batch",
+    "codes": "violation codes that are alerts",
+    "sender": "address that notifications come from",
+    "recipient": "address that notifications go to",
+    "min_lag": "fewest seconds from a message's time to its arrival",
+    "max_lag": "most seconds from a message's time to its arrival",
+    "window": "length of a window in seconds",
+    "slide": "seconds from the start of one window to the next",
+    "period": "seconds of arrivals in one row of the log",
+    "patience": "seconds to wait for the next message or the photo",
+    "wait": "seconds between two alerts of a drone",
+    "min_share": "share of all lines from which an address is listed",
+    "cold_below": "degrees below which the weather is cold",
+    "hot_above": "degrees above which the weather is hot",
+    "split": "epoch second before which the model learns",
+    "days": "days to forecast",
+    "first": "first day, as YYYY-MM-DD",
+    "last": "last day, as YYYY-MM-DD",
+}
+
 
 def run_query(spark: SparkSession, *, name: str, data: str) -> DataFrame:
     """Run a named query on a dataset folder."""
@@ -135,11 +178,12 @@ def _settings(job: Callable) -> list[inspect.Parameter]:
 
 def _add_option(command: argparse.ArgumentParser, setting: inspect.Parameter) -> None:
     required = setting.default is setting.empty
+    default = None if required else setting.default
     command.add_argument(
         f"--{setting.name.replace('_', '-')}",
         type=next(iter(typing.get_args(setting.annotation)), setting.annotation),
         nargs="+" if typing.get_origin(setting.annotation) is tuple else None,
         required=required,
-        default=None if required else setting.default,
-        help="required" if required else "default: %(default)s",
+        default=default,
+        help=SETTINGS[setting.name] + ("" if default is None else " (default: %(default)s)"),
     )

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from fleetlens.schemas import FLAT_FIELDS, OPTIONAL_FIELDS
 
-# How a flat record spells its numbers and an absent option.
-FLAT_NUMBER = "%.6f"
-FLAT_BATTERY = "%.1f"
+# How a flat record spells its six required numbers, an option, and an absent option.
+FLAT_REQUIRED = "%f;%f;%f;%f;%.1f;%f"
+FLAT_OPTION = "%f"
 FLAT_ABSENT = "None"
 
 _NUMBER = r"-?[0-9]++(?:\.[0-9]++)?"
@@ -50,14 +50,12 @@ def is_history_record(line: Column) -> Column:
 
 def flat_line() -> Column:
     """The message as a flat record. This drops the status and all but a few decimals."""
-
-    def spell(name: str) -> Column:
-        text = F.format_string(FLAT_BATTERY if name == "battery" else FLAT_NUMBER, name)
-        if name in OPTIONAL_FIELDS:
-            return F.when(F.col(name).isNull(), FLAT_ABSENT).otherwise(text)
-        return text
-
-    return F.concat_ws(";", *map(spell, FLAT_FIELDS))
+    required = [name for name in FLAT_FIELDS if name not in OPTIONAL_FIELDS]
+    options = [
+        F.when(F.isnull(name), FLAT_ABSENT).otherwise(F.format_string(FLAT_OPTION, name))
+        for name in OPTIONAL_FIELDS
+    ]
+    return F.concat_ws(";", F.format_string(FLAT_REQUIRED, *required), *options)
 
 
 def clean_address(address: Column) -> Column:

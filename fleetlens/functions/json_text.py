@@ -65,23 +65,34 @@ def marked_type(value: Column) -> Column:
     return kind.otherwise("number")
 
 
-def marked_number(value: Column) -> Column:
-    """A marked value as a double, or null if it is not a number.
+def marked_numbers(marked: str) -> Column:
+    """The nine doubles in a column of `read_marked_fields`, null where there is no number.
 
     Spark spells an overlarge number as a quoted Infinity, hence the trimming.
     """
-    return F.btrim(value, F.lit('"')).try_cast("double")
+    numbers = (
+        f"""try_cast(btrim({marked}.{MARK}{name}, '"') AS DOUBLE) AS {name}"""
+        for name in MESSAGE_FIELDS
+    )
+    return F.expr(f"struct({', '.join(numbers)})")
+
+
+def has_mistyped_field(marked: str) -> Column:
+    """Whether a column of `read_marked_fields` holds anything but numbers and nulls."""
+    texts = F.concat_ws(",", *(f"{marked}.{MARK}{name}" for name in MESSAGE_FIELDS))
+    return texts.rlike(rf"(?:\A|,)[\Q{''.join(_TYPE_BY_FIRST_CHARACTER)}\E]")
 
 
 def message_json() -> Column:
     """The message as compact JSON: known fields in schema order, absent options left out.
 
-    `to_json` would write an infinity as a string, which is not a valid message. Here it is an
-    overlarge number, so that every message reads back with exactly its values.
+    `to_json` writes an infinity as a string, which is not a valid message. It becomes an overlarge
+    number here, so that every message reads back with exactly its values.
     """
-    members = [F.concat(F.lit(f'"{name}":'), F.col(name).cast("string")) for name in MESSAGE_FIELDS]
-    text = F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
-    return F.replace(text, F.lit("Infinity"), F.lit("1e999"))
+    text = F.to_json(F.struct(*MESSAGE_FIELDS), {"ignoreNullFields": "true"})
+    for sign in ("", "-"):
+        text = F.replace(text, F.lit(f'"{sign}Infinity"'), F.lit(f"{sign}1e999"))
+    return text
 
 
 def _mark_strings(text: Column) -> Column:

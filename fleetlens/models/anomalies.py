@@ -5,6 +5,7 @@ flights themselves can't distort. A flight's score is how many spreads it lies f
 that every score can be traced to the features behind it.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -71,31 +72,27 @@ def learn_norms(flights: DataFrame) -> dict[str, tuple[float, float]]:
 
 
 def score_flights(flights: DataFrame, norms: dict[str, tuple[float, float]]) -> DataFrame:
-    """Each flight's score per aspect, its overall `score`, and the feature most to blame."""
+    """Add a score per aspect, the overall `score`, and the feature that is the `main_reason`."""
 
     def deviation(feature: Feature) -> Column:
         usual, spread = norms[feature.name]
-        return F.zeroifnull(F.abs(_compressed(feature) - usual) / spread)
+        return F.zeroifnull(F.abs(_compressed(feature) - usual) / spread).alias(feature.name)
 
-    def length(names: list[str]) -> Column:
-        return F.sqrt(sum(F.col(name) ** 2 for name in names))
+    def distance(aspects: Collection[str]) -> Column:
+        squares = (F.pow(f"off.{item.name}", 2) for item in FEATURES if item.aspect in aspects)
+        return F.sqrt(sum(squares))
 
-    names = [feature.name for feature in FEATURES]
-    aspect_scores = [
-        length([item.name for item in FEATURES if item.aspect == aspect]).alias(f"{aspect}_score")
-        for aspect in ASPECTS
-    ]
-    reasons = [F.struct(F.col(name).alias("size"), F.lit(name).alias("name")) for name in names]
-    return flights.withColumns({feature.name: deviation(feature) for feature in FEATURES}).select(
-        *(name for name in flights.columns if name not in names),
-        *aspect_scores,
-        length(names).alias("score"),
+    reasons = [F.expr(f"struct(off.{name} AS size, '{name}' AS name)") for name in norms]
+    return flights.withColumn("off", F.struct(*map(deviation, FEATURES))).select(
+        *flights.columns,
+        *(distance([aspect]).alias(f"{aspect}_score") for aspect in ASPECTS),
+        distance(ASPECTS).alias("score"),
         F.greatest(*reasons)["name"].alias("main_reason"),
     )
 
 
 def flight_anomaly_scores(messages: DataFrame) -> DataFrame:
-    """Every flight with its scores and its `rank` for inspection, the most unusual first."""
+    """Every flight with its features, scores and `rank` for inspection, the most unusual first."""
     flights = materialize(flight_features(messages))
     scored = materialize(score_flights(flights, learn_norms(flights)))
     return rank_descending(scored, "score", "rank", spread_by="start_time")

@@ -3,9 +3,6 @@
 All of it works on tables and streams alike, and no input makes it fail.
 """
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,30 +24,24 @@ def decode_messages(records: DataFrame) -> DataFrame:
     One parse settles nearly every record. Only those it stumbles over are parsed again, to tell
     bad syntax from a bad type, and a bad type from one that a repeated name puts right.
     """
-    payload, plain, marked = F.col("payload"), F.col("_plain"), F.col("_marked")
-    stumbled = plain[json_text.UNPARSED].isNotNull()
-    parsed = records.withColumn("_plain", _once(json_text.read_numbers(payload))).withColumn(
-        "_marked", _once(F.when(stumbled, json_text.read_marked_fields(payload)))
-    )
-
-    texts = {name: marked[json_text.MARK + name] for name in MESSAGE_FIELDS}
-    values = {
-        name: F.when(stumbled, json_text.marked_number(text)).otherwise(plain[name])
-        for name, text in texts.items()
-    }
-    malformed = marked[json_text.UNPARSED].isNotNull() | ~json_text.opens_object(payload)
-    mistyped = _any(text.isNotNull() & F.isnull(name) for name, text in texts.items())
-    incomplete = _any(F.isnull(name) for name in REQUIRED_FIELDS)
-    reason = F.when(
-        stumbled | incomplete,
-        F.when(malformed, MALFORMED).when(mistyped, WRONG_TYPE).when(incomplete, MISSING_FIELD),
+    payload, stumbled = F.col("payload"), F.isnotnull(f"_plain.{json_text.UNPARSED}")
+    plain = F.col("_plain").dropFields(json_text.UNPARSED)
+    numbers = F.when(stumbled, json_text.marked_numbers("_marked")).otherwise(plain)
+
+    incomplete = F.expr(" OR ".join(f"_numbers.{name} IS NULL" for name in REQUIRED_FIELDS))
+    malformed = F.isnotnull(f"_marked.{json_text.UNPARSED}") | ~json_text.opens_object(payload)
+    reason = (
+        F.when(malformed, MALFORMED)
+        .when(json_text.has_mistyped_field("_marked"), WRONG_TYPE)
+        .when(incomplete, MISSING_FIELD)
     )
-    valid = is_valid()
     return (
-        parsed.withColumns(values)
-        .withColumn("reject_reason", _once(reason))
-        .withColumns({name: F.when(valid, F.col(name)) for name in MESSAGE_FIELDS})
-        .drop("_plain", "_marked")
+        records.withColumn("_plain", _once(json_text.read_numbers(payload)))
+        .withColumn("_marked", _once(F.when(stumbled, json_text.read_marked_fields(payload))))
+        .withColumn("_numbers", _once(numbers))
+        .withColumn("reject_reason", _once(F.when(stumbled | incomplete, reason)))
+        .withColumn("_message", F.when(is_valid(), F.col("_numbers")))
+        .select(*records.columns, "_message.*", "reject_reason")
     )
 
 
@@ -97,7 +88,3 @@ def decode_history(records: DataFrame) -> DataFrame:
 def _once(costly: Column) -> Column:
     """Behind a generator, an expression is not copied into each filter that mentions it."""
     return F.explode(F.array(costly))
-
-
-def _any(conditions) -> Column:
-    return reduce(operator.or_, conditions)

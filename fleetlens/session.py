@@ -9,6 +9,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream's batch can take more generated classes than the hundred that Spark keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -12,7 +12,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = self._java("org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._path.toString()
 
@@ -30,9 +30,11 @@ class Location:
         return self.path.endswith(".parquet")
 
     def exists(self) -> bool:
+        """Whether there is such a file or folder."""
         return self._files.exists(self._path)
 
     def create_folder(self) -> None:
+        """Make the folder and its parents, unless it is there."""
         if not self.exists():
             self._files.mkdirs(self._path)
 
@@ -40,8 +42,11 @@ class Location:
         """The values of this folder's `key=value` children."""
         if not self.exists():
             return []
-        names = (child.getPath().getName() for child in self._files.listStatus(self._path))
-        return [name.removeprefix(f"{key}=") for name in names if name.startswith(f"{key}=")]
+        children = self._files.listStatus(self._path)
+        # Fetched as one text, `{path,path}`: a call into the JVM for each load would take seconds.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(children)
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return re.findall(rf"/{re.escape(key)}=([^/,]*)(?:,|}}\Z)", listing)
 
     def stream_path(self) -> str:
         """A path that a file stream accepts. It takes folders and patterns, but no single file."""
@@ -56,6 +61,7 @@ class Location:
             raise OSError(f"could not move {self.path} to {target.path}")
 
     def remove(self) -> None:
+        """Delete, with all contents. This is only for what the caller made in the same run."""
         self._files.delete(self._path, True)
 
     def read_text(self) -> str:
@@ -72,3 +78,6 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)

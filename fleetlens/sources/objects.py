@@ -48,7 +48,8 @@ def fetch_objects(rows: DataFrame, root: str, name: str, content: str) -> DataFr
 def scan_objects(spark: SparkSession, root: str) -> DataFrame:
     """The `file_name` and `content` of each file in a flat folder, empty ones included.
 
-    As everywhere in Spark, files whose names start with a dot or an underscore are hidden.
+    As everywhere in Spark, files whose names start with a dot or an underscore are hidden. The
+    contents are read in parallel; one extra task lists the folder for the names of empty files.
     """
     filled = spark.read.format("binaryFile").load(root)
     list_empty = partial(_empty_objects, _store_uri(spark, root))

@@ -7,7 +7,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.session import parallelism
 from fleetlens.sources.files import TEXT, source_file_name, stream_files
 from fleetlens.sources.locations import Location
 
@@ -20,13 +19,10 @@ def stream_lines(
     """The `file_name` and `payload` of each line of the present and future files in `folder`.
 
     A line ends at LF, CRLF or a lone CR. Blank lines are kept, which rules out the CSV reader.
-    Small files share tasks, so that they don't turn into as many small files downstream.
     """
     opening = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path"))
-    lines = (
-        stream_files(Location(spark, folder), "payload STRING", TEXT, limit)
-        .select(source_file_name().alias("file_name"), "payload", opening.alias("opening"))
-        .coalesce(parallelism(spark))
+    lines = stream_files(Location(spark, folder), "payload STRING", TEXT, limit).select(
+        source_file_name().alias("file_name"), "payload", opening.alias("opening")
     )
     return lines.mapInArrow(_without_headers, LINES) if skip_header else lines.drop("opening")
 

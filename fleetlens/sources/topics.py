@@ -57,10 +57,13 @@ class FolderTopic:
         return read_files(self.table.root, self.schema)
 
     def publish(self, records: DataFrame, load: Load) -> None:
-        """Records that bring a `msg_offset` keep it, which ties them to their source."""
+        """Records that bring a `msg_offset` keep it, which ties them to their source.
+
+        The others come from files of all sizes. They are numbered in order and then evened out.
+        """
         if "msg_offset" not in records.columns:
             offset = F.monotonically_increasing_id() + self._next_offset()
-            records = records.withColumn("msg_offset", offset)
+            records = records.withColumn("msg_offset", offset).hint("rebalance")
         stamped = _keyed(records).withColumn("arrived_at", utc_wall_clock(F.current_timestamp()))
         self.table.append(stamped, load)
 

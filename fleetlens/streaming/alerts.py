@@ -13,6 +13,7 @@ from fleetlens.functions.messages import ALERT, ALERT_CODES, ROUTES, names_photo
 from fleetlens.operators.alerts import RECIPIENT, SENDER, notifications, route_records
 from fleetlens.operators.decoding import decode_messages
 from fleetlens.sources.photos import open_photos
+from fleetlens.sources.scratch import cached
 from fleetlens.sources.tables import AppendTable, Load
 from fleetlens.sources.topics import create_topic
 from fleetlens.streaming.job import StreamJob
@@ -37,6 +38,8 @@ class AlertRouting(StreamJob):
     codes: tuple[float, ...] = ALERT_CODES
     counts: str | None = None
 
+    rereads_batch = False
+
     def __post_init__(self):
         self.output = create_topic(self.spark, self.alert_topic)
 
@@ -45,16 +48,17 @@ class AlertRouting(StreamJob):
         return self.alert_topic
 
     def source(self) -> DataFrame:
-        return route_records(self.subscribe(self.topic), self.codes)
+        return self.subscribe(self.topic).select("msg_offset", "payload")
 
     def process(self, rows: DataFrame, load: Load) -> None:
         route = F.col("route")
-        self.output.publish(rows.where(route == ALERT), load)
-        counts = rows.agg(*(F.count_if(route == name).alias(name) for name in ROUTES))
-        log.info("batch %d routed: %s", load.number, counts.first().asDict())
-        if self.counts:
-            numbered = counts.withColumn("batch", F.lit(load.number).cast("bigint"))
-            AppendTable(self.spark, self.counts, BATCH_COUNTS).append(numbered, load)
+        with cached(route_records(rows, self.codes)) as routed:
+            self.output.publish(routed.where(route == ALERT), load)
+            counts = routed.agg(*(F.count_if(route == name).alias(name) for name in ROUTES))
+            log.info("batch %d routed: %s", load.number, counts.first().asDict())
+            if self.counts:
+                numbered = counts.withColumn("batch", F.lit(load.number).cast("bigint"))
+                AppendTable(self.spark, self.counts, BATCH_COUNTS).append(numbered, load)
 
     def result(self) -> DataFrame:
         return self.output.read()

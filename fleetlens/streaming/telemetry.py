@@ -11,6 +11,7 @@ from fleetlens.functions.clock import DAY, arrival_lag, message_day, utc_day
 from fleetlens.functions.messages import is_valid
 from fleetlens.operators.decoding import decode_messages
 from fleetlens.operators.lake import spare_offset, unseen_messages
+from fleetlens.session import parallelism
 from fleetlens.sources.files import stream_files
 from fleetlens.sources.locations import Location
 from fleetlens.sources.tables import AppendTable, Load
@@ -177,7 +178,9 @@ class LogBackfill(StreamJob):
         return self.lake
 
     def source(self) -> DataFrame:
-        return _typed_or_raw(stream_lines(self.spark, self.folder, limit=self.batch_limit))
+        lines = stream_lines(self.spark, self.folder, limit=self.batch_limit)
+        # Logs are of all sizes, so their lines are dealt out evenly before they are parsed.
+        return _typed_or_raw(lines.repartition(parallelism(self.spark)))
 
     def process(self, rows: DataFrame, load: Load) -> None:
         stored = self.messages.read()

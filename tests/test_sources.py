@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 from fleetlens import schemas
 from fleetlens.sources import objects
 from fleetlens.sources.files import VERBATIM_CSV
-from fleetlens.sources.scratch import SHARED_FOLDER_SETTING, new_run_folder, shared_folder
+from fleetlens.sources.scratch import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    new_run_folder,
+    shared_folder,
+)
 from fleetlens.sources.tables import NULL_PARTITION, AppendTable, Load, SnapshotTable
 from fleetlens.sources.topics import KafkaTopic, create_topic, open_topic
 from tests.building import add_files, frame
@@ -158,7 +163,19 @@ def test_a_scan_finds_empty_files_too(spark, tmp_path):
     assert_same_rows(objects.scan_objects(spark, folder), files.items())
 
 
-def test_scratch_goes_to_the_folder_that_the_session_names(spark):
+def test_intermediate_results_depend_on_no_executor(spark):
+    shared_folder(spark)
+    context = spark.sparkContext
+    folder = Path(context.getCheckpointDir().removeprefix("file:"))
+    earlier = set(folder.iterdir())
+    rows = materialize(spark.range(10).select(F.rand()))
+
+    assert set(folder.iterdir()) - earlier
+    assert not context._jsc.getPersistentRDDs()
+    assert rows.collect() == rows.collect()
+
+
+def test_scratch_goes_to_the_folder_that_the_session_names():
     session = SimpleNamespace(
         conf={SHARED_FOLDER_SETTING: "hdfs:///shared/"},
         sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: "hdfs:///shared/app"),
