@@ -1,43 +1,35 @@
-"""Folders of UTF-8 text files, line by line. Large files are read by several tasks."""
+"""Folders of UTF-8 text files, line by line. Large files are read in splits, by several tasks."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.sources.files import TEXT, source_file_name, stream_files
 from fleetlens.sources.locations import Location
 
-LINES = "file_name STRING, payload STRING"
-
 
-def stream_lines(
-    spark: SparkSession, folder: str, skip_header: bool = False, limit: int | None = None
-) -> DataFrame:
-    """The `file_name` and `payload` of each line of the present and future files in `folder`.
+def stream_lines(spark: SparkSession, folder: str, limit: int | None = None) -> DataFrame:
+    """The `file_name`, `payload` and `split` of each line of the present and future files.
 
     A line ends at LF, CRLF or a lone CR. Blank lines are kept, which rules out the CSV reader.
     """
-    opening = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path"))
-    lines = stream_files(Location(spark, folder), "payload STRING", TEXT, limit).select(
-        source_file_name().alias("file_name"), "payload", opening.alias("opening")
+    split = F.struct(
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
     )
-    return lines.mapInArrow(_without_headers, LINES) if skip_header else lines.drop("opening")
+    lines = stream_files(Location(spark, folder), "payload STRING", TEXT, limit)
+    return lines.select(source_file_name().alias("file_name"), "payload", split.alias("split"))
 
 
-def _without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop the first line of each split that opens a file; `opening` tells those splits apart.
+def numbered_lines(lines: DataFrame, skip_header: bool = False) -> DataFrame:
+    """Of a batch of `stream_lines`, each `payload` with a `position` that rises through its file.
 
-    A task reads its splits one after another and in order, so this takes no shuffle.
+    The one shuffle also gathers the lines of many small files into few partitions.
     """
-    last_opening = None
-    for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        opening = batch.column("opening")
-        split = opening.dictionary_encode().indices.fill_null(-1).to_numpy()
-        is_first = np.r_[opening[0].as_py() != last_opening, split[1:] != split[:-1]]
-        last_opening = opening[-1].as_py()
-        yield batch.drop_columns("opening").filter(pa.array(~is_first | (split < 0)))
+    numbered = lines.withColumn("position", F.monotonically_increasing_id())
+    if not skip_header:
+        return numbered.select("position", "payload").hint("rebalance")
+    # A window is one split, so it is small however large the file is.
+    in_split = Window.partitionBy("split.file", "split.start").orderBy("position")
+    is_header = (F.col("split.start") == 0) & (F.row_number().over(in_split) == 1)
+    marked = numbered.select("position", "payload", is_header.alias("is_header"))
+    return marked.where("NOT is_header").drop("is_header")

@@ -59,11 +59,10 @@ class FolderTopic:
     def publish(self, records: DataFrame, load: Load) -> None:
         """Records that bring a `msg_offset` keep it, which ties them to their source.
 
-        The others come from files of all sizes. They are numbered in order and then evened out.
+        Others need a distinct `position` from 0 on, by which they follow the topic's last record.
         """
         if "msg_offset" not in records.columns:
-            offset = F.monotonically_increasing_id() + self._next_offset()
-            records = records.withColumn("msg_offset", offset).hint("rebalance")
+            records = records.withColumn("msg_offset", F.col("position") + self._next_offset())
         stamped = _keyed(records).withColumn("arrived_at", utc_wall_clock(F.current_timestamp()))
         self.table.append(stamped, load)
 

@@ -15,7 +15,7 @@ from fleetlens.session import parallelism
 from fleetlens.sources.files import stream_files
 from fleetlens.sources.locations import Location
 from fleetlens.sources.tables import AppendTable, Load
-from fleetlens.sources.text_files import LINES, stream_lines
+from fleetlens.sources.text_files import numbered_lines, stream_lines
 from fleetlens.sources.topics import create_topic
 from fleetlens.streaming.job import StreamJob
 
@@ -38,11 +38,10 @@ class LogReplay(StreamJob):
         return self.topic
 
     def source(self) -> DataFrame:
-        lines = stream_lines(self.spark, self.folder, self.has_header, self.batch_limit)
-        return lines.select("payload")
+        return stream_lines(self.spark, self.folder, self.batch_limit).drop("file_name")
 
     def process(self, rows: DataFrame, load: Load) -> None:
-        self.output.publish(rows, load)
+        self.output.publish(numbered_lines(rows, self.has_header), load)
 
     def result(self) -> DataFrame:
         return self.output.read()
@@ -171,14 +170,16 @@ class LogBackfill(StreamJob):
             raise ValueError(f"{self.lake} is a compacted copy; backfill the lake it was made from")
         layout = (schemas.LAKE_BY_DAY, "day") if root.values_of("day") else (schemas.LAKE,)
         self.messages = AppendTable(self.spark, self.lake, *layout)
-        self.rejects = AppendTable(self.spark, self.quarantine, f"{LINES}, reject_reason STRING")
+        self.rejects = AppendTable(
+            self.spark, self.quarantine, "file_name STRING, payload STRING, reject_reason STRING"
+        )
 
     @property
     def home(self) -> str:
         return self.lake
 
     def source(self) -> DataFrame:
-        lines = stream_lines(self.spark, self.folder, limit=self.batch_limit)
+        lines = stream_lines(self.spark, self.folder, self.batch_limit).drop("split")
         # Logs are of all sizes, so their lines are dealt out evenly before they are parsed.
         return _typed_or_raw(lines.repartition(parallelism(self.spark)))
 

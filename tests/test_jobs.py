@@ -107,12 +107,13 @@ def test_logs_are_replayed_line_by_line_and_only_once(spark, tmp_path, paths):
 def test_a_file_that_is_read_in_splits_loses_only_its_header(spark, tmp_path, paths):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "64")
-    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     body = ["", "header", *map(str, range(300))]
     files = {"long": "\r\n".join(["header " * 20, *body]), "bare": "header", "blank": "\n\n"}
     add_files(tmp_path / "folder", files | {f"copy-{n}": "header\nsame" for n in range(20)})
     topic = history.HistoryPublish(session, **paths("folder", "topic")).catch_up()
     assert_same_rows(topic.select("payload"), [(line,) for line in [*body, "", *["same"] * 20]])
+    by_offset = [record.payload for record in sorted(topic.collect())]
+    assert list(filter(str.isdigit, by_offset)) == body[2:]
 
 
 def test_logs_reach_the_report_despite_stops_at_each_stage(spark, tmp_path, paths):

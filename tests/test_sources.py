@@ -104,7 +104,7 @@ def test_offsets_rise_from_load_to_load(spark, tmp_path):
     topic = create_topic(spark, str(tmp_path / "topic"))
     loads = {"a": Load("two", 0), "b": Load("one", 0), "c": Load("two", 1), "d": Load("one", 1)}
     for text, load in loads.items():
-        topic.publish(frame(spark, "payload STRING", [(text,)] * 2), load)
+        topic.publish(frame(spark, "position BIGINT, payload STRING", [(0, text), (5, text)]), load)
 
     held = sorted(topic.read().collect())
     assert "".join(record.payload for record in held) == "aabbccdd"
