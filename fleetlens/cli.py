@@ -63,6 +63,9 @@ BATCH_JOBS = {
     "forecast": batch.forecast_violations,
 }
 
+# Results that have such columns are printed in their order.
+READING_ORDER = ("question", "label", "rank", "failure_rank", "place", "dock")
+
 # What the jobs' settings mean. A name means the same in every job that has it.
 SETTINGS = {
     "topic": "topic: a folder, or kafka://host:port/name",
@@ -163,8 +166,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = outcome if isinstance(outcome, DataFrame) else outcome.catch_up()
     if options.save:
         result.write.parquet(options.save)
+        result = spark.read.parquet(options.save)
     if options.show:
-        result.show(options.show, truncate=60)
+        order = [name for name in READING_ORDER if name in result.columns]
+        (result.orderBy(*order) if order else result).show(options.show, truncate=60)
 
 
 def _summary(job: Callable) -> str:

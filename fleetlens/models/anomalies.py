@@ -95,7 +95,9 @@ def flight_anomaly_scores(messages: DataFrame) -> DataFrame:
     """Every flight with its features, scores and `rank` for inspection, the most unusual first."""
     flights = materialize(flight_features(messages))
     scored = materialize(score_flights(flights, learn_norms(flights)))
-    return rank_descending(scored, "score", "rank", spread_by="start_time")
+    flight = F.xxhash64("drone_id", "start_time")
+    ranked = rank_descending(scored.withColumn("flight", flight), "score", "rank", "flight")
+    return ranked.drop("flight")
 
 
 def _compressed(feature: Feature) -> Column:

@@ -25,16 +25,26 @@ def join_skewed(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
-    hot = F.broadcast(
-        rows.groupBy(on)
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("_shards"))
-        .where(F.col("_shards") > 1)
-        .orderBy(F.desc("_shards"), on)
-        .limit(MAX_HOT_KEYS)
-    )
+    hot = F.broadcast(_hot_keys(rows, on, spread_by, rows_per_task))
     shards = F.coalesce("_shards", F.lit(1))
     shard = F.pmod(F.xxhash64(spread_by), F.when(F.isnull(on), NULL_KEY_SHARDS).otherwise(shards))
     every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
     dealt = rows.join(hot, on, "left").withColumn("_shard", shard)
     copied = lookup.join(hot, on, "left").withColumn("_shard", every_shard)
     return dealt.drop("_shards").join(copied.drop("_shards"), [on, "_shard"], how).drop("_shard")
+
+
+def _hot_keys(rows: DataFrame, on: str, spread_by: str, rows_per_task: int) -> DataFrame:
+    """The keys that need several `_shards`. Any answer gives the same join, so sizes are estimated.
+
+    The rows to count are chosen by hash, so that both sides of the join always get one answer.
+    """
+    stride = max(rows_per_task // 100, 1)
+    return (
+        rows.where(F.pmod(F.hash(spread_by), F.lit(stride)) == 0)
+        .groupBy(on)
+        .agg(F.ceil(F.count("*") * stride / rows_per_task).alias("_shards"))
+        .where(F.col("_shards") > 1)
+        .orderBy(F.desc("_shards"), on)
+        .limit(MAX_HOT_KEYS)
+    )
