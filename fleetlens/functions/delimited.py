@@ -21,9 +21,9 @@ _NUMBER_OR_EMPTY = rf" *+(?:{_NUMBER})? *+"
 
 def text_lines(content: Column) -> Column:
     """The lines of a file. They end at LF, CRLF or a lone CR; a last line end starts no other."""
-    lines = F.split(content, r"\r\n?|\n")
-    is_closed = (content == "") | content.endswith("\n") | content.endswith("\r")
-    return F.when(is_closed, F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
+    unified = F.replace(F.replace(content, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    lines = F.split(F.regexp_replace(unified, r"\n\z", ""), "\n")
+    return F.when(content == "", F.array()).otherwise(lines)
 
 
 def text_at(fields: Column, position: int) -> Column:

@@ -13,6 +13,8 @@ DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
@@ -21,7 +23,15 @@ def build_session(
     conf = SparkConf().setAppName("fleetlens").setAll(list((DEFAULTS | (settings or {})).items()))
     if master:
         conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    group_listing_tasks(spark)
+    return spark
+
+
+def group_listing_tasks(spark: SparkSession) -> None:
+    """Stop Spark from starting a task for each of many small files just to look up its size."""
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, parallelism(spark))
 
 
 def parallelism(spark: SparkSession) -> int:

@@ -6,14 +6,11 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetlens.session import parallelism
 from fleetlens.sources.locations import Location
 
 # A backlog is worked off in batches that a cluster can cache, and that are cheap to run again.
 BYTES_PER_BATCH = 256 * 2**30
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -45,7 +42,6 @@ def file_reader(
     spark: SparkSession, schema: str | StructType, file_format: FileFormat = PARQUET
 ) -> DataFrameReader:
     """A reader of files with a declared schema."""
-    _group_listing_tasks(spark)
     return spark.read.format(file_format.name).schema(schema).options(**file_format.options)
 
 
@@ -59,7 +55,6 @@ def stream_files(
     location: Location, schema: str, file_format: FileFormat = PARQUET, limit: int | None = None
 ) -> DataFrame:
     """A file, or all present and future files under a folder, at most `limit` per batch."""
-    _group_listing_tasks(location.spark)
     reader = location.spark.readStream.format(file_format.name).schema(schema)
     reader = reader.options(recursiveFileLookup=True, **file_format.options)
     # By default Spark ignores a new file that is dated a week before the newest it has seen.
@@ -75,9 +70,3 @@ def source_file_name() -> Column:
     """The name of the file that a row is being read from."""
     # Spark reports the name as in a URI, where a plus sign stands for itself.
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-
-
-def _group_listing_tasks(spark: SparkSession) -> None:
-    """Unless told otherwise, Spark starts a task for each path just to look up its size."""
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, parallelism(spark))

@@ -8,7 +8,7 @@ other state, and need no watermark: a record counts whenever it is delivered, an
 are still open are in the table too.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ class Monitor(StreamJob):
 
     topic: str
     table: str
+    output: SnapshotTable = field(init=False, repr=False)
 
     @property
     def home(self) -> str:

@@ -1,7 +1,7 @@
 """Tables that are first built from the lake and then kept current from the telemetry topic."""
 
 from abc import abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ class SeededJob(StreamJob):
     topic: str
     table: str
     interval: float = 60
+    output: SnapshotTable = field(init=False, repr=False)
 
     rereads_batch = False
 

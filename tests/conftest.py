@@ -11,6 +11,7 @@ from fleetlens.session import build_session
 from fleetlens.sources.dataset import TABLES
 from tests.building import add_part
 from tests.odd_data import odd_tables
+from tests.stopping import allow_stops
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +23,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Chatham",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -30,6 +32,13 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def stoppable_jobs() -> Iterator[None]:
+    with pytest.MonkeyPatch.context() as patch:
+        allow_stops(patch)
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     """A dataset of a few dozen drones over ten weeks."""

@@ -13,31 +13,17 @@ from fleetlens.streaming.job import StreamJob
 
 STOP = "stopped by the test"
 
+_current = threading.local()
+
 
 def despite_stops(catch_up: Callable[[], DataFrame]) -> DataFrame:
-    """Call `catch_up` until it succeeds, while each job in it is stopped twice.
+    """Call `catch_up` until it succeeds, while each job that it starts is stopped twice.
 
     The first stop comes right after the job's first write, and the second when it has written
     the whole batch but Spark doesn't know yet.
     """
-    handle, move = StreamJob._handle, Location.move_to
-    attempts, current = Counter(), threading.local()
-
-    def handle_and_stop(job: StreamJob, rows: DataFrame, number: int) -> None:
-        attempts[type(job)] += 1
-        current.attempt = attempts[type(job)]
-        handle(job, rows, number)
-        if current.attempt <= 2:
-            raise RuntimeError(STOP)
-
-    def move_and_stop(source: Location, target: Location) -> None:
-        move(source, target)
-        if getattr(current, "attempt", None) == 1:
-            raise RuntimeError(STOP)
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(StreamJob, "_handle", handle_and_stop)
-        patch.setattr(Location, "move_to", move_and_stop)
+    attempts = _current.attempts = Counter()
+    try:
         while True:
             try:
                 result = catch_up()
@@ -47,3 +33,32 @@ def despite_stops(catch_up: Callable[[], DataFrame]) -> DataFrame:
             else:
                 assert min(attempts.values()) > 2
                 return result
+    finally:
+        _current.attempts = None
+
+
+def allow_stops(patch: pytest.MonkeyPatch) -> None:
+    """Put in place the hooks of `despite_stops`. Other jobs run as usual."""
+    start, handle, move = StreamJob.start, StreamJob._handle, Location.move_to
+
+    def start_and_mark(job: StreamJob, until_caught_up: bool = False):
+        job.attempts = getattr(_current, "attempts", None)
+        return start(job, until_caught_up)
+
+    def handle_and_stop(job: StreamJob, rows: DataFrame, number: int) -> None:
+        _current.attempt = None
+        if job.attempts is not None:
+            job.attempts[type(job)] += 1
+            _current.attempt = job.attempts[type(job)]
+        handle(job, rows, number)
+        if _current.attempt in (1, 2):
+            raise RuntimeError(STOP)
+
+    def move_and_stop(source: Location, target: Location) -> None:
+        move(source, target)
+        if getattr(_current, "attempt", None) == 1:
+            raise RuntimeError(STOP)
+
+    patch.setattr(StreamJob, "start", start_and_mark)
+    patch.setattr(StreamJob, "_handle", handle_and_stop)
+    patch.setattr(Location, "move_to", move_and_stop)

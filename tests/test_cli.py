@@ -37,6 +37,7 @@ def test_settings_get_their_types():
 
 
 def test_from_a_topic_to_a_report_and_a_query(spark, tmp_path, capsys):
+    # The cut-off record is made up for the test.
     texts = [payload(battery=0), payload(), "{"]
     topic = add_part(tmp_path / "topic", schemas.TEXT_TOPIC, records(texts))
     lake, saved = f"{tmp_path}/telemetry_lake.parquet", f"{tmp_path}/saved"

@@ -81,6 +81,7 @@ def test_lag_percentiles(spark, any_data):
 
 
 def test_heavy_addresses_among_more_than_the_sketch_can_hold(spark, tmp_path):
+    # The addresses and damaged lines are made up for the test.
     exact = Counter({"1 rue é": 33_000, "2 rue b": 500, "3 rue c": 399})
     exact.update(f"{number} impasse" for number in range(100_000 - exact.total()))
     lines = [f"7;1; {address.upper()} ;" for address in exact.elements()] + ["7;1;;4", "7", None]

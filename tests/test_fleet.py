@@ -75,6 +75,7 @@ def test_equal_failure_ratios_share_a_rank(spark):
 
 
 def test_a_text_store_is_reported_with_its_damaged_lines(spark, tmp_path, caplog):
+    # The blank and cut-off lines are made up for the test.
     store = add_files(tmp_path, {"week.txt": "7;1;2;3;0.0;4;None;None\n\n7;1;2;3;0.0\n"})
     report = batch.report_flat_store(spark, store=store)
     assert_same_rows(report.where("question = 4"), [(4, "low_battery", 1, 100, False)])

@@ -1,6 +1,7 @@
 """Every named query gives the rows of the SQL that stands beside it, however it is fed."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -48,45 +49,85 @@ def assert_as_stated(name, result, data_dir):
     assert_matches_sql(result.drop(free_column), statement, data_dir)
 
 
+@pytest.fixture(scope="module")
+def outcomes() -> dict:
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, outcomes):
+    """Runs a check for one query, together with the same check for all other selected queries.
+
+    Each spends most of its time waiting for small jobs, so this is several times faster.
+    """
+
+    def run(check, name: str) -> None:
+        test = request.function
+        if test not in outcomes:
+            cases = [item for item in request.session.items if item.function is test]
+            names = [case.callspec.params["name"] for case in cases]
+            with ThreadPoolExecutor(4) as pool:
+                outcomes[test] = {other: pool.submit(check, other) for other in names}
+        outcomes[test][name].result()
+
+    return run
+
+
+def check_on(spark, data_dir):
+    def check(name: str) -> None:
+        assert_as_stated(name, QUERIES[name](spark, data_dir), data_dir)
+
+    return check
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_sample_data(spark, sample_data, name):
-    assert_as_stated(name, QUERIES[name](spark, sample_data), sample_data)
+def test_sample_data(spark, sample_data, side_by_side, name):
+    side_by_side(check_on(spark, sample_data), name)
 
 
 @pytest.mark.parametrize("name", [name for name in STATED if name not in STREAMS])
-def test_odd_data(spark, odd_data, name):
-    result = QUERIES[name](spark, odd_data)
-    assert_as_stated(name, result, odd_data)
+def test_odd_data(spark, odd_data, side_by_side, name):
+    side_by_side(check_on(spark, odd_data), name)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_empty_data(spark, empty_data, side_by_side, name):
+    side_by_side(check_on(spark, empty_data), name)
+
 
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
+def test_estimates_from_empty_data(spark, empty_data, side_by_side, name):
+    def check(name: str) -> None:
+        rows = QUERIES[name](spark, empty_data).collect()
+        assert len(rows) == (3 if name == "failure_odds_by_temperature" else 0)
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_data(spark, empty_data, name):
-    result = QUERIES[name](spark, empty_data)
-    if name in STATED:
-        assert_as_stated(name, result, empty_data)
-    else:
-        assert result.count() == (3 if name == "failure_odds_by_temperature" else 0)
+    side_by_side(check, name)
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_batches_and_stops_change_no_row(spark, tmp_path, monkeypatch, name):
+def test_batches_and_stops_change_no_row(spark, tmp_path, monkeypatch, side_by_side, name):
     """The odd topics come in three parts; most jobs must even take those in the wrong order."""
-    query, data = QUERIES[name], tmp_path / "data"
-    monkeypatch.setattr(inspect.getmodule(query), "new_run_folder", lambda *_: f"{tmp_path}/run")
-    tables = odd_tables()
-    topics = {table: tables.pop(table) for table in TABLES if table.endswith("_topic")}
-    for table, rows in tables.items():
-        add_part(data / f"{table}.parquet", TABLES[table], rows)
-
-    def deliver(part: int) -> None:
-        for topic, rows in topics.items():
-            in_order = rows[len(rows) * part // 3 : len(rows) * (part + 1) // 3]
-            chosen = in_order if name in STREAMS_IN_OFFSET_ORDER else rows[part::3]
-            add_part(data / f"{topic}.parquet", TABLES[topic], chosen)
-
-    deliver(0)
-    query(spark, str(data))
-    deliver(1)
-    despite_stops(lambda: query(spark, str(data)))
-    deliver(2)
-    assert_as_stated(name, query(spark, str(data)), data)
+    for module in {inspect.getmodule(QUERIES[stream]) for stream in STREAMS}:
+        # With the same folder each time, calling a query again resumes its job.
+        monkeypatch.setattr(module, "new_run_folder", lambda _, run: f"{tmp_path}/runs/{run}")
+
+    def check(name: str) -> None:
+        query, data, tables = QUERIES[name], tmp_path / name, odd_tables()
+        topics = {table: tables.pop(table) for table in TABLES if table.endswith("_topic")}
+        for table, rows in tables.items():
+            add_part(data / f"{table}.parquet", TABLES[table], rows)
+
+        def deliver(part: int) -> None:
+            for topic, rows in topics.items():
+                in_order = rows[len(rows) * part // 3 : len(rows) * (part + 1) // 3]
+                chosen = in_order if name in STREAMS_IN_OFFSET_ORDER else rows[part::3]
+                add_part(data / f"{topic}.parquet", TABLES[topic], chosen)
+
+        deliver(0)
+        query(spark, str(data))
+        deliver(1)
+        despite_stops(lambda: query(spark, str(data)))
+        deliver(2)
+        assert_as_stated(name, query(spark, str(data)), data)
+
+    side_by_side(check, name)

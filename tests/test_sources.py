@@ -1,4 +1,4 @@
-"""Tables, topics, text folders and object stores."""
+"""Tables, topics and object stores. Broker addresses and odd text are made up for the tests."""
 
 import itertools
 import os
