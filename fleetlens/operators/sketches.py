@@ -12,6 +12,7 @@ from fleetlens.functions.geo import block, has_position
 from fleetlens.functions.messages import hemisphere
 from fleetlens.operators.decoding import valid_messages
 from fleetlens.operators.history import addressed_records
+from fleetlens.session import parallelism
 
 ACTIVITY = "day DATE, drones BINARY, cells BINARY"
 HEAVY_ADDRESSES = "address STRING, estimate BIGINT, total BIGINT"
@@ -69,7 +70,8 @@ def sensor_quantiles(
     """Estimated percentiles of battery and temperature in each hemisphere."""
     sensors = ["battery", "temperature"]
     return (
-        messages.groupBy(hemisphere().alias("hemisphere"))
+        _in_few_tasks(messages)
+        .groupBy(hemisphere().alias("hemisphere"))
         .agg(
             F.count("*").alias("messages"),
             *(_percentiles(F.col(sensor), percents).alias(sensor) for sensor in sensors),
@@ -85,7 +87,7 @@ def arrival_lag_quantiles(
 ) -> DataFrame:
     """Per arrival day, estimated percentiles of how many seconds late the messages came."""
     return (
-        valid_messages(topic)
+        valid_messages(_in_few_tasks(topic))
         .where(has_clock())
         .groupBy(arrival_day().alias("day"))
         .agg(F.count("*").alias("messages"), _percentiles(arrival_lag(), percents).alias("lags"))
@@ -94,6 +96,11 @@ def arrival_lag_quantiles(
     )
 
 
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """A group's summaries are merged in one place, so there is one per core, not one per file."""
+    return rows.coalesce(parallelism(rows.sparkSession))
+
+
 def _percentiles(value: Column, percents: Sequence[int]) -> Column:
     estimates = F.percentile_approx(value, [percent / 100 for percent in percents], RANK_ACCURACY)
     return F.map_from_arrays(F.lit(list(percents)), estimates)

@@ -14,7 +14,10 @@ MAX_SPEED = 50.0
 
 
 def in_time_order(slice_seconds: int = HOUR) -> Ordering:
-    """Each drone's readings by time. The calendar, not the traffic, bounds a drone's slices."""
+    """Each drone's readings by time.
+
+    However busy a drone is, the calendar bounds its slices and its clock's ticks their length.
+    """
     return Ordering(["drone_key"], ["time"], F.floor(F.col("time") / slice_seconds))
 
 

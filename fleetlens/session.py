@@ -1,5 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
+import re
+
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
@@ -11,6 +13,10 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A stream's batch can take more generated classes than the hundred that Spark keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A batch is cached for seconds, which is too short for compression to pay.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Otherwise a small cached batch is written as one file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -34,7 +40,14 @@ def group_listing_tasks(spark: SparkSession) -> None:
         spark.conf.set(_LISTING_TASKS, parallelism(spark))
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in one process on this machine."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def parallelism(spark: SparkSession) -> int:
-    """How many tasks keep the cluster busy, even if few of its executors have started yet."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    """How many tasks keep Spark busy, even if few of a cluster's executors have started yet."""
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -78,9 +78,10 @@ class FolderTopic:
 class KafkaTopic:
     """A Kafka topic, through Spark's connector. A batch that is run again is sent again."""
 
+    CONNECTOR = "kafka"
+    RECORDS_PER_BATCH = 100_000_000
     # Kafka numbers each partition by itself, so the partition goes into the offset's last digits.
     MAX_PARTITIONS = 100_000
-    RECORDS_PER_BATCH = 100_000_000
 
     def __init__(self, spark: SparkSession, address: str, binary: bool = False):
         parts = urlsplit(address)
@@ -92,16 +93,16 @@ class KafkaTopic:
             raise ValueError("a Kafka address needs servers and a topic: kafka://host:port/name")
 
     def subscribe(self, limit: int | None = None) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").option("startingOffsets", "earliest")
+        reader = self.spark.readStream.format(self.CONNECTOR).option("startingOffsets", "earliest")
         reader = reader.option("maxOffsetsPerTrigger", limit or self.RECORDS_PER_BATCH)
         return self.from_connector(reader.options(subscribe=self.name, **self.options).load())
 
     def read(self) -> DataFrame:
-        reader = self.spark.read.format("kafka").options(subscribe=self.name, **self.options)
+        reader = self.spark.read.format(self.CONNECTOR).options(subscribe=self.name, **self.options)
         return self.from_connector(reader.load())
 
     def publish(self, records: DataFrame, load: Load) -> None:
-        writer = self.to_connector(records).write.format("kafka")
+        writer = self.to_connector(records).write.format(self.CONNECTOR).mode("append")
         writer.options(topic=self.name, **self.options).save()
 
     def from_connector(self, rows: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from fleetlens.sources.tables import Load
 from fleetlens.sources.topics import KAFKA_SCHEME, open_topic
 
 PREVIEW_RECORDS = 10
+# A `batch_limit` that never splits a backlog.
 ALL_THAT_WAITS = 2**31 - 1
 
 log = logging.getLogger(__name__)

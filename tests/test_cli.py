@@ -1,8 +1,11 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from fleetlens import cli, schemas
+from fleetlens.plans.catalog import QUERIES
 from tests.building import add_part, payload, records
 from tests.comparing import assert_same_rows
 
@@ -30,6 +33,14 @@ def test_stream_jobs_run_for_good_at_their_intervals(line, interval):
     assert (options.interval, options.once) == (interval, False)
 
 
+@pytest.mark.parametrize(
+    "page, names", [("README.md", cli.STREAM_JOBS | cli.BATCH_JOBS), ("QUERIES.md", QUERIES)]
+)
+def test_everything_that_can_be_run_is_documented(page, names):
+    text = (Path(__file__).parents[1] / page).read_text(encoding="utf-8")
+    assert [name for name in names if f"`{name}`" not in text] == []
+
+
 def test_settings_get_their_types():
     line = "route-alerts --topic t --alert-topic a --codes 4 7.5 --batch-limit 9 --once"
     options = cli.build_parser().parse_args(line.split())

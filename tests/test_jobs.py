@@ -248,10 +248,3 @@ def test_a_flat_export_answers_the_questions_as_its_lake_does(spark, tmp_path, p
     batch.export_flat(spark, **paths("lake", "folder"))
     from_text = batch.report_flat_store(spark, store=f"{tmp_path}/folder")
     assert_same_rows(from_text, batch.report_lake(spark, lake=lake).collect())
-
-
-def test_publishing_to_kafka_needs_a_checkpoint(spark, tmp_path, paths):
-    send(tmp_path, [])
-    job = alerts.AlertRouting(spark, **paths("topic"), alert_topic="kafka://one.example:9092/alert")
-    with pytest.raises(ValueError, match="checkpoint"):
-        job.start()

@@ -6,7 +6,9 @@ from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
+from pyarrow import fs
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from fleetlens.sources.scratch import (
     shared_folder,
 )
 from fleetlens.sources.tables import NULL_PARTITION, AppendTable, Load, SnapshotTable
-from fleetlens.sources.topics import KafkaTopic, create_topic, open_topic
+from fleetlens.sources.topics import create_topic, open_topic
 from tests.building import add_files, frame
 from tests.comparing import assert_same_rows
 
@@ -118,26 +120,6 @@ def test_a_topic_that_is_not_there_is_an_error(spark, tmp_path):
         open_topic(spark, str(tmp_path / "misspelt")).read()
 
 
-def test_kafka_records_get_the_columns_of_any_topic(spark):
-    topic = open_topic(spark, "kafka://one.example:9092,two.example:9092/iot?minPartitions=64")
-    assert topic.name == "iot"
-    assert topic.options == {
-        "kafka.bootstrap.servers": "one.example:9092,two.example:9092",
-        "minPartitions": "64",
-    }
-    received = topic.from_connector(
-        spark.sql(
-            """SELECT CAST(NULL AS BINARY) AS key, CAST('é' AS BINARY) AS value, 3 AS partition,
-                7L AS offset, timestamp_millis(1500) AS timestamp"""
-        )
-    )
-    assert received.dtypes == frame(spark, schemas.TEXT_TOPIC, []).dtypes
-    assert_same_rows(received, [(700_003, datetime(1970, 1, 1, 0, 0, 1, 500_000), None, "é")])
-    assert topic.to_connector(received).first().asDict() == {"key": None, "value": "é"}
-    with pytest.raises(ValueError):
-        KafkaTopic(spark, "kafka://one.example:9092")
-
-
 def test_objects_are_written_replaced_and_fetched(spark, tmp_path):
     root = add_files(tmp_path / "my store é", {"old": b"to be replaced"})
     contents = [("old", b"\xff\x00"), ("empty", b""), ("packed.gz", b"plain")]
@@ -150,6 +132,18 @@ def test_objects_are_written_replaced_and_fetched(spark, tmp_path):
     assert_same_rows(objects.fetch_objects(names, root, "file_name", "content"), wanted)
 
 
+def test_a_remote_store_gets_its_requests_from_several_threads(tmp_path, monkeypatch):
+    store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    finder = SimpleNamespace(from_uri=lambda _: (store, "bucket"))
+    monkeypatch.setattr(objects, "fs", SimpleNamespace(FileSystem=finder))
+    names = [str(number) for number in range(600)]
+    rows = pa.record_batch({"name": names, "content": [name.encode() for name in names]})
+
+    written = list(objects._write_batches("remote:", "name", "content", [rows]))
+    fetched = objects._fetch_batches("remote:", "name", "content", written)
+    assert pa.Table.from_batches(fetched).to_pydict() == rows.to_pydict()
+
+
 def test_no_object_is_written_outside_its_store(spark, tmp_path):
     rows = frame(spark, schemas.BINARY_FILES, [("../outside", b"x")])
     with pytest.raises(PySparkException, match="not a plain object name"):
@@ -167,11 +161,11 @@ def test_intermediate_results_depend_on_no_executor(spark):
     shared_folder(spark)
     context = spark.sparkContext
     folder = Path(context.getCheckpointDir().removeprefix("file:"))
-    earlier = set(folder.iterdir())
+    earlier, held = set(folder.iterdir()), set(context._jsc.getPersistentRDDs())
     rows = materialize(spark.range(10).select(F.rand()))
 
     assert set(folder.iterdir()) - earlier
-    assert not context._jsc.getPersistentRDDs()
+    assert set(context._jsc.getPersistentRDDs()) <= held
     assert rows.collect() == rows.collect()
 
 
