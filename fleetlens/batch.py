@@ -71,6 +71,8 @@ def export_flat(spark: SparkSession, *, lake: str, folder: str) -> DataFrame:
 
 def compact_lake(spark: SparkSession, *, lake: str, compacted: str) -> DataFrame:
     """Rewrite the lake by day, in few files sorted by drone and time, with each message once."""
+    if f"{Location(spark, compacted).uri}/".startswith(f"{Location(spark, lake).uri}/"):
+        raise ValueError("the compacted copy must be kept outside the lake")
     messages = read_lake(spark, lake)
     rows = distinct_messages(messages).withColumn("day", message_day())
 

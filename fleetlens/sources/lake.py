@@ -11,7 +11,11 @@ def lake_files(spark: SparkSession, path: str) -> Location:
     """Where a lake's current files are: the latest snapshot if it is compacted, else `path`."""
     root = Location(spark, path)
     snapshots = root.values_of("snapshot")
-    return root / f"snapshot={max(snapshots, key=int)}" if snapshots else root
+    if not snapshots:
+        return root
+    if root.values_of("load") or root.values_of("day"):
+        raise ValueError(f"{path} is a compacted copy, but a job has appended to it")
+    return root / f"snapshot={max(snapshots, key=int)}"
 
 
 def read_lake(spark: SparkSession, path: str) -> DataFrame:

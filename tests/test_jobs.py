@@ -225,6 +225,18 @@ def test_a_compacted_lake_has_a_file_per_day_and_reads_like_any_lake(spark, tmp_
     assert_same_rows(read_lake(spark, f"{tmp_path}/compacted"), lake_rows(distinct))
 
 
+def test_a_lake_and_its_compacted_copy_are_never_mixed(spark, tmp_path):
+    lake = add_part(tmp_path / "lake", schemas.LAKE, lake_rows([message()]))
+    for inside in (lake, f"{lake}/compacted"):
+        with pytest.raises(ValueError, match="outside the lake"):
+            batch.compact_lake(spark, lake=lake, compacted=inside)
+
+    batch.compact_lake(spark, lake=lake, compacted=f"{lake}-compacted")
+    add_part(tmp_path / "lake-compacted/load=job-0", schemas.LAKE, lake_rows([message()]))
+    with pytest.raises(ValueError, match="appended"):
+        read_lake(spark, f"{lake}-compacted")
+
+
 def test_tickets_hold_their_photos_and_a_rerun_adds_none(spark, tmp_path, paths):
     violations = [message(violation_code=1, image=image) for image in (7, 7, 8, 9, None)]
     add_part(tmp_path / "lake", schemas.LAKE, lake_rows(violations))
