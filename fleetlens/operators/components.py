@@ -67,13 +67,17 @@ def _contract_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     # The hash is one-to-one on BIGINT, so numbering the lots numbers the nodes.
     lots, first, ends = np.unique(np.r_[a_lot, b_lot], return_index=True, return_inverse=True)
     nodes = np.r_[a, b][first]
+    root = smallest_reachable(len(nodes), *np.split(ends, 2))
+    yield pa.record_batch({"node": nodes, "label": nodes[root], "lot": lots[root]})
+
 
-    root = np.arange(len(nodes))
-    left, right = np.split(ends, 2)
+def smallest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to `count` - 1 that a task holds, the smallest one it can reach."""
+    root = np.arange(count)
     while len(left):
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(higher := root[root], root):
             root = higher
         apart = root[left] != root[right]
         left, right = root[left[apart]], root[right[apart]]
-    yield pa.record_batch({"node": nodes, "label": nodes[root], "lot": lots[root]})
+    return root
