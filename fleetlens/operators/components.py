@@ -27,13 +27,16 @@ def with_component(
 
     The value is one of the component's nodes. The result is materialized.
     """
-    labels = _label(edges.select("a", "b"), edges_per_task, seed=0)
-    labelled = nodes.join(labels, "node", "left")
+    labelled = nodes.join(component_labels(edges, edges_per_task), "node", "left")
     return materialize(labelled.withColumn("component", F.coalesce("label", "node")).drop("label"))
 
 
+def component_labels(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """The `node` and component `label` of every node that has an edge (`a`, `b`) to another."""
+    return _label(edges.select("a", "b"), edges_per_task, seed=0)
+
+
 def _label(edges: DataFrame, edges_per_task: int, seed: int) -> DataFrame:
-    """The `node` and component `label` of every node that has an edge to another."""
     edges = materialize(edges.where(F.col("a") != F.col("b")))
     tasks = math.ceil(edges.count() / edges_per_task)
     if tasks <= 1:
