@@ -89,7 +89,9 @@ SETTINGS = {
     "suffix": "ending of the stored photos' names",
     "checkpoint": "where the position is kept, if not inside the main output",
     "interval": "seconds between batches",
-    "batch_limit": "most files, or Kafka records, in one batch",
+    "batch_limit": "most files in one batch; records for Kafka and for jobs that go by offset",
+    "preview_chars": "characters of each previewed record that go to the log",
+    "buckets": "parts of the per-drone table; a batch rewrites only those that it touches",
     "codes": "violation codes that are alerts",
     "sender": "address that notifications come from",
     "recipient": "address that notifications go to",

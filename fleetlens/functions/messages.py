@@ -30,6 +30,11 @@ def drone_key() -> Column:
     return F.xxhash64("drone_id")
 
 
+def drone_bucket(buckets: int) -> Column:
+    """Which of so many parts of a per-drone table holds the drone."""
+    return F.pmod(drone_key(), F.lit(buckets)).cast("int")
+
+
 def is_violation() -> Column:
     """Any code is a violation, be it zero, negative or fractional."""
     return F.col("violation_code").isNotNull()

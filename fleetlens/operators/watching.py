@@ -5,6 +5,8 @@ operations rather than per-key callbacks, so the drone with a third of the traff
 tasks like any other work.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,32 @@ CONTACTS = (
 _STATE_OFFSET = -(2**63)
 # Offsets are unique, so a slice holds at most four million records.
 _OFFSET_SLICE_BITS = 22
+_HISTOGRAM_BINS = 10_000
+
+
+def offset_ranges(records: DataFrame, first: int, last: int, limit: int) -> list[tuple[int, int]]:
+    """Cut the offsets from `first` to `last` into rising ranges of at most `limit` records each."""
+    offset, width = F.col("msg_offset"), math.ceil((last - first + 1) / _HISTOGRAM_BINS)
+    bins = records.where(offset.between(first, last)).groupBy(offset - F.pmod(offset, F.lit(width)))
+    ranges, room = [], 0
+    for _, low, high, count in sorted(bins.agg(F.min(offset), F.max(offset), F.count("*")).collect()):
+        if count <= room:
+            ranges[-1], room = (ranges[-1][0], high), room - count
+        else:
+            divisible = count > limit and low < high
+            ranges += offset_ranges(records, low, high, limit) if divisible else [(low, high)]
+            room = limit - count
+    return ranges
+
+
+def offsets_after(records: DataFrame, states: DataFrame) -> DataFrame:
+    """Each drone's `last_offset`, and the offset of a record that is `behind` its state, if any."""
+    offset, reached = F.col("msg_offset"), F.col("last_offset")
+    both = records.select("drone_id", offset).unionByName(states.select("drone_id", reached), True)
+    return both.groupBy("drone_id").agg(
+        F.greatest(F.max(offset), F.max(reached)).alias("last_offset"),
+        F.when(F.min(offset) <= F.max(reached), F.min(offset)).alias("behind"),
+    )
 
 
 def _in_stream_order() -> Ordering:

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.session import is_local
+from fleetlens.sources.locations import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -43,3 +44,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def spooled(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` as Parquet in the shared folder, where filters can skip parts of any amount."""
+    spark = rows.sparkSession
+    spool = Location(spark, new_run_folder(spark, "spool"))
+    try:
+        rows.write.parquet(spool.path)
+        yield spark.read.schema(rows.schema).parquet(spool.path)
+    finally:
+        spool.remove()

@@ -101,6 +101,10 @@ class AppendTable(_Table):
             for folder in map(self._folder, sealed.values_of(self.partition_by)):
                 (sealed / folder).move_to(self.root / f"{folder}/load={load}")
 
+    def has(self, load: Load) -> bool:
+        """Whether this load has been added."""
+        return (self._register / f"load={load}").exists()
+
     def loads(self) -> list[Load]:
         """The loads that have been added, by writer and number."""
         return sorted(map(Load.parse, self._register.values_of("load")))
@@ -143,6 +147,10 @@ class SnapshotTable(_Table):
         """The number of the current snapshot, or 0 if nothing has been published."""
         return max(map(int, self.root.values_of("snapshot")), default=0)
 
+    def has(self, load: Load) -> bool:
+        """Whether this load, or a later one of its writer, has been published."""
+        return self._index()["writers"].get(load.writer, -1) >= load.number
+
     def partitions(self) -> list[str]:
         """The partitions that hold rows now."""
         return sorted(self._index()["partitions"])

@@ -1,39 +1,114 @@
 """Jobs that watch each drone: its alerts, its battery and its silences."""
 
+import json
+from abc import abstractmethod
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.clock import arrival_lag, arrival_micros, utc_day
+from fleetlens.functions.clock import arrival_lag, arrival_micros, has_clock, utc_day
 from fleetlens.functions.json_text import message_json
-from fleetlens.functions.messages import ALERT_CODES, is_alert
+from fleetlens.functions.messages import ALERT_CODES, drone_bucket, is_alert
 from fleetlens.operators import watching
 from fleetlens.operators.decoding import messages_with, valid_messages
-from fleetlens.sources.scratch import cached
+from fleetlens.sources.scratch import cached, spooled
 from fleetlens.sources.tables import NULL_PARTITION, AppendTable, Load, SnapshotTable
+from fleetlens.sources.topics import KAFKA_SCHEME, open_topic
 from fleetlens.streaming.job import ALL_THAT_WAITS, StreamJob
 
+_STEPS_PER_BATCH = 10**9
+
+
+class OutOfOrder(RuntimeError):
+    """A record came after later ones of its drone had been acted on."""
+
 
 @dataclass(kw_only=True)
 class DroneWatch(StreamJob):
     """A job that goes through each drone's records in offset order and fills an `outbox`.
 
-    Files need not be in offset order, so by default a backlog is not split into batches. The
-    state is published last, so a batch that is run again starts from the same one.
+    Files need not be in offset order. So all that waits is spooled, and then worked off in steps:
+    ranges of offsets with at most `batch_limit` records. A step rewrites only those of the state's
+    `buckets` that it touches, and does so last, so that it can be run again.
+
+    Notifications can't be taken back. A record that turns up behind its drone's state therefore
+    stops the job with `OutOfOrder`; a new outbox then gets the right rows from the start.
     """
 
     topic: str
     outbox: str
-    batch_limit: int | None = ALL_THAT_WAITS
+    batch_limit: int = 100_000_000
+    buckets: int = 16
+
+    outbox_schema: ClassVar[str]
+    state_schema: ClassVar[str]
+    rereads_batch = False
+
+    def __post_init__(self):
+        self.notifications = AppendTable(self.spark, self.outbox, self.outbox_schema)
+        self.states = SnapshotTable(
+            self.spark,
+            f"{self.outbox}/_state/{type(self).__name__}",
+            f"{self.state_schema}, last_offset BIGINT, bucket INT",
+            "bucket",
+        )
+
+    @abstractmethod
+    def relevant(self, records: DataFrame) -> DataFrame:
+        """The topic's records that the rule looks at, with the columns that it needs."""
+
+    @abstractmethod
+    def notify(self, rows: DataFrame, states: DataFrame) -> DataFrame:
+        """The outbox's rows for one step."""
+
+    @abstractmethod
+    def states_after(self, rows: DataFrame, states: DataFrame, notified: DataFrame) -> DataFrame:
+        """The states that the step leaves, of its drones and of all others in `states`."""
 
     @property
     def home(self) -> str:
         return self.outbox
 
-    def state_table(self, schema: str) -> SnapshotTable:
-        """The table that carries each drone's state from one batch to the next."""
-        return SnapshotTable(self.spark, f"{self.outbox}/_state/{type(self).__name__}", schema)
+    def source(self) -> DataFrame:
+        self.require_unchanged("buckets")
+        limit = self.batch_limit if self.topic.startswith(KAFKA_SCHEME) else ALL_THAT_WAITS
+        return self.relevant(open_topic(self.spark, self.topic).subscribe(limit))
+
+    def process(self, rows: DataFrame, load: Load) -> None:
+        # Sorted, so that a step's filter skips the other steps' parts of the files.
+        with spooled(rows.sortWithinPartitions("msg_offset")) as waiting:
+            start = Load(load.writer, load.number * _STEPS_PER_BATCH)
+            for number, offsets in enumerate(self._steps(waiting, start), start.number):
+                if not self.states.has(step := Load(load.writer, number)):
+                    self._advance(waiting.where(F.col("msg_offset").between(*offsets)), step)
+
+    def result(self) -> DataFrame:
+        return self.notifications.read()
+
+    def _steps(self, waiting: DataFrame, start: Load) -> list[tuple[int, int]]:
+        """A batch's ranges of offsets. Once it has begun, they hold even if the limit changes."""
+        name = f"steps-{start.number}"
+        if planned := self.recall(name):
+            return json.loads(planned)
+        count, *span = waiting.agg(F.count("*"), F.min("msg_offset"), F.max("msg_offset")).first()
+        if count <= self.batch_limit or self.notifications.has(start):
+            return [span] if count else []
+        ranges = watching.offset_ranges(waiting, *span, self.batch_limit)
+        return json.loads(self.remember(name, json.dumps(ranges)))
+
+    def _advance(self, rows: DataFrame, step: Load) -> None:
+        bucket = drone_bucket(self.buckets).alias("bucket")
+        touched = self.states.partitions_of(rows.select(bucket))
+        stored = self.states.read(touched)
+        offsets, states = watching.offsets_after(rows, stored), stored.drop("last_offset", "bucket")
+        if self.states.latest_snapshot() and (late := offsets.dropna(subset="behind").first()):
+            raise OutOfOrder(f"offset {late.behind} of drone {late.drone_id} came too late")
+        with cached(self.notify(rows, states)) as notified:
+            self.notifications.append(notified, step)
+            states = self.states_after(rows, states, notified).join(offsets, "drone_id")
+            self.states.publish(states.select("*", bucket), step, replacing=touched)
 
 
 @dataclass(kw_only=True)
@@ -43,48 +118,40 @@ class AlertThrottle(DroneWatch):
     codes: tuple[float, ...] = ALERT_CODES
     wait: int = 600
 
-    def __post_init__(self):
-        schema = "msg_offset BIGINT, drone_id DOUBLE, time DOUBLE, held_back BIGINT, body STRING"
-        self.sent = AppendTable(self.spark, self.outbox, schema)
-        self.waits = self.state_table(watching.WAITS)
+    outbox_schema = "msg_offset BIGINT, drone_id DOUBLE, time DOUBLE, held_back BIGINT, body STRING"
+    state_schema = watching.WAITS
 
-    def source(self) -> DataFrame:
-        violations = messages_with(self.subscribe(self.topic), "violation_code")
-        alerts = violations.where(is_alert(self.codes))
+    def relevant(self, records: DataFrame) -> DataFrame:
+        alerts = messages_with(records, "violation_code").where(is_alert(self.codes))
         arrival, body = arrival_micros().alias("arrived_us"), message_json().alias("body")
         return alerts.select("msg_offset", "drone_id", "time", arrival, body)
 
-    def process(self, rows: DataFrame, load: Load) -> None:
-        waits = self.waits.read()
-        with cached(watching.throttle_alerts(rows, waits, self.wait)) as sent:
-            self.sent.append(sent, load)
-            self.waits.publish(watching.waits_after(rows, waits, sent), load)
+    def notify(self, rows: DataFrame, states: DataFrame) -> DataFrame:
+        return watching.throttle_alerts(rows, states, self.wait)
 
-    def result(self) -> DataFrame:
-        return self.sent.read()
+    def states_after(self, rows: DataFrame, states: DataFrame, notified: DataFrame) -> DataFrame:
+        return watching.waits_after(rows, states, notified)
 
 
 @dataclass(kw_only=True)
 class BatteryAlerts(DroneWatch):
     """Notify once when a drone's battery runs empty and once when it recovers."""
 
-    def __post_init__(self):
-        reading = "drone_id DOUBLE, time DOUBLE, battery DOUBLE, temperature DOUBLE"
-        schema = f"msg_offset BIGINT, {reading}, event STRING"
-        self.events = AppendTable(self.spark, self.outbox, schema)
-        self.states = self.state_table(watching.BATTERY_STATES)
+    outbox_schema = (
+        "msg_offset BIGINT, drone_id DOUBLE, time DOUBLE, battery DOUBLE, temperature DOUBLE,"
+        " event STRING"
+    )
+    state_schema = watching.BATTERY_STATES
 
-    def source(self) -> DataFrame:
-        messages = valid_messages(self.subscribe(self.topic))
+    def relevant(self, records: DataFrame) -> DataFrame:
+        messages = valid_messages(records).where(has_clock())
         return messages.select("msg_offset", "drone_id", "time", "battery", "temperature")
 
-    def process(self, rows: DataFrame, load: Load) -> None:
-        states = self.states.read()
-        self.events.append(watching.battery_events(rows, states), load)
-        self.states.publish(watching.battery_states_after(rows, states), load)
+    def notify(self, rows: DataFrame, states: DataFrame) -> DataFrame:
+        return watching.battery_events(rows, states)
 
-    def result(self) -> DataFrame:
-        return self.events.read()
+    def states_after(self, rows: DataFrame, states: DataFrame, notified: DataFrame) -> DataFrame:
+        return watching.battery_states_after(rows, states)
 
 
 @dataclass(kw_only=True)

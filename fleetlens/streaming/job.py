@@ -34,12 +34,14 @@ class StreamJob(ABC):
         interval: seconds between batches.
         batch_limit: most files, or Kafka records, in one batch; the default is generous.
         checkpoint: where the position is kept; by default inside the job's main output.
+        preview_chars: how much of each previewed record goes to the log. No output is cut.
     """
 
     spark: SparkSession = field(kw_only=False, repr=False)
     interval: float = 10
     batch_limit: int | None = None
     checkpoint: str | None = None
+    preview_chars: int = 500
 
     # Whether `process` goes over a batch more than once, so that caching it pays.
     rereads_batch: ClassVar[bool] = True
@@ -88,13 +90,26 @@ class StreamJob(ABC):
     @cached_property
     def writer(self) -> str:
         """The name that the job's loads go by. It lasts exactly as long as the checkpoint."""
-        record = self._checkpoint / "writer"
-        if not record.exists():
-            name = f"{type(self).__name__}-{uuid.uuid4().hex[:12]}"
-            draft = self._checkpoint / f".{name}"
-            draft.write_text(name)
-            draft.move_to(record)
-        return record.read_text()
+        return self.remember("writer", f"{type(self).__name__}-{uuid.uuid4().hex[:12]}")
+
+    def remember(self, name: str, value: str) -> str:
+        """Keep `value` with the checkpoint, unless one of this name is there. Returns that one."""
+        if self.recall(name) is None:
+            draft = self._checkpoint / f".{name}-{uuid.uuid4().hex}"
+            draft.write_text(value)
+            draft.move_to(self._checkpoint / name)
+        return self.recall(name)
+
+    def recall(self, name: str) -> str | None:
+        """What `remember` has kept under this name, if anything."""
+        record = self._checkpoint / name
+        return record.read_text() if record.exists() else None
+
+    def require_unchanged(self, setting: str) -> None:
+        """Refuse to resume with another value of a setting on which stored tables depend."""
+        value = str(getattr(self, setting))
+        if (first := self.remember(setting, value)) != value:
+            raise ValueError(f"this job was started with {setting} {first}, not {value}")
 
     def _handle(self, rows: DataFrame, number: int) -> None:
         # A running aggregate is news even when it is empty, and has to be read to its end.
@@ -111,7 +126,8 @@ class StreamJob(ABC):
         readable = [column for column, kind in rows.dtypes if kind != "binary"]
         records = rows.select(*readable).head(PREVIEW_RECORDS)
         for record in records:
-            log.info("%s batch %d: %.500s", type(self).__name__, number, record.asDict())
+            shown = str(record.asDict())[: self.preview_chars]
+            log.info("%s batch %d: %s", type(self).__name__, number, shown)
         return bool(records)
 
     @cached_property

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens import schemas
-from fleetlens.functions.messages import drone_key, is_failure
+from fleetlens.functions.messages import drone_bucket, is_failure
 from fleetlens.functions.numbers import sums
 from fleetlens.operators.decoding import valid_messages
 from fleetlens.operators.lake import daily_totals, latest_per_drone
@@ -58,16 +58,19 @@ class SeededJob(StreamJob):
 class StatusUpsert(SeededJob):
     """Keep each drone's latest message. A late one never replaces a newer one."""
 
-    # A stored table depends on this number.
-    BUCKETS = 16
+    buckets: int = 16
 
     def __post_init__(self):
         schema = f"{schemas.MESSAGE}, source STRING, msg_offset BIGINT, failed BOOLEAN, bucket INT"
         self.output = SnapshotTable(self.spark, self.table, schema, "bucket")
 
+    def start(self, until_caught_up: bool = False) -> StreamingQuery:
+        self.require_unchanged("buckets")
+        return super().start(until_caught_up)
+
     def summarise(self, messages: DataFrame, streamed: bool) -> DataFrame:
         sourced = messages.withColumn("source", F.lit("stream" if streamed else "lake"))
-        bucket = F.pmod(drone_key(), F.lit(self.BUCKETS)).cast("int")
+        bucket = drone_bucket(self.buckets)
         return latest_per_drone(sourced).withColumns({"failed": is_failure(), "bucket": bucket})
 
     def combine(self, parts: DataFrame) -> DataFrame:

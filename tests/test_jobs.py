@@ -192,6 +192,39 @@ def test_a_silence_is_recorded_while_it_lasts_and_completed_later(spark, tmp_pat
     assert_same_rows(silences_after(1, 200), [])
 
 
+def send_alerts(folder: Path, *offsets: int) -> None:
+    """Alerts of one drone, an hour apart. Its battery is empty at the even offsets."""
+    rows = []
+    for offset in offsets:
+        time = START + 3600 * offset
+        text = payload(violation_code=4, time=time, battery=offset % 2)
+        rows.append((offset, instant(time), None, text))
+    add_part(folder / "topic", schemas.TEXT_TOPIC, rows)
+
+
+@pytest.mark.parametrize(
+    "watch, limit, steps, notified",
+    [(drones.AlertThrottle, 2, 2, [1, 2, 3]), (drones.BatteryAlerts, 1, 3, [2, 3])],
+)
+def test_a_backlog_is_worked_off_by_offset(spark, tmp_path, paths, watch, limit, steps, notified):
+    send_alerts(tmp_path, 3)
+    send_alerts(tmp_path, 1, 2)
+    job = watch(spark, **paths("topic", "outbox"), batch_limit=limit)
+    assert sorted(row.msg_offset for row in despite_stops(job.catch_up).collect()) == notified
+    assert len(job.notifications.loads()) == steps
+    assert len(job.states.partitions()) == 1
+
+
+def test_a_record_behind_the_state_is_never_ignored(spark, tmp_path, paths):
+    send_alerts(tmp_path, 3)
+    drones.BatteryAlerts(spark, **paths("topic", "outbox")).catch_up()
+    send_alerts(tmp_path, 2)
+    with pytest.raises(StreamingQueryException, match="offset 2 of drone 1.0 came too late"):
+        drones.BatteryAlerts(spark, **paths("topic", "outbox")).catch_up()
+    with pytest.raises(ValueError, match="buckets 16"):
+        drones.BatteryAlerts(spark, **paths("topic", "outbox"), buckets=64).catch_up()
+
+
 def test_an_upgraded_lake_can_be_backfilled(spark, tmp_path, paths):
     pairs = [(None, payload()), ("k", payload()), (None, payload(time=-1)), ("k", "[]")]
     add_part(tmp_path / "raw_lake", schemas.RAW_LAKE, pairs)
