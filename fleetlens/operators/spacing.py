@@ -49,36 +49,56 @@ def keep_spaced(
 
 def _passages(gap: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each possible entry into a block, the last tick that a walk from it keeps there."""
-    held = [batch for batch in batches if batch.num_rows]
-    if not held:
-        return
-    table = pa.Table.from_batches(held)
-    keys, blocks, ticks = (column.to_numpy() for column in table.columns[:3])
-    opens = np.r_[True, (keys[1:] != keys[:-1]) | (blocks[1:] != blocks[:-1])]
-
-    # With long steps shortened to one gap, all blocks fit on one rising axis.
-    axis = np.cumsum(np.where(opens, gap, np.minimum(np.diff(ticks, prepend=0), gap)))
-    onward = np.searchsorted(axis, axis + gap)
-    block_number = np.r_[np.cumsum(opens), 0]
-    last = np.where(block_number[onward] == block_number[:-1], onward, np.arange(len(ticks)))
-    while not np.array_equal(further := last[last], last):
-        last = further
-
-    # A wait that began before the block is over within the block's first gap.
-    can_enter = opens | (np.roll(ticks, 1) < blocks + gap)
-    yield from table.set_column(3, "_exit", pa.array(ticks[last])).filter(can_enter).to_batches()
+    for batch in _whole_blocks(batches):
+        keys, blocks, ticks = (column.to_numpy() for column in batch.columns[:3])
+        opens = _changes(keys) | _changes(blocks)
+
+        # With long steps shortened to one gap, all blocks fit on one rising axis.
+        axis = np.cumsum(np.where(opens, gap, np.minimum(np.diff(ticks, prepend=0), gap)))
+        onward = np.searchsorted(axis, axis + gap)
+        block_number = np.r_[np.cumsum(opens), 0]
+        last = np.where(block_number[onward] == block_number[:-1], onward, np.arange(len(ticks)))
+        while not np.array_equal(further := last[last], last):
+            last = further
+
+        # A wait that began before the block is over within the block's first gap.
+        can_enter = opens | (np.roll(ticks, 1) < blocks + gap)
+        yield batch.set_column(3, "_exit", pa.array(ticks[last])).filter(can_enter)
+
+
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Recut sorted batches between blocks, holding back only the last block of each."""
+    held = []
+    for batch in filter(len, batches):
+        batch = pa.concat_batches([*held, batch])
+        keys, blocks = (column.to_numpy() for column in batch.columns[:2])
+        last_block = np.flatnonzero(_changes(keys) | _changes(blocks))[-1]
+        if last_block:
+            yield batch[:last_block]
+        held = [batch[last_block:]]
+    yield from held
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    return np.r_[True, values[1:] != values[:-1]]
 
 
 def _walk(
     gap: int, columns: tuple[str, str, str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Of sorted (key, start, end) rows, keep those starting a gap after the last kept one's end."""
-    current_key = free_from = None
-    for batch in batches:
-        kept = np.zeros(batch.num_rows, bool)
-        values = (batch.column(name).to_numpy().tolist() for name in columns)
-        for position, (key, start, end) in enumerate(zip(*values)):
-            if key != current_key or start >= free_from:
-                current_key, free_from = key, end + gap
-                kept[position] = True
-        yield batch.filter(pa.array(kept))
+    last_kept = []
+    for batch in filter(len, batches):
+        batch = pa.concat_batches([*last_kept, batch])
+        keys, starts, ends = (batch[name].to_numpy() for name in columns)
+
+        # As ranks, the ticks of all keys fit on one rising axis.
+        _, ranks = np.unique(np.r_[starts, ends + max(gap, 1)], return_inverse=True)
+        axis, free_from = ranks.reshape(2, -1) + np.cumsum(_changes(keys)) * len(ranks)
+        onward = np.r_[np.searchsorted(axis, free_from), len(batch)]
+        kept = np.zeros(1, np.int64)
+        while kept[-1] < len(batch):
+            kept, onward = np.r_[kept, onward[kept]], onward[onward]
+        batch = batch.take(kept[kept < len(batch)])
+        yield batch[len(last_kept) :]
+        last_kept = [batch[len(batch) - 1 :]]

@@ -99,3 +99,11 @@ def test_spacing(rows, walks, gaps_per_block):
                 kept.append(step)
         expected += [(drone, *step) for step in kept]
     assert_same_rows(keep_spaced(rows, "drone_id", "time", 7, gaps_per_block), expected)
+
+
+def test_spacing_carries_on_from_batch_to_batch(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    events = session.range(400).selectExpr("id % 2 AS key", "id AS tick")
+    expected = [(key, tick) for key in (0, 1) for tick in range(key, 400, 8)]
+    assert_same_rows(keep_spaced(events, "key", "tick", 7, gaps_per_block=4), expected)
