@@ -64,7 +64,7 @@ def export_json(spark: SparkSession, *, lake: str, folder: str) -> DataFrame:
 
 def export_flat(spark: SparkSession, *, lake: str, folder: str) -> DataFrame:
     """Write the lake as flat records. The files hold only lines; the result adds their offsets."""
-    lines = materialize(read_lake(spark, lake).select("msg_offset", flat_line().alias("line")))
+    lines = read_lake(spark, lake).select("msg_offset", flat_line().alias("line"))
     lines.select("line").write.text(folder)
     return lines
 

@@ -14,7 +14,6 @@ from fleetlens.operators.sequences import Ordering, accumulate
 from fleetlens.sources.scratch import materialize
 
 FEATURES = ("failure_share", "violation_share", "cold_share", "hot_share")
-MAX_STEPS = 100
 # The search ends when no more than this share of the drones would still change its group.
 RESTLESS_SHARE = 0.01
 
@@ -83,9 +82,12 @@ def _best_cut(points: DataFrame, fleet_size: int, parts: int) -> np.ndarray:
 
 
 def _settle(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Lloyd's steps, up to centres whose groups would hardly change at their own means."""
+    """Lloyd's steps, up to centres whose groups would hardly change at their own means.
+
+    Each step that moves a drone lowers the cost, so no grouping comes twice and the search ends.
+    """
     groups, earlier = len(centres), None
-    for _ in range(MAX_STEPS):
+    while True:
         moved = F.lit(True) if earlier is None else _nearest(earlier)["group"] != F.col("group")
         summaries = sorted(
             points.withColumn("group", _nearest(centres)["group"])

@@ -42,6 +42,8 @@ def stoppable_jobs() -> Iterator[None]:
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     """A dataset of a few dozen drones over ten weeks."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the dataset sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -40,6 +40,7 @@ def test_scans_read_only_what_is_needed(spark, odd_data, capsys, name, columns,
         ("telemetry_decode", 0),
         ("history_decode", 0),
         ("flat_import", 0),
+        ("flat_export", 0),
         ("sensor_range_audit", 1),
         ("ingest_quality_daily", 2),
         ("position_jumps", 3),
