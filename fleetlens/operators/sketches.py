@@ -12,15 +12,16 @@ from fleetlens.functions.geo import block, has_position
 from fleetlens.functions.messages import hemisphere
 from fleetlens.operators.decoding import valid_messages
 from fleetlens.operators.history import addressed_records
-from fleetlens.session import parallelism
 
 ACTIVITY = "day DATE, drones BINARY, cells BINARY"
 HEAVY_ADDRESSES = "address STRING, estimate BIGINT, total BIGINT"
 
 # 2^14 registers: 16 KB at most, and a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
-# Ranks are off by at most one part in this many.
-RANK_ACCURACY = 5_000
+# KLL sketches of this size take 400 KB at most, and their ranks are off by about 0.02%.
+QUANTILE_SKETCH_SIZE = 16_384
+# The sketches of all scan tasks are merged in so many places before they meet in one.
+MERGE_FAN_IN = 512
 # Counts are off by at most 0.03% of all lines.
 ADDRESSES_TRACKED = 10_000
 
@@ -70,12 +71,7 @@ def sensor_quantiles(
     """Estimated percentiles of battery and temperature in each hemisphere."""
     sensors = ["battery", "temperature"]
     return (
-        _in_few_tasks(messages)
-        .groupBy(hemisphere().alias("hemisphere"))
-        .agg(
-            F.count("*").alias("messages"),
-            *(_percentiles(F.col(sensor), percents).alias(sensor) for sensor in sensors),
-        )
+        _percentiles(messages.select(hemisphere().alias("hemisphere"), *sensors), percents)
         .unpivot(["hemisphere", "messages"], sensors, "sensor", "percentiles")
         .select("*", F.explode("percentiles").alias("p", "estimate"))
         .select("hemisphere", "sensor", "p", "messages", "estimate")
@@ -86,24 +82,37 @@ def arrival_lag_quantiles(
     topic: DataFrame, percents: Sequence[int] = (50, 90, 95, 99)
 ) -> DataFrame:
     """Per arrival day, estimated percentiles of how many seconds late the messages came."""
+    dated = valid_messages(topic).where(has_clock())
     return (
-        valid_messages(_in_few_tasks(topic))
-        .where(has_clock())
-        .groupBy(arrival_day().alias("day"))
-        .agg(F.count("*").alias("messages"), _percentiles(arrival_lag(), percents).alias("lags"))
-        .select("*", F.explode("lags").alias("p", "lag_s"))
+        _percentiles(dated.select(arrival_day().alias("day"), arrival_lag().alias("lag")), percents)
+        .select("*", F.explode("lag").alias("p", "lag_s"))
         .select("day", "p", "messages", "lag_s")
     )
 
 
-def _in_few_tasks(rows: DataFrame) -> DataFrame:
-    """A group's summaries are merged in one place, so there is one per core, not one per file."""
-    return rows.coalesce(parallelism(rows.sparkSession))
+def _percentiles(rows: DataFrame, percents: Sequence[int]) -> DataFrame:
+    """Per value of the first column, its `messages`, and each other column by percent.
+
+    The scan keeps its splits. Their sketches are merged in two levels, so no task gets them all.
+    """
+    group, *values = rows.columns
+    ranks = F.lit([percent / 100 for percent in percents])
 
+    def sketch(name: str) -> Column:
+        return F.kll_sketch_agg_double(name, QUANTILE_SKETCH_SIZE).alias(name)
 
-def _percentiles(value: Column, percents: Sequence[int]) -> Column:
-    estimates = F.percentile_approx(value, [percent / 100 for percent in percents], RANK_ACCURACY)
-    return F.map_from_arrays(F.lit(list(percents)), estimates)
+    def estimates(name: str) -> Column:
+        merged = F.kll_merge_agg_double(name, QUANTILE_SKETCH_SIZE)
+        found = F.kll_sketch_get_quantile_double(merged, ranks)
+        return F.map_from_arrays(F.lit(list(percents)), found).alias(name)
+
+    return (
+        rows.withColumn("branch", F.spark_partition_id() % MERGE_FAN_IN)
+        .groupBy(group, "branch")
+        .agg(F.count("*").alias("messages"), *map(sketch, values))
+        .groupBy(group)
+        .agg(F.sum("messages").alias("messages"), *map(estimates, values))
+    )
 
 
 def address_summary(history: DataFrame, min_share: float) -> DataFrame:

@@ -43,6 +43,8 @@ def test_scans_read_only_what_is_needed(spark, odd_data, capsys, name, columns,
         ("flat_export", 0),
         ("sensor_range_audit", 1),
         ("ingest_quality_daily", 2),
+        ("approx_sensor_quantiles", 2),
+        ("approx_arrival_lag", 2),
         ("position_jumps", 3),
         ("flight_sessions", 3),
         ("failure_episodes", 3),
@@ -53,7 +55,7 @@ def test_one_scan_few_shuffles_and_no_python(spark, odd_data, capsys, name, shuf
     plan = plan_of(QUERIES[name](spark, odd_data), capsys)
     assert count_of("Scan parquet", plan) == 1
     assert count_of("Exchange", plan) == shuffles
-    assert not re.search("Python|Arrow|Pandas|SinglePartition|Join", plan)
+    assert not re.search("Python|Arrow|Pandas|SinglePartition|Join|Coalesce", plan)
 
 
 def test_the_report_scans_the_lake_once(spark, odd_data, capsys):
