@@ -5,6 +5,7 @@ loads it has. This needs a file system with atomic renames, as streaming checkpo
 """
 
 import json
+import time
 import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
@@ -19,6 +20,9 @@ from fleetlens.sources.scratch import cached
 
 # The name Spark gives to the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The session setting for how long a replaced snapshot stays readable, and its default.
+RETENTION_SETTING = "spark.fleetlens.snapshotRetentionSeconds"
+RETENTION_SECONDS = 6 * 3600
 
 
 @dataclass(frozen=True, order=True)
@@ -137,11 +141,11 @@ class SnapshotTable(_Table):
     """
 
     INDEX = "_index.json"
-    SNAPSHOTS_KEPT = 10
 
     def __init__(self, *args, **kwargs):
         super().__init__(*args, **kwargs)
-        self._published: dict[int, set[int]] = {}
+        self._own: set[int] = set()
+        self._replaced_at: dict[int, float] = {}
 
     def latest_snapshot(self) -> int:
         """The number of the current snapshot, or 0 if nothing has been published."""
@@ -194,8 +198,8 @@ class SnapshotTable(_Table):
         (draft / self.INDEX).write_text(json.dumps(index))
         draft.move_to(self.root / f"snapshot={snapshot}")
 
-        self._published[snapshot] = {snapshot, *holders.values()}
-        self._remove_superseded()
+        self._own.add(snapshot)
+        self._remove_superseded(current={snapshot, *holders.values()})
 
     def merge(
         self, changes: DataFrame, load: Load, combine: Callable[[DataFrame], DataFrame]
@@ -217,9 +221,12 @@ class SnapshotTable(_Table):
             return json.loads((self.root / f"snapshot={snapshot}/{self.INDEX}").read_text())
         return {"snapshot": 0, "writers": {}, "partitions": {}}
 
-    def _remove_superseded(self) -> None:
-        """Remove snapshots that this very object published and that no recent one needs."""
-        needed = set().union(*list(self._published.values())[-self.SNAPSHOTS_KEPT :])
-        for snapshot in self._published.keys() - needed:
-            (self.root / f"snapshot={snapshot}").remove()
-            del self._published[snapshot]
+    def _remove_superseded(self, current: set[int]) -> None:
+        """Remove snapshots that this very object published, once readers have had their time."""
+        retention = float(self.spark.conf.get(RETENTION_SETTING, str(RETENTION_SECONDS)))
+        now = time.monotonic()
+        for snapshot in self._own - current:
+            if now - self._replaced_at.setdefault(snapshot, now) >= retention:
+                (self.root / f"snapshot={snapshot}").remove()
+                self._own.remove(snapshot)
+                del self._replaced_at[snapshot]

@@ -21,7 +21,13 @@ from fleetlens.sources.scratch import (
     new_run_folder,
     shared_folder,
 )
-from fleetlens.sources.tables import NULL_PARTITION, AppendTable, Load, SnapshotTable
+from fleetlens.sources.tables import (
+    NULL_PARTITION,
+    RETENTION_SETTING,
+    AppendTable,
+    Load,
+    SnapshotTable,
+)
 from fleetlens.sources.topics import create_topic, open_topic
 from tests.building import add_files, frame
 from tests.comparing import assert_same_rows
@@ -81,14 +87,16 @@ def test_readers_never_see_a_failed_write_or_a_failed_check(spark, tmp_path):
     assert_same_rows(table.read(), [(1, MONDAY)])
 
 
-def test_a_table_clears_only_its_own_superseded_snapshots(spark, tmp_path):
+@pytest.mark.parametrize("retention, left", [(0, "124"), (3600, "1234")])
+def test_a_table_clears_only_its_own_snapshots_and_only_old_ones(spark, tmp_path, retention, left):
+    spark = spark.newSession()
+    spark.conf.set(RETENTION_SETTING, retention)
     SnapshotTable(spark, str(tmp_path), COUNTS, "day").publish(counts(spark, (0, MONDAY)))
     table = SnapshotTable(spark, str(tmp_path), COUNTS, "day")
-    table.SNAPSHOTS_KEPT = 1
     for number, day in enumerate((MONDAY, TUESDAY, TUESDAY)):
         table.merge(counts(spark, (1, day)), Load("job", number), add_up)
 
-    assert sorted(table.root.values_of("snapshot")) == ["1", "2", "4"]
+    assert sorted(table.root.values_of("snapshot")) == list(left)
     assert_same_rows(table.read(), [(1, MONDAY), (2, TUESDAY)])
 
 
