@@ -70,11 +70,15 @@ def reconcile_alerts(messages: DataFrame, alert_topic: DataFrame) -> DataFrame:
 def alert_timeliness(alert_topic: DataFrame, target: float = 60) -> DataFrame:
     """Per arrival day, the alerts that were published within `target` seconds of the sighting.
 
-    Alerts from a clock that is not believable, or that runs ahead, are `untimed`.
+    An alert that was published several times counts once, at its first arrival. Alerts from a
+    clock that is not believable, or that runs ahead, are `untimed`.
     """
     delay = F.when(has_clock() & (arrival_lag() >= 0), arrival_lag())
     return (
         valid_messages(alert_topic)
+        .where(is_alert())
+        .groupBy(*MESSAGE_FIELDS)
+        .agg(F.min("arrived_at").alias("arrived_at"))
         .select(arrival_day().alias("day"), delay.alias("delay"))
         .groupBy("day")
         .agg(

@@ -1,15 +1,17 @@
 """The radio link: which drones lose messages, and where contact breaks off."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.delimited import text_lines
-from fleetlens.functions.geo import block, has_position
+from fleetlens.functions.geo import block, distance_m, fix, has_position
 from fleetlens.functions.numbers import percent
 from fleetlens.operators.decoding import valid_messages
 from fleetlens.operators.flights import FLIGHT_GAP
+from fleetlens.operators.joins import join_skewed
 from fleetlens.operators.lake import unseen_messages
-from fleetlens.operators.tracks import readings, with_next
+from fleetlens.operators.sequences import rank_descending
+from fleetlens.operators.tracks import MAX_SPEED, readings, with_next
 from fleetlens.schemas import MESSAGE_FIELDS
 from fleetlens.session import parallelism
 from fleetlens.sources.scratch import materialize
@@ -18,6 +20,12 @@ from fleetlens.sources.scratch import materialize
 DROPOUT = 150
 # Cells of about a kilometre.
 DISTRICTS_PER_DEGREE = 100
+# An id is on several airframes if more than this share of its moves are too fast for one.
+SHARED_ID_JUMPS = 0.25
+# The normal quantile of a 95% confidence interval.
+CONFIDENCE_Z = 1.96
+
+_POSITION = ("drone_latitude", "drone_longitude")
 
 
 def radio_loss(logs: DataFrame, stored: DataFrame) -> DataFrame:
@@ -37,21 +45,46 @@ def radio_loss(logs: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def dead_zones(messages: DataFrame, dropout: int = DROPOUT) -> DataFrame:
-    """The districts in which a drone fell silent for over `dropout` seconds but flew on.
+    """The districts in which a drone fell silent for over `dropout` seconds but flew on, ranked.
+
+    `steps` counts the district's readings that had a next one in the same flight, and
+    `shared_steps` those among them of an id that several airframes use. Such an id is followed
+    within each square degree, so that an airframe elsewhere doesn't hide a silence.
 
-    `steps` counts the district's readings that had a next one in the same flight.
+    `assured_pct` is the lower end of the 95% Wilson interval of `dropout_pct`. The `rank` goes by
+    it, so that one dropout on a rare visit doesn't outrank many on a regular route.
     """
-    rows = with_next(readings(messages, "drone_latitude", "drone_longitude"), FLIGHT_GAP)
+    rows = materialize(readings(messages, *_POSITION))
+    rows = join_skewed(rows, _shared_ids(rows), "drone_id", spread_by="time", how="left")
+    region = F.when(F.col("shared") & has_position(), F.struct(*block(1).values()))
+    airframes = rows.withColumn("drone_key", F.xxhash64("drone_id", region))
     pause = F.col("next.time") - F.col("time")
-    return (
-        rows.where(has_position() & pause.isNotNull())
+    districts = (
+        with_next(airframes, FLIGHT_GAP)
+        .where(has_position() & pause.isNotNull())
         .withColumns(block(DISTRICTS_PER_DEGREE))
         .groupBy("cell_y", "cell_x")
         .agg(
             F.count("*").alias("steps"),
+            F.count("shared").alias("shared_steps"),
             F.count_if(pause > dropout).alias("dropouts"),
             F.max(pause).alias("longest_pause"),
         )
         .where(F.col("dropouts") > 0)
         .withColumn("dropout_pct", percent("dropouts", "steps"))
+        .withColumn("assured_pct", 100 * _wilson_floor(F.col("dropouts"), F.col("steps")))
     )
+    return rank_descending(materialize(districts), "assured_pct", "rank", spread_by="cell_x")
+
+
+def _shared_ids(rows: DataFrame) -> DataFrame:
+    moves = with_next(rows.where(has_position()), FLIGHT_GAP, *_POSITION).dropna(subset="next")
+    too_fast = distance_m(fix(), F.col("next")) > MAX_SPEED * (F.col("next.time") - F.col("time"))
+    shared = F.count_if(too_fast) > SHARED_ID_JUMPS * F.count("*")
+    return moves.groupBy("drone_id").agg(shared.alias("shared")).where("shared")
+
+
+def _wilson_floor(hits: Column, trials: Column) -> Column:
+    z = CONFIDENCE_Z
+    margin = z * F.sqrt(hits * (1 - hits / trials) + z * z / 4)
+    return (hits + z * z / 2 - margin) / (trials + z * z)

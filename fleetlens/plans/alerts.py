@@ -90,7 +90,10 @@ ALERT_TIMELINESS_SQL = f"""
         100e0 * on_time / nullif(count(delay), 0) AS on_time_pct
     FROM (
         SELECT *, CASE WHEN {sql.DATED} AND {sql.LAG} >= 0 THEN {sql.LAG} END AS delay
-        FROM {sql.valid("alert_topic")}
+        FROM (
+            SELECT time, min(arrived_at) AS arrived_at FROM {sql.valid("alert_topic")}
+            WHERE violation_code = 4 GROUP BY {sql.FIELDS}
+        )
     )
     GROUP BY day
 """

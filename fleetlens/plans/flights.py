@@ -163,17 +163,37 @@ RADIO_LOSS_BY_DRONE_SQL = f"""
 
 
 def radio_dead_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the districts where drones lose contact in mid-flight, for placing relays."""
+    """Rank the districts where drones lose contact in mid-flight, for placing relays."""
     return radio.dead_zones(read_table(spark, data_dir, "telemetry_lake"))
 
 
 RADIO_DEAD_ZONES_SQL = f"""
-    SELECT floor(drone_latitude * 100)::BIGINT AS cell_y,
-        floor(drone_longitude * 100)::BIGINT AS cell_x, count(*) AS steps,
-        count(*) FILTER (pause > 150) AS dropouts, max(pause) AS longest_pause,
-        100e0 * dropouts / steps AS dropout_pct
-    FROM (SELECT *, lead(time) OVER track - time AS pause FROM {sql.READINGS} {_TRACK})
-    WHERE pause <= 900 AND {sql.PLACED} GROUP BY cell_y, cell_x HAVING dropouts > 0
+    WITH readings AS {sql.READINGS}, moves AS (
+        SELECT drone_id, readings AS here, lead(readings) OVER track AS there
+        FROM readings WHERE {sql.PLACED} {_TRACK}
+    ), shared_ids AS (
+        SELECT drone_id, true AS shared FROM moves WHERE there.time - here.time <= 900
+        GROUP BY drone_id HAVING count(*) < 4 * count(*) FILTER (
+            {sql.metres("here", "there")} > 50 * (there.time - here.time)
+        )
+    ), steps AS (
+        SELECT *, lead(time) OVER airframe - time AS pause
+        FROM readings LEFT JOIN shared_ids USING (drone_id)
+        WINDOW airframe AS (PARTITION BY drone_id, CASE WHEN shared AND {sql.PLACED}
+            THEN [floor(drone_latitude)::INT, floor(drone_longitude)::INT] END ORDER BY time)
+    ), districts AS (
+        SELECT floor(drone_latitude * 100)::BIGINT AS cell_y,
+            floor(drone_longitude * 100)::BIGINT AS cell_x, count(*) AS steps,
+            count(shared) AS shared_steps, count(*) FILTER (pause > 150) AS dropouts,
+            max(pause) AS longest_pause
+        FROM steps WHERE pause <= 900 AND {sql.PLACED} GROUP BY cell_y, cell_x HAVING dropouts > 0
+    )
+    SELECT *, rank() OVER (ORDER BY assured_pct DESC) AS rank FROM (
+        SELECT *, 100e0 * dropouts / steps AS dropout_pct,
+            100 * (dropouts + 1.9208e0 - 1.96 * sqrt(dropouts * (1 - dropouts / steps) + 0.9604))
+                / (steps + 3.8416e0) AS assured_pct
+        FROM districts
+    )
 """
 
 
