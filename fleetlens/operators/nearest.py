@@ -3,7 +3,8 @@
 Alerts meet positions on a grid of space and time. In a crowded cell, comparing an alert with
 everything in range would be quadratic. So the crowds are searched apart: first on a grid that is
 fine enough to part them, then on wider ones only for the alerts that have found nobody yet.
-Whoever is nearest within a small radius is nearest of all, so the result is exact.
+Whoever is nearest within a small radius is nearest of all, so the result is exact. There an alert
+meets each other drone once, not each of its positions, so a crowd of one id costs no pairs at all.
 """
 
 from dataclasses import dataclass, replace
@@ -16,6 +17,7 @@ from fleetlens.functions.clock import has_clock
 from fleetlens.functions.geo import AXES, FIX, cartesian, distance_m, fix, has_position
 from fleetlens.functions.messages import is_alert
 from fleetlens.operators.joins import join_skewed
+from fleetlens.operators.sequences import Ordering, accumulate
 from fleetlens.operators.tracks import readings, with_next
 from fleetlens.sources.scratch import materialize
 
@@ -53,13 +55,33 @@ class _Grid:
             probes = probes.withColumn(name, F.explode(F.sequence(lowest[name], highest[name])))
         return probes.select(*_CALL, F.xxhash64(*lowest).alias("cell"))
 
-    def crowds(self, rows: DataFrame, crowd: int) -> DataFrame:
-        """The cells with more than about `crowd` readings. No result depends on the estimate."""
-        size = F.approx_count_distinct(F.xxhash64("drone_id", "time"), rsd=0.2).alias("size")
+    def crowds(self, rows: DataFrame, crowd: int, *counted: str) -> DataFrame:
+        """The cells with over about `crowd` values of `counted`. No result depends on this."""
+        size = F.approx_count_distinct(F.xxhash64(*counted), rsd=0.2).alias("size")
         return self.place(rows).groupBy("cell").agg(size).where(F.col("size") > crowd)
 
     def nearest(self, calls: DataFrame, positions: DataFrame) -> DataFrame:
         """The calls that have a `helper` in reach, with the nearest one."""
+        pairs = self.probe(calls).join(self._seen(positions), "cell")
+        return self._best_in_reach(pairs.where(F.col("seen.drone_id") != F.col("drone_id")))
+
+    def nearest_in_crowd(self, calls: DataFrame, positions: DataFrame) -> DataFrame:
+        """The same, by looking up each other drone's last position in a cell before each call."""
+        time = F.col("seen.time").alias("time")
+        seen = self._seen(positions).select("*", F.col("seen.drone_id").alias("other"), time)
+        present = seen.select("cell", "other").distinct()
+        meetings = join_skewed(self.probe(calls), present, "cell", spread_by="time")
+        meetings = materialize(meetings.where(F.col("other") != F.col("drone_id")))
+        events = meetings.unionByName(seen, True).withColumn("is_call", F.isnull("seen"))
+        by_second = Ordering(["cell", "other"], ["time", "is_call"], F.floor("time"))
+        met = accumulate(events, by_second, maxima={"latest": F.struct(time, "seen")})
+        return self._best_in_reach(met.where("is_call").withColumn("seen", F.col("latest.seen")))
+
+    def _seen(self, positions: DataFrame) -> DataFrame:
+        position = F.struct(*_CALL, "msg_offset", "replaced_at")
+        return self.place(positions).select("cell", position.alias("seen"))
+
+    def _best_in_reach(self, pairs: DataFrame) -> DataFrame:
         seen, time = F.col("seen"), F.col("time")
         standing = (time - seen["time"]).between(0, self.max_age) & (time < seen["replaced_at"])
         helper = F.struct(
@@ -67,14 +89,8 @@ class _Grid:
             seen["drone_id"].alias("helper_id"),
             seen["msg_offset"].alias("helper_offset"),
         )
-        position = F.struct(*_CALL, "msg_offset", "replaced_at").alias("seen")
-        return _best_helpers(
-            self.probe(calls)
-            .join(self.place(positions).select("cell", position), "cell")
-            .where(standing & (seen["drone_id"] != F.col("drone_id")))
-            .withColumn("helper", helper)
-            .where(F.col("helper.distance_m") <= self.radius)
-        )
+        helpers = pairs.where(standing).withColumn("helper", helper)
+        return _best_helpers(helpers.where(F.col("helper.distance_m") <= self.radius))
 
     def _indexes(self, metres: float = 0, seconds: float = 0) -> dict[str, Column]:
         """The cell of a row that is moved by `metres` along every axis and by `seconds`."""
@@ -95,7 +111,7 @@ def nearest_drone_to_alert(
     alerts = materialize(used.where(is_alert()).select("msg_offset", *_CALL).distinct())
     calls, positions = alerts.select(*_CALL).distinct(), _standing_positions(used, max_age)
 
-    crowds = materialize(grid.crowds(used, crowd))
+    crowds = materialize(grid.crowds(used, crowd, "drone_id", "time"))
     if crowded_cells := crowds.count():
         crowds = F.broadcast(crowds) if crowded_cells <= MAX_BROADCAST_CELLS else crowds
         positions = materialize(grid.place(positions).join(crowds, "cell", "left"))
@@ -129,16 +145,16 @@ def _search_crowds(calls: DataFrame, positions: DataFrame, widest: _Grid, crowd:
     positions = materialize(_thin_coincident(positions))
     grids = [replace(widest, radius=widest.radius / ZOOM)]
     while grids[0].radius / ZOOM >= SMALLEST_RADIUS_M:
-        if grids[0].crowds(positions, crowd).isEmpty():
+        if grids[0].crowds(positions, crowd, "drone_id").isEmpty():
             break
         grids.insert(0, replace(widest, radius=grids[0].radius / ZOOM))
 
     answers = []
     for grid in grids:
-        attempt = materialize(calls.join(grid.nearest(calls, positions), _CALL, "left"))
+        attempt = materialize(calls.join(grid.nearest_in_crowd(calls, positions), _CALL, "left"))
         answers.append(attempt.where(F.isnotnull("helper")))
         calls = attempt.where(F.isnull("helper")).drop("helper")
-    return reduce(DataFrame.union, answers, widest.nearest(calls, positions))
+    return reduce(DataFrame.union, answers, widest.nearest_in_crowd(calls, positions))
 
 
 def _thin_coincident(positions: DataFrame) -> DataFrame:

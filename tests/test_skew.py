@@ -120,6 +120,18 @@ def test_the_nearest_drone_in_and_around_a_crowd(spark, tmp_path):
     assert_matches_sql(found, NEAREST_DRONE_TO_ALERT_SQL, lake_dataset(tmp_path, messages))
 
 
+def test_crowds_of_one_id_make_no_pairs(spark):
+    """Two ids take turns to alert from one spot. Pairing their rows would take many minutes."""
+    count = 60_000
+    crowd = [
+        at(0, 5, drone_id=1000 + turn % 2, time=START + turn / 1024, violation_code=4)
+        for turn in range(count)
+    ]
+    found = nearest.nearest_drone_to_alert(lake(spark, crowd))
+    expected = [(turn, turn - 1 if turn else None) for turn in range(count)]
+    assert sorted(found.select("msg_offset", "helper_offset").collect()) == expected
+
+
 def test_a_shortlist_of_sites_loses_no_dock(spark):
     rng, docks, reach = random.Random(10), 4, 1
     spots = [(rng.randrange(100, 130), rng.randrange(100, 130)) for _ in range(900)]
