@@ -24,12 +24,14 @@ from fleetlens.operators.lake import distinct_messages
 from fleetlens.operators.tracks import status_history
 from fleetlens.sources.lake import read_flat_store, read_lake
 from fleetlens.sources.locations import Location
-from fleetlens.sources.objects import scan_objects
+from fleetlens.sources.objects import IGNORED_NAMES, scan_objects
 from fleetlens.sources.photos import open_photos
 from fleetlens.sources.scratch import materialize
 from fleetlens.sources.tables import SnapshotTable
 from fleetlens.sources.topics import open_topic
 
+PACKED_FILES_PER_PAGE = 100
+
 log = logging.getLogger(__name__)
 
 
@@ -86,9 +88,15 @@ def compact_lake(spark: SparkSession, *, lake: str, compacted: str) -> DataFrame
     return table.read()
 
 
-def pack_files(spark: SparkSession, *, folder: str, table: str) -> DataFrame:
-    """Pack a folder of small files into a Parquet table, which is far cheaper to scan and audit."""
-    scan_objects(spark, folder).hint("rebalance").write.parquet(table)
+def pack_files(
+    spark: SparkSession, *, folder: str, table: str, ignore: tuple[str, ...] = IGNORED_NAMES
+) -> DataFrame:
+    """Pack a folder of small files into a Parquet table, which is far cheaper to scan and audit.
+
+    It is sorted by name, in small pages, so that a lookup of a few names reads little else.
+    """
+    files = scan_objects(spark, folder, ignore)
+    files.write.option("parquet.page.row.count.limit", PACKED_FILES_PER_PAGE).parquet(table)
     return spark.read.schema(schemas.BINARY_FILES).parquet(table)
 
 

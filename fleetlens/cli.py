@@ -28,6 +28,7 @@ STREAM_JOBS = {
     "publish-lake": photos.DronePublish,
     "publish-photos": photos.PhotoPublish,
     "store-images": photos.ImageStore,
+    "sync-bucket": photos.BucketSync,
     "match-photos": photos.PhotoMatch,
     "live-report": monitors.LiveFleetReport,
     "monitor-batches": monitors.BatchMonitor,
@@ -86,6 +87,8 @@ SETTINGS = {
     "missing": "table of messages whose photo is missing",
     "counts": "table of each batch's counts",
     "root": "folder or bucket of the stored photos",
+    "manifest": "table of the stored photos, which also keeps the job's position",
+    "ignore": "names of files to skip, with * and ? as wildcards",
     "suffix": "ending of the stored photos' names",
     "checkpoint": "where the position is kept, if not inside the main output",
     "interval": "seconds between batches",
@@ -189,7 +192,7 @@ def _add_option(command: argparse.ArgumentParser, setting: inspect.Parameter) ->
     command.add_argument(
         f"--{setting.name.replace('_', '-')}",
         type=next(iter(typing.get_args(setting.annotation)), setting.annotation),
-        nargs="+" if typing.get_origin(setting.annotation) is tuple else None,
+        nargs="*" if typing.get_origin(setting.annotation) is tuple else None,
         required=required,
         default=default,
         help=SETTINGS[setting.name] + ("" if default is None else " (default: %(default)s)"),

@@ -18,19 +18,26 @@ from fleetlens.operators.joins import join_skewed
 from fleetlens.operators.lake import distinct_messages
 from fleetlens.sources.scratch import materialize
 
+MAX_PUSHED_NAMES = 1_000
 MAX_BROADCAST_NAMES = 500_000
 PHOTOS_PER_TASK = 10_000
 
 
 def attach_photos(
-    messages: DataFrame, files: DataFrame, max_broadcast_names: int = MAX_BROADCAST_NAMES
+    messages: DataFrame,
+    files: DataFrame,
+    max_broadcast_names: int = MAX_BROADCAST_NAMES,
+    max_pushed_names: int = MAX_PUSHED_NAMES,
 ) -> DataFrame:
     """Each message once, with the `content` of the file it names as `photo`, else null."""
     named = messages.withColumn("file_name", photo_file_name(photo_key()))
     photos = files.select("file_name", F.col("content").alias("photo"))
     wanted = named.select("file_name").dropna()
-    if wanted.count() <= max_broadcast_names:
-        # A small batch then shuffles the photos it needs rather than all of them.
+    if (count := wanted.count()) <= min(max_pushed_names, max_broadcast_names):
+        # As a filter, the names reach the scan, which skips the other pages of a sorted table.
+        photos = photos.where(F.col("file_name").isin({row[0] for row in wanted.collect()}))
+    elif count <= max_broadcast_names:
+        # The batch then shuffles the photos it needs rather than all of them.
         photos = photos.join(F.broadcast(wanted), "file_name", "left_semi")
     joined = join_skewed(named, photos, "file_name", "msg_offset", "left", PHOTOS_PER_TASK)
     return joined.drop("file_name")

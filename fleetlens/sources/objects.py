@@ -1,64 +1,148 @@
 """One file or object per row, written and fetched by the executors.
 
-Spark has no sink of this kind, and its binary source lists the whole folder first and then skips
-empty files. Here each task opens just the objects that its rows name.
+Spark has no sink of this kind, and its binary source skips empty files and some names. Here each
+task opens just the objects that its rows name, with the session's S3 settings if it has any.
 """
 
 import errno
+import logging
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 from functools import partial
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from fleetlens import schemas
-from fleetlens.sources.files import source_file_name
+from fleetlens.session import parallelism
 from fleetlens.sources.locations import Location
 
 PARALLEL_REQUESTS = 16
 OBJECTS_IN_MEMORY = 256
+NAMES_PER_TASK = 10_000
 UPLOADS = "_uploads"
+# Names that mark a finished job, a checksum or an unfinished upload, and so hold no data.
+IGNORED_NAMES = ("_SUCCESS", ".*.crc", "*._COPYING_", "*.partial")
 
 # Stores in which an object appears whole or not at all, and a rename would be a second copy.
 _ATOMIC_STORES = ("s3", "gcs")
+# Hadoop's `fs.s3a.` settings, and what PyArrow calls them.
+_S3_SETTINGS = {
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+}
 
+log = logging.getLogger(__name__)
 
-def write_objects(rows: DataFrame, root: str, name: str, content: str) -> DataFrame:
+
+@dataclass(frozen=True)
+class _Store:
+    """All that a task needs to reach a folder or bucket."""
+
+    uri: str
+    s3_settings: dict[str, str] = field(default_factory=dict, repr=False)
+
+    @classmethod
+    def at(cls, spark: SparkSession, root: str) -> "_Store":
+        if not re.match(r"s3[an]?://", root):
+            return cls(Location(spark, root).uri)
+        conf, bucket = spark._jsparkSession.sessionState().newHadoopConf(), urlsplit(root).netloc
+
+        def setting(name: str) -> str | None:
+            return conf.get(f"fs.s3a.bucket.{bucket}.{name}") or conf.get(f"fs.s3a.{name}")
+
+        settings = {ours: setting(name) for name, ours in _S3_SETTINGS.items() if setting(name)}
+        if setting("connection.ssl.enabled") == "false":
+            settings["scheme"] = "http"
+        return cls(f"s3://{root.partition('://')[2].rstrip('/')}", settings)
+
+    def open(self) -> tuple[fs.FileSystem, str]:
+        if self.s3_settings:
+            return fs.S3FileSystem(**self.s3_settings), unquote(self.uri.removeprefix("s3://"))
+        return fs.FileSystem.from_uri(self.uri)
+
+
+def write_objects(
+    rows: DataFrame, root: str, name: str, content: str, renames: bool = True
+) -> DataFrame:
     """`rows` without their `content`, which computing the result writes to `<root>/<name>`.
 
     Names must be distinct and free of folders. An object is replaced whole, so a task that is
-    run twice does no harm.
+    run twice does no harm. In a bucket, or without `renames`, it goes straight to its final name.
     """
-    write = partial(_write_batches, _store_uri(rows.sparkSession, root), name, content)
+    write = partial(_write_batches, _Store.at(rows.sparkSession, root), name, content, renames)
     return rows.mapInArrow(write, rows.drop(content).schema)
 
 
 def fetch_objects(rows: DataFrame, root: str, name: str, content: str) -> DataFrame:
     """`rows` with the bytes of `<root>/<name>` as `content`, null if there is no such object."""
-    fetch = partial(_fetch_batches, _store_uri(rows.sparkSession, root), name, content)
+    fetch = partial(_fetch_batches, _Store.at(rows.sparkSession, root), name, content)
     return rows.mapInArrow(fetch, StructType([*rows.schema, StructField(content, BinaryType())]))
 
 
-def scan_objects(spark: SparkSession, root: str) -> DataFrame:
-    """The `file_name` and `content` of each file in a flat folder, empty ones included.
+def list_objects(spark: SparkSession, root: str, recursive: bool = False) -> dict[str, int]:
+    """The size of each file by its path below `root`."""
+    store, path = _Store.at(spark, root).open()
+    listing = store.get_file_info(fs.FileSelector(path, recursive=recursive))
+    return {item.path[len(path) :].lstrip("/"): item.size for item in listing if item.is_file}
+
+
+def spread_names(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """A sorted column `file_name`, in as many tasks as it takes to open these files."""
+    tasks = max(min(len(names), parallelism(spark)), len(names) // NAMES_PER_TASK, 1)
+    table = pa.table({"file_name": pa.array(names, pa.string())})
+    spread = spark.createDataFrame(table).repartitionByRange(tasks, "file_name")
+    return spread.sortWithinPartitions("file_name")
+
 
-    As everywhere in Spark, files whose names start with a dot or an underscore are hidden. The
-    contents are read in parallel; one extra task lists the folder for the names of empty files.
+def name_pattern(wildcards: Sequence[str]) -> str:
+    """A regular expression, for Python and Java alike, for names with `*` and `?` in them."""
+    escaped = (re.escape(name).replace(r"\*", ".*").replace(r"\?", ".") for name in wildcards)
+    return f"(?s)^(?:{'|'.join(escaped)})$"
+
+
+def scan_objects(spark: SparkSession, root: str, ignore: Sequence[str] = IGNORED_NAMES) -> DataFrame:
+    """The `file_name` and `content` of each file in a flat folder, by name, empty ones included.
+
+    The folder is listed once, and only the names that match `ignore` are skipped, with a warning.
     """
-    filled = spark.read.format("binaryFile").load(root)
-    list_empty = partial(_empty_objects, _store_uri(spark, root))
-    empty = spark.range(0, 1, numPartitions=1).mapInArrow(list_empty, schemas.BINARY_FILES)
-    return empty.union(filled.select(source_file_name(), "content"))
+    names, ignored = list_objects(spark, root), re.compile(name_pattern(ignore)).match
+    report_skipped(root, [name for name in names if ignored(name)])
+    wanted = spread_names(spark, [name for name in names if not ignored(name)])
+    return fetch_objects(wanted, root, "file_name", "content")
+
+
+def report_skipped(root: str, names: Sequence[str]) -> None:
+    """Warn that these files of a folder are not read."""
+    if names:
+        log.warning("skipped %d files in %s, such as %s", len(names), root, sorted(names)[:10])
+
 
+def prefix_test(spark: SparkSession, root: str, prefix: bytes) -> Callable[[], Callable]:
+    """For tasks: opens the store, and returns a test of whether the file at a URI starts so."""
+    address = _Store.at(spark, root)
 
-def _store_uri(spark: SparkSession, root: str) -> str:
-    return re.sub(r"\As3[an]:", "s3:", Location(spark, root).uri)
+    def open_test() -> Callable[[str], bool]:
+        store, _ = address.open()
+
+        def starts_so(uri: str) -> bool:
+            parts = urlsplit(uri)
+            bucket = parts.netloc if store.type_name in _ATOMIC_STORES else ""
+            with store.open_input_file(bucket + unquote(parts.path)) as stream:
+                return stream.read(len(prefix)) == prefix
+
+        return starts_so
+
+    return open_test
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +152,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _object_path(root: str, name: str) -> str:
-    if "/" in name or name in ("", ".", ".."):
+    if any(part in ("", ".", "..") for part in name.split("/")):
         raise ValueError(f"{name!r} is not a plain object name")
     return f"{root}/{name}"
 
@@ -84,10 +168,10 @@ def _request_map(store: fs.FileSystem) -> Iterator[Callable]:
 
 
 def _write_batches(
-    uri: str, name: str, content: str, batches: Iterator[pa.RecordBatch]
+    address: _Store, name: str, content: str, renames: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    store, root = fs.FileSystem.from_uri(uri)
-    in_place = store.type_name in _ATOMIC_STORES
+    store, root = address.open()
+    in_place = not renames or store.type_name in _ATOMIC_STORES
     if not in_place:
         store.create_dir(f"{root}/{UPLOADS}")
 
@@ -106,9 +190,9 @@ def _write_batches(
 
 
 def _fetch_batches(
-    uri: str, name: str, content: str, batches: Iterator[pa.RecordBatch]
+    address: _Store, name: str, content: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    store, root = fs.FileSystem.from_uri(uri)
+    store, root = address.open()
 
     def get(object_name: str) -> bytes | None:
         try:
@@ -124,11 +208,3 @@ def _fetch_batches(
             names = chunk.column(name).dictionary_encode()
             found = pa.array(request(get, names.dictionary.to_pylist()), pa.binary())
             yield chunk.append_column(content, found.take(names.indices))
-
-
-def _empty_objects(uri: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store, root = fs.FileSystem.from_uri(uri)
-    listing = store.get_file_info(fs.FileSelector(root))
-    names = [item.base_name for item in listing if item.size == 0 and item.base_name[0] not in "._"]
-    contents = pa.repeat(pa.scalar(b""), len(names))
-    yield pa.record_batch({"file_name": pa.array(names, pa.string()), "content": contents})

@@ -2,7 +2,8 @@
 
 import math
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from fleetlens.operators.photos import first_photo_within, latest_photos
 from fleetlens.session import parallelism
 from fleetlens.sources.files import stream_files
 from fleetlens.sources.lake import lake_files
-from fleetlens.sources.objects import fetch_objects, write_objects
+from fleetlens.sources.objects import fetch_objects, list_objects, spread_names, write_objects
 from fleetlens.sources.photos import open_photos
 from fleetlens.sources.scratch import cached
 from fleetlens.sources.tables import AppendTable, Load
@@ -83,30 +84,39 @@ class DronePublish(PhotoPublish):
 class ImageStore(StreamJob):
     """Keep each photo of the image topic as `<root>/<key><suffix>`; the highest offset wins.
 
-    A manifest of the objects and the rejected records are kept under `<root>/_store`.
+    The `manifest` of the objects, with the job's position, and the `quarantine` need atomic
+    renames. They are under `<root>/_store` unless they are set, as they must be for a bucket.
     """
 
     topic: str
     root: str
     suffix: str = OBJECT_SUFFIX
+    manifest: str | None = None
+    quarantine: str | None = None
+
+    renames: ClassVar[bool] = True
 
     def __post_init__(self):
         if not re.fullmatch(r"(\.[A-Za-z0-9]+)+", self.suffix):
             raise ValueError(f"{self.suffix!r} is not a file suffix such as {OBJECT_SUFFIX}")
+        if re.match(r"(s3[an]?|gs)://", self.root) and not (self.manifest and self.quarantine):
+            raise ValueError("a bucket needs a manifest and a quarantine outside of it")
+        manifest = self.manifest or f"{self.root}/_store/manifest"
+        quarantine = self.quarantine or f"{self.root}/_store/quarantine"
         entry = "object_name STRING, msg_offset BIGINT"
         reject = f"{schemas.BINARY_TOPIC}, reject_reason STRING"
-        self.manifest = AppendTable(self.spark, f"{self.root}/_store/manifest", entry)
-        self.rejects = AppendTable(self.spark, f"{self.root}/_store/quarantine", reject)
+        self.written = AppendTable(self.spark, manifest, entry)
+        self.rejects = AppendTable(self.spark, quarantine, reject)
         self._highest_offset = -math.inf
 
     @property
     def home(self) -> str:
-        return self.root
+        return self.manifest or self.root
 
     def start(self, until_caught_up: bool = False) -> StreamingQuery:
-        if self.manifest.loads():
+        if self.written.loads():
             highest = F.zeroifnull(F.max("msg_offset"))
-            self._highest_offset = self.manifest.read().agg(highest).first()[0]
+            self._highest_offset = self.written.read().agg(highest).first()[0]
         return super().start(until_caught_up)
 
     def source(self) -> DataFrame:
@@ -118,21 +128,50 @@ class ImageStore(StreamJob):
         first, last = rows.agg(F.min("msg_offset"), F.max("msg_offset")).first()
         if first < self._highest_offset:
             # Only a batch that comes out of order can hold photos that are replaced already.
-            stored = self.manifest.read().where(F.col("msg_offset") > first)
+            stored = self.written.read().where(F.col("msg_offset") > first)
             replaced = F.expr("object_name = stored_name AND msg_offset < stored_offset")
             photos = photos.join(stored.toDF("stored_name", "stored_offset"), replaced, "left_anti")
         self._highest_offset = max(self._highest_offset, last)
-        self.manifest.append(write_objects(photos, self.root, "object_name", "payload"), load)
+        entries = write_objects(photos, self.root, "object_name", "payload", self.renames)
+        self.written.append(entries, load)
         self.rejects.append(rows.where(~is_valid()), load)
 
     def result(self) -> DataFrame:
         """The `object_name` of each object, and its `content` as read from the store."""
         # Spark would size the tasks by the names, which say nothing of the bytes behind them.
-        names = self.manifest.read().repartition(parallelism(self.spark), "object_name")
+        names = self.written.read().repartition(parallelism(self.spark), "object_name")
         names = names.select("object_name").distinct()
         return fetch_objects(names, self.root, "object_name", "content")
 
 
+@dataclass(kw_only=True)
+class BucketSync(ImageStore):
+    """Keep a bucket that already holds photos current, and put nothing but photos into it.
+
+    Each is written straight to its final name. The first start notes which objects were there.
+    """
+
+    manifest: str = field()
+    quarantine: str = field()
+
+    renames = False
+
+    def start(self, until_caught_up: bool = False) -> StreamingQuery:
+        if not self.written.has(found := Load("Found")):
+            names = spread_names(self.spark, list(list_objects(self.spark, self.root)))
+            no_offset = F.lit(None).cast("bigint")
+            self.written.append(names.toDF("object_name").withColumn("msg_offset", no_offset), found)
+        return super().start(until_caught_up)
+
+    def result(self) -> DataFrame:
+        """Each object, its `last_offset`, and whether it was 'kept', 'overwritten' or 'created'."""
+        last, was_there = F.max("msg_offset"), F.bool_or(F.isnull("msg_offset"))
+        state = F.when(last.isNull(), "kept").when(was_there, "overwritten").otherwise("created")
+        entries = self.written.read().repartition(parallelism(self.spark), "object_name")
+        objects = entries.groupBy("object_name").agg(last.alias("last_offset"), state.alias("state"))
+        return fetch_objects(objects, self.root, "object_name", "content")
+
+
 @dataclass(kw_only=True)
 class PhotoMatch(StreamJob):
     """Pair each message that names a photo with the first such photo to arrive near it.

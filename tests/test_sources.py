@@ -147,11 +147,27 @@ def test_a_remote_store_gets_its_requests_from_several_threads(tmp_path, monkeyp
     names = [str(number) for number in range(600)]
     rows = pa.record_batch({"name": names, "content": [name.encode() for name in names]})
 
-    written = list(objects._write_batches("remote:", "name", "content", [rows]))
-    fetched = objects._fetch_batches("remote:", "name", "content", written)
+    address = objects._Store("remote:")
+    written = list(objects._write_batches(address, "name", "content", True, [rows]))
+    fetched = objects._fetch_batches(address, "name", "content", written)
     assert pa.Table.from_batches(fetched).to_pydict() == rows.to_pydict()
 
 
+def test_a_bucket_is_opened_with_the_sessions_settings(spark, monkeypatch):
+    session = spark.newSession()
+    # The endpoints and keys are made up for the test.
+    session.conf.set("fs.s3a.endpoint", "all.example")
+    session.conf.set("fs.s3a.bucket.photos.endpoint", "photos.example")
+    session.conf.set("fs.s3a.access.key", "made-up-id")
+    session.conf.set("fs.s3a.secret.key", "made-up-secret")
+    monkeypatch.setattr(objects, "fs", SimpleNamespace(S3FileSystem=dict))
+
+    address = objects._Store.at(session, "s3a://photos/fleet/")
+    keys = {"access_key": "made-up-id", "secret_key": "made-up-secret"}
+    assert address.open() == ({"endpoint_override": "photos.example", **keys}, "photos/fleet")
+    assert "made-up-secret" not in repr(address)
+
+
 def test_no_object_is_written_outside_its_store(spark, tmp_path):
     rows = frame(spark, schemas.BINARY_FILES, [("../outside", b"x")])
     with pytest.raises(PySparkException, match="not a plain object name"):
@@ -159,10 +175,11 @@ def test_no_object_is_written_outside_its_store(spark, tmp_path):
     assert not (tmp_path / "outside").exists()
 
 
-def test_a_scan_finds_empty_files_too(spark, tmp_path):
-    files = {"7.jpg": b"\xff", "8.jpg": b"", "7 (copie) +é%20.jpg": b"x"}
+def test_a_scan_finds_empty_and_hidden_files_too(spark, tmp_path, caplog):
+    files = {"7.jpg": b"\xff", "8.jpg": b"", "7 (copie) +é%20.jpg": b"x", "_8.jpg": b"y", ".a": b""}
     folder = add_files(tmp_path, files | {"_SUCCESS": b"", ".partial": b"x"})
     assert_same_rows(objects.scan_objects(spark, folder), files.items())
+    assert "skipped 2 files" in caplog.text
 
 
 def test_intermediate_results_depend_on_no_executor(spark):
