@@ -89,6 +89,7 @@ SETTINGS = {
     "root": "folder or bucket of the stored photos",
     "manifest": "table of the stored photos, which also keeps the job's position",
     "ignore": "names of files to skip, with * and ? as wildcards",
+    "key_by_drone": "key each message by its drone, so that Kafka keeps each drone's order",
     "suffix": "ending of the stored photos' names",
     "checkpoint": "where the position is kept, if not inside the main output",
     "interval": "seconds between batches",
@@ -187,10 +188,14 @@ def _settings(job: Callable) -> list[inspect.Parameter]:
 
 
 def _add_option(command: argparse.ArgumentParser, setting: inspect.Parameter) -> None:
+    flag = f"--{setting.name.replace('_', '-')}"
+    if setting.annotation is bool:
+        command.add_argument(flag, action="store_true", help=SETTINGS[setting.name])
+        return
     required = setting.default is setting.empty
     default = None if required else setting.default
     command.add_argument(
-        f"--{setting.name.replace('_', '-')}",
+        flag,
         type=next(iter(typing.get_args(setting.annotation)), setting.annotation),
         nargs="*" if typing.get_origin(setting.annotation) is tuple else None,
         required=required,

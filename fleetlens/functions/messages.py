@@ -35,6 +35,11 @@ def drone_bucket(buckets: int) -> Column:
     return F.pmod(drone_key(), F.lit(buckets)).cast("int")
 
 
+def topic_key() -> Column:
+    """The drone as a record's `msg_key`."""
+    return F.col("drone_id").cast("string").alias("msg_key")
+
+
 def is_violation() -> Column:
     """Any code is a violation, be it zero, negative or fractional."""
     return F.col("violation_code").isNotNull()

@@ -1,23 +1,105 @@
 """Folders of UTF-8 text files, line by line. Large files are read in splits, by several tasks."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetlens import schemas
+from fleetlens.functions.delimited import text_lines
+from fleetlens.sources import objects
 from fleetlens.sources.files import TEXT, source_file_name, stream_files
 from fleetlens.sources.locations import Location
+from fleetlens.sources.tables import AppendTable, Load
+
+BYTE_ORDER_MARK = "\ufeff"
 
+# Names that Spark's file source hides or can't open.
+_PASSED_OVER = r"^[._]|:|\._COPYING_$"
+# Spark finds no line in a file that holds only a byte order mark.
+_MARK_SIZE = len(BYTE_ORDER_MARK.encode())
 
-def stream_lines(spark: SparkSession, folder: str, limit: int | None = None) -> DataFrame:
-    """The `file_name`, `payload` and `split` of each line of the present and future files.
 
-    A line ends at LF, CRLF or a lone CR. Blank lines are kept, which rules out the CSV reader.
+class TextFolder:
+    """The present and future files of a folder, but for those whose names match `ignore`.
+
+    Spark's file source reads nearly all of them. Those that it would pass over are read by name
+    into the table `inbox`, which is streamed alongside. Folders whose names start with a dot or an
+    underscore are taken for work in progress. Whatever is `skipped` is logged. A name that ends
+    like a compressed file's, such as in `.gz`, is taken at its word.
     """
-    split = F.struct(
-        F.xxhash64("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("start"),
-    )
-    lines = stream_files(Location(spark, folder), "payload STRING", TEXT, limit)
-    return lines.select(source_file_name().alias("file_name"), "payload", split.alias("split"))
+
+    def __init__(self, spark: SparkSession, path: str, inbox: str, ignore: Sequence[str]):
+        self.spark, self.root = spark, Location(spark, path)
+        self.skipped: set[str] = set()
+        self._inbox = AppendTable(spark, inbox, schemas.TEXT_FILES)
+        self._ignored = objects.name_pattern(ignore)
+
+    def stream_lines(self, limit: int | None = None, keep_mark: bool = True) -> DataFrame:
+        """The `file_name`, `payload` and `split` of each line, with a file's byte order mark.
+
+        A line ends at LF, CRLF or a lone CR. Blank lines are kept, which rules out the CSV reader.
+        """
+        name, path = source_file_name(), F.col("_metadata.file_path")
+        start, payload = F.col("_metadata.file_block_start"), F.col("payload")
+        by_name = name.rlike(_PASSED_OVER) | (F.col("_metadata.file_size") == _MARK_SIZE)
+        if keep_mark:
+            lost_mark = self._opens_marked_file(F.when(start == 0, path))
+            payload = F.concat(F.when(lost_mark, BYTE_ORDER_MARK).otherwise(""), payload)
+        lines = stream_files(self.root, "payload STRING", TEXT, limit)
+        lines = lines.where(~by_name & ~name.rlike(self._ignored))
+        lines = lines.select(name, payload, _split(path, start))
+
+        self._inbox.root.create_folder()
+        others = stream_files(self._inbox.root, schemas.TEXT_FILES, limit=limit).select(
+            F.substring_index("file_name", "/", -1),
+            F.explode(text_lines(F.col("content"))),
+            _split(F.col("file_name"), F.lit(0).cast("bigint")),
+        )
+        return lines.union(others).toDF("file_name", "payload", "split")
+
+    def sweep(self) -> None:
+        """Read the new files that Spark's source passes over into the inbox."""
+        wanted, skipped = set(), set()
+        for path, size in objects.list_objects(self.spark, self.root.path, recursive=True).items():
+            *folders, name = path.split("/")
+            if re.match(self._ignored, name) or any(folder[0] in "._" for folder in folders):
+                skipped.add(path)
+            elif size == _MARK_SIZE or re.search(_PASSED_OVER, name):
+                wanted.add(path)
+        objects.report_skipped(self.root.path, list(skipped - self.skipped))
+        self.skipped = skipped
+        if wanted:
+            wanted -= {row[0] for row in self._inbox.read().select("file_name").collect()}
+        if wanted:
+            names = objects.spread_names(self.spark, list(wanted))
+            files = objects.fetch_objects(names, self.root.path, "file_name", "content")
+            load = Load("Sweep", len(self._inbox.loads()))
+            self._inbox.append(files.withColumn("content", F.col("content").cast("string")), load)
+
+    def _opens_marked_file(self, path: Column) -> Column:
+        """True for the first line of a file that starts with the mark, which Spark cuts off."""
+        open_test = objects.prefix_test(self.spark, self.root.path, BYTE_ORDER_MARK.encode())
+
+        @F.arrow_udf("boolean")
+        def opens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            is_marked, previous = open_test(), None
+            for paths in batches:
+                runs, found = pc.run_end_encode(paths), np.zeros(len(paths), bool)
+                for first, file in zip([0, *runs.run_ends.to_pylist()], runs.values.to_pylist()):
+                    found[first] = file not in (None, previous) and is_marked(file)
+                    previous = file
+                yield pa.array(found)
+
+        return opens.asNondeterministic()(path)
+
+
+def _split(path: Column, start: Column) -> Column:
+    return F.struct(F.xxhash64(path).alias("file"), start.alias("start"))
 
 
 def numbered_lines(lines: DataFrame, skip_header: bool = False) -> DataFrame:

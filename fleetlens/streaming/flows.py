@@ -14,6 +14,7 @@ from fleetlens.functions.photos import OBJECT_SUFFIX, size_and_md5
 from fleetlens.operators.alerts import RECIPIENT, SENDER, route_counts
 from fleetlens.operators.decoding import decode_messages
 from fleetlens.operators.fleet import fleet_report
+from fleetlens.sources.objects import IGNORED_NAMES
 from fleetlens.sources.topics import open_topic
 from fleetlens.streaming.alerts import AlertRouting, PhotoOutbox
 from fleetlens.streaming.history import HistoryArchive, HistoryLoad, HistoryPublish
@@ -107,10 +108,11 @@ class LogsToReport(Flow):
 
     folder: str
     topic: str | None = None
+    ignore: tuple[str, ...] = IGNORED_NAMES
 
     def __post_init__(self):
         topic = self.topic or self.path("topic")
-        self.replay = self.add_stage(LogReplay, folder=self.folder, topic=topic)
+        self.replay = self.add_stage(LogReplay, folder=self.folder, topic=topic, ignore=self.ignore)
         lake, quarantine = self.path("lake"), self.path("quarantine")
         self.ingest = self.add_stage(TelemetryIngest, topic=topic, lake=lake, quarantine=quarantine)
 
@@ -183,10 +185,13 @@ class HistoryFilesToTable(Flow):
 
     folder: str
     topic: str | None = None
+    ignore: tuple[str, ...] = IGNORED_NAMES
 
     def __post_init__(self):
         topic, archive = self.topic or self.path("topic"), self.path("archive")
-        self.publishing = self.add_stage(HistoryPublish, folder=self.folder, topic=topic)
+        self.publishing = self.add_stage(
+            HistoryPublish, folder=self.folder, topic=topic, ignore=self.ignore
+        )
         self.archiving = self.add_stage(HistoryArchive, topic=topic, archive=archive)
         table, quarantine = self.path("table"), self.path("quarantine")
         self.loading = self.add_stage(

@@ -9,14 +9,14 @@ from fleetlens.sources.files import VERBATIM_CSV, stream_files
 from fleetlens.sources.locations import Location
 from fleetlens.sources.tables import AppendTable, Load
 from fleetlens.streaming.job import StreamJob
-from fleetlens.streaming.telemetry import LogReplay
+from fleetlens.streaming.telemetry import LinePublish
 
 ARCHIVE = "msg_key STRING, payload STRING"
 HISTORY = "drone_id DOUBLE, stat_message DOUBLE, address STRING, violation_code DOUBLE"
 
 
 @dataclass(kw_only=True)
-class HistoryPublish(LogReplay):
+class HistoryPublish(LinePublish):
     """Publish all lines of a folder of history files to a topic, except each file's header."""
 
     has_header = True

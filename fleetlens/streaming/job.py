@@ -1,6 +1,8 @@
 """What all stream jobs share: their schedule, their position, and the handling of a batch."""
 
 import logging
+import threading
+import time
 import uuid
 from abc import ABC, abstractmethod
 from contextlib import nullcontext
@@ -12,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.sources.locations import Location
+from fleetlens.sources.objects import IGNORED_NAMES
 from fleetlens.sources.scratch import cached
 from fleetlens.sources.tables import Load
+from fleetlens.sources.text_files import TextFolder
 from fleetlens.sources.topics import KAFKA_SCHEME, open_topic
 
 PREVIEW_RECORDS = 10
@@ -136,3 +140,32 @@ class StreamJob(ABC):
             raise ValueError("a job that publishes to Kafka needs a checkpoint folder")
         default = f"{self.home}/_checkpoints/{type(self).__name__}"
         return Location(self.spark, self.checkpoint or default)
+
+
+@dataclass(kw_only=True)
+class FolderJob(StreamJob):
+    """A stream job on the lines of a `folder` of text files, but for the names to `ignore`."""
+
+    folder: str
+    ignore: tuple[str, ...] = IGNORED_NAMES
+
+    @cached_property
+    def files(self) -> TextFolder:
+        """The folder, with its inbox beside the job's position."""
+        return TextFolder(self.spark, self.folder, (self._checkpoint / "inbox").path, self.ignore)
+
+    def start(self, until_caught_up: bool = False) -> StreamingQuery:
+        self.files.sweep()
+        query = super().start(until_caught_up)
+        if not until_caught_up:
+            threading.Thread(target=self._keep_sweeping, args=(query,), daemon=True).start()
+        return query
+
+    def _keep_sweeping(self, query: StreamingQuery) -> None:
+        time.sleep(self.interval)
+        while query.isActive:
+            try:
+                self.files.sweep()
+            except Exception:
+                log.exception("could not sweep %s; the next sweep will try again", self.folder)
+            time.sleep(self.interval)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetlens import schemas
 from fleetlens.functions.clock import MICROS, arrival_day, arrival_micros, utc_day
 from fleetlens.functions.json_text import message_json
-from fleetlens.functions.messages import is_valid, names_photo
+from fleetlens.functions.messages import is_valid, names_photo, topic_key
 from fleetlens.functions.photos import OBJECT_SUFFIX, image_reject_reason, photo_key, size_bytes
 from fleetlens.operators.decoding import messages_with
 from fleetlens.operators.photos import first_photo_within, latest_photos
@@ -65,6 +65,7 @@ class DronePublish(PhotoPublish):
     """Send stored messages as the drones did: as JSON to `topic`, with their photos alongside."""
 
     lake: str
+    key_by_drone: bool = False
 
     rereads_batch = False
 
@@ -76,7 +77,9 @@ class DronePublish(PhotoPublish):
         return stream_files(lake_files(self.spark, self.lake), schemas.LAKE, limit=self.batch_limit)
 
     def process(self, rows: DataFrame, load: Load) -> None:
-        self.telemetry.publish(rows.select("msg_offset", message_json().alias("payload")), load)
+        key = [topic_key()] if self.key_by_drone else []
+        records = rows.select("msg_offset", *key, message_json().alias("payload"))
+        self.telemetry.publish(records, load)
         super().process(rows.where(names_photo()), load)
 
 

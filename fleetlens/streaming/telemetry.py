@@ -8,23 +8,22 @@ from pyspark.sql import functions as F
 
 from fleetlens import schemas
 from fleetlens.functions.clock import DAY, arrival_lag, message_day, utc_day
-from fleetlens.functions.messages import is_valid
+from fleetlens.functions.messages import is_valid, topic_key
 from fleetlens.operators.decoding import decode_messages
 from fleetlens.operators.lake import spare_offset, unseen_messages
 from fleetlens.session import parallelism
 from fleetlens.sources.files import stream_files
 from fleetlens.sources.locations import Location
 from fleetlens.sources.tables import AppendTable, Load
-from fleetlens.sources.text_files import numbered_lines, stream_lines
+from fleetlens.sources.text_files import numbered_lines
 from fleetlens.sources.topics import create_topic
-from fleetlens.streaming.job import StreamJob
+from fleetlens.streaming.job import FolderJob, StreamJob
 
 
 @dataclass(kw_only=True)
-class LogReplay(StreamJob):
-    """Publish every line of a folder of drone logs to a topic, unchanged and unchecked."""
+class LinePublish(FolderJob):
+    """A job that publishes the lines of a folder to a topic, without keys."""
 
-    folder: str
     topic: str
 
     rereads_batch = False
@@ -38,7 +37,7 @@ class LogReplay(StreamJob):
         return self.topic
 
     def source(self) -> DataFrame:
-        return stream_lines(self.spark, self.folder, self.batch_limit).drop("file_name")
+        return self.files.stream_lines(self.batch_limit, not self.has_header).drop("file_name")
 
     def process(self, rows: DataFrame, load: Load) -> None:
         self.output.publish(numbered_lines(rows, self.has_header), load)
@@ -47,6 +46,22 @@ class LogReplay(StreamJob):
         return self.output.read()
 
 
+@dataclass(kw_only=True)
+class LogReplay(LinePublish):
+    """Publish every line of a folder of drone logs to a topic, unchanged and unchecked.
+
+    With `key_by_drone`, a valid message gets its drone as key, so that Kafka keeps their order.
+    """
+
+    key_by_drone: bool = False
+
+    def process(self, rows: DataFrame, load: Load) -> None:
+        lines = numbered_lines(rows)
+        if self.key_by_drone:
+            lines = decode_messages(lines).select(*lines.columns, topic_key())
+        self.output.publish(lines, load)
+
+
 @dataclass(kw_only=True)
 class TelemetryIngest(StreamJob):
     """Append the valid messages of a topic to the lake, raw and typed, and quarantine the rest."""
@@ -153,13 +168,12 @@ class RawLakeUpgrade(StreamJob):
 
 
 @dataclass(kw_only=True)
-class LogBackfill(StreamJob):
+class LogBackfill(FolderJob):
     """Add to the lake those messages of a folder of drone logs that it doesn't have.
 
     They were never in a topic, so they get offsets of their own, below zero and below all others.
     """
 
-    folder: str
     lake: str
     quarantine: str
     interval: float = 600
@@ -179,7 +193,7 @@ class LogBackfill(StreamJob):
         return self.lake
 
     def source(self) -> DataFrame:
-        lines = stream_lines(self.spark, self.folder, self.batch_limit).drop("split")
+        lines = self.files.stream_lines(self.batch_limit).drop("split")
         # Logs are of all sizes, so their lines are dealt out evenly before they are parsed.
         return _typed_or_raw(lines.repartition(parallelism(self.spark)))
 

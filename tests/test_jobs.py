@@ -3,6 +3,7 @@
 import hashlib
 import json
 import logging
+import time
 from pathlib import Path
 
 import pytest
@@ -104,6 +105,36 @@ def test_logs_are_replayed_line_by_line_and_only_once(spark, tmp_path, paths):
     assert_same_rows(topic.select("msg_key", "payload"), [(None, line) for line in lines])
 
 
+def test_no_name_hides_a_log_and_no_byte_order_mark_is_cut(spark, tmp_path, paths):
+    names = ["_a", ".a", "_b=1", "é 7 +%41#?.jsonl", "12:30.jsonl", "[x]"]
+    files = {name: f"\ufeff{name}\n\ufeffagain\nend" for name in names} | {"bare": "\ufeff"}
+    add_files(tmp_path / "folder", files | {"_SUCCESS": "x", "upload.partial": "x"})
+    job = telemetry.LogReplay(spark, **paths("folder", "topic"))
+    job.catch_up()
+    lines = [(line,) for content in files.values() for line in content.split("\n")]
+    assert_same_rows(job.catch_up().select("payload"), lines)
+    assert job.files.skipped == {"_SUCCESS", "upload.partial"}
+
+
+def test_a_running_job_notices_a_hidden_file_and_drops_its_header(spark, tmp_path, paths):
+    add_files(tmp_path / "folder", {})
+    job = history.HistoryPublish(spark, **paths("folder", "topic"), interval=0.2)
+    query, deadline = job.start(), time.monotonic() + 120
+    try:
+        Path(add_files(tmp_path, {"new": "header\nline"}), "new").rename(tmp_path / "folder/_late")
+        while not job.output.table.loads() and time.monotonic() < deadline:
+            time.sleep(0.2)
+    finally:
+        query.stop()
+    assert_same_rows(job.result().select("payload"), [("line",)])
+
+
+def test_logs_can_be_keyed_by_drone(spark, tmp_path, paths):
+    add_files(tmp_path / "folder", {"a": f"{payload(drone_id=7)}\n{{"})
+    topic = telemetry.LogReplay(spark, **paths("folder", "topic"), key_by_drone=True).catch_up()
+    assert_same_rows(topic.select("msg_key", "payload"), [("7.0", payload(drone_id=7)), (None, "{")])
+
+
 def test_a_file_that_is_read_in_splits_loses_only_its_header(spark, tmp_path, paths):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "64")
@@ -196,9 +227,9 @@ def send_alerts(folder: Path, *offsets: int) -> None:
     """Alerts of one drone, an hour apart. Its battery is empty at the even offsets."""
     rows = []
     for offset in offsets:
-        time = START + 3600 * offset
-        text = payload(violation_code=4, time=time, battery=offset % 2)
-        rows.append((offset, instant(time), None, text))
+        sent = START + 3600 * offset
+        text = payload(violation_code=4, time=sent, battery=offset % 2)
+        rows.append((offset, instant(sent), None, text))
     add_part(folder / "topic", schemas.TEXT_TOPIC, rows)
 
 
