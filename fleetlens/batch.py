@@ -8,21 +8,21 @@ import json
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens import schemas
 from fleetlens.functions.clock import message_day
 from fleetlens.functions.delimited import flat_line
 from fleetlens.functions.json_text import message_json
-from fleetlens.functions.messages import COLD_BELOW, HOT_ABOVE, is_violation, names_photo
+from fleetlens.functions.messages import COLD_BELOW, HOT_ABOVE, is_valid, is_violation, names_photo
 from fleetlens.functions.photos import size_bytes
 from fleetlens.models import DEFAULT_SPLIT, code_suggestion, failure_risk, forecast
 from fleetlens.operators import fleet, sketches
 from fleetlens.operators.decoding import decode_flat, rejected_records
 from fleetlens.operators.lake import distinct_messages
 from fleetlens.operators.tracks import status_history
-from fleetlens.sources.lake import read_flat_store, read_lake
+from fleetlens.sources.lake import Lake, read_flat_store, read_lake, read_lake_records
 from fleetlens.sources.locations import Location
 from fleetlens.sources.objects import IGNORED_NAMES, scan_objects
 from fleetlens.sources.photos import open_photos
@@ -36,21 +36,26 @@ log = logging.getLogger(__name__)
 
 
 def report_lake(
-    spark: SparkSession, *, lake: str, cold_below: float = COLD_BELOW, hot_above: float = HOT_ABOVE
+    spark: SparkSession,
+    *,
+    lake: str,
+    first: str | None = None,
+    last: str | None = None,
+    cold_below: float = COLD_BELOW,
+    hot_above: float = HOT_ABOVE,
 ) -> DataFrame:
-    """Answer the five fleet questions from the lake."""
-    return fleet.fleet_report(read_lake(spark, lake), cold_below=cold_below, hot_above=hot_above)
+    """Answer the five fleet questions from a typed or raw lake, or from some of its days."""
+    records = read_lake_records(spark, lake, first, last)
+    weather = {"cold_below": cold_below, "hot_above": hot_above}
+    if "reject_reason" in records.columns:
+        return _report_on(records, is_valid(), "%d raw rows were not valid messages", **weather)
+    return fleet.fleet_report(records, **weather)
 
 
 def report_flat_store(spark: SparkSession, *, store: str) -> DataFrame:
     """Answer the five fleet questions from flat records, and log how many were damaged."""
     records = decode_flat(read_flat_store(spark, store))
-    # Damaged lines are tallied under no drone, so that one scan counts them too.
-    sender = F.when(F.col("well_formed"), F.col("drone_id"))
-    tallies = materialize(fleet.tally(records.withColumn("drone_id", sender)))
-    damaged = tallies.where(F.isnull("drone_id")).agg(F.zeroifnull(F.sum("messages"))).first()[0]
-    log.log(logging.WARNING if damaged else logging.INFO, "%d lines were not well-formed", damaged)
-    return fleet.report_from_tallies(tallies.where(F.isnotnull("drone_id")))
+    return _report_on(records, F.col("well_formed"), "%d lines were not well-formed")
 
 
 def quarantine_rejects(spark: SparkSession, *, topic: str, quarantine: str) -> DataFrame:
@@ -88,6 +93,22 @@ def compact_lake(spark: SparkSession, *, lake: str, compacted: str) -> DataFrame
     return table.read()
 
 
+def merge_days(spark: SparkSession, *, lake: str, first: str, last: str) -> DataFrame:
+    """Rewrite the many small loads of some days into few files, in place and with all repeats.
+
+    Jobs can go on appending meanwhile. The replaced loads stay on disk, but are no longer read.
+    """
+
+    def keeps_every_row(before: DataFrame, written: DataFrame, _: Location) -> None:
+        if (found := written.count()) != (expected := before.count()):
+            raise RuntimeError(f"the merged days hold {found} of {expected} rows")
+
+    folders = Lake(spark, lake)
+    days = folders.days(first, last)
+    folders.rewrite(days, lambda rows, _: rows, keeps_every_row)
+    return folders.read(schemas.LAKE, days)
+
+
 def pack_files(
     spark: SparkSession, *, folder: str, table: str, ignore: tuple[str, ...] = IGNORED_NAMES
 ) -> DataFrame:
@@ -177,6 +198,15 @@ def forecast_violations(
     return rows
 
 
+def _report_on(records: DataFrame, usable: Column, complaint: str, **weather: float) -> DataFrame:
+    # Unusable records are tallied under no drone, so that one scan counts them too.
+    senders = records.withColumn("drone_id", F.when(usable, F.col("drone_id")))
+    tallies = materialize(fleet.tally(senders, **weather))
+    damaged = tallies.where(F.isnull("drone_id")).agg(F.zeroifnull(F.sum("messages"))).first()[0]
+    log.log(logging.WARNING if damaged else logging.INFO, complaint, damaged)
+    return fleet.report_from_tallies(tallies.where(F.isnotnull("drone_id")))
+
+
 def _publish(rows: DataFrame, path: str) -> DataFrame:
     table = SnapshotTable(rows.sparkSession, path, rows.schema)
     table.publish(rows)

@@ -54,6 +54,7 @@ BATCH_JOBS = {
     "export-json": batch.export_json,
     "export-flat": batch.export_flat,
     "compact": batch.compact_lake,
+    "merge-days": batch.merge_days,
     "pack": batch.pack_files,
     "tickets": batch.build_tickets,
     "status-history": batch.build_status_history,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fleetlens import schemas
+from fleetlens.sources.lake import read_lake
 
 TABLES = {
     "telemetry_lake": schemas.LAKE,
@@ -25,6 +26,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the dataset, with its declared schema."""
+    if name == "telemetry_lake":
+        return read_lake(spark, table_path(data_dir, name))
     table = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
     # A folder that a job wrote is split by columns that aren't part of the table.
     return table.select(*StructType.fromDDL(TABLES[name]).names)

@@ -1,6 +1,7 @@
 """File formats, and the reading of files as a table or as a stream."""
 
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -66,6 +67,21 @@ def stream_files(
     return reader.load(location.stream_path())
 
 
+def stored_columns(scan: DataFrame) -> set[str] | None:
+    """The columns in the footer of a Parquet scan's first file, or None if it has no files.
+
+    A declared column that the files lack would just read as null. This takes no Spark job.
+    """
+    spark, files = scan.sparkSession, scan._jdf.inputFiles()
+    if not len(files):
+        return None
+    java = partial(getattr, spark._jvm)
+    path = java("org.apache.hadoop.fs.Path")(java("java.net.URI")(files[0]))
+    reader = java("org.apache.parquet.hadoop.ParquetFileReader")
+    schema = reader.readFooter(spark._jsc.hadoopConfiguration(), path).getFileMetaData().getSchema()
+    return {schema.getFieldName(place) for place in range(schema.getFieldCount())}
+
+
 def source_file_name() -> Column:
     """The name of the file that a row is being read from."""
     # Spark reports the name as in a URI, where a plus sign stands for itself.

@@ -1,10 +1,115 @@
-"""The stores of past messages: the Parquet lake and the older flat records."""
+"""The stores of past messages: the Parquet lake and the older flat records.
+
+Jobs append to a lake in many small loads, split by day. Whole days can be rewritten into few files
+under `_rewrites`, while the jobs go on. Readers then take the rewritten files in place of the loads
+that these replace, together with any later loads.
+"""
+
+import json
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetlens import schemas
-from fleetlens.sources.files import PARQUET, TEXT, read_files
+from fleetlens.functions.messages import is_valid
+from fleetlens.operators.decoding import decode_messages
+from fleetlens.sources.files import PARQUET, TEXT, file_reader, read_files, stored_columns
 from fleetlens.sources.locations import Location
+from fleetlens.sources.tables import NULL_PARTITION, Load, no_rows
+
+# Ingest splits a lake by the day of arrival; other jobs by the day of the message's own time.
+DAY_COLUMNS = ("arrival_day", "day")
+
+
+class Lake:
+    """The folders of a lake, whichever job wrote it. It takes one rewrite at a time."""
+
+    INDEX = "_index.json"
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.root = spark, lake_files(spark, path)
+        self.rewrites = sorted(map(int, (self.root / "_rewrites").values_of("rewrite")))
+        # Per day's folder: the rewrite that holds it, and each writer's last load in there.
+        self._index: dict[str, tuple[int, dict[str, int]]] = {}
+        if self.rewrites:
+            latest = self.rewrite_folder(self.rewrites[-1])
+            self._index = json.loads((latest / self.INDEX).read_text())
+        visible = (name for name in self.root.child_names() if name[0] not in "._")
+        self._children = sorted({*visible, *self._index})
+
+    @property
+    def day_column(self) -> str | None:
+        """The column that the lake is split by, if any."""
+        keys = {name.partition("=")[0] for name in self._children}
+        return next((column for column in DAY_COLUMNS if column in keys), None)
+
+    def days(self, first: str | None = None, last: str | None = None) -> list[str]:
+        """The folders of the days from `first` to `last`, both given as YYYY-MM-DD."""
+        days = {name: name.removeprefix(f"{self.day_column}=") for name in self._children}
+        if any(name == day for name, day in days.items()):
+            raise ValueError(f"{self.root.path} is not split by day")
+        dated = {name: day for name, day in days.items() if day != NULL_PARTITION}
+        return [name for name, day in dated.items() if (first or day) <= day <= (last or day)]
+
+    def read(self, schema: str, days: Sequence[str] | None = None) -> DataFrame:
+        """The current rows of the lake, or of some `days`; other days are not even listed."""
+        if days is None and not self._index:
+            return read_files(self.root, schema)
+        names = self._children if days is None else days
+        paths = [self._parts(name)[0] if name in self._index else [name] for name in names]
+        return self._scan(schema, [path for own in paths for path in own])
+
+    def rewrite(
+        self,
+        days: Sequence[str],
+        change: Callable[[DataFrame, Location], DataFrame],
+        check: Callable[[DataFrame, DataFrame, Location], None],
+    ) -> None:
+        """Put `change(rows, draft)` in place of the rows of `days`, if `check` raises nothing.
+
+        `check` gets the old rows, the written ones and the draft. Nothing is deleted.
+        """
+        if not days:
+            return
+        number, column = max(self.rewrites, default=0) + 1, self.day_column
+        parts = {name: self._parts(name) for name in days}
+        paths = [path for own, _ in parts.values() for path in own]
+        day = F.regexp_extract("_metadata.file_path", rf".*/{column}=([0-9-]+)/", 1)
+        rows = self._scan(schemas.LAKE_WITH_TEXT, paths)
+        rows = rows.withColumn(column, day if paths else F.lit(""))
+        draft = self.root / f"_drafts/{uuid.uuid4().hex}"
+        changed = change(rows, draft).hint("rebalance", column).sortWithinPartitions(column, "time")
+        changed.write.partitionBy(column).parquet(draft.path)
+        check(rows, read_files(draft, schemas.LAKE), draft)
+        self._index |= {name: (number, last_loads) for name, (_, last_loads) in parts.items()}
+        (draft / self.INDEX).write_text(json.dumps(self._index))
+        draft.move_to(self.rewrite_folder(number))
+        self.rewrites.append(number)
+
+    def rewrite_folder(self, number: int) -> Location:
+        """Where a rewrite is kept."""
+        return self.root / f"_rewrites/rewrite={number}"
+
+    def _parts(self, day: str) -> tuple[list[str], dict[str, int]]:
+        """The folders that hold a day's current rows, and each writer's last load among them."""
+        number, replaced = self._index.get(day, (0, {}))
+        loads = sorted(map(Load.parse, (self.root / day).values_of("load")))
+        if not (number or loads):
+            raise ValueError(f"{self.root.path}/{day} was not written in loads")
+        later = [load for load in loads if load.number > replaced.get(load.writer, -1)]
+        rewritten = [f"_rewrites/rewrite={number}/{day}"]
+        paths = [path for path in rewritten if (self.root / path).exists()]
+        paths += [f"{day}/load={load}" for load in later]
+        return paths, replaced | {load.writer: load.number for load in later}
+
+    def _scan(self, schema: str, paths: list[str]) -> DataFrame:
+        if not paths:
+            return no_rows(self.spark, schema)
+        folders = [f"{self.root.path}/{path}" for path in paths]
+        return file_reader(self.spark, schema).load(folders, recursiveFileLookup=True)
 
 
 def lake_files(spark: SparkSession, path: str) -> Location:
@@ -13,14 +118,37 @@ def lake_files(spark: SparkSession, path: str) -> Location:
     snapshots = root.values_of("snapshot")
     if not snapshots:
         return root
-    if root.values_of("load") or root.values_of("day"):
+    if any(map(root.values_of, ("load", *DAY_COLUMNS))):
         raise ValueError(f"{path} is a compacted copy, but a job has appended to it")
     return root / f"snapshot={max(snapshots, key=int)}"
 
 
 def read_lake(spark: SparkSession, path: str) -> DataFrame:
     """The `msg_offset` and nine fields of every message in a lake, whichever job wrote it."""
-    return read_files(lake_files(spark, path), schemas.LAKE)
+    records = read_lake_records(spark, path)
+    is_raw = "reject_reason" in records.columns
+    return records.where(is_valid()).drop("reject_reason") if is_raw else records
+
+
+def read_lake_records(
+    spark: SparkSession, path: str, first: str | None = None, last: str | None = None
+) -> DataFrame:
+    """The rows of a lake, or of its days from `first` to `last`.
+
+    A lake of raw key and JSON pairs is decoded: its rows get negative offsets and a column
+    `reject_reason`. A lake that is neither typed nor raw is an error.
+    """
+    lake = Lake(spark, path)
+    days = lake.days(first, last) if first or last else None
+    typed = lake.read(schemas.LAKE, days)
+    columns = stored_columns(typed)
+    if columns is None or columns >= set(schemas.REQUIRED_FIELDS):
+        return typed
+    if not columns >= set(StructType.fromDDL(schemas.RAW_LAKE).names):
+        raise ValueError(f"{path} is neither a typed nor a raw lake: it has {sorted(columns)}")
+    offset = (-1 - F.monotonically_increasing_id()).alias("msg_offset")
+    pairs = lake.read(schemas.RAW_LAKE, days).select(offset, F.col("_2").alias("payload"))
+    return decode_messages(pairs).drop("payload")
 
 
 def read_flat_store(spark: SparkSession, path: str) -> DataFrame:

@@ -38,15 +38,20 @@ class Location:
         if not self.exists():
             self._files.mkdirs(self._path)
 
-    def values_of(self, key: str) -> list[str]:
-        """The values of this folder's `key=value` children."""
-        if not self.exists():
+    def child_names(self) -> list[str]:
+        """The names in this folder. A file or a missing path has none."""
+        if not self._files.isDirectory(self._path):
             return []
         children = self._files.listStatus(self._path)
-        # Fetched as one text, `{path,path}`: a call into the JVM for each load would take seconds.
+        # Fetched as one text: a call into the JVM for each load would take seconds.
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(children)
-        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return re.findall(rf"/{re.escape(key)}=([^/,]*)(?:,|}}\Z)", listing)
+        listing = self._java("org.apache.commons.lang3.StringUtils").joinWith("\0", paths)
+        return [path.rpartition("/")[2] for path in listing.split("\0") if path]
+
+    def values_of(self, key: str) -> list[str]:
+        """The values of this folder's `key=value` children."""
+        named = (name.partition("=") for name in self.child_names())
+        return [value for own_key, equals, value in named if equals and own_key == key]
 
     def stream_path(self) -> str:
         """A path that a file stream accepts. It takes folders and patterns, but no single file."""

@@ -57,6 +57,7 @@ class _Table:
         partition_by: str | None = None,
         sort_by: Sequence[str] = (),
         file_format: FileFormat = PARQUET,
+        gather: bool = True,
     ):
         self.spark = spark
         self.root = Location(spark, path)
@@ -64,6 +65,8 @@ class _Table:
         self.partition_by = partition_by
         self.sort_by = sort_by
         self.file_format = file_format
+        # Rows that come in the order of their partitions need no shuffle to make few files.
+        self.gather = gather
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that `rows` fall into. They are days or buckets, so there are few."""
@@ -72,10 +75,11 @@ class _Table:
 
     def _write_draft(self, rows: DataFrame) -> Location:
         draft = self.root / f"_drafts/{uuid.uuid4().hex}"
-        rows, layout = rows.select(*self.schema.names), []
-        if self.partition_by:
+        rows = rows.select(*self.schema.names)
+        layout = [self.partition_by] if self.partition_by else []
+        if layout and self.gather:
             # Gathers each partition into few files, and splits one that is too large for a task.
-            rows, layout = rows.hint("rebalance", self.partition_by), [self.partition_by]
+            rows = rows.hint("rebalance", self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*layout, *self.sort_by)
         writer = rows.write.format(self.file_format.name).options(**self.file_format.options)

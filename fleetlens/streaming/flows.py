@@ -95,7 +95,7 @@ class Fanout(Flow):
         absent = F.lit(None)
         places = {
             "records": decode_messages(open_topic(self.spark, self.topic).read()),
-            "in_lake": self.ingest.messages.read().withColumn("reject_reason", absent),
+            "in_lake": self.ingest.result().withColumn("reject_reason", absent),
             "in_quarantine": self.ingest.rejects.read().withColumn("violation_code", absent),
             "in_alert_topic": decode_messages(self.routing.result()),
         }

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens import schemas
-from fleetlens.functions.clock import DAY, arrival_lag, message_day, utc_day
+from fleetlens.functions.clock import DAY, arrival_day, arrival_lag, message_day, utc_day
 from fleetlens.functions.messages import is_valid, topic_key
 from fleetlens.operators.decoding import decode_messages
 from fleetlens.operators.lake import spare_offset, unseen_messages
 from fleetlens.session import parallelism
 from fleetlens.sources.files import stream_files
+from fleetlens.sources.lake import Lake
 from fleetlens.sources.locations import Location
 from fleetlens.sources.tables import AppendTable, Load
 from fleetlens.sources.text_files import numbered_lines
@@ -64,7 +65,10 @@ class LogReplay(LinePublish):
 
 @dataclass(kw_only=True)
 class TelemetryIngest(StreamJob):
-    """Append the valid messages of a topic to the lake, raw and typed, and quarantine the rest."""
+    """Append the valid messages of a topic to the lake, raw and typed, and quarantine the rest.
+
+    The lake is split by day of arrival, so a past day gains nothing more and can be merged.
+    """
 
     topic: str
     lake: str
@@ -72,7 +76,9 @@ class TelemetryIngest(StreamJob):
     interval: float = 3
 
     def __post_init__(self):
-        self.messages = AppendTable(self.spark, self.lake, schemas.LAKE_WITH_TEXT)
+        schema = f"{schemas.LAKE_WITH_TEXT}, arrival_day DATE"
+        self.messages = AppendTable(self.spark, self.lake, schema, "arrival_day", gather=False)
+        self.messages.root.create_folder()
         self.rejects = AppendTable(self.spark, self.quarantine, schemas.QUARANTINE)
 
     @property
@@ -80,14 +86,15 @@ class TelemetryIngest(StreamJob):
         return self.lake
 
     def source(self) -> DataFrame:
-        return decode_messages(self.subscribe(self.topic).drop("arrived_at"))
+        records = self.subscribe(self.topic).withColumn("arrival_day", arrival_day())
+        return decode_messages(records.drop("arrived_at"))
 
     def process(self, rows: DataFrame, load: Load) -> None:
         self.messages.append(rows.where(is_valid()), load)
         self.rejects.append(rows.where(~is_valid()), load)
 
     def result(self) -> DataFrame:
-        return self.messages.read()
+        return Lake(self.spark, self.lake).read(schemas.LAKE_WITH_TEXT)
 
 
 @dataclass(kw_only=True)
@@ -182,8 +189,10 @@ class LogBackfill(FolderJob):
         root = Location(self.spark, self.lake)
         if root.values_of("snapshot"):
             raise ValueError(f"{self.lake} is a compacted copy; backfill the lake it was made from")
-        layout = (schemas.LAKE_BY_DAY, "day") if root.values_of("day") else (schemas.LAKE,)
-        self.messages = AppendTable(self.spark, self.lake, *layout)
+        root.create_folder()
+        day = Lake(self.spark, self.lake).day_column
+        schema = f"{schemas.LAKE}, {day} DATE" if day else schemas.LAKE
+        self.messages = AppendTable(self.spark, self.lake, schema, day)
         self.rejects = AppendTable(
             self.spark, self.quarantine, "file_name STRING, payload STRING, reject_reason STRING"
         )
@@ -198,11 +207,12 @@ class LogBackfill(FolderJob):
         return _typed_or_raw(lines.repartition(parallelism(self.spark)))
 
     def process(self, rows: DataFrame, load: Load) -> None:
-        stored = self.messages.read()
+        stored = Lake(self.spark, self.lake).read(schemas.LAKE)
         logged = rows.where(is_valid()).withColumn("msg_offset", F.lit(None).cast("bigint"))
         # Sorted, so that a task that is run again gives each message the same offset.
         unseen = unseen_messages(logged, stored).sortWithinPartitions(*schemas.MESSAGE_FIELDS)
-        added = {"msg_offset": spare_offset(stored), "day": message_day()}
+        today = utc_day(F.unix_timestamp())
+        added = {"msg_offset": spare_offset(stored), "day": message_day(), "arrival_day": today}
         self.messages.append(unseen.withColumns(added), load)
         self.rejects.append(rows.where(~is_valid()), load)
 
