@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.clock import has_clock, message_day
+from fleetlens.functions.clock import HOUR, has_clock, message_day
 from fleetlens.functions.messages import message_counts
 from fleetlens.schemas import MESSAGE_FIELDS
 
 # Eight bytes each.
 MAX_BROADCAST_HASHES = 2_000_000
+# The most stretches of time that a scan is narrowed to.
+MAX_SPANS = 24
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
@@ -23,16 +25,19 @@ def unseen_messages(
 ) -> DataFrame:
     """Each distinct message that has no equal in `stored`, with its smallest `msg_offset`.
 
-    Of `stored`, only the span of time that `messages` cover is read. If those are few enough for
-    their hashes to be broadcast, only the stored rows with such a hash are shuffled.
+    Of `stored`, only the spans of time that `messages` cover are read. If those are few enough
+    for their hashes to be broadcast, only the stored rows with such a hash are shuffled.
     """
     time, fingerprint = F.col("time"), F.xxhash64(*MESSAGE_FIELDS)
     dated_time = F.when(has_clock(), time)
-    count, dated, first, last = messages.agg(
-        F.count("*"), F.count(dated_time), F.min(dated_time), F.max(dated_time)
-    ).first()
-    in_span = time.between(F.lit(first), F.lit(last))
-    known = stored.where(in_span if dated == count else in_span | ~has_clock())
+    # The calendar bounds the number of hours.
+    by_hour = messages.groupBy(F.floor(dated_time / HOUR))
+    hours = by_hour.agg(F.min(dated_time), F.max(dated_time), F.count("*")).collect()
+    spans = sorted((first, last) for hour, first, last, _ in hours if hour is not None)
+    touched = F.lit(False) if len(spans) == len(hours) else ~has_clock()
+    for first, last in _joined_spans(spans):
+        touched |= time.between(first, last)
+    known, count = stored.where(touched), sum(hour[-1] for hour in hours)
     if count <= max_broadcast:
         wanted = F.broadcast(messages.select(fingerprint.alias("wanted")))
         known = known.join(wanted, fingerprint == F.col("wanted"), "left_semi")
@@ -48,10 +53,21 @@ def unseen_messages(
     )
 
 
-def spare_offset(stored: DataFrame) -> Column:
-    """Distinct offsets for messages that were never in a topic: below zero and all in `stored`."""
-    spent = stored.where("msg_offset < 0").agg(F.zeroifnull(F.min("msg_offset"))).first()[0]
-    return spent - 1 - F.monotonically_increasing_id()
+def _joined_spans(spans: list[tuple[float, float]]) -> list[tuple[float, float]]:
+    """At most `MAX_SPANS` spans that cover these sorted ones and leave out their widest gaps."""
+    by_gap = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])
+    cuts = sorted({0, *by_gap[: MAX_SPANS - 1], len(spans)})
+    return [(spans[start][0], spans[stop - 1][1]) for start, stop in zip(cuts, cuts[1:])]
+
+
+def lowest_offset(stored: DataFrame) -> int:
+    """The least `msg_offset` below zero, or else 0."""
+    return stored.where("msg_offset < 0").agg(F.zeroifnull(F.min("msg_offset"))).first()[0]
+
+
+def spare_offset(lowest: int) -> Column:
+    """Distinct offsets below `lowest`, for messages that were never in a topic."""
+    return lowest - 1 - F.monotonically_increasing_id()
 
 
 def latest_per_drone(messages: DataFrame) -> DataFrame:

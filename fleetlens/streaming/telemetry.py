@@ -3,14 +3,14 @@
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens import schemas
 from fleetlens.functions.clock import DAY, arrival_day, arrival_lag, message_day, utc_day
 from fleetlens.functions.messages import is_valid, topic_key
 from fleetlens.operators.decoding import decode_messages
-from fleetlens.operators.lake import spare_offset, unseen_messages
+from fleetlens.operators.lake import lowest_offset, spare_offset, unseen_messages
 from fleetlens.session import parallelism
 from fleetlens.sources.files import stream_files
 from fleetlens.sources.lake import Lake
@@ -102,7 +102,7 @@ class DedupIngest(StreamJob):
     """Ingest a topic so that the lake holds each message once, however often it is sent.
 
     Messages whose lag is outside `min_lag` to `max_lag` seconds go to the `late` table. Copies are
-    looked for in the lake's days that a batch touches, not in watermarked state: arrival times
+    looked for in the spans of time that a batch touches, not in watermarked state: arrival times
     rise only roughly, and a watermark would silently drop the records that it had passed.
     """
 
@@ -115,7 +115,7 @@ class DedupIngest(StreamJob):
     interval: float = 60
 
     def __post_init__(self):
-        self.messages = AppendTable(self.spark, self.lake, schemas.LAKE_BY_DAY, "day")
+        self.messages = AppendTable(self.spark, self.lake, schemas.LAKE_BY_DAY, "day", ["time"])
         self.rejects = AppendTable(self.spark, self.quarantine, schemas.QUARANTINE)
         self.untimely = AppendTable(self.spark, self.late, schemas.UNTIMELY)
 
@@ -129,13 +129,15 @@ class DedupIngest(StreamJob):
     def process(self, rows: DataFrame, load: Load) -> None:
         in_time, day = F.col("lag").between(self.min_lag, self.max_lag), utc_day(F.col("time"))
         timely = rows.where(in_time).withColumn("day", day)
-        stored = self.messages.read(self.messages.partitions_of(timely))
+        lake = Lake(self.spark, self.lake)
+        touched = {f"day={value}" for value in self.messages.partitions_of(timely)}
+        stored = lake.read(schemas.LAKE, [name for name in lake.days() if name in touched])
         self.messages.append(unseen_messages(timely, stored).withColumn("day", day), load)
         self.untimely.append(rows.where(~in_time), load)
         self.rejects.append(rows.where(~is_valid()), load)
 
     def result(self) -> DataFrame:
-        return self.messages.read()
+        return _with_day(self.spark, self.lake)
 
 
 @dataclass(kw_only=True)
@@ -155,6 +157,8 @@ class RawLakeUpgrade(StreamJob):
         self.rejects = AppendTable(
             self.spark, self.quarantine, "msg_key STRING, payload STRING, reject_reason STRING"
         )
+        self._lowest_offset = 0
+        self._seen_loads: set[Load] | None = None
 
     @property
     def home(self) -> str:
@@ -166,12 +170,18 @@ class RawLakeUpgrade(StreamJob):
         return _typed_or_raw(pairs.toDF("msg_key", "payload"))
 
     def process(self, rows: DataFrame, load: Load) -> None:
-        added = {"msg_offset": spare_offset(self.messages.read()), "day": message_day()}
+        self._lowest_offset = min(self._lowest_offset, lowest_offset(self._unseen_rows()))
+        added = {"msg_offset": spare_offset(self._lowest_offset), "day": message_day()}
         self.messages.append(rows.where(is_valid()).withColumns(added), load)
         self.rejects.append(rows.where(~is_valid()), load)
 
     def result(self) -> DataFrame:
-        return self.messages.read()
+        return _with_day(self.spark, self.lake)
+
+    def _unseen_rows(self) -> DataFrame:
+        """The whole lake for a run's first batch, and after that only the loads since the last."""
+        seen, self._seen_loads = self._seen_loads, set(self.messages.loads())
+        return self.result() if seen is None else self.messages.read_loads(self._seen_loads - seen)
 
 
 @dataclass(kw_only=True)
@@ -211,8 +221,8 @@ class LogBackfill(FolderJob):
         logged = rows.where(is_valid()).withColumn("msg_offset", F.lit(None).cast("bigint"))
         # Sorted, so that a task that is run again gives each message the same offset.
         unseen = unseen_messages(logged, stored).sortWithinPartitions(*schemas.MESSAGE_FIELDS)
-        today = utc_day(F.unix_timestamp())
-        added = {"msg_offset": spare_offset(stored), "day": message_day(), "arrival_day": today}
+        offset, today = spare_offset(lowest_offset(stored)), utc_day(F.unix_timestamp())
+        added = {"msg_offset": offset, "day": message_day(), "arrival_day": today}
         self.messages.append(unseen.withColumns(added), load)
         self.rejects.append(rows.where(~is_valid()), load)
 
@@ -222,6 +232,11 @@ class LogBackfill(FolderJob):
         return self.messages.read_loads(own_loads)
 
 
+def _with_day(spark: SparkSession, lake: str) -> DataFrame:
+    Location(spark, lake).create_folder()
+    return Lake(spark, lake).read(schemas.LAKE).withColumn("day", message_day())
+
+
 def _typed_or_raw(records: DataFrame) -> DataFrame:
     """Decode, and keep the text only for the quarantine, which makes a batch small to cache."""
     return decode_messages(records).withColumn("payload", F.when(~is_valid(), F.col("payload")))

@@ -3,10 +3,13 @@
 import pytest
 
 from fleetlens import batch, schemas
+from fleetlens.operators.lake import unseen_messages
 from fleetlens.plans.fleet import low_battery_share
 from fleetlens.sources.lake import read_lake, read_lake_records
-from fleetlens.streaming.telemetry import LogBackfill, TelemetryIngest
-from tests.building import add_files, add_part, lake_rows, message, payload, records
+from fleetlens.sources.photos import open_photos
+from fleetlens.streaming import telemetry
+from fleetlens.streaming.telemetry import LogBackfill, RawLakeUpgrade, TelemetryIngest
+from tests.building import START, add_files, add_part, frame, lake_rows, message, payload, records
 from tests.comparing import assert_same_rows
 
 SATURDAY, SUNDAY = "2025-04-12", "2025-04-13"
@@ -60,3 +63,33 @@ def test_days_are_merged_while_ingest_goes_on_and_are_read_apart(spark, tmp_path
     backfill = LogBackfill(spark, folder=logs, lake=lake, quarantine=f"{tmp_path}/bad_lines")
     assert backfill.catch_up().count() == 1
     assert batch.merge_days(spark, lake=lake, first=SATURDAY, last="9999-12-31").count() == 9
+
+
+def test_a_late_message_does_not_stretch_the_scan_over_the_day(spark, tmp_path, capsys):
+    stored = [message(time=START + second) for second in (10, 40_000, 80_000)]
+    lake = add_part(tmp_path / "lake", schemas.LAKE, lake_rows(stored))
+    arrivals = frame(spark, schemas.LAKE, lake_rows([stored[0], stored[2]]))
+    unseen = unseen_messages(arrivals, read_lake(spark, lake))
+    unseen.explain("formatted")
+    assert "LessThanOrEqual(time,1.74441601E9)" in capsys.readouterr().out
+    assert unseen.isEmpty()
+
+
+def test_an_upgrade_reads_each_load_once_for_its_offsets(spark, tmp_path, monkeypatch):
+    for _ in range(4):
+        raw = add_part(tmp_path / "raw", schemas.RAW_LAKE, [(None, payload())])
+    read, lowest = [], telemetry.lowest_offset
+    monkeypatch.setattr(
+        telemetry, "lowest_offset", lambda rows: read.append(rows.count()) or lowest(rows)
+    )
+    places = {"lake": f"{tmp_path}/lake", "quarantine": f"{tmp_path}/bad"}
+    upgraded = RawLakeUpgrade(spark, raw_lake=raw, batch_limit=1, **places).catch_up()
+    assert read == [0, 1, 1, 1]
+    assert upgraded.select("msg_offset").distinct().count() == 4
+
+
+def test_a_small_batch_pushes_its_photo_names_into_the_scan(spark, tmp_path, capsys):
+    table = add_part(tmp_path / "photos.parquet", schemas.BINARY_FILES, [("7.jpg", b"x")])
+    messages = frame(spark, schemas.LAKE, lake_rows([message(image=7), message(image=8)]))
+    open_photos(spark, table).attach(messages).explain("formatted")
+    assert "In(file_name, [7.jpg,8.jpg])" in capsys.readouterr().out
