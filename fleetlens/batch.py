@@ -6,7 +6,7 @@ it in place. Exports and models go to a new folder; no job overwrites or deletes
 
 import json
 import logging
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,14 +20,20 @@ from fleetlens.functions.photos import size_bytes
 from fleetlens.models import DEFAULT_SPLIT, code_suggestion, failure_risk, forecast
 from fleetlens.operators import fleet, sketches
 from fleetlens.operators.decoding import decode_flat, rejected_records
-from fleetlens.operators.lake import distinct_messages
+from fleetlens.operators.lake import (
+    distinct_messages,
+    has_expired,
+    hourly_holdings,
+    hourly_summaries,
+)
 from fleetlens.operators.tracks import status_history
+from fleetlens.sources.files import read_files
 from fleetlens.sources.lake import Lake, read_flat_store, read_lake, read_lake_records
 from fleetlens.sources.locations import Location
 from fleetlens.sources.objects import IGNORED_NAMES, scan_objects
 from fleetlens.sources.photos import open_photos
 from fleetlens.sources.scratch import materialize
-from fleetlens.sources.tables import SnapshotTable
+from fleetlens.sources.tables import AppendTable, Load, SnapshotTable
 from fleetlens.sources.topics import open_topic
 
 PACKED_FILES_PER_PAGE = 100
@@ -109,6 +115,34 @@ def merge_days(spark: SparkSession, *, lake: str, first: str, last: str) -> Data
     return folders.read(schemas.LAKE, days)
 
 
+def expire_messages(spark: SparkSession, *, lake: str, summaries: str, cutoff: float) -> DataFrame:
+    """Replace routine messages from before `cutoff` by hourly summaries, in a lake split by day.
+
+    Violations, failures and messages with a photo stay whole. The summaries are published with
+    the rewritten days, by one rename, and only then copied to their table, so no stop loses a row
+    or counts one twice. Returns, per drone and hour, what is kept and what is summarised.
+    """
+    expired, staged = has_expired(cutoff), "_summaries/hourly"
+
+    def summarise(rows: DataFrame, draft: Location) -> DataFrame:
+        hourly_summaries(rows.where(expired)).write.parquet((draft / staged).path)
+        return rows.where(~expired)
+
+    def adds_up(before: DataFrame, kept: DataFrame, draft: Location) -> None:
+        hours = read_files(draft / staged, schemas.HOURLY_SUMMARY)
+        found = kept.count() + hours.agg(F.zeroifnull(F.sum("expired"))).first()[0]
+        if found != (expected := before.count()):
+            raise RuntimeError(f"kept and summarised rows stand for {found} of {expected}")
+
+    folders, table = Lake(spark, lake), AppendTable(spark, summaries, schemas.HOURLY_SUMMARY)
+    last_day = datetime.fromtimestamp(cutoff, timezone.utc).date().isoformat()
+    folders.rewrite(folders.days(last=last_day), summarise, adds_up)
+    for number in folders.rewrites:
+        if (hours := folders.rewrite_folder(number) / staged).exists():
+            table.append(read_files(hours, schemas.HOURLY_SUMMARY), Load("Expiry", number))
+    return hourly_holdings(folders.read(schemas.LAKE), table.read())
+
+
 def pack_files(
     spark: SparkSession, *, folder: str, table: str, ignore: tuple[str, ...] = IGNORED_NAMES
 ) -> DataFrame:

@@ -55,6 +55,7 @@ BATCH_JOBS = {
     "export-flat": batch.export_flat,
     "compact": batch.compact_lake,
     "merge-days": batch.merge_days,
+    "expire": batch.expire_messages,
     "pack": batch.pack_files,
     "tickets": batch.build_tickets,
     "status-history": batch.build_status_history,
@@ -110,6 +111,8 @@ SETTINGS = {
     "min_share": "share of all lines from which an address is listed",
     "cold_below": "degrees below which the weather is cold",
     "hot_above": "degrees above which the weather is hot",
+    "summaries": "table of hourly summaries of the expired messages",
+    "cutoff": "epoch second before which routine messages expire",
     "split": "epoch second before which the model learns",
     "days": "days to forecast",
     "first": "first day, as YYYY-MM-DD",

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.clock import HOUR, has_clock, message_day
-from fleetlens.functions.messages import message_counts
+from fleetlens.functions.clock import HOUR, has_clock, message_day, period_start
+from fleetlens.functions.messages import is_failure, is_violation, message_counts, names_photo
 from fleetlens.schemas import MESSAGE_FIELDS
 
 # Eight bytes each.
@@ -81,3 +81,39 @@ def daily_totals(messages: DataFrame) -> DataFrame:
     """Messages, violations, alerts and failures per day and drone."""
     dated = messages.where(has_clock())
     return dated.groupBy(message_day().alias("day"), "drone_id").agg(*message_counts())
+
+
+def has_expired(cutoff: float) -> Column:
+    """Whether a message is from before `cutoff` and has no violation, photo or failure."""
+    eventful = is_violation() | names_photo() | is_failure()
+    return has_clock() & (F.col("time") < cutoff) & ~eventful
+
+
+def hourly_summaries(messages: DataFrame) -> DataFrame:
+    """Per drone and hour, the number of messages as `expired`, and their extreme readings."""
+    return messages.groupBy("drone_id", _hour_start()).agg(
+        F.count("*").alias("expired"),
+        F.min("battery").alias("min_battery"),
+        F.min("temperature").alias("min_temperature"),
+        F.max("temperature").alias("max_temperature"),
+    )
+
+
+def hourly_holdings(messages: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Per drone and hour, the messages that are `kept`, and the sum of its `hourly_summaries`."""
+    kept = messages.select("drone_id", _hour_start(), F.lit(True).alias("kept"))
+    return (
+        kept.unionByName(summaries, allowMissingColumns=True)
+        .groupBy("drone_id", "hour_start")
+        .agg(
+            F.count("kept").alias("kept"),
+            F.zeroifnull(F.sum("expired")).alias("expired"),
+            F.min("min_battery").alias("min_battery"),
+            F.min("min_temperature").alias("min_temperature"),
+            F.max("max_temperature").alias("max_temperature"),
+        )
+    )
+
+
+def _hour_start() -> Column:
+    return F.when(has_clock(), period_start(F.col("time"), HOUR)).otherwise(-1).alias("hour_start")

@@ -22,6 +22,10 @@ LAKE_WITH_TEXT = f"msg_offset BIGINT, msg_key STRING, payload STRING, {MESSAGE}"
 RAW_LAKE = "_1 STRING, _2 STRING"
 QUARANTINE = "msg_offset BIGINT, msg_key STRING, payload STRING, reject_reason STRING"
 UNTIMELY = f"{LAKE}, arrived_at TIMESTAMP_NTZ, lag DOUBLE"
+HOURLY_SUMMARY = (
+    "drone_id DOUBLE, hour_start BIGINT, expired BIGINT,"
+    " min_battery DOUBLE, min_temperature DOUBLE, max_temperature DOUBLE"
+)
 
 TEXT_TOPIC = "msg_offset BIGINT, arrived_at TIMESTAMP_NTZ, msg_key STRING, payload STRING"
 BINARY_TOPIC = "msg_offset BIGINT, arrived_at TIMESTAMP_NTZ, msg_key STRING, payload BINARY"
