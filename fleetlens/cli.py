@@ -19,6 +19,7 @@ STREAM_JOBS = {
     "dedup-ingest": telemetry.DedupIngest,
     "upgrade-raw-lake": telemetry.RawLakeUpgrade,
     "backfill-logs": telemetry.LogBackfill,
+    "recover": telemetry.QuarantineRecovery,
     "route-alerts": alerts.AlertRouting,
     "outbox": alerts.AlertOutbox,
     "photo-outbox": alerts.PhotoOutbox,

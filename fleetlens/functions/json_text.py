@@ -22,6 +22,7 @@ _STRICT = {
 }
 # Possessive, and content with a missing end quote, so any text is matched in linear time.
 _STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
 _TYPE_BY_FIRST_CHARACTER = {
     MARK: "string",
     "{": "object",
@@ -83,6 +84,18 @@ def has_mistyped_field(marked: str) -> Column:
     return texts.rlike(rf"(?:\A|,)[\Q{''.join(_TYPE_BY_FIRST_CHARACTER)}\E]")
 
 
+def last_member_named(members: Column, name: str) -> Column:
+    """Of `read_marked_members`, the last value whose name is `name` in any ASCII case."""
+    named = F.filter(members, lambda member: member["key"].rlike(rf"(?i)\A{MARK}{name}\z"))
+    return F.try_element_at(named, F.lit(-1))["value"]
+
+
+def number_or_quoted(value: Column) -> Column:
+    """A marked value as a double if it is a number, or a string that holds nothing but one."""
+    quoted = F.regexp_extract(value, rf"\A{MARK}({_NUMBER})\z", 1)
+    return F.coalesce(F.btrim(value, F.lit('"')).try_cast("double"), quoted.try_cast("double"))
+
+
 def message_json() -> Column:
     """The message as compact JSON: known fields in schema order, absent options left out.
 

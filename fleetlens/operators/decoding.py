@@ -61,6 +61,24 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return decode_messages(records).where(~is_valid()).drop(*MESSAGE_FIELDS)
 
 
+def repaired_messages(records: DataFrame) -> DataFrame:
+    """The records that are messages if names may be in any case and numbers may be quoted."""
+    payload = F.col("payload")
+    members = records.where(json_text.opens_object(payload)).withColumn(
+        "_members", _once(json_text.read_marked_members(payload))
+    )
+    values = (json_text.last_member_named(F.col("_members"), name) for name in MESSAGE_FIELDS)
+    numbers = {name: F.col("_numbers")[place] for place, name in enumerate(MESSAGE_FIELDS)}
+    return (
+        members.withColumn("_values", _once(F.array(*values)))
+        .withColumn("_numbers", _once(F.transform("_values", json_text.number_or_quoted)))
+        .where(F.size(F.array_compact("_values")) == F.size(F.array_compact("_numbers")))
+        .withColumns(numbers)
+        .dropna(subset=REQUIRED_FIELDS)
+        .select(*records.columns, *MESSAGE_FIELDS)
+    )
+
+
 def decode_flat(records: DataFrame) -> DataFrame:
     """Replace `line` by its eight fields, null where not a number, and `well_formed`."""
     fields = F.col("_fields")

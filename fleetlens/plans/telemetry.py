@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens import batch
 from fleetlens.functions.messages import route
 from fleetlens.operators import quality
-from fleetlens.operators.decoding import decode_flat, decode_messages
+from fleetlens.operators.decoding import decode_flat, decode_messages, rejected_records
 from fleetlens.plans import sql_parts as sql
-from fleetlens.schemas import FLAT_FIELDS, MESSAGE_FIELDS
+from fleetlens.schemas import FLAT_FIELDS, MESSAGE_FIELDS, QUARANTINE
 from fleetlens.sources.dataset import read_table, table_path
 from fleetlens.sources.scratch import new_run_folder
+from fleetlens.sources.tables import AppendTable, Load
 from fleetlens.streaming.flows import Fanout
-from fleetlens.streaming.telemetry import DedupIngest, TelemetryIngest
+from fleetlens.streaming.telemetry import DedupIngest, QuarantineRecovery, TelemetryIngest
 from fleetlens.streaming.upserts import DailyTotals, StatusUpsert
 
 
@@ -56,6 +57,33 @@ TELEMETRY_REJECTS_SQL = f"""
 """
 
 
+def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win back the rejects that failed only for quoted numbers or miscased names."""
+    run = new_run_folder(spark, "quarantine_recovery")
+    places = {name: f"{run}/{name}" for name in ("quarantine", "lake", "alert_topic")}
+    rejects = rejected_records(read_table(spark, data_dir, "iot_topic"))
+    AppendTable(spark, places["quarantine"], QUARANTINE).append(rejects, Load("Rejects"))
+    return QuarantineRecovery(spark, **places).catch_up()
+
+
+_REJECTS = f"(SELECT msg_offset, payload FROM ({TELEMETRY_REJECTS_SQL}))"
+_REPAIRED = rf"""(
+    SELECT msg_offset, '{{' || array_to_string([
+        to_json(CASE WHEN strlen(names[i]) = length(names[i]) THEN lower(names[i]) ELSE '' END)
+        || ':' || regexp_replace(
+            coalesce(texts[i]::VARCHAR, 'null'),
+            '^"(-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][-+]?[0-9]+)?)"$', '\1'
+        ) FOR i IN range(1, len(names) + 1)
+    ], ',') || '}}' AS payload
+    FROM {sql.with_members(_REJECTS)}
+)"""
+
+QUARANTINE_RECOVERY_SQL = f"""
+    SELECT msg_offset, {sql.FIELDS}, coalesce(violation_code = 4, false) AS alerted
+    FROM {sql.valid(_REPAIRED)}
+"""
+
+
 def stream_dedup_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the telemetry topic into a new lake that holds a resent message only once."""
     run = new_run_folder(spark, "stream_dedup_ingest")

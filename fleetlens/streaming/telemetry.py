@@ -3,17 +3,18 @@
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens import schemas
 from fleetlens.functions.clock import DAY, arrival_day, arrival_lag, message_day, utc_day
-from fleetlens.functions.messages import is_valid, topic_key
-from fleetlens.operators.decoding import decode_messages
+from fleetlens.functions.json_text import message_json
+from fleetlens.functions.messages import ALERT_CODES, is_alert, is_valid, topic_key
+from fleetlens.operators.decoding import MALFORMED, decode_messages, repaired_messages
 from fleetlens.operators.lake import lowest_offset, spare_offset, unseen_messages
 from fleetlens.session import parallelism
-from fleetlens.sources.files import stream_files
-from fleetlens.sources.lake import Lake
+from fleetlens.sources.files import read_files, stream_files
+from fleetlens.sources.lake import DAY_COLUMNS, Lake
 from fleetlens.sources.locations import Location
 from fleetlens.sources.tables import AppendTable, Load
 from fleetlens.sources.text_files import numbered_lines
@@ -196,13 +197,7 @@ class LogBackfill(FolderJob):
     interval: float = 600
 
     def __post_init__(self):
-        root = Location(self.spark, self.lake)
-        if root.values_of("snapshot"):
-            raise ValueError(f"{self.lake} is a compacted copy; backfill the lake it was made from")
-        root.create_folder()
-        day = Lake(self.spark, self.lake).day_column
-        schema = f"{schemas.LAKE}, {day} DATE" if day else schemas.LAKE
-        self.messages = AppendTable(self.spark, self.lake, schema, day)
+        self.messages = _shared_lake(self.spark, self.lake)
         self.rejects = AppendTable(
             self.spark, self.quarantine, "file_name STRING, payload STRING, reject_reason STRING"
         )
@@ -221,15 +216,77 @@ class LogBackfill(FolderJob):
         logged = rows.where(is_valid()).withColumn("msg_offset", F.lit(None).cast("bigint"))
         # Sorted, so that a task that is run again gives each message the same offset.
         unseen = unseen_messages(logged, stored).sortWithinPartitions(*schemas.MESSAGE_FIELDS)
-        offset, today = spare_offset(lowest_offset(stored)), utc_day(F.unix_timestamp())
-        added = {"msg_offset": offset, "day": message_day(), "arrival_day": today}
+        added = {"msg_offset": spare_offset(lowest_offset(stored)), **_days()}
         self.messages.append(unseen.withColumns(added), load)
         self.rejects.append(rows.where(~is_valid()), load)
 
     def result(self) -> DataFrame:
         """The rows that this job has inserted."""
-        own_loads = [load for load in self.messages.loads() if load.writer == self.writer]
-        return self.messages.read_loads(own_loads)
+        return _rows_of(self.messages, self.writer)
+
+
+@dataclass(kw_only=True)
+class QuarantineRecovery(StreamJob):
+    """Win back quarantined messages whose only faults are quoted numbers or miscased names.
+
+    They go to the lake, and the alerts among them to `alert_topic`. The quarantine is only read;
+    `unrecovered` gives what is left of it.
+    """
+
+    quarantine: str
+    lake: str
+    alert_topic: str
+    codes: tuple[float, ...] = ALERT_CODES
+    interval: float = 60
+
+    def __post_init__(self):
+        self.messages = _shared_lake(self.spark, self.lake)
+        self.alerts = create_topic(self.spark, self.alert_topic)
+
+    @property
+    def home(self) -> str:
+        return self.lake
+
+    def source(self) -> DataFrame:
+        folder = Location(self.spark, self.quarantine)
+        if folder.values_of("snapshot"):
+            raise ValueError(f"{self.quarantine} is a listing; give the quarantine of an ingest job")
+        rejects = stream_files(folder, schemas.QUARANTINE, limit=self.batch_limit)
+        objects = rejects.where(F.col("reject_reason") != MALFORMED)
+        return repaired_messages(objects).select("msg_offset", *schemas.MESSAGE_FIELDS)
+
+    def process(self, rows: DataFrame, load: Load) -> None:
+        self.messages.append(rows.withColumns(_days()), load)
+        alerts = rows.where(is_alert(self.codes))
+        self.alerts.publish(alerts.select("msg_offset", message_json().alias("payload")), load)
+
+    def result(self) -> DataFrame:
+        """The recovered messages, and whether each was `alerted`."""
+        recovered = _rows_of(self.messages, self.writer).drop(*DAY_COLUMNS)
+        return recovered.withColumn("alerted", is_alert(self.codes))
+
+    def unrecovered(self) -> DataFrame:
+        """The records that stay in quarantine, each with its reason."""
+        rejects = read_files(Location(self.spark, self.quarantine), schemas.QUARANTINE)
+        return rejects.join(self.result(), "msg_offset", "left_anti")
+
+
+def _shared_lake(spark: SparkSession, lake: str) -> AppendTable:
+    """A table for adding rows with `_days` to another job's lake, in the layout that it has."""
+    root = Location(spark, lake)
+    if root.values_of("snapshot"):
+        raise ValueError(f"{lake} is a compacted copy; add to the lake it was made from")
+    root.create_folder()
+    day = Lake(spark, lake).day_column
+    return AppendTable(spark, lake, f"{schemas.LAKE}, {day} DATE" if day else schemas.LAKE, day)
+
+
+def _days() -> dict[str, Column]:
+    return {"day": message_day(), "arrival_day": utc_day(F.unix_timestamp())}
+
+
+def _rows_of(table: AppendTable, writer: str) -> DataFrame:
+    return table.read_loads([load for load in table.loads() if load.writer == writer])
 
 
 def _with_day(spark: SparkSession, lake: str) -> DataFrame:

@@ -50,6 +50,21 @@ def test_ingest_quarantines_previews_and_skips_empty_batches(spark, tmp_path, pa
     assert caplog.text.count("TelemetryIngest batch") == 10
 
 
+def test_recovery_stores_and_alerts_once_and_guesses_nothing(spark, tmp_path, paths):
+    mendable = [payload(violation_code="4"), payload(time="1.7E9").replace("battery", "BATTERY")]
+    hopeless = [payload(battery=text) for text in (" 4", "NaN", "", "04", "4d")] + ["{}", "{"]
+    send(tmp_path, [*mendable, *hopeless, payload()])
+    telemetry.TelemetryIngest(spark, **paths("topic", "lake", "quarantine")).catch_up()
+    job = telemetry.QuarantineRecovery(spark, **paths("quarantine", "lake", "alert_topic"))
+
+    recovered = despite_stops(job.catch_up).select("msg_offset", "time", "alerted")
+    assert_same_rows(recovered, [(0, START, True), (1, 1.7e9, False)])
+    [alert] = job.alerts.read().collect()
+    assert json.loads(alert.payload) == json.loads(payload(violation_code=4))
+    assert job.unrecovered().count() == len(hopeless)
+    assert read_lake(spark, job.lake).count() == 3
+
+
 def test_routing_takes_other_codes_and_counts_each_batch(spark, tmp_path, paths):
     codes = (4, 2, 7.5, None, "2")
     send(tmp_path, [payload(violation_code=code, firmware="2.1") for code in codes])
