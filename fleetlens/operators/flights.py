@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import DAY, has_clock
-from fleetlens.functions.geo import distance_m, fix, has_position, pick_fix
-from fleetlens.functions.messages import drone_key, is_failure, is_violation
+from fleetlens.functions.geo import block, distance_m, fix, has_position, pick_fix
+from fleetlens.functions.messages import drone_key, is_failure, is_violation, temperature_band
 from fleetlens.functions.numbers import sums
 from fleetlens.operators.sequences import SLICE, Ordering, accumulate, before, so_far
 from fleetlens.operators.tracks import in_time_order, readings
+from fleetlens.sources.scratch import materialize
 
 # A longer pause between two readings, in seconds, ends a flight.
 FLIGHT_GAP = 900
@@ -41,6 +42,67 @@ def flight_profiles(messages: DataFrame, gap: int = FLIGHT_GAP) -> DataFrame:
     return _unite(_number_flights(slices, gap), "flight").drop("drone_key")
 
 
+def flight_endurance(messages: DataFrame, gap: int = FLIGHT_GAP) -> DataFrame:
+    """Per weather at take-off, the Kaplan-Meier chance that a battery outlasts each `minute`.
+
+    A flight that landed counts as at risk until then. Those that began empty are left out.
+    """
+
+    def unite(stretches: DataFrame, group: str) -> DataFrame:
+        return stretches.groupBy("drone_key", group).agg(
+            F.min("start_time").alias("start_time"),
+            F.max("end_time").alias("end_time"),
+            F.min("failed_at").alias("failed_at"),
+            F.min_by("temperature", "start_time").alias("temperature"),
+        )
+
+    time, start, failed_at = F.col("time"), F.col("start_time"), F.col("failed_at")
+    rows = in_time_order(gap).cut(readings(messages, "battery", "temperature"))
+    as_stretch = {"start_time": time, "end_time": time, "failed_at": F.when(is_failure(), time)}
+    flights = unite(_number_flights(unite(rows.withColumns(as_stretch), SLICE), gap), "flight")
+    minute = F.floor((F.coalesce(failed_at, "end_time") - start) / 60)
+    ends = (
+        flights.where(~failed_at.eqNullSafe(start))
+        .groupBy(temperature_band().alias("band"), minute.alias("minute"))
+        .agg(F.count(failed_at).alias("failed"), F.count_if(failed_at.isNull()).alias("landed"))
+    )
+    # The longest flight bounds a band's rows.
+    in_band = Window.partitionBy("band")
+    at_risk = F.sum(F.col("failed") + F.col("landed")).over(in_band.orderBy(F.desc("minute")))
+    survival = F.product(1 - F.col("failed") / F.col("at_risk")).over(in_band.orderBy("minute"))
+    counted = ends.select("band", "minute", at_risk.alias("at_risk"), "failed", "landed")
+    return counted.withColumn("survival", survival)
+
+
+def patrol_gaps(messages: DataFrame, gap: int = FLIGHT_GAP) -> DataFrame:
+    """Per street block, its visits and violations, and how long it goes without any drone.
+
+    A pause of over `gap` seconds ends a visit. `idle_s` runs up to the fleet's latest message.
+    """
+    cell, time = list(block()), F.col("time")
+    used = messages.where(has_clock() & has_position()).withColumns(block())
+    # No pause inside a slice ends a visit, and the calendar bounds a block's slices.
+    slices = used.groupBy(*cell, F.floor(time / gap)).agg(
+        F.min(time).alias("first"),
+        F.max(time).alias("last"),
+        F.count_distinct(F.when(is_violation(), F.col("msg_offset"))).alias("violations"),
+    )
+    pause = F.col("first") - F.lag("last").over(Window.partitionBy(*cell).orderBy("first"))
+    blocks = materialize(
+        slices.withColumn("gap", F.when(pause > gap, pause))
+        .groupBy(*cell)
+        .agg(
+            (F.count("gap") + 1).alias("visits"),
+            *sums("violations"),
+            F.median("gap").alias("median_gap_s"),
+            F.max("gap").alias("longest_gap_s"),
+            F.max("last").alias("last"),
+        )
+    )
+    now = blocks.agg(F.max("last")).scalar()
+    return blocks.withColumn("idle_s", now - F.col("last")).drop("last")
+
+
 def _unite(stretches: DataFrame, group: str) -> DataFrame:
     """One stretch for each drone and `group` of them, with the steps from each to the next."""
     in_order = Window.partitionBy("drone_key", group).orderBy("start_time")

@@ -68,6 +68,49 @@ FLIGHT_SESSIONS_SQL = f"""
 """
 
 
+def flight_endurance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the chance that a battery lasts each length of flight in each weather."""
+    return flights.flight_endurance(read_table(spark, data_dir, "telemetry_lake"))
+
+
+FLIGHT_ENDURANCE_SQL = f"""
+    WITH flights AS (
+        SELECT arg_min({sql.BAND}, time) AS band, min(time) FILTER (battery = 0) AS failed_at,
+            floor((coalesce(failed_at, max(time)) - min(time)) / 60)::BIGINT AS minute
+        FROM {_IN_FLIGHTS} GROUP BY drone_id, flight HAVING arg_min(battery, time) <> 0
+    ), ends AS (
+        SELECT band, minute,
+            (sum(count(*)) OVER (PARTITION BY band ORDER BY minute DESC))::BIGINT AS at_risk,
+            count(failed_at) AS failed, count(*) - count(failed_at) AS landed
+        FROM flights GROUP BY band, minute
+    )
+    SELECT *, product(1 - failed / at_risk) OVER (PARTITION BY band ORDER BY minute) AS survival
+    FROM ends
+"""
+
+
+def patrol_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how often patrols return to each block and how long it goes unwatched."""
+    return flights.patrol_gaps(read_table(spark, data_dir, "telemetry_lake"))
+
+
+PATROL_COVERAGE_GAPS_SQL = f"""
+    WITH used AS (
+        SELECT DISTINCT msg_offset, time, violation_code, {sql.CELL} FROM telemetry_lake
+        WHERE {sql.DATED} AND {sql.PLACED}
+    )
+    SELECT cell_y, cell_x, count(*) FILTER (pause > 900) + 1 AS visits,
+        count(violation_code) AS violations, median(pause) FILTER (pause > 900) AS median_gap_s,
+        max(pause) FILTER (pause > 900) AS longest_gap_s,
+        (SELECT max(time) FROM used) - max(time) AS idle_s
+    FROM (
+        SELECT *, time - lag(time) OVER (PARTITION BY cell_y, cell_x ORDER BY time) AS pause
+        FROM used
+    )
+    GROUP BY cell_y, cell_x
+"""
+
+
 def peak_airborne_drones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the most drones in the air at once on each day, for sizing docks and ingest."""
     return flights.peak_airborne(read_table(spark, data_dir, "telemetry_lake"))
