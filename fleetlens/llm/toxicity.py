@@ -4,11 +4,11 @@ Abuse often names its target, so a plain classifier learns that the name is itse
 labelled sentence that names a group is paired with counterfactuals that name the other groups of
 its kind, and the squared change of the logit is added to the loss (Garg et al., "Counterfactual
 fairness in text classification through robustness", 2019). The model is a sparse logistic
-regression on the words and word stems of a text, and on its length.
+regression on how often words and word stems stand in a text, and on its length.
 """
 
+import itertools
 import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.arrays import (
     AT_PUNCTUATION,
+    GOLDEN,
     Words,
     bounded_batches,
-    hash_spans,
+    eight_bytes_at,
     list_array,
     owners,
     run_bounds,
@@ -42,11 +43,16 @@ IDENTITY_TERMS = (
     ("deaf", "blind", "disabled", "elderly", "young"),
 )
 
-STEM_BYTES = 5
+# Stems let one form of a word speak for its other forms.
+STEM_BYTES = (4, 5, 6, 7)
 
 _SENTENCE_END = re.compile(rb"[.!?\n]+")
-_COUNTING_BYTES = 1 << 22
-_SIEVE_MASK = (1 << 18) - 1
+_SENTENCE_WORDS = 200
+_SWAPS_AT_ONCE = 2_000
+_COUNTING_BYTES = 1 << 21
+_SIEVE_BITS = 18
+_NO_STEM = 0
+_VECTOR = "ARRAY<STRUCT<feature: INT, value: DOUBLE>>"
 _STEPS = 400
 _LEARNING_RATE = 0.15
 _LASSO = 0.3
@@ -70,29 +76,58 @@ class ToxicityModel(NamedTuple):
     def probabilities(self, texts: list[bytes]) -> np.ndarray:
         """Score texts."""
         words = split_words(texts, AT_PUNCTUATION)
-        text, feature = _occurring(words, self.features)
-        evidence = np.bincount(text, self.weights[feature], len(texts))
+        evidence = _Sparse.of_words(words, self.features).times(self.weights)
         return sigmoid(evidence + (_length_terms(words.counts) * self.length_weights).sum(axis=1))
 
 
 class _Sparse(NamedTuple):
-    """A matrix of zeros and ones, as the positions of its ones."""
+    """A matrix with a row per text and a column per feature, as its entries in order."""
 
     rows: np.ndarray
     columns: np.ndarray
+    values: np.ndarray
     shape: tuple[int, int]
 
+    @classmethod
+    def of_words(cls, words: Words, features: np.ndarray) -> "_Sparse":
+        """An entry is the logarithm of one more than the feature's count in the text."""
+        sieve, shift = np.zeros(1 << _SIEVE_BITS, bool), 64 - _SIEVE_BITS
+        sieve[features >> shift] = True
+        cells = []
+        for hashes in _feature_hashes(words):
+            word = np.flatnonzero(sieve[hashes >> shift])
+            index = np.minimum(np.searchsorted(features, hashes[word]), len(features) - 1)
+            text = np.searchsorted(words.first, word, side="right") - 1
+            cells.append((text * len(features) + index)[features[index] == hashes[word]])
+        cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+        shape = len(words.counts), len(features)
+        return cls(*np.divmod(cells, max(len(features), 1)), np.log2(1 + counts), shape)
+
     @classmethod
     def from_lists(cls, lists: pa.ChunkedArray, width: int) -> "_Sparse":
         lists = lists.combine_chunks()
+        columns, values = (field.to_numpy() for field in lists.flatten().flatten())
         rows = owners(lists.value_lengths().to_numpy())
-        return cls(rows, lists.flatten().to_numpy().astype(np.intp), (len(lists), width))
+        return cls(rows, columns.astype(np.intp), values, (len(lists), width))
+
+    def to_lists(self) -> pa.ListArray:
+        fields = [self.columns.astype(np.int32), self.values]
+        offsets = np.searchsorted(self.rows, np.arange(self.shape[0] + 1))
+        return list_array(offsets, pa.StructArray.from_arrays(fields, ["feature", "value"]))
+
+    def pair_differences(self) -> "_Sparse":
+        """Each odd row minus the row before it."""
+        width = max(self.shape[1], 1)
+        cells, entry = np.unique(self.rows // 2 * width + self.columns, return_inverse=True)
+        values = np.bincount(entry, np.where(self.rows % 2, self.values, -self.values)).astype(float)
+        shape = self.shape[0] // 2, self.shape[1]
+        return _Sparse(*np.divmod(cells[values != 0], width), values[values != 0], shape)
 
     def times(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, vector[self.columns], self.shape[0])
+        return np.bincount(self.rows, self.values * vector[self.columns], self.shape[0])
 
     def transposed_times(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, vector[self.rows], self.shape[1])
+        return np.bincount(self.columns, self.values * vector[self.rows], self.shape[1])
 
 
 def fit_toxicity(
@@ -108,8 +143,8 @@ def fit_toxicity(
     """Train on at most `max_rows` whole documents that `labels` (`doc_id`, `label`) marks 0 or 1.
 
     `fairness` weighs a sentence's mean squared change of logit against a document's log loss; 0
-    gives a plain classifier. Features are counted by Spark. The fit receives only which of the
-    `max_features` best each document has, and the `max_swaps` most frequent distinct changes.
+    gives a plain classifier. Features are counted by Spark. The fit receives only each document's
+    counts of the `max_features` best, and the `max_swaps` most frequent distinct changes.
 
     Odd labels and rows are treated as `labelled_sample` says, and other columns are ignored.
     Without any labelled document, every text scores as not toxic.
@@ -118,7 +153,7 @@ def fit_toxicity(
     features = _best_features(sample, max_features)
     examples = _examples(sample, features).toArrow().sort_by("key")
     swaps = _counterfactuals(sample, features, identity_terms)
-    swaps = swaps.orderBy(F.desc("sentences"), "lost", "gained", "choices").limit(max_swaps)
+    swaps = swaps.orderBy(F.desc("sentences"), "change", "choices").limit(max_swaps)
     return _minimise(features, examples, swaps.toArrow(), fairness)
 
 
@@ -127,23 +162,13 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(model.score() < threshold)
 
 
-def _feature_hashes(words: Words) -> list[np.ndarray]:
-    """For each word, a hash of the word and one of its stem."""
-    stems = hash_spans(words.data, words.starts, np.minimum(words.lengths, STEM_BYTES))
-    return [words.hashes().view(np.int64), stems.view(np.int64)]
-
-
-def _occurring(words: Words, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and the index of a feature in it, in order."""
-    sieve = np.zeros(_SIEVE_MASK + 1, bool)
-    sieve[features & _SIEVE_MASK] = True
-    pairs = []
-    for hashes in _feature_hashes(words):
-        word = np.flatnonzero(sieve[hashes & _SIEVE_MASK])
-        index = np.minimum(np.searchsorted(features, hashes[word]), len(features) - 1)
-        text = np.searchsorted(words.first, word, side="right") - 1
-        pairs.append((text * len(features) + index)[features[index] == hashes[word]])
-    return np.divmod(np.unique(np.concatenate(pairs)), max(len(features), 1))
+def _feature_hashes(words: Words) -> Iterator[np.ndarray]:
+    """A hash of each word, and then of its stem of each length, if it is that long."""
+    yield words.hashes().view(np.int64)
+    heads = eight_bytes_at(words.data)[words.starts]
+    for size in STEM_BYTES:
+        stems = (heads & np.uint64(256**size - 1)) * GOLDEN
+        yield np.where(words.lengths >= size, stems.view(np.int64), _NO_STEM)
 
 
 def _length_terms(word_counts: np.ndarray) -> np.ndarray:
@@ -180,10 +205,10 @@ def _best_features(sample: DataFrame, most: int) -> np.ndarray:
 
 def _document_counts(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Each feature hash, and in how many of the texts it stands."""
-    hashes = np.column_stack(_feature_hashes(words))
+    hashes = np.column_stack(list(_feature_hashes(words)))
     distinct = [np.empty(0, np.int64)]
     for own in np.split(hashes, words.first[1:-1]):
-        own = np.sort(own, axis=None)
+        own = np.sort(own[own != _NO_STEM])
         distinct.append(own[run_bounds(own)[:-1]])
     return np.unique(np.concatenate(distinct), return_counts=True)
 
@@ -192,55 +217,49 @@ def _examples(sample: DataFrame, features: np.ndarray) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches):
             words = split_words(batch["text"].to_pylist(), AT_PUNCTUATION)
-            columns = {"n_words": words.counts, "has": _feature_lists(words, features)}
+            columns = {"n_words": words.counts, "has": _Sparse.of_words(words, features).to_lists()}
             yield pa.record_batch({"key": batch["key"], "label": batch["label"], **columns})
 
-    return sample.mapInArrow(describe, "key BINARY, label INT, n_words BIGINT, has ARRAY<INT>")
-
-
-def _feature_lists(words: Words, features: np.ndarray) -> pa.ListArray:
-    text, feature = _occurring(words, features)
-    return list_array(np.searchsorted(text, np.arange(len(words.first))), feature.astype(np.int32))
+    return sample.mapInArrow(describe, f"key BINARY, label INT, n_words BIGINT, has {_VECTOR}")
 
 
 def _counterfactuals(
     sample: DataFrame, features: np.ndarray, identity_terms: Sequence[Sequence[str]]
 ) -> DataFrame:
-    """The features that a swap `lost` and `gained`, in how many `sentences` it did so, and among
-    how many `choices` of a substitute."""
+    """Each `change` that a swap makes to a sentence's features, in how many `sentences` it does
+    so, and among how many `choices` of a substitute."""
     kinds = [[term.encode().lower() for term in kind] for kind in identity_terms]
     substitutes = {term: set(kind) - {term} for kind in kinds for term in kind}
 
     def swap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches):
-            swaps = [s for text in batch["text"].to_pylist() for s in _swapped(text, substitutes)]
-            sentences = [sentence for *pair, _ in swaps for sentence in pair]
-            has = _feature_lists(split_words(sentences, AT_PUNCTUATION), features).to_pylist()
-            changes = Counter(
-                (tuple(sorted({*before} - {*after})), tuple(sorted({*after} - {*before})), choices)
-                for before, after, (*_, choices) in zip(has[::2], has[1::2], swaps)
-                if before != after
-            )
-            if changes:
-                lost, gained, choices = zip(*changes)
-                lists = [pa.array(side, pa.list_(pa.int32())) for side in (lost, gained)]
-                names = ["lost", "gained", "choices", "sentences"]
-                yield pa.record_batch([*lists, list(choices), list(changes.values())], names)
-
-    schema = "lost ARRAY<INT>, gained ARRAY<INT>, choices BIGINT, sentences BIGINT"
-    changes = sample.mapInArrow(swap, schema).groupBy("lost", "gained", "choices")
-    return changes.agg(F.sum("sentences").alias("sentences"))
+        texts = (text.as_py() for batch in batches for text in batch["text"])
+        swaps = (found for text in texts for found in _swapped(text, substitutes))
+        while some := list(itertools.islice(swaps, _SWAPS_AT_ONCE)):
+            words = split_words([sentence for *pair, _ in some for sentence in pair], AT_PUNCTUATION)
+            changes = _Sparse.of_words(words, features).pair_differences().to_lists()
+            yield pa.record_batch({"change": changes, "choices": [count for *_, count in some]})
+
+    changes = sample.mapInArrow(swap, f"change {_VECTOR}, choices BIGINT").where("size(change) > 0")
+    return changes.groupBy("change", "choices").agg(F.count("*").alias("sentences"))
 
 
 def _swapped(text: bytes, substitutes: dict[bytes, set[bytes]]) -> Iterator[tuple]:
     """Each sentence that names a group, a counterfactual, and the number of choices for it."""
     if substitutes.keys().isdisjoint(text.translate(AT_PUNCTUATION).split()):
         return
-    for sentence in _SENTENCE_END.split(text):
-        words = set(sentence.translate(AT_PUNCTUATION).split())
-        for term in words & substitutes.keys():
+    for words in _sentences(text):
+        for term in substitutes.keys() & words:
             for other in substitutes[term]:
-                yield b" ".join(words), b" ".join(words - {term} | {other}), len(substitutes[term])
+                swapped = (other if word == term else word for word in words)
+                yield b" ".join(words), b" ".join(swapped), len(substitutes[term])
+
+
+def _sentences(text: bytes) -> Iterator[list[bytes]]:
+    """The words of each sentence. A very long stretch without a stop counts as several."""
+    for sentence in _SENTENCE_END.split(text):
+        words = sentence.translate(AT_PUNCTUATION).split()
+        for start in range(0, len(words), _SENTENCE_WORDS):
+            yield words[start : start + _SENTENCE_WORDS]
 
 
 def _minimise(
@@ -248,7 +267,7 @@ def _minimise(
 ) -> ToxicityModel:
     """Weights stay at or above zero, so that harmless words cannot be added to hide abuse."""
     has = _Sparse.from_lists(examples["has"], len(features))
-    lost, gained = (_Sparse.from_lists(swaps[side], len(features)) for side in ("lost", "gained"))
+    changes = _Sparse.from_lists(swaps["change"], len(features))
     penalties = 2 * fairness * swaps["sentences"].to_numpy() / swaps["choices"].to_numpy()
     lengths, labels = _length_terms(examples["n_words"].to_numpy()), examples["label"].to_numpy()
 
@@ -257,8 +276,7 @@ def _minimise(
     optimiser = Adam([weights, length_weights])
     for step in range(_STEPS):
         errors = sigmoid(has.times(weights) + lengths @ length_weights) - labels
-        changes = penalties * (gained.times(weights) - lost.times(weights))
-        unfairness = gained.transposed_times(changes) - lost.transposed_times(changes)
+        unfairness = changes.transposed_times(penalties * changes.times(weights))
         slopes = has.transposed_times(errors) + unfairness + _LASSO + _RIDGE * weights
         optimiser.step([slopes, errors @ lengths], _LEARNING_RATE * (1 - step / _STEPS))
         np.maximum(weights, 0, out=weights)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.arrays import BATCH_BYTES, bounded_slices
-from fleetlens.llm.frames import row_key, text_bytes
+from fleetlens.llm.frames import text_bytes, wide_hash
 from fleetlens.sources.scratch import materialize
 
 
@@ -17,14 +17,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
 
     They are chosen by a hash of their id, so the choice does not depend on how the tables are
     split, and only their labels are broadcast. Labels other than 0 and 1 and null ids are ignored.
-    An id with both labels counts as 1, and a repeated row counts once.
+    An id with both labels counts as 1, and copies of a text with one label count once.
     """
     value = F.col(label).cast("int")
     known = labels.where(F.col("doc_id").isNotNull() & value.isin(0, 1))
     known = known.groupBy("doc_id").agg(F.max(value).alias("label"))
     chosen = known.orderBy(F.xxhash64("doc_id")).limit(max_rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    sample = texts.select(row_key().alias("key"), text_bytes().alias("text"), "label")
+    key = wide_hash(F.xxhash64("text"), F.xxhash64("label"))
+    sample = texts.select(key.alias("key"), text_bytes().alias("text"), "label")
     sample = materialize(sample.dropDuplicates(["key"]))
     if sample.count() <= max_rows:
         return sample
