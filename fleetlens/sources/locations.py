@@ -40,13 +40,14 @@ class Location:
 
     def child_names(self) -> list[str]:
         """The names in this folder. A file or a missing path has none."""
-        if not self._files.isDirectory(self._path):
+        children = self._files.listStatus(self._path) if self._files.isDirectory(self._path) else []
+        if not len(children):
             return []
-        children = self._files.listStatus(self._path)
-        # Fetched as one text: a call into the JVM for each load would take seconds.
+        # Fetched as one text, `{path,path}`: a call into the JVM for each load would take seconds.
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(children)
-        listing = self._java("org.apache.commons.lang3.StringUtils").joinWith("\0", paths)
-        return [path.rpartition("/")[2] for path in listing.split("\0") if path]
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        folder = paths[0].getParent().toString().rstrip("/")
+        return f",{listing[1:-1]}".split(f",{folder}/")[1:]
 
     def values_of(self, key: str) -> list[str]:
         """The values of this folder's `key=value` children."""

@@ -51,26 +51,26 @@ class _Store:
     uri: str
     s3_settings: dict[str, str] = field(default_factory=dict, repr=False)
 
-    @classmethod
-    def at(cls, spark: SparkSession, root: str) -> "_Store":
-        if not re.match(r"s3[an]?://", root):
-            return cls(Location(spark, root).uri)
-        conf, bucket = spark._jsparkSession.sessionState().newHadoopConf(), urlsplit(root).netloc
-
-        def setting(name: str) -> str | None:
-            return conf.get(f"fs.s3a.bucket.{bucket}.{name}") or conf.get(f"fs.s3a.{name}")
-
-        settings = {ours: setting(name) for name, ours in _S3_SETTINGS.items() if setting(name)}
-        if setting("connection.ssl.enabled") == "false":
-            settings["scheme"] = "http"
-        return cls(f"s3://{root.partition('://')[2].rstrip('/')}", settings)
-
     def open(self) -> tuple[fs.FileSystem, str]:
         if self.s3_settings:
             return fs.S3FileSystem(**self.s3_settings), unquote(self.uri.removeprefix("s3://"))
         return fs.FileSystem.from_uri(self.uri)
 
 
+def _store_at(spark: SparkSession, root: str) -> _Store:
+    if not re.match(r"s3[an]?://", root):
+        return _Store(Location(spark, root).uri)
+    conf, bucket = spark._jsparkSession.sessionState().newHadoopConf(), urlsplit(root).netloc
+
+    def setting(name: str) -> str | None:
+        return conf.get(f"fs.s3a.bucket.{bucket}.{name}") or conf.get(f"fs.s3a.{name}")
+
+    settings = {ours: setting(name) for name, ours in _S3_SETTINGS.items() if setting(name)}
+    if setting("connection.ssl.enabled") == "false":
+        settings["scheme"] = "http"
+    return _Store(f"s3://{root.partition('://')[2].rstrip('/')}", settings)
+
+
 def write_objects(
     rows: DataFrame, root: str, name: str, content: str, renames: bool = True
 ) -> DataFrame:
@@ -79,19 +79,19 @@ def write_objects(
     Names must be distinct and free of folders. An object is replaced whole, so a task that is
     run twice does no harm. In a bucket, or without `renames`, it goes straight to its final name.
     """
-    write = partial(_write_batches, _Store.at(rows.sparkSession, root), name, content, renames)
+    write = partial(_write_batches, _store_at(rows.sparkSession, root), name, content, renames)
     return rows.mapInArrow(write, rows.drop(content).schema)
 
 
 def fetch_objects(rows: DataFrame, root: str, name: str, content: str) -> DataFrame:
     """`rows` with the bytes of `<root>/<name>` as `content`, null if there is no such object."""
-    fetch = partial(_fetch_batches, _Store.at(rows.sparkSession, root), name, content)
+    fetch = partial(_fetch_batches, _store_at(rows.sparkSession, root), name, content)
     return rows.mapInArrow(fetch, StructType([*rows.schema, StructField(content, BinaryType())]))
 
 
 def list_objects(spark: SparkSession, root: str, recursive: bool = False) -> dict[str, int]:
     """The size of each file by its path below `root`."""
-    store, path = _Store.at(spark, root).open()
+    store, path = _store_at(spark, root).open()
     listing = store.get_file_info(fs.FileSelector(path, recursive=recursive))
     return {item.path[len(path) :].lstrip("/"): item.size for item in listing if item.is_file}
 
@@ -129,7 +129,7 @@ def report_skipped(root: str, names: Sequence[str]) -> None:
 
 def prefix_test(spark: SparkSession, root: str, prefix: bytes) -> Callable[[], Callable]:
     """For tasks: opens the store, and returns a test of whether the file at a URI starts so."""
-    address = _Store.at(spark, root)
+    address = _store_at(spark, root)
 
     def open_test() -> Callable[[str], bool]:
         store, _ = address.open()

@@ -134,7 +134,7 @@ def test_no_name_hides_a_log_and_no_byte_order_mark_is_cut(spark, tmp_path, path
 def test_a_running_job_notices_a_hidden_file_and_drops_its_header(spark, tmp_path, paths):
     add_files(tmp_path / "folder", {})
     job = history.HistoryPublish(spark, **paths("folder", "topic"), interval=0.2)
-    query, deadline = job.start(), time.monotonic() + 120
+    query, deadline = job.start(), time.monotonic() + 60
     try:
         Path(add_files(tmp_path, {"new": "header\nline"}), "new").rename(tmp_path / "folder/_late")
         while not job.output.table.loads() and time.monotonic() < deadline:

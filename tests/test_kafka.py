@@ -11,6 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import datasource
 
 from fleetlens import schemas
+from fleetlens.sources.tables import Load
 from fleetlens.sources.topics import KafkaTopic, open_topic
 from fleetlens.streaming.alerts import AlertRouting
 from tests.building import frame, payload
@@ -70,7 +71,8 @@ class Writer(datasource.DataSourceWriter):
 
     def write(self, rows):
         for row in rows:
-            Path(f"{self.prefix}-{uuid.uuid4()}").write_text(json.dumps(row.asDict()))
+            record = json.dumps(row.asDict(), default=list)
+            Path(f"{self.prefix}-{uuid.uuid4()}").write_text(record)
         return datasource.WriterCommitMessage()
 
 
@@ -107,6 +109,17 @@ def test_alerts_go_from_topic_to_topic(connected, tmp_path):
     assert json.loads(sent["value"]) == json.loads(payload(violation_code=4))
 
 
+def test_photos_keep_their_keys_and_bytes(connected, tmp_path):
+    received = open_topic(connected, f"kafka://{BROKERS}/iot", binary=True).read()
+    assert min(received.collect())[2:] == ("é", payload().encode())
+
+    photo = frame(connected, "msg_key STRING, payload BINARY", [("7", b"\xff\xd8\x00")])
+    images = open_topic(connected, f"kafka://{BROKERS}/images?spool={tmp_path}", binary=True)
+    images.publish(photo, Load("job"))
+    [sent] = [json.loads(path.read_text()) for path in tmp_path.glob("images-*")]
+    assert sent == {"key": "7", "value": [0xFF, 0xD8, 0]}
+
+
 def test_publishing_needs_a_checkpoint(connected):
     job = AlertRouting(
         connected, topic=f"kafka://{BROKERS}/iot", alert_topic=f"kafka://{BROKERS}/alert"

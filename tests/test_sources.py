@@ -162,7 +162,7 @@ def test_a_bucket_is_opened_with_the_sessions_settings(spark, monkeypatch):
     session.conf.set("fs.s3a.secret.key", "made-up-secret")
     monkeypatch.setattr(objects, "fs", SimpleNamespace(S3FileSystem=dict))
 
-    address = objects._Store.at(session, "s3a://photos/fleet/")
+    address = objects._store_at(session, "s3a://photos/fleet/")
     keys = {"access_key": "made-up-id", "secret_key": "made-up-secret"}
     assert address.open() == ({"endpoint_override": "photos.example", **keys}, "photos/fleet")
     assert "made-up-secret" not in repr(address)
