@@ -1,12 +1,9 @@
 """MinHash near-dedup: groups of documents whose word shingles are nearly the same.
 
-Documents with equal sets are merged first, so a large group of copies costs one row. The chosen-path
-join (`chosen_path.py`) connects the distinct sets into clusters of candidates by their sketches, and
-only the texts of those clusters are fetched to confirm links on the full sets.
-
-A small cluster is confirmed in one tile. A large one is dealt into slices that all get a few common
-pivots, which joins most of a group of near copies in linear work. Only members outside its largest
-component are then compared with the other slices. Tasks return spanning forests, never all pairs.
+Documents with equal sets are merged first, so a large group of copies costs one row. The
+chosen-path join (`chosen_path.py`) connects the distinct sets into clusters of candidates by their
+sketches. Only the texts of those clusters are then fetched, to confirm the links on the full sets
+(`confirmation.py`).
 """
 
 from collections.abc import Iterator
@@ -14,18 +11,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm import chosen_path
-from fleetlens.llm.arrays import (
-    bounded_batches,
-    bounded_slices,
-    list_array,
-    offsets_of,
-    run_bounds,
-    whole_groups,
-)
+from fleetlens.llm.arrays import bounded_batches, list_array
+from fleetlens.llm.confirmation import Confirmation
 from fleetlens.llm.frames import (
     broadcast_if_small,
     quoted,
@@ -35,15 +26,10 @@ from fleetlens.llm.frames import (
     with_leader,
 )
 from fleetlens.llm.shingle_sets import ShingleSets
-from fleetlens.operators.components import component_labels, smallest_reachable, with_component
+from fleetlens.operators.components import component_labels
 from fleetlens.operators.joins import join_skewed
 from fleetlens.sources.scratch import materialize
 
-PIVOTS = 8
-
-# A text counts as one member of a slice for each so many bytes.
-_MEMBER_BYTES = 8_000
-
 
 @dataclass(frozen=True)
 class NearDuplicates:
@@ -113,7 +99,8 @@ class NearDuplicates:
         clusters = component_labels(candidates).toDF("member", "cluster")
         members = materialize(clusters.join(rows.select("member", "key"), "member"))
         members = texts.join(broadcast_if_small(members), "key").select("member", "cluster", "text")
-        links = self._confirmed(materialize(members.dropDuplicates(["member"])))
+        confirmation = Confirmation(self.shingle_words, self.percent, self.slice_size)
+        links = confirmation.edges(materialize(members.dropDuplicates(["member"])))
 
         leaders = with_leader(classes, links, by="first").select("digest", "leader")
         rows = rows.select("key", "doc_id", "n_shingles", "digest", "member")
@@ -138,77 +125,3 @@ class NearDuplicates:
 
         schema = "n_shingles BIGINT, digest BINARY, roots ARRAY<BIGINT>, sketch BINARY"
         return texts.mapInArrow(sketch, f"key BINARY, doc_id BIGINT, {schema}")
-
-    def _confirmed(self, members: DataFrame) -> DataFrame:
-        """Edges with the same components as all links between members of a `cluster`."""
-        weight = F.greatest(F.length("text") / _MEMBER_BYTES, F.lit(1))
-        members = members.withColumn("weight", F.least(weight, F.lit(self.slice_size / 4)))
-        slices = F.ceil(F.sum("weight") / self.slice_size)
-        lots = (F.xxhash64(F.lit(draw), "member") for draw in range(PIVOTS))
-        pivots = F.array(*(F.min_by("member", lot) for lot in lots))
-        clusters = members.groupBy("cluster").agg(slices.alias("slices"), pivots.alias("pivots"))
-        clusters = materialize(clusters)
-        members = join_skewed(members, clusters, "cluster", spread_by="member")
-
-        own = F.array(_slice_of("slices"))
-        places = F.when(F.array_contains("pivots", F.col("member")), _all("slices")).otherwise(own)
-        tiled = members.select("*", F.explode(places).alias("row"), F.lit(0).alias("column"))
-        within = materialize(self._linked(tiled.withColumn("side", F.lit("both"))))
-        if not clusters.where("slices > 1").count():
-            return within
-        return within.union(self._linked(self._across(members.where("slices > 1"), within)))
-
-    def _across(self, members: DataFrame, links: DataFrame) -> DataFrame:
-        """Tiles in which each stray, a member outside its cluster's largest component, meets all."""
-        nodes = members.select(F.col("member").alias("node"), "cluster", "weight")
-        nodes = with_component(nodes, links)
-        sizes = nodes.groupBy("cluster", "component").agg(F.sum("weight").alias("weight"))
-        stray_slices = F.ceil((F.sum("weight") - F.max("weight")) / self.slice_size)
-        cores = sizes.groupBy("cluster").agg(
-            F.max(F.struct("weight", "component"))["component"].alias("core"),
-            stray_slices.alias("stray_slices"),
-        )
-        nodes = join_skewed(nodes, cores.where("stray_slices > 0"), "cluster", spread_by="node")
-        roles = nodes.selectExpr("node AS member", "component != core AS stray", "stray_slices")
-        members = members.join(materialize(roles), "member")
-        strays = members.where("stray").withColumns(
-            {"side": F.lit("row"), "row": _slice_of("stray_slices")}
-        )
-        others = members.withColumns({"side": F.lit("column"), "column": _slice_of("slices")})
-        strays = strays.withColumn("column", F.explode(_all("slices")))
-        return strays.unionByName(others.withColumn("row", F.explode(_all("stray_slices"))))
-
-    def _linked(self, tiled: DataFrame) -> DataFrame:
-        """Per tile, a spanning forest of the links between its two sides."""
-        width, percent = self.shingle_words, self.percent
-
-        def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in whole_groups(bounded_batches(batches), "tile"):
-                yield _link_tiles(batch, width, percent)
-
-        tile = F.xxhash64("cluster", "row", "column").alias("tile")
-        tiles = tiled.select(tile, "side", "member", "text").repartition("tile")
-        return tiles.sortWithinPartitions("tile").mapInArrow(link, "a BIGINT, b BIGINT")
-
-
-def _slice_of(slices: str) -> Column:
-    return F.pmod(F.xxhash64("member"), F.col(slices))
-
-
-def _all(slices: str) -> Column:
-    return F.sequence(F.lit(0), F.col(slices) - 1)
-
-
-def _link_tiles(batch: pa.RecordBatch, width: int, percent: int) -> pa.RecordBatch:
-    texts, members = batch["text"], batch["member"].to_numpy()
-    sides = batch["side"].to_numpy(zero_copy_only=False)
-    parts = [ShingleSets.of(texts[rows].to_pylist(), width) for rows in bounded_slices(texts)]
-    hashes, sizes = map(np.concatenate, zip(*parts))
-    offsets, bounds = offsets_of(sizes), run_bounds(batch["tile"].to_numpy())
-    roots = np.empty_like(members)
-    for start, stop in zip(bounds[:-1], bounds[1:]):
-        sets = ShingleSets(hashes[offsets[start] : offsets[stop]], sizes[start:stop])
-        rows, columns = (np.flatnonzero(sides[start:stop] != other) for other in ("column", "row"))
-        i, j = np.nonzero(sets.similar(rows, columns, percent))
-        roots[start:stop] = members[start + smallest_reachable(stop - start, rows[i], columns[j])]
-    return pa.record_batch({"a": members[members != roots], "b": roots[members != roots]})

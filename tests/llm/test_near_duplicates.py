@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 
 from fleetlens.llm import chosen_path
+from fleetlens.llm.confirmation import Confirmation
 from fleetlens.llm.near_duplicates import NearDuplicates
 from fleetlens.llm.shingle_sets import ShingleSets
-from tests.llm.corpora import ODD_ROWS, bag, documents, prose, sentence, smallest_ids
+from tests.llm.corpora import ODD_ROWS, bag, documents, prose, sentence, smallest_ids, table
 
 
 def shingles(text: str | None, width: int) -> set:
@@ -79,6 +80,17 @@ def test_large_groups_and_a_common_passage_are_split_without_losing_links(spark)
     assert bag(groups) == brute_force(rows, 4)
 
 
+def test_texts_that_only_share_a_passage_are_never_compared(spark):
+    passage = " ".join(f"common{n}" for n in range(100))
+    own_words = [2, 23, 24, *[30] * 50]
+    rows = [
+        (member, 0, 3, " ".join([passage, *(f"own{member}x{n}" for n in range(count))]).encode())
+        for member, count in enumerate(own_words)
+    ]
+    members = table(spark, rows, member="int64", cluster="int64", slices="int64", text="binary")
+    assert bag(Confirmation(1, 80, 20).hopeful(members).select("member")) == bag([(0,), (1,)])
+
+
 def test_the_threshold_is_exact_and_long_texts_count_whole(spark):
     rng = random.Random(3)
     start = sentence(rng, 100_000)
