@@ -25,7 +25,8 @@ from fleetlens.llm.toxicity import drop_toxic, fit_toxicity
 from fleetlens.session import build_session
 from fleetlens.sources.scratch import new_run_folder
 
-REPEAT_BYTES = 400
+# About fifty words.
+REPEAT_BYTES = 300
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
