@@ -82,7 +82,7 @@ class Lake:
         rows = rows.withColumn(column, day if paths else F.lit(""))
         draft = self.root / f"_drafts/{uuid.uuid4().hex}"
         changed = change(rows, draft).hint("rebalance", column).sortWithinPartitions(column, "time")
-        changed.write.partitionBy(column).parquet(draft.path)
+        changed.write.mode("append").partitionBy(column).parquet(draft.path)
         check(rows, read_files(draft, schemas.LAKE), draft)
         self._index |= {name: (number, last_loads) for name, (_, last_loads) in parts.items()}
         (draft / self.INDEX).write_text(json.dumps(self._index))

@@ -211,6 +211,21 @@ def test_the_store_keeps_the_highest_offset_and_quarantines_bad_keys(spark, tmp_
         photos.ImageStore(spark, **paths("topic", "root"), suffix="/../x")
 
 
+def test_a_synced_bucket_holds_nothing_but_photos(spark, tmp_path, paths):
+    add_files(tmp_path / "root", {"1.png": b"stays", "2.png": b"same"})
+    sent = [(5, "2", b"same"), (6, "_3", b""), (7, "../4", b"x")]
+    rows = [(offset, instant(START), key, content) for offset, key, content in sent]
+    add_part(tmp_path / "topic", schemas.BINARY_TOPIC, rows)
+    job = photos.BucketSync(spark, **paths("topic", "root", "manifest", "quarantine"))
+
+    expected = [("1.png", None, "kept"), ("2.png", 5, "overwritten"), ("_3.png", 6, "created")]
+    assert_same_rows(despite_stops(job.catch_up).drop("content"), expected)
+    held = {path.name: path.read_bytes() for path in (tmp_path / "root").iterdir()}
+    assert held == {"1.png": b"stays", "2.png": b"same", "_3.png": b""}
+    with pytest.raises(ValueError, match="outside"):
+        photos.ImageStore(spark, **paths("topic"), root="s3a://photos")
+
+
 def test_untimely_messages_go_to_side_tables(spark, tmp_path, paths):
     lags = (-61, -60, 600, 601, 86_400, 86_401)
     texts = [payload(time=START + n - lag, violation_code=1) for n, lag in enumerate(lags)]

@@ -3,10 +3,12 @@
 import pytest
 
 from fleetlens import batch, schemas
+from fleetlens.functions.clock import message_day
 from fleetlens.operators.lake import unseen_messages
 from fleetlens.plans.fleet import low_battery_share
 from fleetlens.sources.lake import read_lake, read_lake_records
 from fleetlens.sources.photos import open_photos
+from fleetlens.sources.tables import AppendTable, Load
 from fleetlens.streaming import telemetry
 from fleetlens.streaming.telemetry import LogBackfill, RawLakeUpgrade, TelemetryIngest
 from tests.building import START, add_files, add_part, frame, lake_rows, message, payload, records
@@ -65,6 +67,28 @@ def test_days_are_merged_while_ingest_goes_on_and_are_read_apart(spark, tmp_path
     assert batch.merge_days(spark, lake=lake, first=SATURDAY, last="9999-12-31").count() == 9
 
 
+def test_expiry_counts_each_row_once_across_stops_and_cutoffs(spark, tmp_path, monkeypatch):
+    routine = [message(time=START + hour * 3600, battery=hour + 1) for hour in (0, 0, 1, 30, 60)]
+    events = [message(battery=0), message(image=7), message(violation_code=0), message(time=-1)]
+    rows = frame(spark, schemas.LAKE, lake_rows(routine + events)).withColumn("day", message_day())
+    places = {"lake": f"{tmp_path}/lake", "summaries": f"{tmp_path}/summaries"}
+    AppendTable(spark, places["lake"], schemas.LAKE_BY_DAY, "day").append(rows, Load("Copy"))
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(AppendTable, "append", lambda *_: 1 / 0)
+        batch.expire_messages(spark, **places, cutoff=START + 1)
+    expected = [
+        (1, -1, 1, 0, None, None, None),
+        (1, START, 3, 2, 1, 15, 15),
+        (1, START + 3600, 0, 1, 2, 15, 15),
+        (1, START + 30 * 3600, 0, 1, 31, 15, 15),
+        (1, START + 60 * 3600, 1, 0, None, None, None),
+    ]
+    for _ in range(2):
+        assert_same_rows(batch.expire_messages(spark, **places, cutoff=START + 50 * 3600), expected)
+    assert read_lake(spark, places["lake"]).count() == 5
+
+
 def test_a_late_message_does_not_stretch_the_scan_over_the_day(spark, tmp_path, capsys):
     stored = [message(time=START + second) for second in (10, 40_000, 80_000)]
     lake = add_part(tmp_path / "lake", schemas.LAKE, lake_rows(stored))
