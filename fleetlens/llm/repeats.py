@@ -37,7 +37,7 @@ RUN_BYTES = 24 << 20
 BUCKET_BYTES = 24 << 20
 CROWD = 20_000
 
-# A piece of text is named by its row's key, followed by its offset in the text unless that is 0.
+# A piece is a whole text, named by its row's key, or a part of one, named by its packed span.
 _KEY_BYTES = 16
 _PLACE = f"<{_KEY_BYTES}si"
 _SPAN = f"<{_KEY_BYTES}sii"
@@ -163,20 +163,20 @@ def _each_piece(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[bytes, int,
         cuts = batch["anchors"].offsets.to_pylist()
         texts = batch["text"].cast(pa.binary()).to_pylist()
         for piece, data, first, last in zip(batch["piece"].to_pylist(), texts, cuts, cuts[1:]):
-            offset = int.from_bytes(piece[_KEY_BYTES:], "big")
+            offset = struct.unpack(_SPAN, piece)[1] if len(piece) > _KEY_BYTES else 0
             yield piece[:_KEY_BYTES], offset, data, anchors[first:last]
 
 
 def _crowded_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded_batches(batches):
         contexts = [
-            {"piece": key + (offset + start).to_bytes(4, "big"), "text": data[start:end]}
+            (struct.pack(_SPAN, key, offset + start, offset + end), data[start:end])
             for key, offset, data, anchors in _each_piece([batch])
             for start, _, end, _, crowded in anchors
             if crowded
         ]
         if contexts:
-            yield pa.RecordBatch.from_pylist(contexts)
+            yield pa.record_batch(list(map(pa.array, zip(*contexts))), ["piece", "text"])
 
 
 class _RunBuilder:

@@ -81,6 +81,7 @@ def test_a_passage_in_most_documents_is_anchored_anew(spark):
     rng = random.Random(3)
     passages = [sentence(rng, 90), "".join(rng.choices("abc", k=399))]
     rows = [(i, f"{sentence(rng, 60)}{rng.choice(passages)}{sentence(rng, 60)}") for i in range(60)]
+    rows += rows[:20]
     assert cut(spark, rows, crowd=3) == brute_force(rows, 400)
 
 
