@@ -17,6 +17,9 @@ import numpy as np
 
 from fleetlens.operators.components import smallest_reachable
 
+# Each block shuffles all vectors, so long vectors get wider blocks rather than more.
+MAX_BLOCKS = 16
+
 _FINE = 2.0**24
 _SCALE = 2.0**18
 _LEAF_ROWS = 256
@@ -33,7 +36,7 @@ class Subspaces(NamedTuple):
     @classmethod
     def for_vectors(cls, dims: int, cosine: float, block_dims: int) -> "Subspaces":
         """A fixed random rotation. Vectors are padded to fill the last block."""
-        width = min(block_dims, dims)
+        width = max(min(block_dims, dims), math.ceil(dims / MAX_BLOCKS))
         blocks = math.ceil(dims / width)
         basis, _ = np.linalg.qr(np.random.default_rng(0).normal(size=(blocks * width, dims)))
         rotation = np.rint(basis * _FINE).reshape(blocks, width, dims).transpose(0, 2, 1)

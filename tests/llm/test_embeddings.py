@@ -15,7 +15,7 @@ def linked(spark, rows, **settings):
     return bag(near_duplicate_vectors(vectors, **settings))
 
 
-@pytest.mark.parametrize("dims, tile_rows", [(64, 8_192), (64, 40), (21, 100), (3, 10)])
+@pytest.mark.parametrize("dims, tile_rows", [(64, 8_192), (64, 40), (21, 100), (3, 50), (300, 200)])
 def test_links_are_those_of_all_pairs(spark, dims, tile_rows):
     rng = np.random.default_rng(dims)
     centres = rng.normal(size=(150, dims))
