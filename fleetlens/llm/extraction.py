@@ -3,13 +3,17 @@
 The pages of a host are laid end to end as token streams, and a suffix array over them shows the
 long runs that distinct pages share. Blocks covered by such runs are boilerplate, whatever their
 markup. Blocks that the markup itself calls furniture go too, as an advert may differ on every page.
+Of the unique runs, those before the title and after the article's body, such as readers' comments,
+are left out.
 
-A large host is dealt into parts, each with a suffix array of its own. A run that is on a given share
-of all pages is on that share in some part (Savasere, Omiecinski and Navathe, 1995), so the parts
-miss none, and what they find is then counted over the whole host. The result therefore does not
-depend on the parts. The pages are parsed and shuffled once; all three passes read that shuffle.
+A large host is dealt into parts, each with a suffix array of its own. A run that is on a given
+share of all pages is on that share in some part (Savasere, Omiecinski and Navathe, 1995), so the
+parts miss none, and what they find is then counted over the whole host. The result therefore does
+not depend on the parts. The pages are parsed and shuffled once; all three passes read that shuffle.
 """
 
+import struct
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -30,7 +34,7 @@ from fleetlens.llm.arrays import (
     split_words,
 )
 from fleetlens.llm.frames import text_bytes
-from fleetlens.llm.markup import ARTICLE, CHROME, UNDECLARED, page_blocks
+from fleetlens.llm.markup import ARTICLE, CHROME, UNDECLARED, Home, page_blocks
 from fleetlens.sources.scratch import materialize
 
 # Bounds the broadcast. Any other host has under 0.001% of the bytes, and is read in chunks.
@@ -40,6 +44,7 @@ LEAST_PART_PAGES = 32
 # A block goes if repeated runs cover this share of its words.
 COVERED_SHARE = 0.8
 
+_HOME = "<Ii?"
 _PART = ["host", "part"]
 
 
@@ -58,10 +63,10 @@ class Evidence(NamedTuple):
 class MainText:
     """Extracts the main text of pages (`page_id`, `url`, `html`).
 
-    A token is a word or the start of a block, and a run has at least `run_tokens`. It is boilerplate
-    given the `evidence`; inside an element that declares the article, given `article_evidence`, so
-    that texts which merely quote each other stay whole. If nothing of a page would be left, it is a
-    copy of other pages, and keeps all that is not furniture by its markup.
+    A token is a word or the start of a block, and a run has at least `run_tokens`. It is
+    boilerplate given the `evidence`; inside an element that declares the article, given
+    `article_evidence`, so that texts which merely quote each other stay whole. If nothing of a page
+    would be left, it is a copy of other pages, and keeps all that is not furniture by its markup.
 
     Null html is empty, and pages of any length are read whole. Pages with equal html count once as
     evidence, and those without a readable host form one host. Rows with null or repeated ids each
@@ -82,7 +87,8 @@ class MainText:
         part = F.coalesce(F.pmod(F.hash("page_id", "url", "page"), F.col("parts")), F.lit(0))
         streams = (
             pages.join(F.broadcast(split), "host", "left")
-            .select("host", part.alias("part"), "page_id", "url", "page", _stream("html"))
+            .withColumns({"part": part, "parsed": _parsed("html")})
+            .select(*_PART, "page_id", "url", "page", "parsed.*")
             .repartition(*_PART)
         )
         hosts = hosts.where(F.col("distinct") >= min(self.evidence[0], self.article_evidence[0]))
@@ -95,7 +101,8 @@ class MainText:
             return F.sort_array(F.collect_list(F.when(proven, F.col("run"))))
 
         templates = counted.groupBy("host", "parts").agg(
-            template(self.evidence).alias(UNDECLARED), template(self.article_evidence).alias(ARTICLE)
+            template(self.evidence).alias(UNDECLARED),
+            template(self.article_evidence).alias(ARTICLE),
         )
         return self._stripped(streams.join(_per_part(templates), _PART, "left"))
 
@@ -149,10 +156,10 @@ class MainText:
 
         def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in bounded_batches(batches, "stream"):
-                pages = zip(batch["stream"].to_pylist(), batch[UNDECLARED], batch[ARTICLE])
+                pages = zip(batch["stream"].to_pylist(), batch["homes"].to_pylist())
                 texts = [
-                    _main_text(stream, {UNDECLARED: undeclared, ARTICLE: article}, depth)
-                    for stream, undeclared, article in pages
+                    _main_text(*page, {UNDECLARED: undeclared, ARTICLE: article}, depth)
+                    for page, undeclared, article in zip(pages, batch[UNDECLARED], batch[ARTICLE])
                 ]
                 yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts))
 
@@ -164,18 +171,21 @@ def _host(url: Column) -> Column:
     return F.coalesce(F.lower(name), F.lit(""))
 
 
-def _stream(column: str) -> Column:
-    """A page as lines, one per block: a token of its zone and tag, and then its words."""
+def _parsed(column: str) -> Column:
+    """A page's `stream`, with a line per block: a token of its zone and tag, and then its words.
+    The blocks' `homes` are packed beside it."""
 
-    @F.arrow_udf("binary")
-    def stream(pages: pa.Array) -> pa.Array:
-        def lines(page: pa.Scalar) -> bytes:
+    @F.arrow_udf("STRUCT<stream: BINARY, homes: BINARY>")
+    def parse(pages: pa.Array) -> pa.Array:
+        streams, homes = [], []
+        for page in pages:
             blocks = page_blocks(page.as_py().decode(errors="replace"))
-            return "\n".join(f"{zone}<{tag}> {text}" for zone, tag, text in blocks).encode()
+            streams.append("\n".join(f"{b.zone}<{b.tag}> {b.text}" for b in blocks).encode())
+            homes.append(b"".join(struct.pack(_HOME, *block.home) for block in blocks))
+        columns = [pa.array(values, pa.binary()) for values in (streams, homes)]
+        return pa.StructArray.from_arrays(columns, ["stream", "homes"])
 
-        return pa.array(map(lines, pages), pa.binary(), size=len(pages))
-
-    return stream(column).alias("stream")
+    return parse(column)
 
 
 def _per_part(hosts: DataFrame) -> DataFrame:
@@ -241,7 +251,7 @@ def _among(runs: np.ndarray, wanted: pa.ListScalar) -> np.ndarray:
     return wanted.take(wanted.searchsorted(runs), mode="clip") == runs
 
 
-def _main_text(stream: bytes, templates: dict[str, pa.ListScalar], depth: int) -> str:
+def _main_text(stream: bytes, homes: bytes, templates: dict[str, pa.ListScalar], depth: int) -> str:
     lines = stream.split(b"\n") if stream else []
     zones = np.array([chr(line[0]) for line in lines], "U1")
     content = zones != CHROME
@@ -256,5 +266,20 @@ def _main_text(stream: bytes, templates: dict[str, pa.ListScalar], depth: int) -
             covered[starts[:-1]] = 0
             repeated = np.add.reduceat(covered, starts[:-1]) >= COVERED_SHARE * words
             unique &= ~(repeated & (zones == zone))
-    kept = np.flatnonzero(unique if unique.any() else content)
-    return b"\n".join(lines[i].partition(b" ")[2] for i in kept).decode()
+    kept = np.flatnonzero(unique if unique.any() else content).tolist()
+    if not kept:
+        return ""
+    article = _article_range(kept, lines, list(map(Home._make, struct.iter_unpack(_HOME, homes))))
+    return b"\n".join(lines[i].partition(b" ")[2] for i in kept if i in article).decode()
+
+
+def _article_range(kept: list[int], lines: list[bytes], homes: list[Home]) -> range:
+    """From the title to the end of the body: the home with the most text, and those of its kind."""
+    titles = [i for i in kept[:-1] if lines[i].startswith(b"<h1>", 1)]
+    eligible = [i for i in kept if not titles or i > titles[0] or homes[i].is_article]
+    sizes = Counter()
+    for i in eligible:
+        sizes[homes[i]] += len(lines[i])
+    kind = max(sizes, key=sizes.get).kind
+    body = [i for i in eligible if homes[i].kind == kind]
+    return range(max((i for i in titles if i <= body[0]), default=body[0]), body[-1] + 1)

@@ -2,10 +2,11 @@
 
 import html
 import re
+import zlib
 from collections import Counter
 from typing import NamedTuple
 
-# What a block is as far as the markup tells: part of the declared article, undeclared, or no content.
+# What a block is by its markup: part of the declared article, undeclared, or no content.
 ARTICLE, UNDECLARED, CHROME = "a", "u", "c"
 
 # HTML elements by how they are laid out, and those that hold no main text.
@@ -20,6 +21,7 @@ _CHROME_TAGS = frozenset(
     "aside audio button canvas dialog footer form header menu nav object select svg template "
     "video".split()
 )
+_CONTAINERS = frozenset("div section td".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Words in a class, id or role that announce page furniture.
@@ -43,12 +45,24 @@ _ARTICLE_NAME = re.compile(r"\b(?:article|entry|post|story)[-_]*(?:body|content|
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
+class Home(NamedTuple):
+    """A container. Its `kind` is a hash of the tags and classes from the root down."""
+
+    kind: int = 0
+    number: int = 0
+    is_article: bool = False
+
+
 class Block(NamedTuple):
-    """A paragraph, heading, list item or the like."""
+    """A paragraph, heading, list item or the like.
+
+    Its `home` is the element that declares the article, or else the nearest container with a name.
+    """
 
     zone: str
     tag: str
     text: str
+    home: Home
 
 
 class _Element(NamedTuple):
@@ -59,6 +73,7 @@ class _Element(NamedTuple):
     chrome: int = 0
     declared: bool = False
     heading_only: bool = False
+    home: Home = Home()
     link: bool = False
     unseen: bool = False
 
@@ -104,7 +119,7 @@ class _Reader:
             if tag in _CLOSED_BY_SIBLING and self._stack[-1].block == tag:
                 self.close(tag)
         if tag not in _VOID and not attributes.endswith((" /", '"/', "'/")) and attributes != "/":
-            self._stack.append(_child(self._stack[-1], tag, attributes))
+            self._stack.append(_child(self._stack[-1], tag, attributes, len(self.blocks)))
             self._open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -123,26 +138,31 @@ class _Reader:
             self._pieces, self._only_links = [], True
 
 
-def _child(parent: _Element, tag: str, attributes: str) -> _Element:
-    chrome, declared, unseen = tag in _CHROME_TAGS, tag in ("article", "main"), False
-    header = tag == "header"
+def _child(parent: _Element, tag: str, attributes: str, first_block: int) -> _Element:
+    chrome, unseen, names = tag in _CHROME_TAGS, False, ""
+    header, is_article, is_main = tag == "header", tag == "article", tag == "main"
     if attributes and tag not in ("html", "body", "main"):
-        values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
+        pairs = _ATTRIBUTE.findall(attributes.lower())
+        values = {name: value.strip("\"'") for name, value in pairs}
         unseen = "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
         if names := " ".join(filter(None, map(values.get, ("class", "id", "role", "itemprop")))):
             words = re.findall("[a-z]+", _STATE_CLASS.sub("", names))
             header |= "header" in words and tag not in _HEADINGS
             chrome |= header or not _CHROME_WORDS.isdisjoint(words)
-            declared |= values.get("role") == "main" or bool(_ARTICLE_NAME.search(names))
+            is_main = values.get("role") == "main"
+            is_article |= bool(_ARTICLE_NAME.search(names))
     link, unseen = parent.link or tag == "a", parent.unseen or unseen
     if tag in _INLINE:
-        return _Element(tag, *parent[1:5], link, unseen or chrome)
+        return _Element(tag, *parent[1:-2], link, unseen or chrome)
     # An article's own header is furniture too, but for the title in it.
     title = header and parent.declared
     depth = parent.chrome + (chrome and not title)
-    return _Element(
-        tag, tag, depth, parent.declared or declared, parent.heading_only or title, link, unseen
-    )
+    home = parent.home
+    if not home.is_article and (is_article or (names and tag in _CONTAINERS)):
+        name = f"{tag} {names}".encode().translate(None, b"0123456789")
+        home = Home(zlib.crc32(name, home.kind), first_block, is_article)
+    declared = parent.declared or is_article or is_main
+    return _Element(tag, tag, depth, declared, parent.heading_only or title, home, link, unseen)
 
 
 def _zoned(blocks: list[tuple[_Element, str, bool]]) -> list[Block]:
@@ -158,4 +178,4 @@ def _zoned(blocks: list[tuple[_Element, str, bool]]) -> list[Block]:
             return ARTICLE
         return CHROME if only_links or (has_article and at.block != "h1") else UNDECLARED
 
-    return [Block(zone(at, only_links), at.block, text) for at, text, only_links in blocks]
+    return [Block(zone(at, links), at.block, text, at.home) for at, text, links in blocks]

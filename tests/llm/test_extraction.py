@@ -55,7 +55,8 @@ def test_a_hosts_unmarked_template_goes_however_the_host_is_split(spark, part_by
         rows.append((number, f"https://big.example/{number}", "<div>".join(["", *blocks])))
         expected.append((number, "\n".join(own)))
     rows.append((999, "https://other.example/", f"<div>{BANNER}<div>alone"))
-    assert extract(spark, rows, part_bytes=part_bytes) == bag([*expected, (999, f"{BANNER}\nalone")])
+    expected.append((999, f"{BANNER}\nalone"))
+    assert extract(spark, rows, part_bytes=part_bytes) == bag(expected)
 
 
 def test_an_article_loses_only_what_nearly_all_articles_have(spark):
@@ -68,6 +69,22 @@ def test_an_article_loses_only_what_nearly_all_articles_have(spark):
     assert extract(spark, rows) == bag(expected)
 
 
+def test_unmarked_teasers_and_comments_around_the_article_go(spark):
+    rng, rows, expected = random.Random(5), [], []
+    layouts = [
+        "<div class=q><p>{}</div><div class=z><h1>{}</h1><p>{}<p>{}<ul><li>{}</ul></div>",
+        "<p>{}<h1>{}</h1><p class=l>{}<div class=s1><p>{}</div><div class=s2><p>{}</div>",
+        "<main><div><p>{}</div><h1>{}</h1><article><p>{}<section><p>{}</section><p>{}</article>",
+    ]
+    for number, layout in enumerate(layouts):
+        teaser, *article = (sentence(rng, words) for words in (15, 5, 10, 80, 6))
+        comments = "".join(f"<div class=k><p>{sentence(rng, 50)}</div>" for _ in range(5))
+        page = f"{layout.format(teaser, *article)}<div class=w>{comments}</div>"
+        rows.append((number, f"https://site{number}.example/", page))
+        expected.append((number, "\n".join(article)))
+    assert extract(spark, rows) == bag(expected)
+
+
 def test_odd_pages_each_get_a_row(spark):
     long, copied = sentence(random.Random(3), 300_000), sentence(random.Random(4), 50)
     rows = [
