@@ -1,7 +1,8 @@
 """Confirms near-duplicate candidates on their full shingle sets.
 
-Candidates come as clusters. A small cluster is confirmed in one tile. A large one takes three steps,
-so that neither a group of near copies nor a crowd of texts with a common passage costs all pairs:
+Candidates come as clusters. A small cluster is confirmed in one tile. A large one takes three
+steps, so that neither a group of near copies nor a crowd of texts with a common passage costs all
+pairs:
 
 1. Members go that have too many shingles of their own to reach the threshold with any other.
 2. The rest are dealt into slices that all get the same few pivots, the most typical members.

@@ -164,7 +164,8 @@ def _item_windows(item: bytes, window: int) -> Iterator[tuple[bytes, int, np.nda
 
 def _prefixes(windows: DataFrame, texts: DataFrame) -> DataFrame:
     """The windows, once for each `shingle` of their prefix with its `offset`."""
-    shingles = windows.select("window", "width", F.posexplode("shingles").alias("offset", "shingle"))
+    each_shingle = F.posexplode("shingles").alias("offset", "shingle")
+    shingles = windows.select("window", "width", each_shingle)
     wanted = _ShingleFilter.of(shingles)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -84,7 +84,7 @@ def near_duplicate_vectors(
 
 
 class _Tiling(NamedTuple):
-    """One block's cells, each a grid of tiles: slices of its own vectors by slices of its probes."""
+    """One block's cells, each a grid of tiles: slices of its vectors by slices of its probes."""
 
     cells: Cells
     home_slices: np.ndarray

@@ -1,7 +1,8 @@
 """Named queries: each applies one operator to a whole table of a corpus folder.
 
-The folder holds `<table>.parquet` for `documents` (doc_id, text), `labels` (doc_id, quality, toxic),
-`benchmark` (item_id, text), `pages` (page_id, url, html) and `embeddings` (vec_id, embedding).
+The folder holds `<table>.parquet` for `documents` (doc_id, text), `labels` (doc_id, quality,
+toxic), `benchmark` (item_id, text), `pages` (page_id, url, html) and `embeddings` (vec_id,
+embedding).
 """
 
 import os
@@ -63,7 +64,7 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document stand in ten-word windows of benchmark items, and of which."""
+    """Which benchmark items each document shares ten words in a row with, and how many words."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
     items = F.array_sort(F.col("item_ids").cast("array<string>"))
     return find_contamination(_documents(spark, data_dir), benchmark, window=10).select(
@@ -138,6 +139,27 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return NearDuplicates(shingle_words=4, percent=80).groups(_documents(spark, data_dir))
 
 
+NEAR_DUPLICATE_DOCUMENTS_SQL = r"""
+WITH RECURSIVE shingles AS (
+    SELECT DISTINCT doc_id, unnest(list_transform(
+        range(1, greatest(len(words) - 2, 2)), lambda i: array_to_string(words[i:i + 3], ' '))) AS s
+    FROM (SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words FROM documents)
+    WHERE len(words) > 0),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM shingles),
+links AS MATERIALIZED (
+    SELECT a.doc_id AS one, b.doc_id AS other FROM sized a JOIN sized b USING (s)
+    GROUP BY one, other, a.n, b.n HAVING 100 * count(*) >= 80 * (a.n + b.n - count(*))),
+reached AS (
+    SELECT doc_id, doc_id AS via FROM documents
+    UNION SELECT doc_id, other FROM reached JOIN links ON via = one)
+SELECT doc_id, coalesce(n, 0) AS n_shingles, component_id, doc_id = component_id AS kept
+FROM (SELECT doc_id, min(via) AS component_id FROM reached GROUP BY doc_id)
+LEFT JOIN (SELECT DISTINCT doc_id, n FROM sized) USING (doc_id)
+"""
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is of good quality. A quarter of the labels is held out."""
     return _classified(spark, data_dir, fit_quality, held_out=_in_fold(2, of=4), threshold=0.7)

@@ -32,7 +32,7 @@ class ShingleSets(NamedTuple):
 
     @classmethod
     def of(cls, texts: list[bytes], width: int) -> "ShingleSets":
-        """Distinct runs of `width` words. A text of fewer words, but not of none, is one shingle."""
+        """Distinct runs of `width` words. A shorter text is one shingle, unless it is blank."""
         words = split_words(texts, AT_WHITE_SPACE)
         # Zeros after each text complete the one shingle of a short text.
         first = offsets_of(words.counts + width)

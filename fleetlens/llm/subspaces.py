@@ -41,7 +41,8 @@ class Subspaces(NamedTuple):
         basis, _ = np.linalg.qr(np.random.default_rng(0).normal(size=(blocks * width, dims)))
         rotation = np.rint(basis * _FINE).reshape(blocks, width, dims).transpose(0, 2, 1)
         rounding = (1 + 2 * math.sqrt(dims) * _SCALE / _FINE) * math.sqrt(width)
-        return cls(rotation, (_SCALE * math.sqrt((2 - 2 * cosine) / blocks) + rounding) ** 2, cosine)
+        reach = _SCALE * math.sqrt((2 - 2 * cosine) / blocks) + rounding
+        return cls(rotation, reach**2, cosine)
 
     def points(self, vectors: np.ndarray, block: int) -> np.ndarray:
         """The vectors' coordinates in one block."""

@@ -119,7 +119,8 @@ class _Sparse(NamedTuple):
         """Each odd row minus the row before it."""
         width = max(self.shape[1], 1)
         cells, entry = np.unique(self.rows // 2 * width + self.columns, return_inverse=True)
-        values = np.bincount(entry, np.where(self.rows % 2, self.values, -self.values)).astype(float)
+        signed = np.where(self.rows % 2, self.values, -self.values)
+        values = np.bincount(entry, signed).astype(float)
         shape = self.shape[0] // 2, self.shape[1]
         return _Sparse(*np.divmod(cells[values != 0], width), values[values != 0], shape)
 
@@ -235,7 +236,8 @@ def _counterfactuals(
         texts = (text.as_py() for batch in batches for text in batch["text"])
         swaps = (found for text in texts for found in _swapped(text, substitutes))
         while some := list(itertools.islice(swaps, _SWAPS_AT_ONCE)):
-            words = split_words([sentence for *pair, _ in some for sentence in pair], AT_PUNCTUATION)
+            sentences = [sentence for *pair, _ in some for sentence in pair]
+            words = split_words(sentences, AT_PUNCTUATION)
             changes = _Sparse.of_words(words, features).pair_differences().to_lists()
             yield pa.record_batch({"change": changes, "choices": [count for *_, count in some]})
 

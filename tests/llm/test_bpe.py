@@ -49,7 +49,7 @@ def test_ids_and_decoded_texts_are_those_of_the_library(spark, sample_data):
 def test_nothing_encodes_and_decodes_to_nothing(spark):
     vocabulary = default_vocabulary()
     assert bpe.encode(documents(spark, []), vocabulary).collect() == []
-    assert bpe.encode(documents(spark, [(1, None)]), vocabulary, True).collect() == [(1, 0, b"", "")]
+    assert bpe.encode(documents(spark, [(1, None)]), vocabulary, True).first() == (1, 0, b"", "")
     assert bpe.decode(table(spark, [(None,)], ids="binary"), vocabulary).first().decoded == ""
 
 

@@ -40,8 +40,9 @@ def brute_force(rows: list[tuple], items: list[tuple], containment: float) -> li
 
 def leaky_corpus() -> tuple[list[tuple], list[tuple]]:
     rng = random.Random(1)
-    items = [(i, " ".join(rng.choices("abcde", k=size))) for i, size in enumerate([4, 9, 10, 11, 25])]
-    items += [(20, "Word!"), (21, "one id"), (None, "stored twice"), (22, None), (23, "..."), items[3]]
+    items = list(enumerate(" ".join(rng.choices("abcde", k=size)) for size in (4, 9, 10, 11, 25)))
+    items += [(20, "Word!"), (21, "one id"), (None, "stored twice"), (22, None), (23, "...")]
+    items.append(items[3])
     rows = []
     for number in range(60):
         words = rng.choices("abcde", k=rng.randrange(15))

@@ -95,7 +95,8 @@ def test_the_threshold_is_exact_and_long_texts_count_whole(spark):
     rng = random.Random(3)
     start = sentence(rng, 100_000)
     texts = ["a b c d", "a b c d e", "k l m n o p q", "k l m n o p q r s"]
-    rows = list(enumerate(texts + [start, f"{start} end", f"{start} {' '.join(map(str, range(9000)))}"]))
+    long_end = " ".join(map(str, range(9000)))
+    rows = list(enumerate([*texts, start, f"{start} end", f"{start} {long_end}"]))
     groups = NearDuplicates(1).groups(documents(spark, rows))
     assert [row.component_id for row in groups.sort("doc_id").collect()] == [0, 0, 2, 3, 4, 4, 6]
 

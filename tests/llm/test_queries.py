@@ -7,15 +7,24 @@ import duckdb
 import pytest
 
 from fleetlens.llm import queries
+from fleetlens.llm.__main__ import main
 from tests.llm.corpora import bag
 
 
-def test_contamination_matches_its_sql(spark, sample_data):
+@pytest.mark.parametrize(
+    "query, statement",
+    [
+        (queries.benchmark_contamination, queries.BENCHMARK_CONTAMINATION_SQL),
+        (queries.near_duplicate_documents, queries.NEAR_DUPLICATE_DOCUMENTS_SQL),
+    ],
+    ids=["contamination", "near_duplicates"],
+)
+def test_a_query_matches_its_sql(spark, sample_data, query, statement):
     with duckdb.connect() as database:
         for name in ("documents", "benchmark"):
             database.read_parquet(f"{sample_data}/{name}.parquet").create_view(name)
-        expected = database.sql(queries.BENCHMARK_CONTAMINATION_SQL)
-        result = queries.benchmark_contamination(spark, sample_data)
+        expected = database.sql(statement)
+        result = query(spark, sample_data)
         assert result.columns == expected.columns
         assert bag(result) == bag(expected.fetchall())
 
@@ -55,3 +64,16 @@ def test_every_document_gets_one_row(spark, sample_data, query, columns):
     assert result.columns == ["doc_id", *columns.split()]
     stored = queries.read_corpus_table(spark, sample_data, "documents")
     assert bag(row[:1] for row in result.collect()) == bag(stored.select("doc_id"))
+
+
+def test_the_license_scan_runs_no_python_in_tasks(spark, sample_data, capsys, monkeypatch):
+    monkeypatch.setattr("fleetlens.llm.licenses.materialize", lambda rows: rows)
+    queries.license_scan(spark, sample_data).explain()
+    plan = capsys.readouterr().out
+    assert not re.search("Python|Arrow|Pandas|ExistingRDD|Cartesian|NestedLoop", plan)
+
+
+def test_the_command_line_saves_a_result(spark, sample_data, tmp_path):
+    main(["embedding_duplicates", "--data", sample_data, "--save", f"{tmp_path}/groups"])
+    stored = queries.read_corpus_table(spark, sample_data, "embeddings").select("vec_id")
+    assert bag(spark.read.parquet(f"{tmp_path}/groups").select("vec_id")) == bag(stored)

@@ -16,7 +16,8 @@ def ids(spark, count: int):
 
 
 def shards_by_id(rows, shards: int, **settings) -> dict:
-    return dict(sharding.assign_shards(rows, shards, **settings).select("doc_id", "shard").collect())
+    assigned = sharding.assign_shards(rows, shards, **settings)
+    return dict(assigned.select("doc_id", "shard").collect())
 
 
 def assert_even_and_gapless(assigned, total: int, shards: int) -> None:
@@ -60,4 +61,4 @@ def test_odd_rows_keep_their_columns_and_are_written_in_order(spark, tmp_path):
     written = spark.read.parquet(str(tmp_path / "shards"))
     assert bag(written.drop("shard", "slot")) == bag(docs.drop("shard", "slot"))
     files = sorted((tmp_path / "shards" / "shard=1").glob("*.parquet"))
-    assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == [0, 1, 2, 3]
+    assert pq.read_table(files, partitioning=None)["slot"].to_pylist() == [0, 1, 2, 3]
