@@ -23,6 +23,7 @@ from fleetlens.llm.queries import default_vocabulary, read_corpus_table
 from fleetlens.llm.repeats import without_repeats
 from fleetlens.llm.toxicity import drop_toxic, fit_toxicity
 from fleetlens.session import build_session
+from fleetlens.sources.locations import Location
 from fleetlens.sources.scratch import new_run_folder
 
 # About fifty words.
@@ -65,11 +66,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, and return what the last one wrote."""
+    """Apply the stages to the folder's documents, and return what the last one wrote.
+
+    What the other stages wrote is removed as soon as the next one is done with it.
+    """
     docs, folder = read_corpus_table(spark, sf_dir, "documents"), new_run_folder(spark, "corpus")
+    previous = None
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        written = Location(spark, folder) / name
+        stage(spark, docs, sf_dir).write.parquet(written.path)
+        if previous:
+            previous.remove()
+        docs, previous = spark.read.parquet(written.path), written
     return docs
 
 
