@@ -34,8 +34,9 @@ def offset_ranges(records: DataFrame, first: int, last: int, limit: int) -> list
     """Cut the offsets from `first` to `last` into rising ranges of at most `limit` records each."""
     offset, width = F.col("msg_offset"), math.ceil((last - first + 1) / _HISTOGRAM_BINS)
     bins = records.where(offset.between(first, last)).groupBy(offset - F.pmod(offset, F.lit(width)))
+    bins = bins.agg(F.min(offset), F.max(offset), F.count("*"))
     ranges, room = [], 0
-    for _, low, high, count in sorted(bins.agg(F.min(offset), F.max(offset), F.count("*")).collect()):
+    for _, low, high, count in sorted(bins.collect()):
         if count <= room:
             ranges[-1], room = (ranges[-1][0], high), room - count
         else:

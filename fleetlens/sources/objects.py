@@ -110,7 +110,9 @@ def name_pattern(wildcards: Sequence[str]) -> str:
     return f"(?s)^(?:{'|'.join(escaped)})$"
 
 
-def scan_objects(spark: SparkSession, root: str, ignore: Sequence[str] = IGNORED_NAMES) -> DataFrame:
+def scan_objects(
+    spark: SparkSession, root: str, ignore: Sequence[str] = IGNORED_NAMES
+) -> DataFrame:
     """The `file_name` and `content` of each file in a flat folder, by name, empty ones included.
 
     The folder is listed once, and only the names that match `ignore` are skipped, with a warning.

@@ -162,8 +162,8 @@ class BucketSync(ImageStore):
     def start(self, until_caught_up: bool = False) -> StreamingQuery:
         if not self.written.has(found := Load("Found")):
             names = spread_names(self.spark, list(list_objects(self.spark, self.root)))
-            no_offset = F.lit(None).cast("bigint")
-            self.written.append(names.toDF("object_name").withColumn("msg_offset", no_offset), found)
+            entries = names.selectExpr("file_name AS object_name", "bigint(NULL) AS msg_offset")
+            self.written.append(entries, found)
         return super().start(until_caught_up)
 
     def result(self) -> DataFrame:
@@ -171,7 +171,9 @@ class BucketSync(ImageStore):
         last, was_there = F.max("msg_offset"), F.bool_or(F.isnull("msg_offset"))
         state = F.when(last.isNull(), "kept").when(was_there, "overwritten").otherwise("created")
         entries = self.written.read().repartition(parallelism(self.spark), "object_name")
-        objects = entries.groupBy("object_name").agg(last.alias("last_offset"), state.alias("state"))
+        objects = entries.groupBy("object_name").agg(
+            last.alias("last_offset"), state.alias("state")
+        )
         return fetch_objects(objects, self.root, "object_name", "content")
 
 

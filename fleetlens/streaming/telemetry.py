@@ -250,7 +250,7 @@ class QuarantineRecovery(StreamJob):
     def source(self) -> DataFrame:
         folder = Location(self.spark, self.quarantine)
         if folder.values_of("snapshot"):
-            raise ValueError(f"{self.quarantine} is a listing; give the quarantine of an ingest job")
+            raise ValueError(f"{self.quarantine} is a listing, not an ingest job's quarantine")
         rejects = stream_files(folder, schemas.QUARANTINE, limit=self.batch_limit)
         objects = rejects.where(F.col("reject_reason") != MALFORMED)
         return repaired_messages(objects).select("msg_offset", *schemas.MESSAGE_FIELDS)

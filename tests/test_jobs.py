@@ -147,7 +147,8 @@ def test_a_running_job_notices_a_hidden_file_and_drops_its_header(spark, tmp_pat
 def test_logs_can_be_keyed_by_drone(spark, tmp_path, paths):
     add_files(tmp_path / "folder", {"a": f"{payload(drone_id=7)}\n{{"})
     topic = telemetry.LogReplay(spark, **paths("folder", "topic"), key_by_drone=True).catch_up()
-    assert_same_rows(topic.select("msg_key", "payload"), [("7.0", payload(drone_id=7)), (None, "{")])
+    expected = [("7.0", payload(drone_id=7)), (None, "{")]
+    assert_same_rows(topic.select("msg_key", "payload"), expected)
 
 
 def test_a_file_that_is_read_in_splits_loses_only_its_header(spark, tmp_path, paths):
