@@ -121,6 +121,8 @@ def expire_messages(spark: SparkSession, *, lake: str, summaries: str, cutoff: f
     Violations, failures and messages with a photo stay whole. The summaries are published with
     the rewritten days, by one rename, and only then copied to their table, so no stop loses a row
     or counts one twice. Returns, per drone and hour, what is kept and what is summarised.
+
+    The replaced loads are no longer part of the lake, but their files stay until you delete them.
     """
     expired, staged = has_expired(cutoff), "_summaries/hourly"
 

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.sources.locations import Location
 from fleetlens.streaming.job import StreamJob
@@ -62,3 +62,22 @@ def allow_stops(patch: pytest.MonkeyPatch) -> None:
     patch.setattr(StreamJob, "start", start_and_mark)
     patch.setattr(StreamJob, "_handle", handle_and_stop)
     patch.setattr(Location, "move_to", move_and_stop)
+
+
+def lose_executors(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> None:
+    """After each write and each checkpoint, all shuffle output and all cached blocks are gone."""
+    context = spark.sparkContext._jsc
+    env = context.sc().env()
+
+    def with_loss(step):
+        def run(*arguments):
+            result = step(*arguments)
+            env.mapOutputTracker().removeOutputsOnExecutor(env.executorId())
+            for cached in list(context.getPersistentRDDs()):
+                env.blockManager().master().removeRdd(cached, True)
+            return result
+
+        return run
+
+    for owner, step in ((Location, "move_to"), (type(spark.range(0)), "checkpoint")):
+        monkeypatch.setattr(owner, step, with_loss(getattr(owner, step)))

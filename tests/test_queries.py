@@ -8,11 +8,10 @@ import pytest
 from fleetlens.plans import alerts, telemetry
 from fleetlens.plans.catalog import QUERIES, sql_of
 from fleetlens.sources.dataset import TABLES
-from fleetlens.sources.locations import Location
 from tests.building import add_part
 from tests.comparing import assert_matches_sql
 from tests.odd_data import odd_tables
-from tests.stopping import despite_stops
+from tests.stopping import despite_stops, lose_executors
 
 # Queries with a column of JSON text, which SQL can't spell: that column, and the SQL of the rest.
 PARTLY_STATED = {
@@ -136,20 +135,5 @@ def test_batches_and_stops_change_no_row(spark, tmp_path, monkeypatch, side_by_s
 
 @pytest.mark.parametrize("name", ["stream_alert_throttle", "photos_to_store", "violation_cases"])
 def test_losing_all_executors_changes_no_row(spark, odd_data, monkeypatch, name):
-    """After each write and each checkpoint, all shuffle output and all cached blocks are gone."""
-    context = spark.sparkContext._jsc
-    env = context.sc().env()
-
-    def with_loss(step):
-        def run(*arguments):
-            result = step(*arguments)
-            env.mapOutputTracker().removeOutputsOnExecutor(env.executorId())
-            for cached in list(context.getPersistentRDDs()):
-                env.blockManager().master().removeRdd(cached, True)
-            return result
-
-        return run
-
-    for owner, step in ((Location, "move_to"), (type(spark.range(0)), "checkpoint")):
-        monkeypatch.setattr(owner, step, with_loss(getattr(owner, step)))
+    lose_executors(spark, monkeypatch)
     check_on(spark, odd_data)(name)
