@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.arrays import bounded_batches, list_array, offsets_of, run_bounds
+from fleetlens.llm.frames import use_small_batches
 from fleetlens.llm.vocabulary import LATIN_ONLY, Vocabulary
 
 BLOCK_BYTES = 6 << 20
@@ -50,6 +51,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, with_decoded: bool = False)
                     batch = batch.append_column("decoded", _spelled(batch["ids"], tokens))
                 yield batch
 
+    use_small_batches(docs.sparkSession)
     text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
     schema = "doc_id BIGINT, n_tokens BIGINT, ids BINARY" + ", decoded STRING" * with_decoded
     texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"))

@@ -25,7 +25,13 @@ from fleetlens.llm.arrays import (
     shingle_hashes,
     split_words,
 )
-from fleetlens.llm.frames import broadcast_if_small, row_key, text_bytes, unused_name
+from fleetlens.llm.frames import (
+    broadcast_if_small,
+    row_key,
+    text_bytes,
+    unused_name,
+    use_small_batches,
+)
 from fleetlens.operators.joins import join_skewed
 from fleetlens.sources.scratch import materialize
 
@@ -107,6 +113,7 @@ def _occurrences(
     """Each occurrence's row `key`, `start`, `end` and `item_id`; and each row's `n_words`."""
     if window < 1 or not 0 < containment <= 1:
         raise ValueError("window must be positive, and containment above 0 and at most 1")
+    use_small_batches(docs.sparkSession)
     texts = docs.select(
         row_key().alias("key"), F.col("doc_id").cast("long"), text_bytes().alias("text")
     )

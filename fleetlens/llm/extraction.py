@@ -33,7 +33,7 @@ from fleetlens.llm.arrays import (
     shingle_starts,
     split_words,
 )
-from fleetlens.llm.frames import text_bytes
+from fleetlens.llm.frames import text_bytes, use_small_batches
 from fleetlens.llm.markup import ARTICLE, CHROME, UNDECLARED, Home, page_blocks
 from fleetlens.sources.scratch import materialize
 
@@ -80,6 +80,7 @@ class MainText:
 
     def extract(self, pages: DataFrame) -> DataFrame:
         """One row per page: `page_id`, `url`, and its blocks joined by line feeds as `text`."""
+        use_small_batches(pages.sparkSession)
         url = F.col("url").cast("string")
         pages = pages.select(F.col("page_id").cast("long"), url, text_bytes("html"), _host(url))
         pages = pages.toDF("page_id", "url", "html", "host").withColumn("page", F.xxhash64("html"))

@@ -1,6 +1,6 @@
 """DataFrame helpers that the corpus operators share."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators.components import with_component
@@ -8,6 +8,17 @@ from fleetlens.operators.joins import join_skewed
 
 MAX_BROADCAST_ROWS = 500_000
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 4 MB at a time, unless the session has a limit of its own.
+
+    Each task holds several copies of a batch outside the JVM's heap, and Spark's default is 64 MB.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
+
 
 def text_bytes(column: str = "text") -> Column:
     """A text as UTF-8 bytes. Null is empty."""

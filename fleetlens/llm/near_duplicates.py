@@ -23,6 +23,7 @@ from fleetlens.llm.frames import (
     row_key,
     text_bytes,
     unused_name,
+    use_small_batches,
     with_leader,
 )
 from fleetlens.llm.shingle_sets import ShingleSets
@@ -85,6 +86,7 @@ class NearDuplicates:
 
     def _with_leaders(self, docs: DataFrame) -> DataFrame:
         """Each row's `key`, `doc_id` and `n_shingles`, and its group's `leader` if it has words."""
+        use_small_batches(docs.sparkSession)
         texts = docs.select(
             row_key().alias("key"), F.col("doc_id").cast("long"), text_bytes().alias("text")
         )

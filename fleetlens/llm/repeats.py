@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.anchors import MAX_LENGTH, find_anchors
 from fleetlens.llm.arrays import bounded_batches, list_array, run_bounds
-from fleetlens.llm.frames import row_key, text_bytes
+from fleetlens.llm.frames import row_key, text_bytes, use_small_batches
 from fleetlens.llm.suffix_runs import Entry, common_prefix, merge_runs, pack_run, unpack_run
 from fleetlens.operators.joins import join_skewed
 from fleetlens.session import parallelism
@@ -92,6 +92,7 @@ def _with_cut(docs: DataFrame, length: int, crowd: int, whole_characters: bool)
     """The rows under their working names, and `cut`: the `spans`, and if there are any, `kept`."""
     if not 8 <= length <= MAX_LENGTH:
         raise ValueError(f"length must be from 8 to {MAX_LENGTH}")
+    use_small_batches(docs.sparkSession)
     # Both joins with these rows need all their columns, so Spark shuffles the texts only once.
     pieces = docs.select(row_key(), "*").toDF("piece", *_working_names(docs))
     pieces = pieces.withColumn("text", F.col("text").cast("string"))

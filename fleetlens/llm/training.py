@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.arrays import BATCH_BYTES, bounded_slices
-from fleetlens.llm.frames import text_bytes, wide_hash
+from fleetlens.llm.frames import text_bytes, use_small_batches, wide_hash
 from fleetlens.sources.scratch import materialize
 
 
@@ -19,6 +19,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     split, and only their labels are broadcast. Labels other than 0 and 1 and null ids are ignored.
     An id with both labels counts as 1, and copies of a text with one label count once.
     """
+    use_small_batches(docs.sparkSession)
     value = F.col(label).cast("int")
     known = labels.where(F.col("doc_id").isNotNull() & value.isin(0, 1))
     known = known.groupBy("doc_id").agg(F.max(value).alias("label"))
