@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.anchors import MAX_LENGTH, find_anchors
-from fleetlens.llm.arrays import bounded_batches, list_array, run_bounds
+from fleetlens.llm.arrays import bounded_batches, list_array, offsets_of, run_bounds
 from fleetlens.llm.frames import row_key, text_bytes, use_small_batches
 from fleetlens.llm.suffix_runs import Entry, common_prefix, merge_runs, pack_run, unpack_run
 from fleetlens.operators.joins import join_skewed
@@ -161,7 +161,7 @@ def _each_piece(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[bytes, int,
         batch = batch.filter(batch["anchors"].is_valid())
         fields = batch["anchors"].flatten().flatten()
         anchors = list(zip(*(field.to_numpy(zero_copy_only=False).tolist() for field in fields)))
-        cuts = batch["anchors"].offsets.to_pylist()
+        cuts = offsets_of(batch["anchors"].value_lengths().to_numpy()).tolist()
         texts = batch["text"].cast(pa.binary()).to_pylist()
         for piece, data, first, last in zip(batch["piece"].to_pylist(), texts, cuts, cuts[1:]):
             offset = struct.unpack(_SPAN, piece)[1] if len(piece) > _KEY_BYTES else 0

@@ -6,6 +6,7 @@ import corpus_pipeline
 from fleetlens.llm import bpe
 from fleetlens.llm.queries import default_vocabulary
 from tests.llm.corpora import ODD_ROWS, bag, documents, sentence, table
+from tests.stopping import lose_executors
 
 
 def corpus(spark, folder, rows, marks, items) -> str:
@@ -19,7 +20,8 @@ def corpus(spark, folder, rows, marks, items) -> str:
     return str(folder)
 
 
-def test_each_stage_removes_its_flaw_and_nothing_else(spark, tmp_path):
+def test_each_stage_removes_just_its_flaw_despite_lost_executors(spark, tmp_path, monkeypatch):
+    lose_executors(spark, monkeypatch)
     rng = random.Random(1)
     clean = [(number, sentence(rng, 120)) for number in range(60)]
     toxic = [(number, f"{sentence(rng, 120)} nitwit numbskull") for number in range(100, 130)]
