@@ -6,7 +6,8 @@ pairs:
 
 1. Members go that have too many shingles of their own to reach the threshold with any other.
 2. The rest are dealt into slices that all get the same few pivots, the most typical members.
-3. Only strays, the members outside the largest component so far, meet the other slices.
+3. Only strays, the members outside the largest component, meet the other slices: a few at first,
+   and more and more for as long as they have not joined that component.
 
 No step loses a link, and tasks return spanning forests rather than pairs.
 """
@@ -33,6 +34,8 @@ from fleetlens.operators.joins import join_skewed
 from fleetlens.sources.scratch import materialize
 
 PIVOTS = 8
+# Strays meet so many slices first, and after each pass the number grows by this factor.
+WIDENING = 8
 
 # A text counts as one member of a slice for each so many bytes.
 _MEMBER_BYTES = 8_000
@@ -62,7 +65,7 @@ class Confirmation:
         is_pivot = F.array_contains("pivots", F.col("member"))
         slices = F.when(is_pivot, _all("slices")).otherwise(F.array(_own("slices")))
         within = materialize(self._linked(_tiled(members, "both", F.explode(slices), F.lit(0))))
-        return small.union(within).union(self._linked(self._strays_and_all(members, within)))
+        return small.union(self._with_strays(members, within))
 
     def hopeful(self, members: DataFrame) -> DataFrame:
         """The members whose shingles are shared enough for a link, with their `own_share`.
@@ -127,23 +130,34 @@ class Confirmation:
         )
         return join_skewed(members, materialize(clusters), "cluster", spread_by="member")
 
-    def _strays_and_all(self, members: DataFrame, links: DataFrame) -> DataFrame:
-        """Tiles in which each stray meets all members of its cluster."""
-        nodes = members.select(F.col("member").alias("node"), "cluster", "weight")
-        nodes = with_component(nodes, links)
-        sizes = nodes.groupBy("cluster", "component").agg(F.sum("weight").alias("weight"))
-        cores = sizes.groupBy("cluster").agg(
-            F.max(F.struct("weight", "component"))["component"].alias("core"),
-            self._slices(F.sum("weight") - F.max("weight")).alias("stray_slices"),
-        )
-        cores = materialize(cores.where("stray_slices > 0"))
-        roles = join_skewed(nodes, cores, "cluster", spread_by="node").selectExpr(
-            "node AS member", "component != core AS stray", "stray_slices"
-        )
-        members = members.join(roles, "member")
-        every_row, every_column = F.explode(_all("stray_slices")), F.explode(_all("slices"))
-        strays = _tiled(members.where("stray"), "row", _own("stray_slices"), every_column)
-        return strays.union(_tiled(members, "column", every_row, _own("slices")))
+    def _with_strays(self, members: DataFrame, links: DataFrame) -> DataFrame:
+        """Add the links of strays. One that never joins its cluster's core has met every slice."""
+        nodes = members.select(F.col("member").alias("node"), "cluster", "weight", "slices")
+        labelled = with_component(nodes, links)
+        sizes = labelled.groupBy("cluster", "component").agg(F.sum("weight").alias("weight"))
+        largest = F.max(F.struct("weight", "component"))["component"]
+        seeds = sizes.groupBy("cluster").agg(largest.alias("node")).select("node")
+        met, reach = 0, WIDENING
+        while True:
+            cores = labelled.join(seeds, "node").selectExpr("cluster", "component AS core")
+            strays = join_skewed(labelled, cores, "cluster", spread_by="node")
+            strays = materialize(strays.where(f"component != core AND slices > {met}"))
+            if most_slices := strays.agg(F.zeroifnull(F.max("slices"))).first()[0]:
+                tiles = self._meetings(members, strays, met, reach)
+                links = links.union(materialize(self._linked(tiles)))
+            if most_slices <= reach:
+                return links
+            labelled, met, reach = with_component(nodes, links), reach, reach * WIDENING
+
+    def _meetings(self, members: DataFrame, strays: DataFrame, met: int, reach: int) -> DataFrame:
+        """Tiles in which each stray meets its cluster's slices from `met` up to `reach`."""
+        rows = strays.groupBy("cluster").agg(self._slices(F.sum("weight")).alias("rows"))
+        members = join_skewed(members, rows, "cluster", spread_by="member")
+        straying = members.join(strays.selectExpr("node AS member"), "member", "left_semi")
+        columns = F.explode(F.sequence(F.lit(met), F.least("slices", F.lit(reach)) - 1))
+        in_reach = members.where(_own("slices").between(met, reach - 1))
+        others = _tiled(in_reach, "column", F.explode(_all("rows")), _own("slices"))
+        return _tiled(straying, "row", _own("rows"), columns).union(others)
 
     def _slices(self, weight: Column) -> Column:
         return F.ceil(weight / self.slice_size)

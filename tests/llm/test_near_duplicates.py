@@ -91,6 +91,15 @@ def test_texts_that_only_share_a_passage_are_never_compared(spark):
     assert bag(Confirmation(1, 80, 20).hopeful(members).select("member")) == bag([(0,), (1,)])
 
 
+def test_a_chain_is_followed_through_all_slices(spark):
+    """Each text is linked with its two neighbours only, so every single link is needed."""
+    words = [f"link{n}" for n in range(1000)]
+    rows = [(n, 0, " ".join(words[8 * n : 8 * n + 100]).encode()) for n in range(100)]
+    members = table(spark, rows, member="int64", cluster="int64", text="binary")
+    edges = Confirmation(1, 80, slice_size=5).edges(members).collect()
+    assert smallest_ids(list(range(100)), edges) == [0] * 100
+
+
 def test_the_threshold_is_exact_and_long_texts_count_whole(spark):
     rng = random.Random(3)
     start = sentence(rng, 100_000)
