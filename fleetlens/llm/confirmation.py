@@ -28,6 +28,7 @@ from fleetlens.llm.arrays import (
     run_bounds,
     whole_groups,
 )
+from fleetlens.llm.frames import join_lookup
 from fleetlens.llm.shingle_sets import ShingleSets
 from fleetlens.operators.components import smallest_reachable, with_component
 from fleetlens.operators.joins import join_skewed
@@ -57,7 +58,7 @@ class Confirmation:
         members = members.withColumn("weight", F.least(weight, F.lit(self.slice_size / 4)))
         sizes = members.groupBy("cluster").agg(self._slices(F.sum("weight")).alias("slices"))
         large = materialize(sizes.where("slices > 1"))
-        members = join_skewed(members, large, "cluster", spread_by="member", how="left")
+        members = join_lookup(members, large, "cluster", spread_by="member", how="left")
         small = self._linked(_tiled(members.where(F.isnull("slices")), "both", F.lit(0), F.lit(0)))
         if not large.count():
             return small
@@ -128,7 +129,7 @@ class Confirmation:
         clusters = members.groupBy("cluster").agg(
             self._slices(F.sum("weight")).alias("slices"), F.array(*pivots).alias("pivots")
         )
-        return join_skewed(members, materialize(clusters), "cluster", spread_by="member")
+        return join_lookup(members, materialize(clusters), "cluster", spread_by="member")
 
     def _with_strays(self, members: DataFrame, links: DataFrame) -> DataFrame:
         """Add the links of strays. One that never joins its cluster's core has met every slice."""
@@ -152,7 +153,7 @@ class Confirmation:
     def _meetings(self, members: DataFrame, strays: DataFrame, met: int, reach: int) -> DataFrame:
         """Tiles in which each stray meets its cluster's slices from `met` up to `reach`."""
         rows = strays.groupBy("cluster").agg(self._slices(F.sum("weight")).alias("rows"))
-        members = join_skewed(members, rows, "cluster", spread_by="member")
+        members = join_lookup(members, materialize(rows), "cluster", spread_by="member")
         straying = members.join(strays.selectExpr("node AS member"), "member", "left_semi")
         columns = F.explode(F.sequence(F.lit(met), F.least("slices", F.lit(reach)) - 1))
         in_reach = members.where(_own("slices").between(met, reach - 1))

@@ -58,6 +58,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join wide rows to narrow, materialized ones: by broadcast if they are few, else salted."""
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), on, how)
+    return join_skewed(rows, lookup, on, spread_by, how)
+
+
 def with_leader(nodes: DataFrame, edges: DataFrame, by: str) -> DataFrame:
     """Add `leader` to rows with a `node`: the least value of `by` that `edges` connect it to."""
     labelled = with_component(nodes, edges)
