@@ -15,6 +15,7 @@ has too many different contexts for a bucket, those contexts are anchored anew w
 import bisect
 import itertools
 import math
+import re
 import struct
 import zlib
 from collections import defaultdict
@@ -46,6 +47,8 @@ _NO_PLACE = struct.pack(_PLACE, b"", -1)
 _POSITIONS = ("start", "anchor", "end", "reach")
 _SPANS = "ARRAY<STRUCT<start: INT, end: INT>>"
 _SPANS_PER_BATCH = 100_000
+# A long stretch without white space counts as several words, for scripts that use none.
+_WORD = re.compile(rb"\S{1,40}(?!\S)|\S{4}")
 
 
 def cut_repeats(docs: DataFrame, length: int = 400, crowd: int = CROWD) -> DataFrame:
@@ -66,10 +69,17 @@ def cut_repeats(docs: DataFrame, length: int = 400, crowd: int = CROWD) -> DataF
 
 
 def without_repeats(
-    docs: DataFrame, length: int = 400, length_column: str | None = None, crowd: int = CROWD
+    docs: DataFrame,
+    length: int = 400,
+    length_column: str | None = None,
+    crowd: int = CROWD,
+    min_words: int = 0,
 ) -> DataFrame:
     """`docs` with the same columns, and with what `cut_repeats` finds taken out of each `text`.
 
+    A run of fewer than `min_words` stays. With a `length` that so many short words fill, this
+    treats languages alike however long their words are.
+
     A character goes whole if any of its bytes does, and a document goes if only white space is left
     of it. If `docs` has `length_column`, it gets a shortened text's number of characters. Rows
     without repeats stay as they are, those with a null or blank text included.
@@ -79,7 +89,7 @@ def without_repeats(
     if length_column in docs.columns:
         name, kind = names[docs.columns.index(length_column)], docs.schema[length_column].dataType
         changes[name] = F.coalesce(F.length(text).cast(kind), name)
-    cut = _with_cut(docs, length, crowd, whole_characters=True)
+    cut = _with_cut(docs, length, crowd, whole_characters=True, min_words=min_words)
     left = cut.where(text.isNull() | text.rlike(r"\S"))
     return left.withColumns(changes).select(*names).toDF(*docs.columns)
 
@@ -88,7 +98,9 @@ def _working_names(docs: DataFrame) -> list[str]:
     return ["text" if name.lower() == "text" else f"c{i}" for i, name in enumerate(docs.columns)]
 
 
-def _with_cut(docs: DataFrame, length: int, crowd: int, whole_characters: bool) -> DataFrame:
+def _with_cut(
+    docs: DataFrame, length: int, crowd: int, whole_characters: bool, min_words: int = 0
+) -> DataFrame:
     """The rows under their working names, and `cut`: the `spans`, and if there are any, `kept`."""
     if not 8 <= length <= MAX_LENGTH:
         raise ValueError(f"length must be from 8 to {MAX_LENGTH}")
@@ -99,7 +111,8 @@ def _with_cut(docs: DataFrame, length: int, crowd: int, whole_characters: bool)
     key_lengths = sorted({max(length // 4, 8), length - length // 9, length - length // 64, length})
     found = _repeated_spans(pieces, length, key_lengths, crowd)
     found = found.groupBy("piece").agg(F.collect_set(F.struct("start", "end")).alias("found"))
-    cut = _cut(F.when(F.isnotnull("found"), text_bytes()), F.col("found"), whole_characters)
+    data = F.when(F.isnotnull("found"), text_bytes())
+    cut = _cut(data, F.col("found"), whole_characters, min_words)
     return pieces.join(found, "piece", "left").withColumn("cut", cut)
 
 
@@ -298,7 +311,7 @@ def _joined(some: list[list], others: list[list], forwards: int, length: int) ->
     return more
 
 
-def _cut(data: Column, found: Column, whole_characters: bool) -> Column:
+def _cut(data: Column, found: Column, whole_characters: bool, min_words: int) -> Column:
     @F.arrow_udf(f"STRUCT<spans: {_SPANS}, kept: BINARY>")
     def cut(texts: pa.Array, lists: pa.Array) -> pa.Array:
         pairs = zip(*(field.to_numpy().tolist() for field in lists.flatten().flatten()))
@@ -306,9 +319,10 @@ def _cut(data: Column, found: Column, whole_characters: bool) -> Column:
         for text, count in zip(texts, lists.value_lengths().fill_null(0).to_numpy()):
             text, spans = text.as_py(), sorted(itertools.islice(pairs, count))
             spans = _union(_widened(spans, text) if whole_characters else spans)
+            spans = [span for span in spans if _has_words(text, span, min_words)]
             gaps = zip([0, *(end for _, end in spans)], [*(start for start, _ in spans), None])
             all_spans.append(spans)
-            all_kept.append(text and b"".join(text[start:end] for start, end in gaps))
+            all_kept.append(b"".join(text[start:end] for start, end in gaps) if spans else None)
         span_type = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
         columns = [pa.array(all_spans, span_type), pa.array(all_kept, pa.binary())]
         return pa.StructArray.from_arrays(columns, ["spans", "kept"])
@@ -317,6 +331,10 @@ def _cut(data: Column, found: Column, whole_characters: bool) -> Column:
     return cut.asNondeterministic()(data, found)
 
 
+def _has_words(text: bytes, span: tuple[int, int], least: int) -> bool:
+    return len(list(itertools.islice(_WORD.finditer(text, *span), least))) == least
+
+
 def _widened(spans: list[tuple[int, int]], text: bytes) -> Iterator[tuple[int, int]]:
     def splits_character(at: int) -> bool:
         return 0 < at < len(text) and text[at] & 0xC0 == 0x80

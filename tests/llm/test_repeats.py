@@ -102,5 +102,16 @@ def test_texts_lose_whole_characters_and_keep_their_columns(spark):
     )
 
 
+def test_runs_of_too_few_words_stay_and_unspaced_scripts_have_words_too(spark):
+    rng = random.Random(6)
+    few, enough = (" ".join(f"{rng.random():.6f}" for _ in range(count)) for count in (9, 10))
+    unspaced = "".join(chr(0x4E00 + rng.randrange(5_000)) for _ in range(40))
+    stay = [(1, f"a{few}b"), (2, f"c{few}d"), (3, " " * 100), *ODD_ROWS]
+    rows = [(4, f"e{enough}f"), (5, f"g{enough}h"), (6, f"i{unspaced}j"), (7, f"k{unspaced}l")]
+    result = repeats.without_repeats(documents(spark, stay + rows), 20, min_words=10)
+    shortened = [(4, "ef"), (5, "gh"), (6, "ij"), (7, "kl")]
+    assert bag(result) == bag(documents(spark, stay + shortened))
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert not cut(spark, [])
