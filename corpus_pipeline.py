@@ -26,8 +26,9 @@ from fleetlens.session import build_session
 from fleetlens.sources.locations import Location
 from fleetlens.sources.scratch import new_run_folder
 
-# About fifty words.
-REPEAT_BYTES = 300
+REPEAT_WORDS = 50
+# What so many words of three letters take, with their spaces.
+REPEAT_BYTES = 4 * REPEAT_WORDS
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +42,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the long passages that stand twice, and drop the documents that had nothing else."""
-    return without_repeats(docs, REPEAT_BYTES, length_column="n_chars")
+    """Cut out repeated runs of fifty words or more, and drop documents that had nothing else."""
+    return without_repeats(docs, REPEAT_BYTES, length_column="n_chars", min_words=REPEAT_WORDS)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

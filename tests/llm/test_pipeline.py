@@ -1,6 +1,7 @@
 """The corpus pipeline, on a made-up corpus with one kind of flaw for each stage."""
 
 import random
+import string
 
 import corpus_pipeline
 from fleetlens.llm import bpe
@@ -38,6 +39,18 @@ def test_each_stage_removes_just_its_flaw_despite_lost_executors(spark, tmp_path
     assert bag(result.drop("decoded_sha256")) == bag(bpe.encode(remaining, default_vocabulary()))
 
 
+def test_a_repeated_passage_goes_by_its_words_and_not_by_their_length(spark):
+    rng = random.Random(2)
+    terse, wordy = (
+        " ".join("".join(rng.choices(string.ascii_lowercase, k=letters)) for _ in range(words))
+        for words, letters in ((51, 3), (40, 11))
+    )
+    stay = [(3, f"E{wordy}F"), (4, f"G{wordy}H")]
+    docs = documents(spark, [(1, f"A{terse}B"), (2, f"C{terse}D"), *stay])
+    result = corpus_pipeline.remove_repeated_passages(spark, docs, "")
+    assert bag(result) == bag(documents(spark, [(1, "AB"), (2, "CD"), *stay]))
+
+
 def test_stages_keep_the_columns_of_an_empty_corpus(spark, tmp_path):
     folder, docs = corpus(spark, tmp_path, [], [], []), documents(spark, [])
     for name, stage in corpus_pipeline.STAGES:
