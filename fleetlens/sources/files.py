@@ -12,6 +12,10 @@ from fleetlens.sources.locations import Location
 # A backlog is worked off in batches that a cluster can cache, and that are cheap to run again.
 BYTES_PER_BATCH = 256 * 2**30
 
+FILE_MEMORY_SETTING = "spark.fleetlens.maxFileAge"
+# By default Spark ignores a new file that is dated a week before the newest it has seen.
+_FOREVER = "36500d"
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -55,11 +59,15 @@ def read_files(location: Location, schema: str, file_format: FileFormat = PARQUE
 def stream_files(
     location: Location, schema: str, file_format: FileFormat = PARQUET, limit: int | None = None
 ) -> DataFrame:
-    """A file, or all present and future files under a folder, at most `limit` per batch."""
+    """A file, or all present and future files under a folder, at most `limit` per batch.
+
+    The stream remembers every file's name, so it misses none however it is dated. An age such as
+    `30d` in `FILE_MEMORY_SETTING` bounds that memory: files that much older than the newest one
+    read are forgotten, and one that arrives with so old a date is not read.
+    """
     reader = location.spark.readStream.format(file_format.name).schema(schema)
     reader = reader.options(recursiveFileLookup=True, **file_format.options)
-    # By default Spark ignores a new file that is dated a week before the newest it has seen.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = reader.option("maxFileAge", location.spark.conf.get(FILE_MEMORY_SETTING, _FOREVER))
     if limit:
         reader = reader.option("maxFilesPerTrigger", limit)
     else:
