@@ -34,13 +34,23 @@ def pick_fix(pick: Callable[[Column, Column], Column], fixes: Column) -> Column:
 
 
 def distance_m(start: Column, end: Column) -> Column:
-    """Great-circle metres between two fixes, by the haversine formula; null if either is."""
+    """Great-circle metres between two fixes, by the haversine formula; null if either is.
+
+    One minus the haversine would lose half its digits on the far side of the globe, so it is
+    computed as the haversine to the antipode.
+    """
     from_latitude, to_latitude = start["drone_latitude"], end["drone_latitude"]
-    north = F.sin(F.radians(to_latitude - from_latitude) / 2)
-    east = F.sin(F.radians(end["drone_longitude"] - start["drone_longitude"]) / 2)
+    half_turn = F.radians(end["drone_longitude"] - start["drone_longitude"]) / 2
     narrowing = F.cos(F.radians(from_latitude)) * F.cos(F.radians(to_latitude))
-    half_chord = F.sqrt(F.least(north * north + narrowing * east * east, F.lit(1.0)))
-    return F.when(start.isNotNull() & end.isNotNull(), 2 * EARTH_RADIUS_M * F.asin(half_chord))
+
+    def half_chord(degrees_north: Column, east: Column) -> Column:
+        north = F.sin(F.radians(degrees_north) / 2)
+        return F.sqrt(F.pow(north, 2) + narrowing * F.pow(east, 2))
+
+    to_end = half_chord(to_latitude - from_latitude, F.sin(half_turn))
+    to_antipode = half_chord(to_latitude + from_latitude, F.cos(half_turn))
+    angle = 2 * F.atan2(to_end, to_antipode)
+    return F.when(start.isNotNull() & end.isNotNull(), EARTH_RADIUS_M * angle)
 
 
 def block(per_degree: Column | int = BLOCKS_PER_DEGREE) -> dict[str, Column]:

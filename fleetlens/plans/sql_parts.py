@@ -29,10 +29,13 @@ _NUMBER = r"-?[0-9]+(\.[0-9]+)?"
 
 def metres(one: str, other: str) -> str:
     """The great-circle distance between two rows or structs with a position."""
-    return f"""2 * 6371000 * asin(sqrt(least(1,
+    return f"""2 * 6371000 * atan2(sqrt(
         pow(sin(radians({other}.drone_latitude - {one}.drone_latitude) / 2), 2)
         + cos(radians({one}.drone_latitude)) * cos(radians({other}.drone_latitude))
-        * pow(sin(radians({other}.drone_longitude - {one}.drone_longitude) / 2), 2))))"""
+        * pow(sin(radians({other}.drone_longitude - {one}.drone_longitude) / 2), 2)), sqrt(
+        pow(sin(radians({other}.drone_latitude + {one}.drone_latitude) / 2), 2)
+        + cos(radians({one}.drone_latitude)) * cos(radians({other}.drone_latitude))
+        * pow(cos(radians({other}.drone_longitude - {one}.drone_longitude) / 2), 2)))"""
 
 
 def with_members(records: str) -> str:
