@@ -27,7 +27,7 @@ from fleetlens.sources.locations import Location
 from fleetlens.sources.scratch import new_run_folder
 
 REPEAT_WORDS = 50
-# What so many words of three letters take, with their spaces.
+# What so many words of three letters take. Terser stretches are rare, and are searched apart.
 REPEAT_BYTES = 4 * REPEAT_WORDS
 
 

@@ -27,7 +27,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.anchors import MAX_LENGTH, find_anchors
-from fleetlens.llm.arrays import bounded_batches, list_array, offsets_of, run_bounds
+from fleetlens.llm.arrays import (
+    AT_WHITE_SPACE,
+    bounded_batches,
+    list_array,
+    offsets_of,
+    run_bounds,
+    shingle_starts,
+    split_words,
+)
 from fleetlens.llm.frames import row_key, text_bytes, use_small_batches
 from fleetlens.llm.suffix_runs import Entry, common_prefix, merge_runs, pack_run, unpack_run
 from fleetlens.operators.joins import join_skewed
@@ -38,7 +46,9 @@ RUN_BYTES = 24 << 20
 BUCKET_BYTES = 24 << 20
 CROWD = 20_000
 
+_MIN_LENGTH = 8
 # A piece is a whole text, named by its row's key, or a part of one, named by its packed span.
+_PIECES = "piece BINARY, text BINARY"
 _KEY_BYTES = 16
 _PLACE = f"<{_KEY_BYTES}si"
 _SPAN = f"<{_KEY_BYTES}sii"
@@ -77,8 +87,8 @@ def without_repeats(
 ) -> DataFrame:
     """`docs` with the same columns, and with what `cut_repeats` finds taken out of each `text`.
 
-    A run of fewer than `min_words` stays. With a `length` that so many short words fill, this
-    treats languages alike however long their words are.
+    With `min_words`, languages are treated alike however long their words are: a run of fewer words
+    stays, and a repeat of so many goes even if they don't fill `length` bytes.
 
     A character goes whole if any of its bytes does, and a document goes if only white space is left
     of it. If `docs` has `length_column`, it gets a shortened text's number of characters. Rows
@@ -102,20 +112,68 @@ def _with_cut(
     docs: DataFrame, length: int, crowd: int, whole_characters: bool, min_words: int = 0
 ) -> DataFrame:
     """The rows under their working names, and `cut`: the `spans`, and if there are any, `kept`."""
-    if not 8 <= length <= MAX_LENGTH:
-        raise ValueError(f"length must be from 8 to {MAX_LENGTH}")
+    if not _MIN_LENGTH <= length <= MAX_LENGTH:
+        raise ValueError(f"length must be from {_MIN_LENGTH} to {MAX_LENGTH}")
     use_small_batches(docs.sparkSession)
     # Both joins with these rows need all their columns, so Spark shuffles the texts only once.
     pieces = docs.select(row_key(), "*").toDF("piece", *_working_names(docs))
     pieces = pieces.withColumn("text", F.col("text").cast("string"))
-    key_lengths = sorted({max(length // 4, 8), length - length // 9, length - length // 64, length})
-    found = _repeated_spans(pieces, length, key_lengths, crowd)
+    found = _repeated_spans(pieces, length, _key_lengths(length), crowd)
+    shortest = max(2 * min_words - 1, _MIN_LENGTH)
+    if min_words and shortest < length:
+        terse = materialize(_terse_stretches(pieces, length, min_words))
+        found = found.union(_repeated_spans(terse, shortest, _key_lengths(shortest), crowd))
     found = found.groupBy("piece").agg(F.collect_set(F.struct("start", "end")).alias("found"))
     data = F.when(F.isnotnull("found"), text_bytes())
     cut = _cut(data, F.col("found"), whole_characters, min_words)
     return pieces.join(found, "piece", "left").withColumn("cut", cut)
 
 
+def _key_lengths(length: int) -> list[int]:
+    """The key that anchors are first chosen by, and the longer ones for crowded contexts."""
+    first = max(length // 4, _MIN_LENGTH)
+    return sorted({first, length - length // 9, length - length // 64, length})
+
+
+def _terse_stretches(pieces: DataFrame, length: int, min_words: int) -> DataFrame:
+    """As pieces, the parts of the texts in which fewer than `length` bytes touch `min_words` words.
+
+    Only these few need the search for shorter repeats, which takes more anchors per byte.
+    """
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches):
+            keys, texts = batch["piece"].to_pylist(), batch["text"].to_pylist()
+            stretches = [
+                (struct.pack(_SPAN, keys[text], start, end), texts[text][start:end])
+                for text, spans in _terse_spans(texts, length, min_words).items()
+                for start, end in _union(spans)
+            ]
+            if stretches:
+                yield pa.record_batch(list(map(pa.array, zip(*stretches))), ["piece", "text"])
+
+    return pieces.select("piece", text_bytes().alias("text")).mapInArrow(find, _PIECES)
+
+
+def _terse_spans(texts: list[bytes], length: int, min_words: int) -> dict[int, list[tuple]]:
+    """By the number of their text, ordered spans that hold all such passages."""
+    words = split_words(texts, AT_WHITE_SPACE)
+    first = shingle_starts(words, min_words)
+    # A passage may hold as little as one byte of its first word and of its last.
+    inner_start = words.starts[first] + words.lengths[first] - 1
+    inner_end = words.starts[first + min_words - 1] + 1
+    terse = np.flatnonzero(inner_end - inner_start < length)
+    text = np.searchsorted(words.first, first[terse], side="right") - 1
+    offsets = offsets_of([len(own) + 1 for own in texts])
+    origin, stop = offsets[text] + 1, offsets[text + 1]
+    starts = np.maximum(inner_end[terse] - length, origin) - origin
+    ends = np.minimum(inner_start[terse] + length, stop) - origin
+    spans = defaultdict(list)
+    for number, *span in zip(text.tolist(), starts.tolist(), ends.tolist()):
+        spans[number].append(span)
+    return spans
+
+
 def _repeated_spans(
     pieces: DataFrame, length: int, key_lengths: list[int], crowd: int
 ) -> DataFrame:
@@ -145,7 +203,7 @@ def _repeated_spans(
     spans = _merged(runs, length, key_length)
     if not any_crowded:
         return spans
-    contexts = materialize(located.mapInArrow(_crowded_contexts, "piece BINARY, text BINARY"))
+    contexts = materialize(located.mapInArrow(_crowded_contexts, _PIECES))
     return spans.union(_repeated_spans(contexts, length, longer, crowd))
 
 

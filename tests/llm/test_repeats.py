@@ -113,5 +113,19 @@ def test_runs_of_too_few_words_stay_and_unspaced_scripts_have_words_too(spark):
     assert bag(result) == bag(documents(spark, stay + shortened))
 
 
+def test_enough_words_go_however_few_bytes_they_take(spark):
+    rng, rows, expected = random.Random(7), [], []
+    for words, letters in itertools.product((49, 50, 51, 70), (1, 2, 3, 5)):
+        sizes = rng.choices(range(1, letters + 1), k=words)
+        passage = " ".join("".join(rng.choices("0123456789", k=size)) for size in sizes)
+        # It stands alone, glued to long words, and amid prose.
+        amid_prose = sentence(rng, 80) + "(", ")" + sentence(rng, 80)
+        for before, after in [("", ""), ("x" * 30, "y" * 30), amid_prose]:
+            rows.append((len(rows), before + passage + after))
+            expected.append(rows[-1] if words < 50 else (rows[-1][0], before + after))
+    result = repeats.without_repeats(documents(spark, rows + ODD_ROWS), 200, min_words=50)
+    assert bag(result) == bag(documents(spark, [row for row in expected if row[1]] + ODD_ROWS))
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert not cut(spark, [])
