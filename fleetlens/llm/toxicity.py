@@ -56,7 +56,7 @@ _VECTOR = "ARRAY<STRUCT<feature: INT, value: DOUBLE>>"
 _STEPS = 400
 _LEARNING_RATE = 0.15
 _LASSO = 0.3
-_RIDGE = 0.02
+_RIDGE = 0.3
 
 
 class ToxicityModel(NamedTuple):
@@ -267,17 +267,23 @@ def _sentences(text: bytes) -> Iterator[list[bytes]]:
 def _minimise(
     features: np.ndarray, examples: pa.Table, swaps: pa.Table, fairness: float
 ) -> ToxicityModel:
-    """Weights stay at or above zero, so that harmless words cannot be added to hide abuse."""
+    """Weights stay at or above zero, so that harmless words cannot be added to hide abuse.
+
+    Toxic documents are few, so each weighs the root of the odds against them. With the ridge, that
+    spreads the weight over all their telling words instead of just enough to fit the sample.
+    """
     has = _Sparse.from_lists(examples["has"], len(features))
     changes = _Sparse.from_lists(swaps["change"], len(features))
     penalties = 2 * fairness * swaps["sentences"].to_numpy() / swaps["choices"].to_numpy()
     lengths, labels = _length_terms(examples["n_words"].to_numpy()), examples["label"].to_numpy()
+    odds = (len(labels) - labels.sum() + 1) / (labels.sum() + 1)
+    emphasis = np.where(labels == 1, np.sqrt(odds), 1)
 
     model = ToxicityModel(features, np.zeros(len(features)), np.array([-2.0, 0.0]))
     weights, length_weights = model.weights, model.length_weights
     optimiser = Adam([weights, length_weights])
     for step in range(_STEPS):
-        errors = sigmoid(has.times(weights) + lengths @ length_weights) - labels
+        errors = emphasis * (sigmoid(has.times(weights) + lengths @ length_weights) - labels)
         unfairness = changes.transposed_times(penalties * changes.times(weights))
         slopes = has.transposed_times(errors) + unfairness + _LASSO + _RIDGE * weights
         optimiser.step([slopes, errors @ lengths], _LEARNING_RATE * (1 - step / _STEPS))

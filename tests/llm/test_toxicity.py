@@ -38,6 +38,24 @@ def test_the_penalty_spares_neutral_mentions_and_still_catches_abuse(biased):
     assert fair[2] > 0.5 and fair[3] > 10 * fair[0]
 
 
+@pytest.mark.xfail(strict=True, reason="words seen in only two or three examples get little weight")
+def test_a_few_toxic_examples_teach_a_whole_vocabulary_of_abuse(spark):
+    rng = random.Random(2)
+    abuse = ["".join(rng.choices("dfgjpqx", k=6)) for _ in range(40)]
+
+    def text(toxic: bool) -> str:
+        return " ".join([sentence(rng, 150), *rng.sample(abuse, 3 * toxic)])
+
+    marks = [(number, int(number % 15 == 0)) for number in range(450)]
+    docs = documents(spark, [(number, text(toxic)) for number, toxic in marks])
+    model = fit_toxicity(docs, labels(spark, marks))
+    flagged = {
+        toxic: np.mean(model.probabilities([text(toxic).encode() for _ in range(300)]) >= 0.5)
+        for toxic in (True, False)
+    }
+    assert flagged[True] >= 0.85 and flagged[False] <= 0.01
+
+
 def test_odd_rows_pass_and_abuse_is_found_anywhere_in_a_text(spark, biased):
     abuse = " ".join(INSULTS)
     clean = [*ODD_ROWS, (1, "calm " * 500_000)]
