@@ -25,13 +25,7 @@ from fleetlens.llm.arrays import (
     shingle_hashes,
     split_words,
 )
-from fleetlens.llm.frames import (
-    broadcast_if_small,
-    row_key,
-    text_bytes,
-    unused_name,
-    use_small_batches,
-)
+from fleetlens.llm.frames import join_keys, row_key, text_bytes, unused_name, use_small_batches
 from fleetlens.operators.joins import join_skewed
 from fleetlens.sources.scratch import materialize
 
@@ -71,9 +65,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of `docs`, with all their columns, in which `find_contamination` finds nothing."""
     hits, _ = _occurrences(docs, benchmark, window, containment)
-    name = unused_name(docs, "key")
-    keys = broadcast_if_small(materialize(hits.select(F.col("key").alias(name)).distinct()))
-    return docs.join(keys, row_key() == F.col(name), "left_anti")
+    keys = hits.select(F.col("key").alias(unused_name(docs, "key"))).distinct()
+    return join_keys(docs, row_key(), materialize(keys), "left_anti")
 
 
 class _ShingleFilter(NamedTuple):

@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators.components import with_component
 from fleetlens.operators.joins import join_skewed
+from fleetlens.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 500_000
 
+# The 64-bit words in each row of a Bloom filter. With ten million keys, 1% of the others pass.
+_FILTER_WORDS = 4
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -53,9 +56,34 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Materialized rows of a small fixed width, marked for broadcast if a count allows it."""
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+def join_keys(rows: DataFrame, key: Column, lookup: DataFrame, how: str) -> DataFrame:
+    """An inner, semi or anti join of wide rows by `key`, which shuffles as few of them as it can.
+
+    `lookup` is narrow and materialized, and has its keys in the first column, under a name that
+    `rows` lack. If it is too long to broadcast, a Bloom filter of fixed size is sent instead, and
+    only the rows that pass it are shuffled. A fuller filter passes more, with the same result.
+    """
+    wanted = F.col(lookup.columns[0])
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), key == wanted, how)
+    block, words = unused_name(rows, "block"), unused_name(rows, "words")
+    place, bits = _filter_bits(wanted)
+    filled = (F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)) for bit in bits)
+    sieve = lookup.groupBy(place.alias(block)).agg(F.array(*filled).alias(words))
+    sieve = F.broadcast(materialize(sieve))
+
+    place, bits = _filter_bits(key)
+    passes = place == F.col(block)
+    for word, bit in enumerate(bits):
+        passes &= F.getbit(F.col(words)[word], bit) == 1
+    joined = rows.join(sieve, passes, "left_semi").join(lookup, key == wanted, how)
+    return joined.union(rows.join(sieve, passes, how)) if how == "left_anti" else joined
+
+
+def _filter_bits(key: Column) -> tuple[Column, list[Column]]:
+    """A key's row of the Bloom filter, and its bit in each word there."""
+    bits = [F.pmod(F.hash(F.lit(word), key), F.lit(64)) for word in range(_FILTER_WORDS)]
+    return F.pmod(F.xxhash64(key), F.lit(MAX_BROADCAST_ROWS)), bits
 
 
 def join_lookup(

@@ -18,7 +18,7 @@ from fleetlens.llm import chosen_path
 from fleetlens.llm.arrays import bounded_batches, list_array
 from fleetlens.llm.confirmation import Confirmation
 from fleetlens.llm.frames import (
-    broadcast_if_small,
+    join_keys,
     quoted,
     row_key,
     text_bytes,
@@ -73,12 +73,11 @@ class NearDuplicates:
         stays = F.col("key") == F.col("leader.key")
         keys = rows.groupBy(F.col("key").alias(name), stays.alias("stays")).count()
         keys = materialize(keys.where(~F.col("stays") | (F.col("count") > 1)))
-        has_key = row_key() == F.col(name)
-        kept = docs.join(broadcast_if_small(keys.select(name)), has_key, "left_anti")
+        kept = join_keys(docs, row_key(), keys.select(name), "left_anti")
         repeated = keys.where("stays").select(name)
         if not repeated.count():
             return kept
-        copies = docs.join(broadcast_if_small(repeated), has_key, "left_semi")
+        copies = join_keys(docs, row_key(), repeated, "left_semi")
         spelled = F.struct(*map(quoted, docs.columns)).cast("string")
         first = Window.partitionBy(row_key()).orderBy(spelled)
         copies = copies.withColumn(name, F.row_number().over(first))
@@ -99,8 +98,9 @@ class NearDuplicates:
 
         candidates = chosen_path.candidate_edges(sets, self.percent / 100, self.node_size)
         clusters = component_labels(candidates).toDF("member", "cluster")
-        members = materialize(clusters.join(rows.select("member", "key"), "member"))
-        members = texts.join(broadcast_if_small(members), "key").select("member", "cluster", "text")
+        wanted = clusters.join(rows, "member").selectExpr("key AS wanted", "member", "cluster")
+        members = join_keys(texts, F.col("key"), materialize(wanted), "inner")
+        members = members.select("member", "cluster", "text")
         confirmation = Confirmation(self.shingle_words, self.percent, self.slice_size)
         links = confirmation.edges(materialize(members.dropDuplicates(["member"])))
 
