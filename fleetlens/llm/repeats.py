@@ -138,7 +138,8 @@ def _key_lengths(length: int) -> list[int]:
 def _terse_stretches(pieces: DataFrame, length: int, min_words: int) -> DataFrame:
     """As pieces, the parts of the texts in which fewer than `length` bytes touch `min_words` words.
 
-    Only these few need the search for shorter repeats, which takes more anchors per byte.
+    Only these need the search for shorter repeats, which takes more anchors per byte. They are
+    usually few, so they get as many partitions as they fill rather than one per split of the input.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,17 +147,17 @@ def _terse_stretches(pieces: DataFrame, length: int, min_words: int) -> DataFram
             keys, texts = batch["piece"].to_pylist(), batch["text"].to_pylist()
             stretches = [
                 (struct.pack(_SPAN, keys[text], start, end), texts[text][start:end])
-                for text, spans in _terse_spans(texts, length, min_words).items()
-                for start, end in _union(spans)
+                for text, start, end in _terse_spans(texts, length, min_words)
             ]
             if stretches:
                 yield pa.record_batch(list(map(pa.array, zip(*stretches))), ["piece", "text"])
 
-    return pieces.select("piece", text_bytes().alias("text")).mapInArrow(find, _PIECES)
+    texts = pieces.select("piece", text_bytes().alias("text"))
+    return texts.mapInArrow(find, _PIECES).hint("rebalance", "piece")
 
 
-def _terse_spans(texts: list[bytes], length: int, min_words: int) -> dict[int, list[tuple]]:
-    """By the number of their text, ordered spans that hold all such passages."""
+def _terse_spans(texts: list[bytes], length: int, min_words: int) -> list[list[int]]:
+    """The number of the text, the start and the end of each such part. No two of them touch."""
     words = split_words(texts, AT_WHITE_SPACE)
     first = shingle_starts(words, min_words)
     # A passage may hold as little as one byte of its first word and of its last.
@@ -164,14 +165,14 @@ def _terse_spans(texts: list[bytes], length: int, min_words: int) -> dict[int, l
     inner_end = words.starts[first + min_words - 1] + 1
     terse = np.flatnonzero(inner_end - inner_start < length)
     text = np.searchsorted(words.first, first[terse], side="right") - 1
-    offsets = offsets_of([len(own) + 1 for own in texts])
-    origin, stop = offsets[text] + 1, offsets[text + 1]
-    starts = np.maximum(inner_end[terse] - length, origin) - origin
-    ends = np.minimum(inner_start[terse] + length, stop) - origin
-    spans = defaultdict(list)
-    for number, *span in zip(text.tolist(), starts.tolist(), ends.tolist()):
-        spans[number].append(span)
-    return spans
+    # In the words' data, a space stands before each text.
+    origins = offsets_of([len(own) + 1 for own in texts]) + 1
+    starts = np.maximum(inner_end[terse] - length, origins[text])
+    ends = np.minimum(inner_start[terse] + length, origins[text + 1] - 1)
+    opens = np.ones(len(terse), bool)
+    opens[1:] = starts[1:] > ends[:-1]
+    text, starts, ends = text[opens], starts[opens], ends[np.roll(opens, -1)]
+    return np.column_stack([text, starts - origins[text], ends - origins[text]]).tolist()
 
 
 def _repeated_spans(

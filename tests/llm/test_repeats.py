@@ -127,5 +127,13 @@ def test_enough_words_go_however_few_bytes_they_take(spark):
     assert bag(result) == bag(documents(spark, [row for row in expected if row[1]] + ODD_ROWS))
 
 
+def test_a_long_text_of_single_letters_loses_only_its_repeat(spark):
+    rng = random.Random(8)
+    unique, passage = " ".join(rng.choices("abcd", k=300_000)), " ".join(rng.choices("XYZ", k=50))
+    docs = documents(spark, [(1, unique + passage), (2, f"<{passage}>")])
+    result = repeats.without_repeats(docs, 200, min_words=50)
+    assert bag(result) == bag(documents(spark, [(1, unique), (2, "<>")]))
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert not cut(spark, [])
