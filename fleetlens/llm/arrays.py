@@ -80,10 +80,14 @@ def bounded_slices(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]
 def bounded_batches(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold about `limit` bytes of `column`."""
+    """The same rows in batches that hold about `limit` bytes of `column`.
+
+    Python workers outlive their tasks, so what Arrow has freed is handed back along the way.
+    """
     for batch in batches:
         for rows in bounded_slices(batch[column], limit):
             yield batch[rows]
+        pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

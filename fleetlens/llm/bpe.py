@@ -21,7 +21,8 @@ from fleetlens.llm.arrays import bounded_batches, list_array, offsets_of, run_bo
 from fleetlens.llm.frames import use_small_batches
 from fleetlens.llm.vocabulary import LATIN_ONLY, Vocabulary
 
-BLOCK_BYTES = 6 << 20
+# Encoding takes some thirty times a block's size in memory.
+BLOCK_BYTES = 2 << 20
 
 _ID = np.dtype("<u4")
 _NOTHING = -1
