@@ -47,7 +47,11 @@ class _Grid:
         return rows.withColumns(cartesian()).withColumn("cell", cell).drop(*AXES)
 
     def probe(self, calls: DataFrame) -> DataFrame:
-        """Each call once for every `cell` in its reach."""
+        """Each call once for every `cell` in its reach.
+
+        That makes about sixteen rows of each, but Spark's estimate of their size stays below that
+        of the calls. So they must be joined by merging, or it would broadcast them all.
+        """
         reach = self.radius + 1e-6
         lowest, highest = self._indexes(-reach, -self.max_age), self._indexes(reach)
         probes = calls.withColumns(cartesian())
@@ -62,7 +66,7 @@ class _Grid:
 
     def nearest(self, calls: DataFrame, positions: DataFrame) -> DataFrame:
         """The calls that have a `helper` in reach, with the nearest one."""
-        pairs = self.probe(calls).join(self._seen(positions), "cell")
+        pairs = self.probe(calls).hint("merge").join(self._seen(positions), "cell")
         return self._best_in_reach(pairs.where(F.col("seen.drone_id") != F.col("drone_id")))
 
     def nearest_in_crowd(self, calls: DataFrame, positions: DataFrame) -> DataFrame:
@@ -70,7 +74,7 @@ class _Grid:
         time = F.col("seen.time").alias("time")
         seen = self._seen(positions).select("*", F.col("seen.drone_id").alias("other"), time)
         present = seen.select("cell", "other").distinct()
-        meetings = join_skewed(self.probe(calls), present, "cell", spread_by="time")
+        meetings = join_skewed(self.probe(calls), present, "cell", spread_by="time", merge=True)
         meetings = materialize(meetings.where(F.col("other") != F.col("drone_id")))
         events = meetings.unionByName(seen, True).withColumn("is_call", F.isnull("seen"))
         by_second = Ordering(["cell", "other"], ["time", "is_call"], F.floor("time"))

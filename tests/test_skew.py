@@ -5,6 +5,7 @@ The limits at which they switch are set low here, so that a few hundred rows mak
 
 import itertools
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from fleetlens.operators.joins import join_skewed
 from fleetlens.operators.lake import unseen_messages
 from fleetlens.plans.flights import NEAREST_DRONE_TO_ALERT_SQL
 from fleetlens.plans.violations import VIOLATION_CASES_SQL
+from fleetlens.sources.dataset import read_table
+from fleetlens.sources.scratch import materialize
 from tests.building import METRES_PER_DEGREE, START, frame, lake, lake_dataset, message, values
 from tests.comparing import assert_matches_sql, assert_same_rows
 
@@ -132,6 +135,28 @@ def test_crowds_of_one_id_make_no_pairs(spark):
     assert sorted(found.select("msg_offset", "helper_offset").collect()) == expected
 
 
+@pytest.mark.parametrize("crowd, keys", [(256, "cell"), (8, "cell, _shard")])
+def test_no_task_holds_the_cells_around_all_alerts(
+    spark, tmp_path, capsys, monkeypatch, crowd, keys
+):
+    def explained(rows):
+        stored = materialize(rows)
+        rows.explain()
+        return stored
+
+    monkeypatch.setattr(nearest, "materialize", explained)
+    messages = [
+        at(300 * row, 300 * column, drone_id=8 * row + column, violation_code=None if row else 4)
+        for row, column in itertools.product(range(8), repeat=2)
+    ]
+    data = lake_dataset(tmp_path, messages)
+    rows = read_table(spark, data, "telemetry_lake")
+    found = explained(nearest.nearest_drone_to_alert(rows, crowd=crowd))
+    plans = re.sub(r"#\d+L?", "", capsys.readouterr().out)
+    assert set(re.findall(rf"(\w+Join) \[{keys}\], .*, Inner", plans)) == {"SortMergeJoin"}
+    assert_matches_sql(found, NEAREST_DRONE_TO_ALERT_SQL, data)
+
+
 def test_a_shortlist_of_sites_loses_no_dock(spark):
     rng, docks, reach = random.Random(10), 4, 1
     spots = [(rng.randrange(100, 130), rng.randrange(100, 130)) for _ in range(900)]
